@@ -14,13 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, as_column
+from tallyloom.functions.values import first_match
 
 SECONDS_PER_DAY = 86_400
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 SECONDS_IN = {"week": 7 * SECONDS_PER_DAY, "day": SECONDS_PER_DAY, "hour": 3600, "minute": 60, "second": 1}
 
-# Two-digit years from this one on belong to the 1900s.
-CENTURY_PIVOT = 69
+# For each width of a year, the century that goes before which digits: 69 to 99 belong to the 1900s.
+_YEAR_DIGITS = {4: {"": "(?!0000)[0-9]{4}"}, 2: {"19": "69|[7-9][0-9]", "20": "[0-9]{2}"}}
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -63,33 +64,37 @@ def shift(timestamp: ColumnLike, *, years: int = 0, months: int = 0, **duration:
     return F.timestamp_micros(F.unix_micros(moved) + micros)
 
 
-def _shape_of(layout: str) -> str:
-    """The digits that a numeric layout allows. Spark's parser alone would take ``001`` for a day."""
+def _iso_rewrites(layout: str) -> list[tuple[str, str]]:
+    """Regular expressions for the texts of a layout, each with the replacement that turns its match into ISO form."""
+    pieces = re.split(r"(y+|M+|d+|H+|m+|s+)", layout)
+    widths = {field[0]: len(field) for field in pieces[1::2]}
+    if widths.get("y") not in _YEAR_DIGITS or not {"M", "d"} <= set(widths):
+        raise ValueError(f"the layout {layout!r} needs a day, a month and a year of two or four digits")
+    iso = re.sub("[yMdHms]", lambda field: f"${{{field[0]}}}" if field[0] in widths else "00", "y-M-d H:m:sZ")
 
-    def digits(field: re.Match) -> str:
-        width = len(field[0])
-        return "[0-9]{1,2}" if width == 1 else "(?!0000)[0-9]{4}" if width == 4 else f"[0-9]{{{width}}}"
+    def shape(year_digits: str) -> str:
+        digits = {field: f"[0-9]{{{width},2}}" for field, width in widths.items()} | {"y": year_digits}
+        parts = (f"(?<{piece[0]}>{digits[piece[0]]})" if i % 2 else re.escape(piece) for i, piece in enumerate(pieces))
+        return rf"\A{''.join(parts)}\z"
 
-    return r"\A" + re.sub(r"([yMdHms])\1*", digits, re.escape(layout.replace("'", ""))) + r"\z"
+    return [(shape(year_digits), century + iso) for century, year_digits in _YEAR_DIGITS[widths["y"]].items()]
 
 
-def parse_timestamp(text: ColumnLike, layouts: Sequence[str]) -> Column:
-    """Read text as a UTC time in the first numeric layout that fits, such as ``M/d/yy``; else null."""
+def _as_iso_text(text: ColumnLike, layouts: Sequence[str]) -> Column:
+    """Text in the first layout that fits, as ISO text. Spark's own parser is slower, and takes ``001`` for a day."""
     column = as_column(text)
+    rewrites = [rewrite for layout in layouts for rewrite in _iso_rewrites(layout)]
+    return first_match((column.rlike(shape), F.regexp_replace(column, shape, iso)) for shape, iso in rewrites)
 
-    def attempt(layout: str) -> Column:
-        parsed = F.try_to_timestamp(F.concat(column, F.lit("Z")), F.lit(layout + "X"))
-        if layout.count("y") == 2:
-            too_late = parsed >= instant(datetime(2000 + CENTURY_PIVOT, 1, 1))
-            parsed = F.when(too_late, shift(parsed, years=-100)).otherwise(parsed)
-        return F.when(column.rlike(_shape_of(layout)), parsed)
 
-    return F.coalesce(*[attempt(layout) for layout in layouts])
+def parse_timestamp(text: ColumnLike, *layouts: str) -> Column:
+    """Read text as a UTC time in the first numeric layout that fits, such as ``M/d/yy HH:mm``; else null."""
+    return _as_iso_text(text, layouts).try_cast("timestamp_ltz")
 
 
 def parse_date(text: ColumnLike, *layouts: str) -> Column:
     """Read text as a date in the first numeric layout that fits; null for other text and impossible dates."""
-    return utc_date(parse_timestamp(text, layouts))
+    return _as_iso_text(text, layouts).try_cast("date")
 
 
 def parse_clock_time(text: ColumnLike) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,14 +12,16 @@ from tallyloom.functions.names import ColumnLike, as_column
 from tallyloom.functions.strings import replace_text
 from tallyloom.functions.values import holds
 
+# Java tests a class of listed characters with one table lookup, which is several times faster than ranges.
+_BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def decode_base64(text: ColumnLike) -> Column:
     """The bytes of strict base64: standard alphabet, padded, no white space. Null for any other text."""
     column = as_column(text)
-    strict = (F.octet_length(column) % 4 == 0) & column.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    strict = (F.octet_length(column) % 4 == 0) & column.rlike(_BASE64)
     return F.unbase64(F.when(strict, column))
 
 

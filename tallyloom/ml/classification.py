@@ -31,7 +31,7 @@ def fit_logistic(
     inputs = [*numbers, *(f"_indicators_{index}" for index in range(len(categories)))]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES))
     regression = LogisticRegression(
-        labelCol=label, regParam=0.0, probabilityCol="_probabilities", rawPredictionCol="", predictionCol=""
+        labelCol=label, regParam=0.0, tol=1e-9, probabilityCol="_probabilities", rawPredictionCol="", predictionCol=""
     )
     return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(training))])
 

@@ -18,9 +18,13 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.values import array_literal
 from tallyloom.operators.joins import lookup, not_matching
 from tallyloom.operators.ordering import top_k, top_k_per_group, with_position
+from tallyloom.operators.skew import spread_by
+from tallyloom.sources.literals import literal_table
 from tallyloom.workspace import concurrently, materialize
 
-RATINGS_PER_BLOCK = 2_000_000
+# A block of the factorisation is one task. Every core gets one, as long as blocks stay within these sizes.
+MIN_RATINGS_PER_BLOCK = 100_000
+MAX_RATINGS_PER_BLOCK = 10_000_000
 
 # Suggestions are scored in tiles of about this many users by at most this many items.
 USERS_PER_TILE = 2048
@@ -50,14 +54,18 @@ class Factorisation:
         seed: int = DEFAULT_SEED,
     ) -> Factorisation:
         """Run alternating least squares. It takes only 32-bit ids, so users and items are numbered first."""
-        spark = ratings.sparkSession
+        spark, size = ratings.sparkSession, ratings.count()
+        if size == 0:
+            nobody = literal_table(spark, [], "user bigint, taste array<double>")
+            return cls(nobody, nobody.toDF("item", "traits"), rank, regularisation)
 
         def number(side: str) -> DataFrame:
             codes = with_position(ratings.select(side).distinct(), [side], f"{side}_code")
             return codes.withColumn(f"{side}_code", F.col(f"{side}_code").cast("int"))
 
         user_codes, item_codes = concurrently(spark, number, ["user", "item"])
-        blocks = max(1, math.ceil(ratings.count() / RATINGS_PER_BLOCK))
+        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_RATINGS_PER_BLOCK))
+        blocks = max(busy_cores, math.ceil(size / MAX_RATINGS_PER_BLOCK))
         model = ALS(
             userCol="user_code",
             itemCol="item_code",
@@ -164,6 +172,6 @@ def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n:
         chosen = pd.concat(picks)
         return chosen[np.isfinite(chosen["score"])]
 
-    visitors = lookup(dealt, seen, ["user", "shelf"]).groupBy("shelf", "lane")
+    visitors = spread_by(lookup(dealt, seen, ["user", "shelf"]), "shelf", "lane").groupBy("shelf", "lane")
     offers = stock.toDF("on_shelf", "in_lane", "item", "traits").groupBy("on_shelf", "in_lane")
     return visitors.cogroup(offers).applyInPandas(score_tile, "user bigint, item bigint, score double")

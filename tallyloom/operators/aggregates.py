@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def summarize(
     return df.groupBy(as_columns(keys)).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
+def row_counts(*tables: DataFrame) -> list[int]:
+    """The number of rows of each table, from one query."""
+    tagged = [table.select(F.lit(index).alias("table")) for index, table in enumerate(tables)]
+    counts = dict(reduce(DataFrame.union, tagged).groupBy("table").count().collect())
+    return [counts.get(index, 0) for index in range(len(tables))]
+
+
 def value_counts(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """The distinct values of several columns of one type, null included, from a single scan.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column, as_columns, require_distinct_names
 from tallyloom.functions.values import all_of, array_literal
-from tallyloom.operators.skew import MAX_LISTED_HOT_KEYS, fingerprint, hot_key_rows
+from tallyloom.operators.skew import MAX_LISTED_HOT_KEYS, fingerprint, hot_key_rows, spread_by
 
 MAX_LANES = 1024
 
@@ -95,7 +95,8 @@ def salted_join(
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         # The task number separates rows that are copies of each other.
         lane = F.pmod(F.xxhash64(*as_columns(side.columns), F.spark_partition_id()), lanes[own]).cast("int")
-        return side.withColumn(own, lane).withColumn(other, F.explode(F.sequence(F.lit(0), lanes[other] - 1)))
+        copies = side.withColumn(own, lane).withColumn(other, F.explode(F.sequence(F.lit(0), lanes[other] - 1)))
+        return spread_by(copies, *on, *lanes)
 
     joined = deal(left, "_left_lane", "_right_lane").join(deal(right, "_right_lane", "_left_lane"), [*on, *lanes])
     return joined.drop(*lanes)

@@ -30,3 +30,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[ColumnLike]) -> list[int] | None
     hot = sizes.where(F.col("count") > hot_key_rows(df.sparkSession))
     found = hot.orderBy("fingerprint").limit(MAX_LISTED_HOT_KEYS + 1).collect()
     return [row.fingerprint for row in found] if len(found) <= MAX_LISTED_HOT_KEYS else None
+
+
+def spread_by(df: DataFrame, *keys: ColumnLike) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of work that is far larger than the rows themselves.
+
+    Adaptive execution sizes tasks by their input bytes, and would pack such rows into a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *as_columns(keys))

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column
 from tallyloom.functions.strings import NON_WORD_RUN, WORD_CHARACTER
-from tallyloom.functions.values import any_of, array_literal
+from tallyloom.functions.values import array_literal
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.columns import compute_once
 from tallyloom.operators.joins import lookup
 from tallyloom.workspace import materialize
 
-# Up to this many terms are compiled into one expression, which needs no shuffle. More are joined by their anchors.
-MAX_INLINE_TERMS = 200
+# Up to this many terms travel inside the query, which then needs no shuffle. More are joined by their anchors.
+MAX_INLINE_TERMS = 1000
 
 
 class Tagger:
@@ -32,22 +32,22 @@ class Tagger:
         entries = dictionary.select(as_column(label).alias("label"), F.lower(as_column(term)).alias("term"))
         self._terms = _with_patterns(entries.where(F.col("label").isNotNull() & (F.trim("term") != "")))
         head = self._terms.limit(max_inline_terms + 1).collect()
-        self._inline = _inline_matcher(head) if len(head) <= max_inline_terms else None
+        self._inline = _inline_labels(head) if len(head) <= max_inline_terms else None
 
     def tag(self, df: DataFrame, key: str, text: Column, name: str) -> DataFrame:
         """Add ``name``: the distinct labels of each row's text, sorted, and none for null. ``key`` is unique."""
         lowered = compute_once(df, "_text", F.lower(text))
         if self._inline is None:
             return self._tag_by_join(materialize(lowered, "texts"), key, name)
-        anchors, labels = self._inline
-        return compute_once(lowered, "_anchors", anchors).withColumn(name, labels).drop("_text", "_anchors")
+        return lowered.withColumn(name, self._inline).drop("_text")
 
     def _tag_by_join(self, lowered: DataFrame, key: str, name: str) -> DataFrame:
         words = lowered.select(as_column(key), F.explode(F.array_distinct(_words(F.col("_text")))).alias("anchor"))
-        candidates = words.join(self._terms, "anchor").join(lowered.select(as_column(key), "_text"), key)
-        found = candidates.where((F.col("term") == F.col("anchor")) | F.regexp_like("_text", "pattern"))
-        labels = summarize(found, [key], {"_labels": F.sort_array(F.collect_set("label"))})
-        return lookup(lowered, labels, [key]).withColumn(name, F.coalesce("_labels", F.array())).drop("_text", "_labels")
+        anchored = words.join(self._terms.select("anchor", F.struct("*").alias("_entry")), "anchor")
+        found = anchored.join(lowered.select(as_column(key), "_text"), key).where(_occurs(F.col("_entry")))
+        labels = summarize(found, [key], {"_labels": F.sort_array(F.collect_set("_entry.label"))})
+        tagged = lookup(lowered, labels, [key])
+        return tagged.withColumn(name, F.coalesce("_labels", F.array())).drop("_text", "_labels")
 
 
 def _words(text: Column) -> Column:
@@ -67,15 +67,22 @@ def _with_patterns(terms: DataFrame) -> DataFrame:
     return terms.select("label", "term", F.array_max(by_length)["word"].alias("anchor"), pattern.alias("pattern"))
 
 
-def _inline_matcher(terms: Sequence[Row]) -> tuple[Column, Column]:
-    """Expressions for the ``_anchors`` that ``_text`` has, and for its labels given those."""
-    tests = defaultdict(list)
-    for entry in terms:
-        test = F.array_contains("_anchors", entry.anchor)
-        tests[entry.label].append(test if entry.term == entry.anchor else test & F.col("_text").rlike(entry.pattern))
-    anchors = F.array_intersect(_words(F.col("_text")), array_literal({entry.anchor for entry in terms}, "string"))
-    labels = F.array(*[F.when(any_of(tests[label]), label) for label in sorted(tests)]).cast("array<string>")
-    return anchors, F.array_compact(labels)
+def _occurs(entry: Column) -> Column:
+    """Whether a dictionary entry matches ``_text``, given that the text has its anchor."""
+    return (entry["term"] == entry["anchor"]) | F.regexp_like("_text", entry["pattern"])
+
+
+def _inline_labels(entries: Sequence[Row]) -> Column:
+    """The labels of ``_text``, from a dictionary that is held in the expression as a constant."""
+    by_anchor = defaultdict(list)
+    for entry in entries:
+        by_anchor[entry.anchor].append(entry.asDict())
+    anchors = array_literal(by_anchor, "string")
+    entry_type = "struct<label: string, term: string, anchor: string, pattern: string>"
+    index = F.map_from_arrays(anchors, array_literal(by_anchor.values(), f"array<{entry_type}>"))
+    candidates = F.flatten(F.transform(F.array_intersect(_words(F.col("_text")), anchors), lambda word: index[word]))
+    labels = F.sort_array(F.array_distinct(F.filter(candidates, _occurs)["label"]))
+    return F.coalesce(labels, F.array())
 
 
 def tag_demand(tagged: DataFrame, tags: str, label: str) -> DataFrame:

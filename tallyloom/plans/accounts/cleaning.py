@@ -59,7 +59,7 @@ def contact_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def onboard_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onboarding dates and login times parsed from their several layouts, with their parts and boundary flags."""
     accounts = load(spark, data_dir, "agency_accounts")
-    parsed = accounts.withColumn("onboarded_at", dates.parse_timestamp("onboard_date", ONBOARD_DATE_LAYOUTS))
+    parsed = accounts.withColumn("onboarded_at", dates.parse_timestamp("onboard_date", *ONBOARD_DATE_LAYOUTS))
     day = F.col("onboarded_on")
     return parsed.withColumn("onboarded_on", dates.utc_date("onboarded_at")).select(
         "account_id",

@@ -35,13 +35,13 @@ def _scaled_usage(accounts: DataFrame) -> DataFrame:
 def choose_segment_count(accounts: DataFrame, ks: Sequence[int] = range(2, 9)) -> DataFrame:
     """Cluster usage for each ``k``, and mark the one whose clusters are most even in size."""
     usage = _scaled_usage(accounts)
-    return compare_cluster_counts(usage, fit_kmeans(usage, USAGE_FEATURES, ks))
+    return compare_cluster_counts(usage, fit_kmeans(usage, "account_id", USAGE_FEATURES, ks))
 
 
 def assign_segments(accounts: DataFrame, k: int = 3) -> Segmentation:
     """Put every account with complete usage into the nearest of ``k`` segments."""
     usage = _scaled_usage(accounts)
-    [clustering] = fit_kmeans(usage, USAGE_FEATURES, [k])
+    [clustering] = fit_kmeans(usage, "account_id", USAGE_FEATURES, [k])
     log.info("segment centres %s at a cost of %s", clustering.centres, clustering.cost)
     assigned = usage.withColumn("nearest", clustering.nearest()).select(
         "account_id", F.array(*USAGE_FEATURES).alias("scaled"), "nearest.segment", "nearest.squared_distance"

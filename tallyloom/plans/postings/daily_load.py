@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import snake_case
 from tallyloom.functions.payloads import parse_json_object
+from tallyloom.operators.aggregates import row_counts
 from tallyloom.operators.columns import compute_once, rename_columns
 from tallyloom.operators.tagging import Tagger
 from tallyloom.plans.postings.cleaning import clean_postings
@@ -80,8 +81,7 @@ def run_daily_load(
     backup = CsvExport(table.spark, f"{backup_dir}/new_postings_{run_time:%Y%m%d_%H%M%S}")
     backup.replace(stored.where(F.col("loaded_on") == run_date))
 
-    sizes = [rows.agg(F.count("*")).scalar() for rows in (appended, stored)]
-    counts = searched.agg(F.count("*"), F.count_if(F.col("is_known").isNull())).select("*", *sizes).first()
+    counts = row_counts(searched, unseen, appended, stored)
     report = LoadReport(*counts, failed_ids=unseen.join(appended, "job_id", "left_anti"))
     log.info("%s: %d searched, %d new, %d appended, %d in total", run_date, *counts)
     if report.appended < report.new:

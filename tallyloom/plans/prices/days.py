@@ -13,6 +13,7 @@ from tallyloom.functions.values import array_literal, finite, holds
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.reshape import melt, pivot
 from tallyloom.operators.rows import take_slices
+from tallyloom.operators.skew import spread_by
 from tallyloom.plans.prices.history import DAY_PRICES, PRICE_KEY, load_prices
 from tallyloom.sources.datasets import load
 
@@ -98,7 +99,7 @@ def ticker_date_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
         "next_180_business": schedules.business_days().first(180, "first_day"),
         "last_75_fridays": schedules.weekly("friday").last(75, "last_day"),
     }
-    planned = melt(listings.withColumns(ranges), ["ticker"], list(ranges), "schedule_name", "dates")
+    planned = melt(spread_by(listings, "ticker").withColumns(ranges), ["ticker"], list(ranges), "schedule_name", "dates")
     steps = planned.select("ticker", "schedule_name", F.posexplode("dates").alias("index", "trade_date"))
     return steps.join(days.withColumn("has_row", F.lit(True)), PRICE_KEY, "left").select(
         "ticker",

@@ -13,7 +13,7 @@ retention rules. One writer at a time is assumed.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from tallyloom.sources.literals import Schema, literal_table
 from tallyloom.workspace import new_folder
 
 _WRITE_FOLDER = re.compile(r"write=(?P<number>\d+)-(?P<kind>replace|append|batch\d+)")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Footprint(NamedTuple):
@@ -44,6 +45,8 @@ class StoredTable:
     path: str
     schema: Schema | None = None
     partition_by: tuple[str, ...] = ()
+    max_rows_per_file: int | None = None
+    _schemas_written: dict[str, Schema] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     file_format = "parquet"
     read_options = {}
@@ -120,15 +123,16 @@ class StoredTable:
                 raise FileNotFoundError(f"table {self.path} does not exist")
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.options(**self.read_options, basePath=self.path)
-        return reader.load(folders, self.file_format, schema).drop("write")
+        return reader.load(folders, self.file_format, schema or self._schemas_written.get(folders[0])).drop("write")
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         if "write" in (name.lower() for name in df.columns):
             raise ValueError("a stored table cannot have a column named 'write'")
         earlier = self._writes()
         folder = f"{self.path}/write={int(earlier[0]['number']) + 1 if earlier else 0:06d}-{kind}"
-        writer = df.write.options(**self.write_options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=self.max_rows_per_file or 0)
         writer.save(folder, self.file_format, partitionBy=list(self.partition_by) or None)
+        self._schemas_written[folder] = df.schema
         return self._read([folder], df.schema)
 
 

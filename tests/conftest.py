@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.session import build_session
-from tests.support import settings, tables_folder
+from tests.support import STRESS_SETTINGS, settings, tables_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +27,13 @@ def data_dir():
     return tables_folder("sf0.01")
 
 
-@pytest.fixture(params=["plain", "split"])
-def either_route(request, spark):
-    """Run a test as it is, and again with every key of more than three rows treated as hot."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: 3} if request.param == "split" else {}):
+@pytest.fixture(params=["sf0.01", "odd", "sf0.001", "sf0.1"])
+def any_tables(request):
+    return tables_folder(request.param)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_scale(request, spark):
+    """Run a test with the plans that a small table gets, and again with those of a large one."""
+    with settings(spark, STRESS_SETTINGS if request.param == "large" else {}):
         yield

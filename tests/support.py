@@ -12,12 +12,22 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.sources.datasets import SCHEMAS, dataset_path
 from tallyloom.sources.literals import as_struct, literal_table
 
+# Small tables take the routes of large ones: many tasks, no broadcasts and hot keys. The time zone must not matter.
+STRESS_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: 3,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def tables_folder(name: str) -> str:
     """One of the folders of input tables below ``TEST_DATA_DIR``."""
@@ -68,6 +78,11 @@ def rows(df: DataFrame) -> list[tuple]:
     return list(zip(*[_plain(column.to_pylist()) for column in df.toArrow().columns]))
 
 
+def by_key(df: DataFrame, key: str) -> pd.DataFrame:
+    """A table in pandas, indexed and sorted by a key that must be unique."""
+    return df.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Iterable[Any], kind: str = "string") -> list:
     """An expression's result for each of the values, which it sees as column ``x``."""
     table = literal_table(spark, enumerate(values), f"i int, x {kind}").repartition(2)
