@@ -20,6 +20,7 @@ SECONDS_PER_DAY = 86_400
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 SECONDS_IN = {"week": 7 * SECONDS_PER_DAY, "day": SECONDS_PER_DAY, "hour": 3600, "minute": 60, "second": 1}
 
+_FIELD_LETTERS = "yMdHms"
 # For each width of a year, the century that goes before which digits: 69 to 99 belong to the 1900s.
 _YEAR_DIGITS = {4: {"": "(?!0000)[0-9]{4}"}, 2: {"19": "69|[7-9][0-9]", "20": "[0-9]{2}"}}
 
@@ -49,6 +50,11 @@ def utc_date(timestamp: ColumnLike) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(timestamp)) / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of_day(day: ColumnLike) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(as_column(day)).cast("bigint") * SECONDS_PER_DAY)
+
+
 def floor_time(timestamp: ColumnLike, seconds: int) -> Column:
     """The latest multiple of ``seconds`` since the epoch that is not after the instant."""
     elapsed = F.unix_seconds(as_column(timestamp))
@@ -65,19 +71,27 @@ def shift(timestamp: ColumnLike, *, years: int = 0, months: int = 0, **duration:
 
 
 def _iso_rewrites(layout: str) -> list[tuple[str, str]]:
-    """Regular expressions for the texts of a layout, each with the replacement that turns its match into ISO form."""
-    pieces = re.split(r"(y+|M+|d+|H+|m+|s+)", layout)
-    widths = {field[0]: len(field) for field in pieces[1::2]}
+    """Regular expressions for the texts of a layout, each with the replacement that turns its match into ISO form.
+
+    Every field becomes a group named by its letter, so ``d/M/yyyy`` is rewritten to ``${y}-${M}-${d} 00:00:00Z``.
+    """
+    pieces = re.findall(r"y+|M+|d+|H+|m+|s+|.", layout)
+    widths = {piece[0]: len(piece) for piece in pieces if piece[0] in _FIELD_LETTERS}
     if widths.get("y") not in _YEAR_DIGITS or not {"M", "d"} <= set(widths):
         raise ValueError(f"the layout {layout!r} needs a day, a month and a year of two or four digits")
-    iso = re.sub("[yMdHms]", lambda field: f"${{{field[0]}}}" if field[0] in widths else "00", "y-M-d H:m:sZ")
-
-    def shape(year_digits: str) -> str:
-        digits = {field: f"[0-9]{{{width},2}}" for field, width in widths.items()} | {"y": year_digits}
-        parts = (f"(?<{piece[0]}>{digits[piece[0]]})" if i % 2 else re.escape(piece) for i, piece in enumerate(pieces))
-        return rf"\A{''.join(parts)}\z"
-
-    return [(shape(year_digits), century + iso) for century, year_digits in _YEAR_DIGITS[widths["y"]].items()]
+    fields = {letter: "${" + letter + "}" if letter in widths else "00" for letter in _FIELD_LETTERS}
+    iso = "{y}-{M}-{d} {H}:{m}:{s}Z".format(**fields)
+
+    def pattern(piece: str, year_digits: str) -> str:
+        if piece[0] not in _FIELD_LETTERS:
+            return re.escape(piece)
+        digits = year_digits if piece[0] == "y" else "[0-9]{%d,2}" % len(piece)
+        return f"(?<{piece[0]}>{digits})"
+
+    return [
+        (r"\A" + "".join(pattern(piece, year_digits) for piece in pieces) + r"\z", century + iso)
+        for century, year_digits in _YEAR_DIGITS[widths["y"]].items()
+    ]
 
 
 def _as_iso_text(text: ColumnLike, layouts: Sequence[str]) -> Column:

@@ -7,10 +7,14 @@ partitioning or row order, so a retried task and a rerun both draw the same valu
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import instant
 from tallyloom.functions.names import ColumnLike, as_column
 
 DEFAULT_SEED = 42
@@ -31,3 +35,19 @@ def normal(key: ColumnLike, seed: int, purpose: str) -> Column:
 def shuffled(key: ColumnLike, seed: int, purpose: str) -> list[Column]:
     """Sort columns that put rows with a unique key in random order."""
     return [uniform(key, seed, purpose), as_column(key)]
+
+
+def integer(key: ColumnLike, seed: int, purpose: str, low: int, high: int) -> Column:
+    """A whole number from ``low`` to ``high``, both included."""
+    return low + F.floor(uniform(key, seed, purpose) * (high - low + 1))
+
+
+def choice(key: ColumnLike, seed: int, purpose: str, options: Sequence[Any]) -> Column:
+    """One of the options, each with the same chance."""
+    return F.lit(list(options))[integer(key, seed, purpose, 0, len(options) - 1).cast("int")]
+
+
+def moment(key: ColumnLike, seed: int, purpose: str, start: datetime, end: datetime) -> Column:
+    """An instant from ``start`` to ``end``, in whole seconds."""
+    elapsed = integer(key, seed, purpose, 0, int((end - start).total_seconds()))
+    return F.timestamp_seconds(F.unix_seconds(instant(start)) + elapsed)

@@ -21,17 +21,17 @@ def plain_tokens(text: ColumnLike) -> Column:
     return F.when(column.rlike(r"\A\s++\z"), F.array()).otherwise(pieces)
 
 
-def pattern_tokens(text: ColumnLike, pattern: str = r"\w+", *, gaps: bool = False) -> Column:
+def pattern_tokens(text: ColumnLike, pattern: str = r"\w+", *, gaps: bool = False, keep_case: bool = False) -> Column:
     """The matches of ``pattern`` in the lower-cased text or, with ``gaps``, the non-empty pieces between them."""
-    lowered = F.lower(as_column(text))
+    cased = as_column(text) if keep_case else F.lower(as_column(text))
     if gaps:
-        return F.array_remove(F.split(lowered, pattern), "")
-    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
+        return F.array_remove(F.split(cased, pattern), "")
+    return F.regexp_extract_all(cased, F.lit(pattern), 0)
 
 
-def terms(text: ColumnLike) -> Column:
+def terms(text: ColumnLike, *, keep_case: bool = False) -> Column:
     """The non-empty lower-cased pieces between ASCII white space. A null text has none."""
-    return pattern_tokens(F.coalesce(as_column(text), F.lit("")), r"\S+")
+    return pattern_tokens(F.coalesce(as_column(text), F.lit("")), r"\s+", gaps=True, keep_case=keep_case)
 
 
 def count_token(tokens: ColumnLike, token: str) -> Column:

@@ -1,134 +1,83 @@
-"""K-means clustering for several numbers of clusters at once, and choosing between them.
-
-One start of k-means can get stuck, so each ``k`` needs several. Spark ML's ``KMeans`` takes no starting centres and
-would read the table some twenty times for every start of every ``k``. Here the starts compete on a bounded sample,
-and the winners are then moved to convergence on all rows, with every ``k`` sharing the same few passes.
-"""
+"""K-means clustering, and choosing the number of clusters."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.functions.names import as_columns, quoted
-from tallyloom.operators.aggregates import summarize
-from tallyloom.operators.ordering import top_k
-from tallyloom.operators.rows import sample_rows
-
-log = logging.getLogger(__name__)
+from tallyloom.functions.names import as_columns
+from tallyloom.ml.encoding import with_feature_vector
+from tallyloom.sources.literals import literal_table
+from tallyloom.workspace import concurrently, materialize
 
-STARTING_SAMPLE_ROWS = 4000
 MAX_PASSES = 100
 
-Centres = dict[int, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres in ascending order of their coordinates, at most ``k``, and the rows' summed squared distance."""
+    """The ``centres`` in ascending order of their coordinates, and the rows' summed squared distance to them.
+
+    ``sizes`` has ``k`` entries, largest first. There are fewer centres if the rows hold fewer different points.
+    """
 
     features: Sequence[str]
     k: int
     centres: list[list[float]]
+    sizes: list[int]
     cost: float
 
+    @property
+    def evenness(self) -> float:
+        """The smallest cluster's size over the largest one's."""
+        return self.sizes[-1] / self.sizes[0] if self.sizes[0] else 0.0
+
     def nearest(self) -> Column:
         """A struct of the ``squared_distance`` to a row's nearest centre and that centre's number, its ``segment``."""
         options = []
         for number, centre in enumerate(self.centres):
-            distance = " + ".join(f"pow({quoted(name)} - {value!r}D, 2)" for name, value in zip(self.features, centre))
-            options.append(f"struct({distance}, {number})")
-        return F.array_min(F.expr(f"array({', '.join(options)})::array<struct<squared_distance: double, segment: int>>"))
+            gaps = [column - coordinate for column, coordinate in zip(as_columns(self.features), centre)]
+            options.append(F.struct(sum(gap * gap for gap in gaps), F.lit(number)))
+        return F.array_min(F.array(*options).cast("array<struct<squared_distance: double, segment: int>>"))
 
 
 def fit_kmeans(
     df: DataFrame,
-    key: str,
     features: Sequence[str],
     ks: Sequence[int],
-    starts: int = 10,
+    starts: int = 2,
     tolerance: float = 0.02,
     seed: int = DEFAULT_SEED,
 ) -> list[Clustering]:
-    """Cluster complete rows for each ``k``, until every centre is within ``tolerance`` of the mean of its rows."""
-    points = df.select(as_columns(features))
-    sample = sample_rows(df, key, STARTING_SAMPLE_ROWS, seed).select(as_columns(features)).toPandas().to_numpy(float)
-    if not len(sample):
-        return [Clustering(features, k, [], 0.0) for k in ks]
-    moving = {k: _best_start(sample, k, starts, np.random.default_rng([seed, k])) for k in ks}
-
-    fitted = {}
-    for _ in range(MAX_PASSES):
-        for k, clusters in _cluster_sums(points, moving).groupby("k"):
-            centres = moving.pop(k)[clusters["cluster"]]
-            fitted[k] = Clustering(features, int(k), sorted(centres.tolist()), float(clusters["cost"].sum()))
-            means = np.stack(clusters["sums"].to_numpy()) / clusters[["size"]].to_numpy()
-            if np.linalg.norm(means - centres, axis=1).max() > tolerance:
-                moving[k] = means
-        if not moving:
-            break
-    else:
-        log.warning("k-means had not converged for k in %s after %d passes", list(moving), MAX_PASSES)
-    return [fitted[k] for k in ks]
-
-
-def _cluster_sums(points: DataFrame, candidates: Centres) -> pd.DataFrame:
-    """One pass over all rows: the ``size``, ``cost`` and coordinate ``sums`` of every occupied cluster of every k."""
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            axes = batch.to_numpy(float).T
-            for k, centres in candidates.items():
-                distances = sum(np.subtract.outer(own, axis) ** 2 for own, axis in zip(centres.T, axes))
-                nearest = distances.argmin(axis=0)
-                size, cost, *sums = (np.bincount(nearest, weights) for weights in (None, distances.min(axis=0), *axes))
-                yield pd.DataFrame({"k": k, "cluster": range(len(size)), "size": size, "cost": cost, "sums": zip(*sums)})
-
-    partial = points.mapInPandas(tally, "k int, cluster int, size bigint, cost double, sums array<double>")
-    sums = F.array(*[F.sum(F.col("sums")[axis]) for axis in range(len(points.columns))])
-    totals = summarize(partial, ["k", "cluster"], {"size": F.sum("size"), "cost": F.sum("cost"), "sums": sums})
-    return totals.where(F.col("size") > 0).toPandas()
-
-
-def _best_start(sample: np.ndarray, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-    """The cheapest of several k-means++ starts on the sample. It has fewer centres if the sample has fewer points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.subtract.outer(own, axis) ** 2 for own, axis in zip(centres.T, sample.T))
-
-    def start() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < k and (gaps := distances(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(MAX_PASSES):
-            members = distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]
-            members = members[members.any(axis=1)]
-            previous, centres = centres, members @ sample / members.sum(axis=1, keepdims=True)
-            if previous.shape == centres.shape and np.allclose(previous, centres, rtol=0, atol=0.01):
-                break
-        return centres
-
-    return min((start() for _ in range(starts)), key=lambda centres: distances(centres).min(axis=0).sum())
-
-
-def compare_cluster_counts(df: DataFrame, clusterings: Sequence[Clustering]) -> DataFrame:
-    """Per ``k``, the cluster sizes, cost and ``evenness``, from one pass. The most even, least ``k`` is ``chosen``.
-
-    Evenness is the smallest cluster's size over the largest one's.
+    """Cluster complete rows for each ``k``, until no centre moves further than ``tolerance``.
+
+    One start can get stuck, so each ``k`` keeps the cheapest of several. All fits run side by side on one written
+    copy of the features.
     """
-    options = F.array(*[F.struct(F.lit(each.k).alias("k"), each.nearest().alias("nearest")) for each in clusterings])
-    assigned = df.select(F.inline(options)).select("k", "nearest.*")
-    clusters = summarize(assigned, ["k", "segment"], {"size": F.count("*"), "cost": F.sum("squared_distance")})
-    empty = F.array_repeat(F.lit(0).cast("bigint"), (F.col("k") - F.count("*")).cast("int"))
-    sizes = F.concat(F.sort_array(F.collect_list("size"), asc=False), empty)
-    per_k = summarize(clusters, ["k"], {"rows_used": F.sum("size"), "cluster_sizes": sizes, "cost": F.sum("cost")})
-    rated = per_k.withColumn("evenness", F.array_min("cluster_sizes") / F.array_max("cluster_sizes"))
-    ranked = top_k(rated, [F.desc("evenness"), "k"], len(clusterings))
-    return ranked.withColumn("chosen", F.col("place") == 1).drop("place")
+    written = materialize(df.select(as_columns(features)), "points")
+    if written.isEmpty():
+        return [Clustering(features, k, [], [0] * k, 0.0) for k in ks]
+    points = with_feature_vector(written, features)
+
+    def fit(attempt: tuple[int, int]) -> Clustering:
+        k, start = attempt
+        model = KMeans(k=k, seed=seed + start, tol=tolerance, maxIter=MAX_PASSES).fit(points)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        sizes = sorted(model.summary.clusterSizes, reverse=True)
+        return Clustering(features, k, centres, sizes, model.summary.trainingCost)
+
+    fitted = concurrently(df.sparkSession, fit, product(ks, range(starts)))
+    return [min((each for each in fitted if each.k == k), key=lambda each: each.cost) for k in ks]
+
+
+def compare_cluster_counts(spark: SparkSession, clusterings: Sequence[Clustering]) -> DataFrame:
+    """One row per ``k`` with its cluster sizes, cost and evenness. The most even, least ``k`` is ``chosen``."""
+    chosen = min(clusterings, key=lambda each: (-each.evenness, each.k))
+    rows = [(each.k, sum(each.sizes), each.sizes, each.cost, each.evenness, each is chosen) for each in clusterings]
+    schema = "k int, rows_used bigint, cluster_sizes array<bigint>, cost double, evenness double, chosen boolean"
+    return literal_table(spark, rows, schema)

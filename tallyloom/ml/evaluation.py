@@ -71,11 +71,9 @@ def class_report(df: DataFrame, label: str, prediction: str = "prediction") -> D
     """
     actual, guess, own = F.col("actual"), F.col("guess"), F.col("class_label")
     pairs = df.select(as_column(label).alias("actual"), as_column(prediction).alias("guess")).dropna()
-    tallies = summarize(
-        pairs.withColumn("class_label", F.explode(F.array_distinct(F.array(actual, guess)))),
-        ["class_label"],
-        {"support": F.count_if(actual == own), "predicted": F.count_if(guess == own), "hits": F.count_if(actual == guess)},
-    )
+    involved = pairs.withColumn("class_label", F.explode(F.array_distinct(F.array(actual, guess))))
+    tests = {"support": actual == own, "predicted": guess == own, "hits": actual == guess}
+    tallies = summarize(involved, ["class_label"], {name: F.count_if(test) for name, test in tests.items()})
     scored = tallies.withColumns(
         {
             "precision_score": ratio("hits", "predicted"),

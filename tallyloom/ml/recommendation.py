@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.values import array_literal
+from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup, not_matching
 from tallyloom.operators.ordering import top_k, top_k_per_group, with_position
 from tallyloom.operators.skew import spread_by
 from tallyloom.sources.literals import literal_table
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import concurrently, materialize, together
 
 # A block of the factorisation is one task. Every core gets one, as long as blocks stay within these sizes.
 MIN_RATINGS_PER_BLOCK = 100_000
 MAX_RATINGS_PER_BLOCK = 10_000_000
+MAX_RATINGS_PER_CODE = 250_000
 
 # Suggestions are scored in tiles of about this many users by at most this many items.
 USERS_PER_TILE = 2048
@@ -35,6 +37,30 @@ def _dot(left: Column, right: Column, rank: int) -> Column:
     return sum((left[index] * right[index] for index in range(1, rank)), left[0] * right[0])
 
 
+def _each_lane(lanes: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(lanes) - 1))
+
+
+class _Codes:
+    """Consecutive 32-bit codes for the ids of one ``side``: one code for every ``max_ratings`` of an id."""
+
+    def __init__(self, ratings: DataFrame, side: str, max_ratings: int):
+        sizes = summarize(ratings, [side], {"_lanes": F.ceil(F.count("*") / max_ratings)})
+        self._side = side
+        self._table = with_position(sizes.withColumn("_lane", _each_lane("_lanes")), [side, "_lane"], "_code")
+
+    def encode(self, ratings: DataFrame) -> DataFrame:
+        """Add ``<side>_code``. The task number separates ratings that are copies of each other."""
+        lane = F.pmod(F.xxhash64("user", "item", F.spark_partition_id()), "_lanes")
+        coded = lookup(ratings, self._table.where(F.col("_lane") == 0), [self._side], "inner")
+        return coded.select(*ratings.columns, (F.col("_code") + lane).cast("int").alias(f"{self._side}_code"))
+
+    def decode(self, factors: DataFrame, rank: int, name: str) -> DataFrame:
+        """Each id with the mean of its codes' vectors."""
+        mean = F.array(*[F.avg(F.col("features")[axis]) for axis in range(rank)])
+        return summarize(factors.join(self._table, F.col("id") == F.col("_code")), [self._side], {name: mean})
+
+
 @dataclass(frozen=True)
 class Factorisation:
     """``users`` holds ``user`` and ``taste``, and ``items`` holds ``item`` and ``traits``, both of length ``rank``."""
@@ -52,18 +78,19 @@ class Factorisation:
         iterations: int = 5,
         regularisation: float = 0.01,
         seed: int = DEFAULT_SEED,
+        max_ratings_per_code: int = MAX_RATINGS_PER_CODE,
     ) -> Factorisation:
-        """Run alternating least squares. It takes only 32-bit ids, so users and items are numbered first."""
+        """Run alternating least squares. It takes only 32-bit ids, so users and items get codes first.
+
+        All ratings of one code meet in one task. A user or item with more than ``max_ratings_per_code`` is therefore
+        dealt over several codes, and gets the mean of their vectors.
+        """
         spark, size = ratings.sparkSession, ratings.count()
         if size == 0:
             nobody = literal_table(spark, [], "user bigint, taste array<double>")
             return cls(nobody, nobody.toDF("item", "traits"), rank, regularisation)
 
-        def number(side: str) -> DataFrame:
-            codes = with_position(ratings.select(side).distinct(), [side], f"{side}_code")
-            return codes.withColumn(f"{side}_code", F.col(f"{side}_code").cast("int"))
-
-        user_codes, item_codes = concurrently(spark, number, ["user", "item"])
+        users, items = concurrently(spark, lambda side: _Codes(ratings, side, max_ratings_per_code), ["user", "item"])
         busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_RATINGS_PER_BLOCK))
         blocks = max(busy_cores, math.ceil(size / MAX_RATINGS_PER_BLOCK))
         model = ALS(
@@ -75,18 +102,13 @@ class Factorisation:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             seed=seed,
-        ).fit(lookup(lookup(ratings, user_codes, ["user"], "inner"), item_codes, ["item"], "inner"))
-
-        def decoded(factors: DataFrame, codes: DataFrame, side: str, name: str) -> DataFrame:
-            vectors = factors.select(F.col("id").alias(f"{side}_code"), F.col("features").cast("array<double>"))
-            return vectors.join(codes, f"{side}_code").select(side, F.col("features").alias(name))
-
-        sides = [
-            decoded(model.userFactors, user_codes, "user", "taste"),
-            decoded(model.itemFactors, item_codes, "item", "traits"),
-        ]
-        users, items = concurrently(spark, lambda side: materialize(side, "factors"), sides)
-        return cls(users, items, rank, regularisation)
+        ).fit(items.encode(users.encode(ratings)))
+        tastes, traits = together(
+            spark,
+            lambda: materialize(users.decode(model.userFactors, rank, "taste"), "tastes"),
+            lambda: materialize(items.decode(model.itemFactors, rank, "traits"), "traits"),
+        )
+        return cls(tastes, traits, rank, regularisation)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` for each ``user`` and ``item``; null if either was never rated."""
@@ -105,12 +127,11 @@ class Factorisation:
         shelves = shelved.withColumn("shelf", F.floor(F.col("shelf") / items_per_tile).cast("int"))
         # One number per shelf, and 32-bit item codes bound the shelves.
         longest = [length for _, length in sorted(shelves.groupBy("shelf").max("length").collect())]
-        lanes = max(1, math.ceil(self.users.count() / USERS_PER_TILE))
 
-        found = _best_on_shelves(self.users.withColumn("shelf", F.lit(0)), shelves, rated, n, lanes)
+        found = _best_on_shelves(self.users.withColumn("shelf", F.lit(0)), shelves, rated, n)
         if len(longest) > 1:
             found = materialize(found, "suggestions")
-            found = found.union(_best_on_shelves(self._further_visits(found, longest, n), shelves, rated, n, lanes))
+            found = found.union(_best_on_shelves(self._further_visits(found, longest, n), shelves, rated, n))
         return top_k_per_group(found, ["user"], [F.desc("score"), "item"], n)
 
     def _further_visits(self, found: DataFrame, longest: list[float], n: int) -> DataFrame:
@@ -143,19 +164,22 @@ class Factorisation:
         ridge = np.reshape(gram, (self.rank, self.rank)) + self.regularisation * count * np.eye(self.rank)
         taste = array_literal(np.linalg.solve(ridge, target).tolist(), "double")
         unrated = not_matching(self.items, ratings, ["item"])
-        return top_k(unrated.select("item", _dot(taste, traits, self.rank).alias("score")), [F.desc("score"), "item"], n)
+        scored = unrated.select("item", _dot(taste, traits, self.rank).alias("score"))
+        return top_k(scored, [F.desc("score"), "item"], n)
 
 
-def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n: int, lanes: int) -> DataFrame:
+def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """The ``n`` best unrated items for each visit of a user to a shelf.
 
-    A shelf's visitors are dealt into lanes, so one matrix product never exceeds a tile. A user's rated items are
-    listed per shelf, which bounds the lists too.
+    A shelf's visitors are dealt into lanes and the shelf is copied to each, so one matrix product is about a tile.
+    A user's rated items are listed per shelf, which bounds the lists too.
     """
     placed = lookup(rated.select("user", "item"), shelves.select("item", "shelf"), ["item"], "inner")
     seen = placed.groupBy("user", "shelf").agg(F.collect_set("item").alias("seen"))
-    dealt = visits.withColumn("lane", F.pmod(F.xxhash64("user"), F.lit(lanes)))
-    stock = dealt.select("shelf", "lane").distinct().join(shelves.select("shelf", "item", "traits"), "shelf")
+    lanes = summarize(visits, ["shelf"], {"lanes": F.ceil(F.count("*") / USERS_PER_TILE)})
+    dealt = lookup(visits, lanes, ["shelf"], "inner").withColumn("lane", F.pmod(F.xxhash64("user"), "lanes"))
+    visited = spread_by(lookup(shelves, lanes, ["shelf"], "inner"), "item")
+    stock = visited.select("shelf", _each_lane("lanes"), "item", "traits")
 
     def score_tile(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values("item")

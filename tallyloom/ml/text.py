@@ -89,12 +89,16 @@ class Vocabulary:
         return known.select(as_column(key), "term", "term_index", "term_count", "doc_frequency", weight.alias("weight"))
 
 
-def with_hashed_features(docs: DataFrame, terms: str, buckets: int) -> DataFrame:
-    """Add dense arrays of the ``bucket_counts`` of hashed terms and their TF-IDF ``weights``. No term is shuffled."""
-    hashed = HashingTF(inputCol=terms, outputCol="bucket_counts", numFeatures=buckets).transform(docs)
-    counted = hashed.withColumn("bucket_counts", vector_to_array(F.col("bucket_counts")).cast("array<bigint>"))
-    cells = counted.select(F.posexplode_outer("bucket_counts").alias("bucket", "count"))
-    usage = summarize(cells, ["bucket"], {"documents": F.count("*"), "used_by": F.count_if(F.col("count") > 0)})
-    rarity = inverse_document_frequency(F.col("used_by"), F.col("documents"))
-    idf = [weight for _, weight in sorted(usage.select("bucket", rarity).collect())]
+def hashed_features(docs: DataFrame, key: str, terms: str, buckets: int) -> DataFrame:
+    """Per document, dense arrays of the ``bucket_counts`` of its hashed terms and of their TF-IDF ``weights``.
+
+    The texts are read once and no term is shuffled.
+    """
+    hashed = HashingTF(inputCol=terms, outputCol="_hashed", numFeatures=buckets).transform(docs)
+    counts = vector_to_array(F.col("_hashed")).cast("array<bigint>")
+    counted = materialize(hashed.select(as_column(key), counts.alias("bucket_counts")), "bucket-counts")
+
+    cells = counted.select(F.posexplode("bucket_counts").alias("bucket", "count"))
+    rarity = inverse_document_frequency(F.count_if(F.col("count") > 0), F.count("*"))
+    idf = [weight for _, weight in sorted(summarize(cells, ["bucket"], {"idf": rarity}).collect())]
     return counted.withColumn("weights", F.zip_with("bucket_counts", array_literal(idf, "double"), lambda n, w: n * w))

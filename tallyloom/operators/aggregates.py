@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import ColumnLike, as_column, as_columns
 from tallyloom.functions.statistics import deviation, total
 from tallyloom.functions.values import all_of
+from tallyloom.operators.columns import numeric_columns
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.ordering import sort_key
 from tallyloom.workspace import materialize
@@ -38,6 +39,20 @@ def summarize(
     return df.groupBy(as_columns(keys)).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
+def group_statistics(
+    df: DataFrame,
+    keys: Sequence[str],
+    statistics: Sequence[str],
+    columns: Sequence[str] | None = None,
+    *,
+    drop_null_keys: bool = False,
+) -> DataFrame:
+    """Each group's ``row_count`` and a ``<statistic>_<column>`` for each column, by default for all numeric ones."""
+    measured = columns or [name for name in numeric_columns(df) if name not in keys]
+    figures = {f"{kind}_{name}": STATISTICS[kind](as_column(name)) for name in measured for kind in statistics}
+    return summarize(df, keys, {"row_count": F.count("*"), **figures}, drop_null_keys=drop_null_keys)
+
+
 def row_counts(*tables: DataFrame) -> list[int]:
     """The number of rows of each table, from one query."""
     tagged = [table.select(F.lit(index).alias("table")) for index, table in enumerate(tables)]
@@ -78,7 +93,8 @@ def estimate_distinct(df: DataFrame, key: str, value: ColumnLike) -> DataFrame:
     estimate depends only on which values occur, not on their order or repeats.
     """
     hashed = F.when(as_column(value).isNotNull(), F.xxhash64(as_column(value)))
-    sketches = summarize(df, [key], {"row_count": F.count("*"), "_sketch": F.theta_sketch_agg(hashed, SKETCH_SIZE_BITS)})
+    sketch = F.theta_sketch_agg(hashed, SKETCH_SIZE_BITS)
+    sketches = summarize(df, [key], {"row_count": F.count("*"), "_sketch": sketch})
     return sketches.rollup(as_column(key)).agg(
         (F.grouping_id() > 0).alias("is_total"),
         total("row_count").alias("row_count"),

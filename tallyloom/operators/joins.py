@@ -25,6 +25,8 @@ def lookup(
     from a shuffle, which a table that was just grouped by the same keys does not. Comparing with ``<=>`` gives it
     that shuffle.
     """
+    if not on:
+        raise ValueError("a lookup needs a key; without one every row would be paired with every other")
     if not null_safe:
         table = table.where(all_of(key.isNotNull() for key in as_columns(on)))
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}

@@ -45,6 +45,13 @@ def has_enough_values(df: DataFrame, columns: Sequence[str], how: str = "any", a
     return present_count(df, columns) >= needed
 
 
+def drop_missing(
+    df: DataFrame, columns: Sequence[str] | None = None, how: str = "any", at_least: int | None = None
+) -> DataFrame:
+    """The rows that pass :func:`has_enough_values`, by default over all columns."""
+    return df.where(has_enough_values(df, columns or df.columns, how, at_least))
+
+
 def complete_rows(df: DataFrame, numbers: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
     """The rows in which all ``numbers`` are finite and no ``others`` are null."""
     present = [column.isNotNull() for column in as_columns([*numbers, *others])]

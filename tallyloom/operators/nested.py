@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,14 @@ def unnest(df: DataFrame, column: str, position: str, keep: Sequence[str]) -> Da
     return elements.select(*as_columns(keep), (F.col("_index") + 1).alias(position), "_element.*")
 
 
-def sum_elements(elements: str, key_field: str, key: str, value_field: str) -> Column:
-    """The sum of an integer field over a list's elements with that key; null if there is nothing to add.
+def pivot_elements(
+    df: DataFrame, keep: Sequence[str], column: str, label_field: str, value_field: str, labels: Mapping[str, Any]
+) -> DataFrame:
+    """The ``keep`` columns, which identify a row, and a column per label with the sum over its list's elements.
 
-    One such column per key pivots a list inside its row, with no shuffle.
+    ``labels`` maps the new names to values of ``label_field``. A cell is null if there is nothing to add. Rows that
+    were just made distinct by a kept column are not shuffled again.
     """
-
-    def add(running: Column, element: Column) -> Column:
-        value = F.when(element[key_field] == key, element[value_field])
-        return F.coalesce(running + value, running, value)
-
-    return F.aggregate(as_column(elements), F.lit(None).cast("bigint"), add)
+    element = F.col("_element")
+    sums = [F.sum(F.when(element[label_field] == label, element[value_field])).alias(n) for n, label in labels.items()]
+    return df.withColumn("_element", F.explode_outer(as_column(column))).groupBy(as_columns(keep)).agg(*sums)

@@ -80,7 +80,10 @@ def with_running_totals(
     )
     rows_of_range = Window.partitionBy(_RANGE, *as_columns(group)).orderBy(as_columns(order))
     before = {f"{w}_before": as_column(f"{w}_before") + sum_before(w, rows_of_range) for w in weights}
-    return lookup(ranged, carried, [_RANGE, *group], null_safe=True).withColumns(before).drop(_RANGE, "_whole_table")
+    started = lookup(ranged, carried, [_RANGE, *group], null_safe=True)
+    # Each range was written as one file. Hashing the range numbers would put several ranges into one task.
+    by_range = started.repartitionById(max(1, len(ranged.inputFiles())), _RANGE)
+    return by_range.withColumns(before).drop(_RANGE, "_whole_table")
 
 
 def with_average_ranks(df: DataFrame, value: str, ascending: str, descending: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from tallyloom.functions.values import array_literal, finite
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.columns import numeric_columns
 from tallyloom.operators.missing import nans_as_null
+from tallyloom.operators.reshape import stack_tables
 from tallyloom.sources.literals import literal_table
 
 
@@ -63,6 +63,15 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return matrix.join(results, "pair", "left").drop("pair").fillna({"pair_count": 0})
 
 
+def table_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``column_count`` and ``row_count`` of each named table."""
+    sizes = {
+        table: df.agg(F.lit(len(df.columns)).alias("column_count"), F.count("*").alias("row_count"))
+        for table, df in tables.items()
+    }
+    return stack_tables(sizes, "table_name")
+
+
 def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The name, position from 1 and type of every column of the named tables. No data is read."""
     rows = [
@@ -76,9 +85,8 @@ def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`column_catalog` with exact counts of rows, present and distinct values. Null and NaN are missing."""
-    counts = [_count_values(df).withColumn("table_name", F.lit(table)) for table, df in tables.items()]
-    keys = ["table_name", "column_position"]
-    joined = column_catalog(tables).join(reduce(DataFrame.unionByName, counts), keys, "left").fillna(0)
+    counts = stack_tables({table: _count_values(df) for table, df in tables.items()}, "table_name")
+    joined = column_catalog(tables).join(counts, ["table_name", "column_position"], "left").fillna(0)
     return joined.select(
         "table_name",
         "column_name",
@@ -95,12 +103,12 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _count_values(df: DataFrame) -> DataFrame:
     """Count all columns' values in one scan and one shuffle. Cells are stacked into one slot per type."""
     slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(kind for _, kind in df.dtypes))}
-    cells = [
-        ", ".join([str(position), f"{quoted(name)} IS NOT NULL", *(quoted(name) if k == kind else "NULL" for k in slots)])
-        for position, (name, kind) in enumerate(df.dtypes, start=1)
-    ]
+    cells = []
+    for position, (name, kind) in enumerate(df.dtypes, start=1):
+        cells += [str(position), f"{quoted(name)} IS NOT NULL"]
+        cells += [quoted(name) if slot_kind == kind else "NULL" for slot_kind in slots]
     stacked = nans_as_null(df).select(
-        F.expr(f"stack({len(cells)}, {', '.join(cells)})").alias("column_position", "is_present", *slots.values())
+        F.expr(f"stack({len(df.columns)}, {', '.join(cells)})").alias("column_position", "is_present", *slots.values())
     )
     return summarize(
         stacked.groupBy(stacked.columns).count(),

@@ -2,49 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column, as_columns
-from tallyloom.functions.values import finite
+from tallyloom.functions.statistics import total
+from tallyloom.functions.values import any_of, finite, holds
 from tallyloom.operators.aggregates import summarize
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_running_totals
 from tallyloom.operators.profiling import per_column
 from tallyloom.sources.literals import literal_table
+from tallyloom.workspace import materialize
+
+# Histogram bins widen with the size of their values, so all doubles together fill fewer than 400,000 of them.
+BINS_PER_LOG_UNIT = 256
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Each group's ``value_count`` of finite values and its named quantiles, interpolated between neighbours.
 
-    Spark's ``percentile`` gathers a group's distinct values in one task. This counts the values, runs a total
-    over the counts in sorted ranges, and picks the values that cover the wanted positions.
+    Spark's ``percentile`` gathers a group's distinct values in one task. Here a first pass builds a histogram, and a
+    second counts the values of only those bins that hold a wanted position. Running totals over the counts, in
+    sorted ranges, then say which value stands at each position.
     """
     if not all(0 <= share <= 1 for share in quantiles.values()):
         raise ValueError("quantiles lie from 0 to 1")
     values = df.select(*as_columns(keys), finite(value).cast("double").alias("_value"))
-    counts = summarize(values, [*keys, "_value"], {"_rows": F.count("_value")})
-    running = with_running_totals(counts, keys, ["_value"], ["_rows"])
-
-    def value_at(position: Column) -> Column:
-        covered = (F.col("_rows_before") <= position) & (position < F.col("_rows_before") + F.col("_rows"))
-        return F.max(F.when(covered, F.col("_value")))
+    running = with_running_totals(_count_near(values, keys, quantiles.values()), keys, ["_value"], ["_rows"])
 
     def quantile(share: float) -> Column:
-        position = (F.col("_rows_total") - 1) * float(share)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        position = _position(share)
+        below, above = (F.max(F.when(_covers(rounded(position)), F.col("_value"))) for rounded in (F.floor, F.ceil))
         return below + (above - below) * F.max(position - F.floor(position))
 
     picked = {name: quantile(share) for name, share in quantiles.items()}
-    return summarize(running, keys, {"value_count": F.coalesce(F.sum("_rows"), F.lit(0)), **picked})
+    return summarize(running, keys, {"value_count": total("_rows"), **picked})
+
+
+def _position(share: float) -> Column:
+    return (F.col("_rows_total") - 1) * float(share)
+
+
+def _covers(position: Column) -> Column:
+    return (F.col("_rows_before") <= position) & (position < F.col("_rows_before") + F.col("_rows"))
+
+
+def _count_near(values: DataFrame, keys: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """The ``_rows`` per distinct ``_value`` near the wanted positions. Elsewhere a bin's least value stands for it."""
+    value, bin_key = F.col("_value"), [*keys, "_bin"]
+    binned = values.withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT))
+    bins = summarize(binned, bin_key, {"_rows": F.count(value), "_least": F.min(value), "_greatest": F.max(value)})
+
+    group = Window.partitionBy(as_columns(keys)).orderBy("_bin")
+    placed = bins.withColumns(
+        {
+            "_rows_before": F.sum("_rows").over(group) - F.col("_rows"),
+            "_rows_total": F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    is_wanted = any_of(_covers(rounded(_position(share))) for share in shares for rounded in (F.floor, F.ceil))
+    is_open = is_wanted & holds(F.col("_least") < F.col("_greatest"))
+    histogram = materialize(placed.withColumn("_is_open", is_open), "histogram")
+
+    open_bins = histogram.where("_is_open").select(as_columns(bin_key))
+    near = lookup(binned, open_bins, bin_key, "left_semi", null_safe=True)
+    far = histogram.where("NOT _is_open").select(*as_columns(keys), F.col("_least").alias("_value"), "_rows")
+    return summarize(near, [*keys, "_value"], {"_rows": F.count("*")}).unionByName(far)
 
 
 def exact_column_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """:func:`exact_quantiles` with one row per ``column_name``, also for an empty table."""
-    cells = df.unpivot([], [as_column(name).cast("double").alias(name) for name in columns], "column_name", "value")
-    placeholders = literal_table(df.sparkSession, [(name, None) for name in columns], "column_name string, value double")
-    return exact_quantiles(cells.unionByName(placeholders), ["column_name"], "value", quantiles)
+    cells = df.select(F.posexplode(F.array(*[as_column(name).cast("double") for name in columns])).alias("_no", "cell"))
+    names = literal_table(df.sparkSession, enumerate(columns), "_no int, column_name string")
+    found = exact_quantiles(cells, ["_no"], "cell", quantiles)
+    return names.join(found, "_no", "left").drop("_no").fillna({"value_count": 0})
 
 
 def estimated_column_quantiles(

@@ -74,6 +74,11 @@ def pivot(df: DataFrame, keys: Sequence[str], levels: Levels, value: str) -> Dat
     return summarize(df.where(any_of(cells.values())), keys, values)
 
 
+def unstack(df: DataFrame, levels: Levels, value: str) -> DataFrame:
+    """Move key columns into the column names. All other columns but ``value`` remain as the key."""
+    return pivot(df, [name for name in df.columns if name != value and name not in levels], levels, value)
+
+
 def pivot_table(
     df: DataFrame, keys: Sequence[str], levels: Levels, value: str, statistics: Sequence[str] = ("mean",)
 ) -> DataFrame:

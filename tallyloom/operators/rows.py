@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, shuffled
 from tallyloom.functions.names import as_column, as_columns
+from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.groups import annotate_groups
-from tallyloom.operators.joins import not_matching, salted_join
-from tallyloom.operators.ordering import MAX_MERGED_TOP_ROWS, top_k, with_position
+from tallyloom.operators.joins import lookup, not_matching, salted_join
+from tallyloom.operators.ordering import MAX_MERGED_TOP_ROWS, sort_key, top_k, with_position
+from tallyloom.workspace import materialize
 
 Positions = slice | Sequence[int]
 
@@ -70,17 +72,31 @@ def _number_as_far_as_needed(
 
 
 def rows_between_labels(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], start: Column, stop: Column
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, stop: Column
 ) -> DataFrame:
     """Each group's rows from its first ``start`` row to its first ``stop`` row, both included, with a ``step_no``.
 
-    A group gives nothing if it lacks either row or the stop comes first.
+    ``order`` is ascending with nulls last, and its first column has none. A group gives nothing if it lacks either
+    row or the stop comes first. The spans are found by aggregation, so only the rows inside them are sorted.
     """
-    step = F.col("step_no")
-    bounds = {"_start": F.min(F.when(start, step)), "_stop": F.min(F.when(stop, step))}
-    numbered = annotate_groups(df, keys, bounds, order=order, position="step_no")
-    span = numbered.where(step.between(F.col("_start"), F.col("_stop")))
-    return span.withColumn("step_no", step - F.col("_start") + 1).drop(*bounds)
+    leading, step = as_column(order[0]), F.col("step_no")
+
+    def bounds(measure: Column) -> dict[str, Column]:
+        return {"_start": F.min(F.when(start, measure)), "_stop": F.min(F.when(stop, measure))}
+
+    first, last = F.col("_start"), F.col("_stop")
+    spans = summarize(df.where(start | stop), keys, bounds(leading)).where(first <= last)
+    near = lookup(df, spans, keys, "inner", null_safe=True).where(leading.between(first, last)).drop("_start", "_stop")
+
+    in_order = [sort_key(name) for name in order]
+    numbered = annotate_groups(materialize(near, "spans"), keys, bounds(step), order=in_order, position="step_no")
+    return numbered.where(step.between(first, last)).withColumn("step_no", step - first + 1).drop("_start", "_stop")
+
+
+def with_presence(labels: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: whether each label occurs in ``table``. A null label never does."""
+    occurring = table.select(as_columns(on)).distinct().withColumn(name, F.lit(True))
+    return lookup(labels, occurring, on).withColumn(name, as_column(name).isNotNull())
 
 
 def lookup_labels(

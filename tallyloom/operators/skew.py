@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import ColumnLike, as_columns
 
 HOT_KEY_ROWS_SETTING = "spark.tallyloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_LISTED_HOT_KEYS = 1000
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import dates
-from tallyloom.functions.strings import email_domain, replace_text, split_into, strip, title_case
+from tallyloom.functions.strings import email_domain, replace_text, split_into, split_piece, strip, title_case
 from tallyloom.functions.values import band, map_values, replace_values, whole_number
+from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.missing import fill_missing, has_enough_values, non_finite_as_null, present_count
+from tallyloom.operators.reshape import melt
 from tallyloom.operators.rows import rows_by_rule
 from tallyloom.operators.user_code import per_row, per_value
 from tallyloom.sources.datasets import load
@@ -56,6 +58,18 @@ def contact_text_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contact_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts have each first name, and each first and last word of a job title."""
+    words = {
+        "first_name": F.col("first_name"),
+        "first_title_word": split_piece("job_title", " ", 0),
+        "last_title_word": split_piece("job_title", " ", -1),
+    }
+    contacts = contact_text_cleanup(spark, data_dir).withColumns(words)
+    listed = melt(contacts, [], list(words), "part", "word")
+    return summarize(listed, ["part", "word"], {"contacts": F.count("*")}, drop_null_keys=True)
+
+
 def onboard_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onboarding dates and login times parsed from their several layouts, with their parts and boundary flags."""
     accounts = load(spark, data_dir, "agency_accounts")

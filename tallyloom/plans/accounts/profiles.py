@@ -1,13 +1,37 @@
-"""A first look at tables: their columns, and how their numbers relate."""
+"""A first look at tables: their sizes, their columns, and how their numbers relate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.profiling import correlations, profile
+from tallyloom.operators.aggregates import group_statistics
+from tallyloom.operators.missing import non_finite_as_null
+from tallyloom.operators.profiling import correlations, profile, table_catalog
+from tallyloom.operators.views import SqlModel
 from tallyloom.sources.datasets import load
 
 PROFILED_TABLES = ("agency_accounts", "job_details", "daily_prices")
+SHOP_TABLES = ("web_events", "event_messages", "shop_users", "shop_orders", "shop_products")
+
+PLAN_MIX = SqlModel(
+    "plan_mix",
+    """
+    WITH tiers AS (
+        SELECT industry,
+            count_if(plan_tier = 'basic') AS basic_accounts,
+            count_if(plan_tier = 'plus') AS plus_accounts,
+            count_if(plan_tier = 'premium') AS premium_accounts
+        FROM accounts
+        GROUP BY industry
+    )
+    SELECT *, premium_accounts / nullif(basic_accounts, 0) AS premium_per_basic FROM tiers
+    """,
+)
+
+
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of columns and rows of the account, advert, price and shop tables."""
+    return table_catalog({name: load(spark, data_dir, name) for name in (*PROFILED_TABLES, *SHOP_TABLES)})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +42,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two measures of an account, each pair on its own complete rows."""
     return correlations(load(spark, data_dir, "agency_accounts").drop("account_id"))
+
+
+def industry_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean, deviation and range of purchases and sites, per industry and plan."""
+    keys = ["industry", "plan_tier"]
+    accounts = non_finite_as_null(load(spark, data_dir, "agency_accounts").select(*keys, "total_purchase", "num_sites"))
+    return group_statistics(accounts, keys, ["sum", "mean", "stddev", "min", "max"], drop_null_keys=True)
+
+
+def industry_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's accounts per plan and its ratio of premium to basic ones, from a published SQL model."""
+    load(spark, data_dir, "agency_accounts").createOrReplaceTempView("accounts")
+    return PLAN_MIX.publish(spark)

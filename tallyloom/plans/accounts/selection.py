@@ -59,8 +59,8 @@ def account_filter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five accounts drawn at random, the same on every run."""
-    accounts = load(spark, data_dir, "agency_accounts").select("account_id", "contact_name", "company", "total_purchase")
-    return sample_rows(accounts, "account_id", 5).select("draw_no", *accounts.columns)
+    shown = ["account_id", "contact_name", "company", "total_purchase"]
+    return sample_rows(load(spark, data_dir, "agency_accounts"), "account_id", 5).select("draw_no", *shown)
 
 
 def accounts_sorted_positions(spark: SparkSession, data_dir: str) -> DataFrame:

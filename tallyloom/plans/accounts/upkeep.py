@@ -42,6 +42,13 @@ def update_stored_from(table: StoredTable, source: DataFrame, on: Sequence[str])
     return table.replace(changes.update_from(table.read(), source, on, flag="was_updated"))
 
 
+def assign_order_segments(orders: StoredTable, customers: DataFrame) -> DataFrame:
+    """Set the ``segment_name`` of the stored orders of every customer who is in credit to that customer's segment."""
+    in_credit = customers.where(finite("c_acctbal") > 0)
+    segments = in_credit.select(F.col("c_custkey").alias("o_custkey"), F.col("c_mktsegment").alias("segment_name"))
+    return update_stored_from(orders, segments, ["o_custkey"])
+
+
 def open_accounts(table: StoredTable, prospects: DataFrame) -> DataFrame:
     """Append an account with the next free id for each ``company`` that has none, and return the new rows."""
     accounts = table.read()

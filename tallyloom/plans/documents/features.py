@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import tokens
-from tallyloom.ml.text import Vocabulary, with_hashed_features
+from tallyloom.ml.text import Vocabulary, hashed_features
 from tallyloom.sources.datasets import load_spread
 
 # A short stop list of English function words.
@@ -39,9 +39,11 @@ def content_ngrams(
 
     The default stop list is English. Terms are lower-cased unless ``case_sensitive`` is set.
     """
-    text = F.coalesce("text", F.lit(""))
-    terms = F.regexp_extract_all(text, F.lit(r"\S+"), 0) if case_sensitive else tokens.terms(text)
-    kept = documents.withColumn("kept", tokens.without_stop_words(terms, stop_words, case_sensitive=case_sensitive))
+    words = tokens.english_stop_words() if stop_words is None else stop_words
+    # The terms are lower-cased as a whole text, which is cheaper than comparing each of them without its case.
+    unwanted = words if case_sensitive else [word.lower() for word in words]
+    terms = tokens.terms("text", keep_case=case_sensitive)
+    kept = documents.withColumn("kept", tokens.without_stop_words(terms, unwanted, case_sensitive=True))
     return kept.select("doc_id", F.array_size("kept").alias("kept_count"), tokens.ngrams("kept", n).alias("ngrams"))
 
 
@@ -72,5 +74,6 @@ def vocabulary_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as 20 hashed term counts and their TF-IDF weights."""
-    hashed = with_hashed_features(load_document_terms(spark, data_dir), "terms", 20)
-    return hashed.select("doc_id", F.array_size("terms").cast("bigint").alias("term_total"), "bucket_counts", "weights")
+    hashed = hashed_features(load_document_terms(spark, data_dir), "doc_id", "terms", 20)
+    term_total = F.aggregate("bucket_counts", F.lit(0).cast("bigint"), lambda running, count: running + count)
+    return hashed.select("doc_id", term_total.alias("term_total"), "bucket_counts", "weights")

@@ -21,7 +21,7 @@ from tallyloom.operators.missing import complete_rows
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import read_csv, read_libsvm
 from tallyloom.sources.literals import literal_table
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +72,13 @@ def study_logistic(history: DataFrame, numbers: Sequence[str], categories: Seque
 
 def score_new_accounts(spark: SparkSession, history_csv: str, new_accounts_csv: str) -> ChurnScores:
     """Validate the churn model on a split of the history, refit it on all history and score the new accounts."""
-    history = materialize(labelled_history(read_csv(spark, history_csv, HISTORY_EXPORT_SCHEMA), CHURN_FEATURES), "history")
-    steps = [
+    exported = read_csv(spark, history_csv, HISTORY_EXPORT_SCHEMA)
+    history = materialize(labelled_history(exported, CHURN_FEATURES), "history")
+    validation, model = together(
+        spark,
         lambda: study_logistic(history, CHURN_FEATURES),
         lambda: classification.fit_logistic(history, CHURN_FEATURES, "churn"),
-    ]
-    validation, model = concurrently(spark, lambda step: step(), steps)
+    )
 
     new_accounts = read_csv(spark, new_accounts_csv, NEW_ACCOUNTS_EXPORT_SCHEMA, multiline=True)
     is_complete = holds(all_of(map(is_finite, CHURN_FEATURES)))

@@ -48,7 +48,8 @@ def study_ratings(spark: SparkSession, csv_path: str) -> RatingStudy:
     candidates = predicted.where(is_candidate)
     rmse = regression_errors(candidates, "rating").rmse
     log.info("held-out RMSE: %s", rmse)
-    ranked = annotate_groups(candidates, ["user"], order=[F.desc("prediction"), "rating_id"], position="candidate_place")
+    best_first = [F.desc("prediction"), "rating_id"]
+    ranked = annotate_groups(candidates, ["user"], order=best_first, position="candidate_place")
     everything = ranked.unionByName(predicted.where(~is_candidate), allowMissingColumns=True)
     placed = everything.withColumn("candidate_place", F.col("candidate_place").cast("int"))
     return RatingStudy(placed.withColumnsRenamed(_FROM_MODEL), rmse)

@@ -2,27 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.draws import DEFAULT_SEED, choice, integer, moment
+from tallyloom.ml.sampling import downsample
 from tallyloom.ml.synthetic import Range, gaussian_classes, linear_target, with_rescaled
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import write_csv
 from tallyloom.workspace import new_folder
 
 CLASS_CENTRES = ((-6, 0), (0, 6), (6, -3))
+CHURN_CENTRES = ((0, 0, 0), (1, 2, 5))
 TARGET_WEIGHTS = (40, 15, 70)
 
 
-def synthetic_class_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three Gaussian classes of equal size, with the first feature also scaled from 0 to 100. Also written as CSV."""
-    classes = gaussian_classes(load(spark, data_dir, "agency_accounts"), "account_id", CLASS_CENTRES, spread=2)
-    table = with_rescaled(classes, {"x1": Range(0, 100)})
-    write_csv(table, new_folder(spark, "class-table"))
+def export_class_table(
+    accounts: DataFrame,
+    csv_path: str,
+    centres: Sequence[Sequence[float]] = CLASS_CENTRES,
+    spread: float = 2,
+    ranges: Mapping[str, Range] | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write and return a table with one class per centre and one feature per coordinate of the centres."""
+    table = with_rescaled(gaussian_classes(accounts, "account_id", centres, spread, seed), ranges or {})
+    write_csv(table, csv_path)
     return table
 
 
-def synthetic_linear_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three standard normal features and a noisy weighted sum of them. Also written as CSV."""
-    table = linear_target(load(spark, data_dir, "agency_accounts"), "account_id", TARGET_WEIGHTS)
-    write_csv(table, new_folder(spark, "linear-table"))
+def export_linear_table(
+    accounts: DataFrame, csv_path: str, weights: Sequence[float] = TARGET_WEIGHTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Write and return a table with one feature per weight, and their noisy weighted sum as the target."""
+    table = linear_target(accounts, "account_id", weights, seed=seed)
+    write_csv(table, csv_path)
     return table
+
+
+def synthetic_class_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three Gaussian classes of equal size, with the first feature also scaled from 0 to 100."""
+    accounts = load(spark, data_dir, "agency_accounts")
+    return export_class_table(accounts, new_folder(spark, "class-table"), ranges={"x1": Range(0, 100)})
+
+
+def synthetic_linear_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three standard normal features and a noisy weighted sum of them."""
+    return export_linear_table(load(spark, data_dir, "agency_accounts"), new_folder(spark, "linear-table"))
+
+
+def synthetic_churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lifelike, imbalanced churn table: three measures that tell the classes apart and three fields that do not."""
+    key, seed = "account_id", DEFAULT_SEED
+    classes = gaussian_classes(load(spark, data_dir, "agency_accounts"), key, CHURN_CENTRES, spread=2)
+    ranges = {"x1": Range(22, 65, decimals=0), "x2": Range(1, 10), "x3": Range(3, 14, decimals=0)}
+    marked = downsample(with_rescaled(classes, ranges), key, F.col("class_label") == 1, 0.2)
+    return marked.where("is_kept").select(
+        key,
+        F.col("x1_scaled").alias("age"),
+        F.col("x2_scaled").alias("years_active"),
+        F.col("x3_scaled").alias("num_sites"),
+        integer(key, seed, "manager", 0, 1).cast("int").alias("account_manager"),
+        choice(key, seed, "plan", ["basic", "plus", "premium"]).alias("plan_tier"),
+        moment(key, seed, "onboarding", datetime(2015, 1, 1), datetime(2026, 1, 1)).alias("onboarded_at"),
+        F.col("class_label").alias("churn"),
+    )

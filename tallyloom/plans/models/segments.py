@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.ml.clustering import Clustering, compare_cluster_counts, fit_kmeans
 from tallyloom.ml.scaling import fit_scalers
+from tallyloom.operators.aggregates import group_statistics
 from tallyloom.operators.missing import complete_rows
 from tallyloom.plans.models.spend import USAGE_FEATURES
 from tallyloom.sources.datasets import load
@@ -34,14 +35,13 @@ def _scaled_usage(accounts: DataFrame) -> DataFrame:
 
 def choose_segment_count(accounts: DataFrame, ks: Sequence[int] = range(2, 9)) -> DataFrame:
     """Cluster usage for each ``k``, and mark the one whose clusters are most even in size."""
-    usage = _scaled_usage(accounts)
-    return compare_cluster_counts(usage, fit_kmeans(usage, "account_id", USAGE_FEATURES, ks))
+    return compare_cluster_counts(accounts.sparkSession, fit_kmeans(_scaled_usage(accounts), USAGE_FEATURES, ks))
 
 
 def assign_segments(accounts: DataFrame, k: int = 3) -> Segmentation:
     """Put every account with complete usage into the nearest of ``k`` segments."""
     usage = _scaled_usage(accounts)
-    [clustering] = fit_kmeans(usage, "account_id", USAGE_FEATURES, [k])
+    [clustering] = fit_kmeans(usage, USAGE_FEATURES, [k], starts=3)
     log.info("segment centres %s at a cost of %s", clustering.centres, clustering.cost)
     assigned = usage.withColumn("nearest", clustering.nearest()).select(
         "account_id", F.array(*USAGE_FEATURES).alias("scaled"), "nearest.segment", "nearest.squared_distance"
@@ -57,3 +57,10 @@ def usage_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_segments_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's scaled usage and the nearest of three segments."""
     return assign_segments(load(spark, data_dir, "agency_accounts")).accounts
+
+
+def usage_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each of three usage segments and its mean usage, in the original minutes and years."""
+    accounts = load(spark, data_dir, "agency_accounts")
+    assigned = accounts.join(assign_segments(accounts).accounts, "account_id")
+    return group_statistics(assigned, ["segment"], ["mean"], USAGE_FEATURES)

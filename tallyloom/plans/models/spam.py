@@ -16,7 +16,7 @@ from tallyloom.operators.ordering import with_position
 from tallyloom.sources.datasets import load_spread
 from tallyloom.sources.feed import post_texts
 from tallyloom.sources.files import read_delimited
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ class SpamStudy(NamedTuple):
     """Every labelled post with its prediction, the mean text length per class, and the held-out scores."""
 
     predictions: DataFrame
+    held_out_report: DataFrame
     mean_length: dict[str, float]
     accuracy: float | None
     weighted_f1: float | None
@@ -48,10 +49,14 @@ def study_spam(posts: DataFrame) -> SpamStudy:
     model = NaiveBayesModel.fit(training_rows(split), "terms", "verdict", VERDICTS, numbers=["text_length"])
     predictions = materialize(model.predict(split, "terms"), "spam-predictions")
 
-    mean_length = dict(predictions.groupBy("verdict").avg("text_length").collect())
-    scores = class_report(held_out_rows(predictions), "verdict").agg(F.max("accuracy"), F.max("weighted_f1")).first()
+    report = class_report(held_out_rows(predictions), "verdict")
+    mean_length, scores = together(
+        posts.sparkSession,
+        lambda: dict(predictions.groupBy("verdict").avg("text_length").collect()),
+        lambda: report.agg(F.max("accuracy"), F.max("weighted_f1")).first(),
+    )
     log.info("mean length %s; held-out accuracy %s, weighted F1 %s", mean_length, *scores)
-    return SpamStudy(predictions, mean_length, *scores)
+    return SpamStudy(predictions, report, mean_length, *scores)
 
 
 def study_spam_files(spark: SparkSession, tsv_path: str) -> SpamStudy:

@@ -18,12 +18,17 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.missing import complete_rows
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import read_csv
+from tallyloom.sources.literals import literal_table
 from tallyloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
 USAGE_FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
 USAGE_EXPORT_SCHEMA = f"account_id bigint, {' double, '.join(USAGE_FEATURES)} double, yearly_amount_spent double"
+MODEL_REPORT_SCHEMA = """
+    feature string, coefficient double, correlation double, intercept double, held_out_rows bigint, rmse double,
+    mse double, r_squared double
+"""
 
 
 class RegressionStudy(NamedTuple):
@@ -63,3 +68,11 @@ def purchase_regression_with_category(spark: SparkSession, data_dir: str) -> Dat
     indexed = lookup(accounts, category_codes(accounts, "industry", "industry_index", by_frequency=True), ["industry"])
     study = study_regression(indexed, "account_id", [*numbers, "industry_index"], "total_purchase")
     return study.predictions.select("account_id", "industry_index", "held_out", "total_purchase", "prediction")
+
+
+def spend_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a minute or a year more of each kind of usage adds to yearly spend, with the model's held-out errors."""
+    accounts = load(spark, data_dir, "agency_accounts")
+    _, model, errors, correlations = study_regression(accounts, "account_id", USAGE_FEATURES, "yearly_amount_spent")
+    rows = [(name, model.coefficients[name], correlations[name], model.intercept, *errors) for name in USAGE_FEATURES]
+    return literal_table(spark, rows, MODEL_REPORT_SCHEMA)

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import snake_case
 from tallyloom.functions.payloads import parse_json_object
-from tallyloom.operators.aggregates import row_counts
+from tallyloom.operators.aggregates import row_counts, summarize
 from tallyloom.operators.columns import compute_once, rename_columns
+from tallyloom.operators.ordering import top_k
 from tallyloom.operators.tagging import Tagger
 from tallyloom.plans.postings.cleaning import clean_postings
-from tallyloom.plans.postings.search import search_hits
+from tallyloom.plans.postings.search import load_search_pages, search_hits
 from tallyloom.plans.postings.skills import skill_tagger, with_skills
 from tallyloom.sources.datasets import SCHEMAS, load
 from tallyloom.sources.services import RateLimit, RecordFetcher, fetch_records
 from tallyloom.sources.tables import CsvExport, StoredTable
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,13 @@ RUN_TIME_OF_DAY = time(12)
 # The detail service answers with the columns of job_details under camelCase names.
 DETAIL_RESPONSE_SCHEMA = re.sub(r"_(\w)", lambda letter: letter[1].upper(), SCHEMAS["job_details"])
 
+POSTINGS_SCHEMA = """
+    job_id bigint, employer_id bigint, employer_name string, job_title string, location_name string,
+    yearly_minimum_salary double, yearly_maximum_salary double, date_posted string, expiration_date date,
+    job_url string, full_time string, contract_type string, job_description string, application_count bigint,
+    skills_list string, days_remaining int, loaded_on date
+"""
+
 DetailFetcher = Callable[[DataFrame], DataFrame]
 """Takes a table of distinct ``job_id``; returns one row of details for each advert that it could get."""
 
@@ -62,31 +70,42 @@ def table_fetcher(details: DataFrame) -> DetailFetcher:
 
 
 def run_daily_load(
-    pages: DataFrame, run_date: date, fetch: DetailFetcher, tagger: Tagger, table: StoredTable, backup_dir: str
+    pages: DataFrame,
+    run_date: date,
+    fetch: DetailFetcher,
+    tagger: Tagger,
+    table: StoredTable,
+    backup_dir: str,
+    request_quota: int | None = None,
 ) -> LoadReport:
     """Fetch, tag, clean, append and back up the unseen adverts on the pages of ``run_date``.
 
     The append either happens whole or not at all, and the backup is taken from the table. So a run that stopped, or
-    that already succeeded, can simply be run again. Failed ids stay unseen and are tried again when next listed.
+    that already succeeded, can simply be run again. Ids that fail, or exceed the ``request_quota`` of a metered
+    service, stay unseen and are tried again when next listed.
     """
     run_time = datetime.combine(run_date, RUN_TIME_OF_DAY)
     hits = search_hits(pages.where(F.col("run_date") == run_date)).select("job_id").distinct()
     stored_ids = table.read().select("job_id") if table.exists() else hits.limit(0)
     searched = materialize(hits.join(stored_ids.withColumn("is_known", F.lit(True)), "job_id", "left"), "searched")
     unseen = searched.where(F.col("is_known").isNull()).select("job_id")
+    requested = unseen if request_quota is None else top_k(unseen, ["job_id"], request_quota).select("job_id")
 
-    postings = clean_postings(with_skills(fetch(unseen), tagger).drop("skills"), run_time)
+    postings = clean_postings(with_skills(fetch(requested), tagger).drop("skills"), run_time)
     appended = table.append(postings.withColumn("loaded_on", F.lit(run_date)))
-    stored = table.read()
-    backup = CsvExport(table.spark, f"{backup_dir}/new_postings_{run_time:%Y%m%d_%H%M%S}")
-    backup.replace(stored.where(F.col("loaded_on") == run_date))
+    stored, failed_ids = table.read(), requested.join(appended, "job_id", "left_anti")
+
+    def export(name: str, rows: DataFrame) -> None:
+        CsvExport(table.spark, f"{backup_dir}/{name}_{run_time:%Y%m%d_%H%M%S}").replace(rows)
 
-    counts = row_counts(searched, unseen, appended, stored)
-    report = LoadReport(*counts, failed_ids=unseen.join(appended, "job_id", "left_anti"))
+    counts, *_ = together(
+        table.spark,
+        lambda: row_counts(searched, unseen, appended, stored),
+        lambda: export("new_postings", stored.where(F.col("loaded_on") == run_date)),
+        lambda: export("failed_ids", failed_ids),
+    )
     log.info("%s: %d searched, %d new, %d appended, %d in total", run_date, *counts)
-    if report.appended < report.new:
-        log.info("%s: the details of %d adverts could not be fetched", run_date, report.new - report.appended)
-    return report
+    return LoadReport(*counts, failed_ids)
 
 
 def replay_daily_loads(
@@ -94,9 +113,7 @@ def replay_daily_loads(
 ) -> DataFrame:
     """Run the load for every day that has captured pages, oldest first, and return the table."""
     fetch, tagger = table_fetcher(details), skill_tagger(skill_terms)
-    run_dates = sorted(row.run_date for row in pages.select("run_date").distinct().collect())
-    # Without any pages one empty run still creates the table.
-    for run_date in run_dates or [date.today()]:
+    for run_date in sorted(row.run_date for row in pages.select("run_date").distinct().collect()):
         run_daily_load(pages, run_date, fetch, tagger, table, backup_dir)
     return table.read()
 
@@ -104,7 +121,14 @@ def replay_daily_loads(
 def postings_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert table after replaying all captured daily loads from an empty start."""
     inputs = [load(spark, data_dir, name) for name in ("job_search_pages", "job_details", "skill_terms")]
-    table = StoredTable.scratch(spark, "postings")
+    table = StoredTable.scratch(spark, "postings", POSTINGS_SCHEMA)
     return replay_daily_loads(*inputs, table, f"{table.path}-backups").select(
         "job_id", "loaded_on", "job_title", "expiration_date", "days_remaining", "full_time", "skills_list"
     )
+
+
+def unfetched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts that searches listed but the detail service never answered for, and how often each was listed."""
+    figures = {"listings": F.count("*"), "first_request_id": F.min("request_id")}
+    listed = summarize(search_hits(load_search_pages(spark, data_dir)), ["job_id"], figures)
+    return listed.join(load(spark, data_dir, "job_details"), "job_id", "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.statistics import first_known, last_known, total
 from tallyloom.operators.aggregates import summarize
-from tallyloom.operators.duplicates import drop_flagged, flag_duplicates
+from tallyloom.operators.duplicates import drop_flagged, first_per_key, flag_duplicates
 from tallyloom.operators.missing import complete_rows, non_finite_as_null
 from tallyloom.operators.ordering import top_k_per_group
 from tallyloom.sources.datasets import load
@@ -38,6 +38,12 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("job_id", "copies", "repeats_earlier", "repeats_later", "is_repeated")
 
 
+def distinct_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vacancy once, as its latest advert shows it."""
+    adverts = load(spark, data_dir, "job_details").select("job_id", *VACANCY, "contract_type", "application_count")
+    return first_per_key(adverts, VACANCY, [F.desc("job_id")])
+
+
 def employer_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts, applications, pay and the first and last known title and pay, per employer and contract type."""
     return summarize(

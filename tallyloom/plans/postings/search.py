@@ -122,3 +122,8 @@ def search_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def remote_postings_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 newest adverts that mention remote working."""
     return save_newest_remote(load_search_pages(spark, data_dir), CsvExport.scratch(spark, "remote-postings"))
+
+
+def failed_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured requests that failed or whose answer could not be read."""
+    return scan_pages(load_search_pages(spark, data_dir)).failed_pages

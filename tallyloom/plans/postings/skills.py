@@ -60,7 +60,8 @@ def report_remote_demand(
     export.replace(tagged.drop("skills"))
 
     ranked = top_k(tag_demand(tagged, "skills", "skill"), [F.desc("rows"), "skill"], places)
-    demand = SkillDemand(ranked.select("skill", "place", F.col("rows").alias("postings"), "percent"), scope, tagged.count())
+    skills = ranked.select("skill", "place", F.col("rows").alias("postings"), "percent")
+    demand = SkillDemand(skills, scope, tagged.count())
     log.info("skill demand covers %d adverts in scope %s", demand.adverts, demand.scope)
     return demand
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import schedules
 from tallyloom.functions.dates import is_anniversary, week_start
-from tallyloom.functions.values import array_literal, finite, holds
+from tallyloom.functions.values import array_literal, finite, holds, in_key_range
 from tallyloom.operators.aggregates import summarize
+from tallyloom.operators.columns import insert_column, mask, select_span
 from tallyloom.operators.reshape import melt, pivot
 from tallyloom.operators.rows import take_slices
-from tallyloom.operators.skew import spread_by
+from tallyloom.operators.skew import fingerprint, spread_by
 from tallyloom.plans.prices.history import DAY_PRICES, PRICE_KEY, load_prices
 from tallyloom.sources.datasets import load
 
 ANNIVERSARY = date(1991, 4, 12)
+SPRING = (date(2024, 3, 1), date(2024, 5, 31))
 
 
 def screen_days(prices: DataFrame, condition: str, support: int = 200, view: str = "prices") -> DataFrame:
@@ -67,6 +69,14 @@ def price_row_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_slices(days, ["trade_date", "ticker"], slices).select("slice_name", "row_position", *PRICE_KEY)
 
 
+def price_range_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices from high to close for one spring, with each day's range put first and left blank on falling days."""
+    days = load_prices(spark, data_dir).where(in_key_range(["trade_date"], [SPRING[0]], [SPRING[1]]))
+    ranged = insert_column(days, len(PRICE_KEY), "day_range", F.col("high_price") - F.col("low_price"))
+    masked = mask(ranged, F.col("close_price") >= F.col("open_price"), ["day_range"])
+    return select_span(masked, last="close_price").drop("open_price")
+
+
 def price_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four prices of each day as four rows."""
     return melt(load_prices(spark, data_dir), PRICE_KEY, DAY_PRICES, "measure_name", "price")
@@ -99,7 +109,9 @@ def ticker_date_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
         "next_180_business": schedules.business_days().first(180, "first_day"),
         "last_75_fridays": schedules.weekly("friday").last(75, "last_day"),
     }
-    planned = melt(spread_by(listings, "ticker").withColumns(ranges), ["ticker"], list(ranges), "schedule_name", "dates")
+    # Dealing by the ticker itself would repeat the grouping's shuffle, which Spark would skip.
+    scheduled = spread_by(listings, fingerprint(["ticker"])).withColumns(ranges)
+    planned = melt(scheduled, ["ticker"], list(ranges), "schedule_name", "dates")
     steps = planned.select("ticker", "schedule_name", F.posexplode("dates").alias("index", "trade_date"))
     return steps.join(days.withColumn("has_row", F.lit(True)), PRICE_KEY, "left").select(
         "ticker",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ def price_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_prices(load_prices(spark, data_dir)).by_measure
 
 
+def price_describe_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and range as rows, with one column per price measure."""
+    return describe_prices(load_prices(spark, data_dir)).by_statistic
+
+
 def price_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's highest price, mean close and compounded daily change, per year and per month of the year."""
     periods = {"year": F.year("trade_date"), "month": F.month("trade_date")}
@@ -89,7 +95,8 @@ def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Rounding can lift the mean of equal closes above all of them.
     overall = {"mean_close": F.least(F.avg(close), F.max(close)), "all_days": F.count("*")}
-    classed = melt(annotate_table(closes, overall).withColumns(schemes), ["all_days"], list(schemes), "scheme", "class_name")
+    labelled = annotate_table(closes, overall).withColumns(schemes)
+    classed = melt(labelled, ["all_days"], list(schemes), "scheme", "class_name")
     figures = {"day_count": F.count("*"), "day_share": F.count("*") / F.max("all_days")}
     return summarize(classed, ["scheme", "class_name"], figures)
 
@@ -110,10 +117,19 @@ def user_function_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's two busiest days and their share of its volume, found by pandas code that sees one share."""
 
     def busiest_days(days: pd.DataFrame) -> pd.DataFrame:
-        traded = days.dropna(subset="volume")
-        best = traded.sort_values(["volume", "trade_date"], ascending=[False, True]).head(2)
-        turnover = traded["volume"].astype(float).sum()
-        return best.assign(place=range(1, len(best) + 1), volume_share=best["volume"] / turnover if turnover else None)
+        is_traded = days["volume"].notna().to_numpy()
+        dates, volumes = days["trade_date"].to_numpy()[is_traded], days["volume"].array[is_traded].to_numpy("int64")
+        best = np.lexsort((dates, -volumes))[:2]
+        turnover = volumes.sum(dtype=float)
+        return pd.DataFrame(
+            {
+                "ticker": days["ticker"].iloc[0],
+                "place": range(1, len(best) + 1),
+                "trade_date": dates[best],
+                "volume": volumes[best],
+                "volume_share": volumes[best] / turnover if turnover else None,
+            }
+        )
 
     volumes = load_prices(spark, data_dir).select("ticker", "trade_date", "volume")
     schema = "ticker string, place int, trade_date date, volume bigint, volume_share double"

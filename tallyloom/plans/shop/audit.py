@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.strings import strip
 from tallyloom.operators import constraints
 from tallyloom.operators.ordering import join_by_position, sort_key, with_position
 from tallyloom.operators.reshape import stack_tables
-from tallyloom.plans.shop.orders import load_orders
+from tallyloom.operators.rows import with_presence
+from tallyloom.plans.shop.orders import each_order_once, load_orders
 from tallyloom.sources.datasets import load
 
 MAX_EMAIL_LENGTH = 250
@@ -38,16 +41,23 @@ def standard_rules(
     }
 
 
-def audit_tables(accounts: DataFrame, orders: DataFrame, users: DataFrame, events: DataFrame) -> Audit:
-    """Check the tables against the standard rules."""
-    rules = standard_rules(accounts, orders, users, events)
+def audit_tables(rules: Mapping[str, constraints.Rule]) -> Audit:
+    """Check tables against named rules, such as the :func:`standard_rules`."""
     return Audit(constraints.check(rules), constraints.violations(rules))
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each key, uniqueness, not-null, length and foreign-key rule."""
     names = ("agency_accounts", "shop_orders", "shop_users", "web_events")
-    return audit_tables(*(load(spark, data_dir, name) for name in names)).report
+    return audit_tables(standard_rules(*(load(spark, data_dir, name) for name in names))).report
+
+
+def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose address belongs to no visitor, and whether trimming and lower-casing it would find one."""
+    users = load(spark, data_dir, "shop_users")
+    orphans = constraints.foreign_key(load(spark, data_dir, "shop_orders"), users, "email").violations()
+    tidied = each_order_once(orphans).select("order_id", "email", F.lower(strip("email")).alias("tidy_email"))
+    return with_presence(tidied, users.withColumnRenamed("email", "tidy_email"), ["tidy_email"], "is_repairable")
 
 
 def positional_join(spark: SparkSession, data_dir: str) -> DataFrame:

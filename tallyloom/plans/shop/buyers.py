@@ -36,7 +36,8 @@ def reconcile_buyers(orders: DataFrame, cutoff: datetime) -> Reconciliation:
     """Compare the buyers before ``cutoff`` (left) with those from then on (right). Null is one buyer."""
     is_earlier = F.col("transaction_timestamp") < F.unix_micros(instant(cutoff))
     figures = {"orders": F.count("*"), "revenue": total(finite("purchase_revenue_in_usd"))}
-    left, right = (summarize(each_order_once(orders.where(side)), ["email"], figures) for side in (is_earlier, ~is_earlier))
+    left = summarize(each_order_once(orders.where(is_earlier)), ["email"], figures)
+    right = summarize(each_order_once(orders.where(~is_earlier)), ["email"], figures)
     both = merge(left, right, ["email"], "full", suffixes=("_left", "_right"), indicator="side")
     buyers = materialize(
         both.select("email", "side", "orders_left", "orders_right", "revenue_left", "revenue_right"), "buyers"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.payloads import repair_utf8
-from tallyloom.operators.duplicates import first_per_key
 from tallyloom.operators.joins import not_matching
 from tallyloom.sources import messages
 from tallyloom.sources.datasets import SCHEMAS, load
@@ -21,6 +20,7 @@ from tallyloom.workspace import materialize
 log = logging.getLogger(__name__)
 
 MERGE_KEY = ["user_id", "event_timestamp"]
+HISTORY_SCHEMA = f"{messages.EVENT_SCHEMA}, origin string"
 
 
 class MergeReport(NamedTuple):
@@ -63,8 +63,7 @@ def merge_events(envelopes: DataFrame, history: StoredTable) -> MergeReport:
         F.count(moment), F.count("problem"), F.min(moment), F.max(moment)
     ).first()
 
-    arrival = ["msg_timestamp", *MESSAGE_KEY]
-    arrived = first_per_key(messages.good_events(decoded), MERGE_KEY, arrival).drop(*arrival)
+    arrived = messages.first_arrivals(messages.good_events(decoded), MERGE_KEY)
     same_span = history.read().where(F.col("event_timestamp").between(F.lit(earliest), F.lit(latest)))
     inserted = history.append(not_matching(arrived, same_span, MERGE_KEY).withColumn("origin", F.lit("update"))).count()
     report = MergeReport(inserted, good - inserted, unreadable)
@@ -88,9 +87,15 @@ def event_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that carries no usable event, with its raw value and what is wrong with it."""
+    envelopes = messages.without_redeliveries(load(spark, data_dir, "event_messages"))
+    return messages.unreadable_messages(messages.decode_events(envelopes))
+
+
 def web_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history after merging the newly arrived messages into it."""
-    history = StoredTable.scratch(spark, "event-history", f"{messages.EVENT_SCHEMA}, origin string")
+    history = StoredTable.scratch(spark, "event-history", HISTORY_SCHEMA)
     history.create(load(spark, data_dir, "web_events").withColumn("origin", F.lit("history")))
     merge_events(load(spark, data_dir, "event_messages"), history)
     return history.read().select(

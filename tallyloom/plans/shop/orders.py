@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import dates
+from tallyloom.functions.schedules import stepped_dates, stepped_times
 from tallyloom.functions.values import finite
+from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.nested import sum_elements, unnest
+from tallyloom.operators.nested import pivot_elements, unnest
 from tallyloom.operators.ordering import with_average_ranks
 from tallyloom.plans.shop.visitors import with_visitor
-from tallyloom.sources.datasets import SCHEMAS, load
+from tallyloom.sources.datasets import SCHEMAS, load, read_dataset
 from tallyloom.sources.files import read_csv
 from tallyloom.sources.tables import StoredTable
+from tallyloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,7 @@ PRODUCT_IDS = (
     "T_RIDGE_1 T_RIDGE_2 T_DOME_4 T_DOME_6 B_LIGHT_S B_LIGHT_L B_POLAR_S B_POLAR_L K_STOVE K_KETTLE L_HEAD L_CAMP"
 ).split()
 TILL_COLUMNS = ["transaction_timestamp", "total_item_quantity", "purchase_revenue_in_usd", "unique_items"]
+TIME_SLOT = timedelta(hours=6)
 
 
 def each_order_once(orders: DataFrame) -> DataFrame:
@@ -38,8 +43,7 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_export(spark: SparkSession, export_path: str, loaded_by: str) -> DataFrame:
-    rows = spark.read.schema(SCHEMAS["shop_orders"]).parquet(export_path)
-    return each_order_once(rows).withColumn("loaded_by", F.lit(loaded_by))
+    return each_order_once(read_dataset(spark, export_path, "shop_orders")).withColumn("loaded_by", F.lit(loaded_by))
 
 
 def create_orders(export_path: str, table: StoredTable, replace: bool = False) -> int:
@@ -61,9 +65,10 @@ def build_transactions(
     orders: DataFrame, users: DataFrame, table: StoredTable, product_ids: Sequence[str] = PRODUCT_IDS
 ) -> DataFrame:
     """Create or replace the transactions table: each order with its visitor and one quantity column per product."""
-    quantities = {item.lower(): sum_elements("items", "item_id", item, "quantity") for item in product_ids}
-    transactions = with_visitor(each_order_once(orders.withColumns(quantities)), users)
-    return table.replace(transactions.select("order_id", "user_id", *TILL_COLUMNS, *quantities))
+    products = {item.lower(): item for item in product_ids}
+    header = ["order_id", "email", *TILL_COLUMNS]
+    quantities = pivot_elements(each_order_once(orders), header, "items", "item_id", "quantity", products)
+    return table.replace(with_visitor(quantities, users).select("order_id", "user_id", *TILL_COLUMNS, *products))
 
 
 def store_catalogue(csv_path: str, table: StoredTable) -> DataFrame:
@@ -120,3 +125,16 @@ def order_date_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         dates.next_end("day", "year").alias("next_year_end"),
         dates.next_start("day", "year").alias("next_year_start"),
     )
+
+
+def orders_per_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in every six hours of the days from the first order to the last, quiet slots included."""
+    slot_start = dates.floor_time(F.timestamp_micros("transaction_timestamp"), int(TIME_SLOT.total_seconds()))
+    timed = load_orders(spark, data_dir).select(slot_start.alias("slot_start"))
+    busy = materialize(summarize(timed, ["slot_start"], {"order_count": F.count("*")}), "busy-slots")
+
+    day = dates.utc_date("slot_start")
+    days = busy.agg(stepped_dates(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("day"))
+    midnight = dates.start_of_day("day")
+    slots = stepped_times(midnight, dates.shift(midnight, days=1, seconds=-1), TIME_SLOT)
+    return days.select(F.explode(slots).alias("slot_start")).join(busy, "slot_start", "left").fillna({"order_count": 0})

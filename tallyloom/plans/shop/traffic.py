@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import utc_date
+from tallyloom.functions.dates import parse_duration, utc_date
 from tallyloom.functions.statistics import total
 from tallyloom.functions.values import finite, row_sum
 from tallyloom.operators.aggregates import estimate_distinct, summarize, value_counts
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.nested import flatten_structs
 from tallyloom.operators.ordering import sort_key
-from tallyloom.operators.reshape import pivot_table
+from tallyloom.operators.reshape import pivot_table, unstack
 from tallyloom.operators.rows import rows_between_labels
 from tallyloom.sources.datasets import load
 
 BUYING_STEPS = {"basket_adds": "basket_add", "payments": "payment", "purchases": "purchase"}
-
-
-def _visit_order() -> list[Column]:
-    return [sort_key("event_timestamp"), sort_key("event_name")]
+VISIT_ORDER = ["event_timestamp", "event_name"]
+MAIN_DEVICES = ["phone", "desktop", "tablet"]
+PROMPT_PURCHASE = "3 days 12 hours"
 
 
 def load_event_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +85,8 @@ def visitor_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_timestamp": F.max("event_timestamp"),
         "event_total": F.count("*"),
     }
-    events = load_event_steps(spark, data_dir)
-    numbered = annotate_groups(events, ["user_id"], history, order=_visit_order(), position="event_no")
+    events, order = load_event_steps(spark, data_dir), [sort_key(name) for name in VISIT_ORDER]
+    numbered = annotate_groups(events, ["user_id"], history, order=order, position="event_no")
     return numbered.select("user_id", "event_no", "event_timestamp", "event_name", *history)
 
 
@@ -95,7 +94,7 @@ def events_between_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's events from their first basket add to their first purchase."""
     name = F.col("event_name")
     events = load_event_steps(spark, data_dir)
-    journeys = rows_between_labels(events, ["user_id"], _visit_order(), name == "basket_add", name == "purchase")
+    journeys = rows_between_labels(events, ["user_id"], VISIT_ORDER, name == "basket_add", name == "purchase")
     return journeys.select("user_id", "step_no", "event_timestamp", "event_name")
 
 
@@ -110,6 +109,28 @@ def revenue_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
         finite(F.col("ecommerce.purchase_revenue_in_usd")).alias("revenue"),
     )
     keys = ["state", "traffic_source"]
-    levels = {"device": ["phone", "desktop", "tablet"], "kind": ["coupon", "plain"]}
+    levels = {"device": MAIN_DEVICES, "kind": ["coupon", "plain"]}
     table = pivot_table(sales, keys, levels, "revenue", ["sum", "mean", "count", "min", "max"])
     return table.withColumn("row_total", row_sum(name for name in table.columns if name not in [*keys, "statistic"]))
+
+
+def daily_purchases_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's purchase events with one column per handheld or desktop device, and their total."""
+    purchases = load(spark, data_dir, "web_events").where(F.col("event_name") == "purchase").distinct()
+    dated = purchases.withColumn("event_date", utc_date(F.timestamp_micros("event_timestamp")))
+    counts = summarize(dated, ["event_date", "device"], {"purchases": F.count("*")})
+    return unstack(counts, {"device": MAIN_DEVICES}, "purchases").withColumn("day_total", row_sum(MAIN_DEVICES))
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traffic source, the seconds from a visitor's first touch to a purchase, and how many bought promptly."""
+    purchases = load(spark, data_dir, "web_events").where(F.col("event_name") == "purchase").distinct()
+    seconds = F.try_subtract("event_timestamp", "user_first_touch_timestamp") / 10**6
+    figures = {
+        "timed_purchases": F.count(seconds),
+        "prompt_purchases": F.count_if(seconds <= parse_duration(F.lit(PROMPT_PURCHASE))),
+        "shortest_seconds": F.min(seconds),
+        "longest_seconds": F.max(seconds),
+        "mean_seconds": F.avg(seconds),
+    }
+    return summarize(purchases, ["traffic_source"], figures)

@@ -30,8 +30,8 @@ class VisitorUpsert(NamedTuple):
 
 def upsert_visitors(updates: DataFrame, table: StoredTable) -> VisitorUpsert:
     """Store the newest version of every visitor. Stale and repeated updates change nothing, so reruns are safe."""
-    stored = table.read()
-    merged = upsert(stored, updates.select(stored.columns), ["user_id"], "updated", ["email", "user_first_touch_timestamp"])
+    stored, tie_breakers = table.read(), ["email", "user_first_touch_timestamp"]
+    merged = upsert(stored, updates.select(stored.columns), ["user_id"], "updated", tie_breakers)
     visitors = materialize(merged, "visitors")
     table.replace(visitors.drop("outcome"))
     counts = {"inserted": 0, "updated": 0, "kept": 0} | dict(visitors.groupBy("outcome").count().collect())

@@ -55,7 +55,6 @@ SCHEMAS = {
     """,
     "meal_ratings": "rating_id bigint, diner_id bigint, meal_id bigint, rating double, meal_name string",
     "documents": "doc_id bigint, text string, lang string, source string",
-    "pages": "page_id bigint, url string, html string",
     "customer": "c_custkey bigint, c_name string, c_acctbal double, c_mktsegment string",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,
@@ -66,6 +65,7 @@ SCHEMAS = {
 
 # Parquet is split between tasks by row groups, which are usually written at about this size.
 ROW_GROUP_BYTES = 128 * 2**20
+MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -73,9 +73,19 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files from any path with the schema of one of the input tables."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_dataset(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Follow a folder of Parquet files with the schema of one of the input tables. A backlog comes in portions."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    """Read one of the input tables from their common folder."""
+    return read_dataset(spark, dataset_path(data_dir, name), name)
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
@@ -89,8 +99,7 @@ def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     return df.repartition(cores, key) if small and len(df.inputFiles()) < cores else df
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Replay one of the input tables as a stream of its files."""
     # A stream needs a folder or a pattern. The braces make a pattern that matches one file as well as a folder.
-    pattern = dataset_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return stream_dataset(spark, dataset_path(data_dir, "{" + name + "}"), name)

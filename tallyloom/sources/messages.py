@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.payloads import decode_base64, decode_utf8, json_string, parse_json_object
+from tallyloom.functions.strings import replace_text
 from tallyloom.functions.values import first_match
 from tallyloom.operators.columns import compute_once
+from tallyloom.operators.duplicates import first_per_key
 from tallyloom.sources.datasets import SCHEMAS
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -17,6 +21,23 @@ QUARANTINE_SCHEMA = "topic string, msg_partition int, msg_offset bigint, msg_val
 _PAYLOAD_SCHEMA = EVENT_SCHEMA.replace("user_id string", "user_id variant")
 
 
+def as_envelopes(records: DataFrame) -> DataFrame:
+    """Envelopes from the rows of Spark's Kafka source, whose key and value are bytes."""
+
+    def encoded(name: str) -> Column:
+        # Spark breaks long base64 text into lines.
+        return replace_text(F.base64(name), "\r\n", "")
+
+    return records.select(
+        encoded("key").alias("msg_key"),
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("msg_partition"),
+        F.unix_millis("timestamp").alias("msg_timestamp"),
+        "topic",
+        encoded("value").alias("msg_value"),
+    )
+
+
 def without_redeliveries(messages: DataFrame) -> DataFrame:
     """Each message once. A broker delivers at least once, and its copies share topic, partition and offset."""
     return messages.dropDuplicates(MESSAGE_KEY)
@@ -63,6 +84,12 @@ def good_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("problem").isNull()).select(*MESSAGE_KEY, "msg_timestamp", "event.*")
 
 
+def first_arrivals(events: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Of the :func:`good_events` that are equal in ``identity``, the one whose message came first."""
+    arrival = ["msg_timestamp", *MESSAGE_KEY]
+    return first_per_key(events, identity, arrival).drop(*arrival)
+
+
 def unreadable_messages(decoded: DataFrame) -> DataFrame:
     """The other messages, with their raw value and their problem."""
     return decoded.where(F.col("problem").isNotNull()).select(*MESSAGE_KEY, "msg_value", "problem")

@@ -6,8 +6,8 @@ Every write goes to a new numbered subfolder and counts once Spark has put its `
     orders/write=000001-append/
 
 The table is its latest complete ``replace`` and the complete appends after it. A job that stops halfway therefore
-changes nothing, and a job may read the table that it replaces. Superseded folders are left to the storage's
-retention rules. One writer at a time is assumed.
+changes nothing, and a job may read the table that it replaces. Nothing is ever deleted here, and one writer at a
+time is assumed.
 """
 
 from __future__ import annotations
@@ -97,6 +97,12 @@ class StoredTable:
         sizes = self.files().agg(F.count("*").alias("files"), total("size_bytes").alias("size_bytes"))
         return Footprint(*sizes.select(rows, "files", "size_bytes").first())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the latest replacement. They may be removed once no job reads them."""
+        live = self._live_folders()
+        folders = [self._folder(write) for write in self._writes()]
+        return folders[folders.index(live[-1]) + 1 :] if live else []
+
     def _writes(self) -> list[re.Match]:
         """All writes that were begun, newest first."""
         matches = map(_WRITE_FOLDER.fullmatch, filesystem.entry_names(self.spark, self.path))

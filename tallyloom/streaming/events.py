@@ -54,10 +54,10 @@ class EventIngest:
 
     def _add_batch(self, envelopes: DataFrame, batch_id: int) -> None:
         decoded = materialize(messages.decode_events(messages.without_redeliveries(envelopes)), "decoded")
-        good = messages.good_events(decoded).drop(*messages.MESSAGE_KEY, "msg_timestamp")
+        good = messages.good_events(decoded)
         arrived = runner.with_day_folder(good, F.timestamp_micros("event_timestamp"))
         known = runner.read_same_days(self.events, arrived)
-        unseen = not_matching(arrived.dropDuplicates(EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
+        unseen = not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
         self.events.append_once(unseen, batch_id)
 
         rejected = not_matching(messages.unreadable_messages(decoded), self.quarantine.read(), messages.MESSAGE_KEY)

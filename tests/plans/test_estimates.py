@@ -54,7 +54,7 @@ def test_hashed_features_count_and_weigh_every_term(spark, any_tables):
 
 def test_a_bucket_depends_on_the_term_alone(spark, tmp_path):
     texts = ["Red fox", "lazy\tDOG dog", "dog fox  lazy red dog", None, " ".join(f"w{i}" for i in range(4000))]
-    folder = write_tables(spark, tmp_path, documents=[{"doc_id": i, "text": text} for i, text in enumerate(texts)])
+    folder = write_tables(tmp_path, documents=[{"doc_id": i, "text": text} for i, text in enumerate(texts)])
     first, second, both, missing, many = by_key(hashed_term_features(spark, folder), "doc_id").bucket_counts
     assert list(first + second) == list(both)
     assert not missing.any()

@@ -66,7 +66,7 @@ def test_feature_ranking_finds_a_planted_cause(spark, tmp_path):
         for i, (age, years, sites) in enumerate(random.random((400, 3)).tolist())
     ]
     unusable = [accounts[0] | {"account_id": -1, "age": math.nan}, accounts[0] | {"account_id": -2, "churn": 7}]
-    folder = write_tables(spark, tmp_path, agency_accounts=accounts + unusable)
+    folder = write_tables(tmp_path, agency_accounts=accounts + unusable)
     ranking = by_key(churn.churn_driver_ranking(spark, folder), "place")
     assert list(ranking.index) == [1, 2, 3, 4]
     assert ranking.feature[1] == "years_active"
@@ -110,7 +110,7 @@ def test_accounts_are_assigned_to_their_nearest_centre(spark, any_tables):
 
 def test_identical_accounts_leave_clusters_empty(spark, tmp_path):
     accounts = [{"account_id": i, **dict.fromkeys(spend.USAGE_FEATURES, 0.1)} for i in range(7)]
-    folder = write_tables(spark, tmp_path, agency_accounts=accounts)
+    folder = write_tables(tmp_path, agency_accounts=accounts)
     result = by_key(segments.choose_segment_count(load(spark, folder, "agency_accounts"), [2, 3]), "k")
     assert [list(sizes) for sizes in result.cluster_sizes] == [[7, 0], [7, 0, 0]]
     assert list(result.chosen) == [True, False]
@@ -188,7 +188,7 @@ def test_a_newcomer_gets_the_meals_of_like_minded_diners(spark, tmp_path):
         for diner in range(30)
         for meal in range(12)
     ]
-    folder = write_tables(spark, tmp_path, meal_ratings=ratings)
+    folder = write_tables(tmp_path, meal_ratings=ratings)
     own = literal_table(spark, [(0, 5.0), (2, 5.0), (1, 1.0), (None, 3.0), (99, 2.0)], "meal_id bigint, rating double")
     suggestions = by_key(meals.MealRecommender(load(spark, folder, "meal_ratings")).for_one_diner(own), "place")
     assert list(suggestions.index) == [1, 2, 3]

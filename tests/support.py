@@ -13,8 +13,11 @@ from typing import Any
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.sources.datasets import SCHEMAS, dataset_path
@@ -37,16 +40,29 @@ def tables_folder(name: str) -> str:
     return str(folder)
 
 
-def write_tables(spark: SparkSession, folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
-    """Write input tables from rows that name only the columns that matter, and return their folder."""
+def write_records(path: Path, name: str, records: Sequence[Mapping[str, Any]]) -> None:
+    """Write one Parquet file of an input table, from records that name only the columns that matter."""
+    schema = to_arrow_schema(as_struct(SCHEMAS[name]))
+    assert all(set(record) <= set(schema.names) for record in records)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(records), schema), path)
+
+
+def write_tables(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
+    """Write input tables of two files each, and return their folder."""
     for name, records in tables.items():
-        columns = as_struct(SCHEMAS[name]).names
-        assert all(set(record) <= set(columns) for record in records)
-        table = literal_table(spark, [[record.get(column) for column in columns] for record in records], SCHEMAS[name])
-        table.coalesce(2).write.parquet(dataset_path(str(folder), name))
+        for part in range(2):
+            write_records(Path(dataset_path(str(folder), name)) / f"part-{part}.parquet", name, records[part::2])
     return str(folder)
 
 
+def table_of(spark: SparkSession, name: str, records: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """An input table from records that name only the columns that matter."""
+    columns = as_struct(SCHEMAS[name]).names
+    assert all(set(record) <= set(columns) for record in records)
+    return literal_table(spark, [[record.get(column) for column in columns] for record in records], SCHEMAS[name])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a block."""
