@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import ColumnLike, as_column
 from tallyloom.functions.values import first_match
 
+Part = Column | int
+
 SECONDS_PER_DAY = 86_400
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 SECONDS_IN = {"week": 7 * SECONDS_PER_DAY, "day": SECONDS_PER_DAY, "hour": 3600, "minute": 60, "second": 1}
@@ -34,17 +36,16 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
 
 
+def make_instant(year: Part, month: Part, day: Part, hour: Part = 0, minute: Part = 0, second: Part = 0) -> Column:
+    """The instant with these parts in UTC; null if there is none."""
+    return F.try_make_timestamp(*map(F.lit, (year, month, day, hour, minute, second, "UTC")))
+
+
 def utc_wall_clock(timestamp: ColumnLike) -> Column:
     """What a clock in UTC shows at that instant, as a ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(as_column(timestamp)), F.expr(_WALL_CLOCK_EPOCH))
 
 
-def from_utc_wall_clock(wall_clock: ColumnLike) -> Column:
-    """The instant at which a clock in UTC shows that ``timestamp_ntz``."""
-    elapsed = as_column(wall_clock) - F.expr(_WALL_CLOCK_EPOCH)
-    return F.timestamp_seconds(elapsed.cast("decimal(18, 6)"))
-
-
 def utc_date(timestamp: ColumnLike) -> Column:
     """The date in UTC at that instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(as_column(timestamp)) / SECONDS_PER_DAY).cast("int"))

@@ -6,11 +6,10 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.functions.names import ColumnLike, as_column
 from tallyloom.functions.strings import replace_text
-from tallyloom.functions.values import holds
+from tallyloom.functions.values import holds, using
 
 # Java tests a class of listed characters with one table lookup, which is several times faster than ranges.
 _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
@@ -43,23 +42,39 @@ def repair_utf8(raw: ColumnLike) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(restored)
 
 
-def is_json_object(text: ColumnLike) -> Column:
-    """Whether the text is one complete JSON object and nothing else.
+def _listed(text: ColumnLike) -> Column:
+    """The text as the first of two list elements.
 
-    Spark's readers stop after the first value and salvage parts of broken ones. Reading the text as the only
-    element of a list makes the parser walk all of it.
+    Spark's readers stop after one value and salvage parts of broken ones. A reader that reaches the second element
+    has walked all of the text, and found one value in it.
     """
-    elements = F.from_json(F.concat(F.lit("["), as_column(text), F.lit("]")), "array<struct<>>", _STANDARD_JSON)
-    body = F.btrim(as_column(text), F.lit(" \t\r\n"))
-    return holds(body.startswith("{") & body.endswith("}") & (F.array_size(elements) == 1))
+    return F.concat(F.lit("["), as_column(text), F.lit(",null]"))
+
+
+def _has_one_object(elements: Column) -> Column:
+    return (F.array_size(elements) == 2) & F.get(elements, 0).isNotNull() & F.get(elements, 1).isNull()
+
+
+def is_json_object(text: ColumnLike) -> Column:
+    """Whether the text is one complete JSON object and nothing else."""
+    return holds(using(F.from_json(_listed(text), "array<struct<>>", _STANDARD_JSON), _has_one_object))
 
 
-def parse_json_object(text: ColumnLike, schema: StructType | str) -> Column:
+def parse_json_object(text: ColumnLike, schema: str) -> Column:
     """The declared fields of a JSON object, each null if absent or of another type; null for any other text.
 
     A ``string`` field accepts any JSON value. Declare it as ``variant`` and use :func:`json_string` to insist.
+    Flawless text is parsed once. Other text is read again, to tell broken syntax from a field of another type.
     """
-    return F.from_json(F.when(is_json_object(text), as_column(text)), schema, _STANDARD_JSON)
+    wrapper = f"elements array<struct<{schema}>>, flaw string"
+    wrapped = F.concat(F.lit('{"elements":'), _listed(text), F.lit("}"))
+
+    def fields(attempt: Column) -> Column:
+        is_flawless = attempt["flaw"].isNull() & _has_one_object(attempt["elements"])
+        salvaged = F.from_json(as_column(text), schema, _STANDARD_JSON)
+        return F.when(is_flawless, attempt["elements"][0]).when(is_json_object(text), salvaged)
+
+    return using(F.from_json(wrapped, wrapper, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flaw"}), fields)
 
 
 def json_string(variant: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -103,6 +103,11 @@ def row_sum(numbers: Iterable[ColumnLike]) -> Column:
     return reduce(operator.add, (F.coalesce(column, F.lit(0)) for column in as_columns(numbers)), F.lit(0))
 
 
+def using(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)`` with ``costly`` evaluated once, however often ``use`` refers to it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def array_literal(values: Iterable[Any], element_type: str) -> Column:
     """A constant array, handed to Spark as one value instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -15,6 +15,17 @@ from tallyloom.operators.skew import MAX_LISTED_HOT_KEYS, fingerprint, hot_key_r
 MAX_LANES = 1024
 
 
+def _require_keys(on: Sequence[str]) -> None:
+    if not on:
+        raise ValueError("a join needs a key; without one every row would be paired with every other")
+
+
+def _key_aliases(on: Sequence[str]) -> dict[str, str]:
+    """Names for the right side's keys, which tell them from the left side's."""
+    _require_keys(on)
+    return {key: f"_right_key_{index}" for index, key in enumerate(on)}
+
+
 def lookup(
     df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:
@@ -25,11 +36,9 @@ def lookup(
     from a shuffle, which a table that was just grouped by the same keys does not. Comparing with ``<=>`` gives it
     that shuffle.
     """
-    if not on:
-        raise ValueError("a lookup needs a key; without one every row would be paired with every other")
+    aliases = _key_aliases(on)
     if not null_safe:
         table = table.where(all_of(key.isNotNull() for key in as_columns(on)))
-    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}
     condition = [as_column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return df.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
@@ -62,7 +71,7 @@ def merge(
     """
     right = right.withColumnsRenamed(dict(zip(right_on or on, on, strict=True)))
     left, right = _suffix_shared_names(left, right, on, suffixes)
-    aliases = {key: f"_merge_key_{index}" for index, key in enumerate(on)}
+    aliases = _key_aliases(on)
     pairs = [(as_column(key), F.col(alias)) for key, alias in aliases.items()]
     joined = left.withColumn("_in_left", F.lit(True)).join(
         right.withColumnsRenamed(aliases).withColumn("_in_right", F.lit(True)),
@@ -86,6 +95,7 @@ def salted_join(
     input, leaves them to one task. So each side of a key with many matches is dealt into lanes and copied to every
     lane of the other side. Every match is then made exactly once, in the task for its pair of lanes.
     """
+    _require_keys(on)
     if any(left.schema[key].dataType != right.schema[key].dataType for key in on):
         raise TypeError("both sides need the same key types")
     present = all_of(key.isNotNull() for key in as_columns(on))
@@ -139,9 +149,7 @@ def _suffix_shared_names(
 
 def band_join(df: DataFrame, bands: DataFrame, on: Sequence[str], value: str, low: str, high: str) -> DataFrame:
     """Give each row the band with its key whose ``low`` to ``high``, both included, holds ``value``; else nulls."""
-    aliases = {key: f"_band_key_{index}" for index, key in enumerate(on)}
+    aliases = _key_aliases(on)
     same_key = [as_column(key) == F.col(alias) for key, alias in aliases.items()]
-    if not same_key:
-        raise ValueError("a band join needs a key; without one every row would be compared with every band")
     inside = as_column(value).between(as_column(low), as_column(high))
     return df.join(bands.withColumnsRenamed(aliases), [*same_key, inside], "left").drop(*aliases.values())

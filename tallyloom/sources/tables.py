@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import as_columns
 from tallyloom.functions.statistics import total
 from tallyloom.sources import filesystem
 from tallyloom.sources.files import CSV_MULTILINE_OPTIONS, CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, list_files
-from tallyloom.sources.literals import Schema, literal_table
+from tallyloom.sources.literals import Schema, as_struct, literal_table
 from tallyloom.workspace import new_folder
 
 _WRITE_FOLDER = re.compile(r"write=(?P<number>\d+)-(?P<kind>replace|append|batch\d+)")
@@ -46,14 +47,14 @@ class StoredTable:
     schema: Schema | None = None
     partition_by: tuple[str, ...] = ()
     max_rows_per_file: int | None = None
-    _schemas_written: dict[str, Schema] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _known_schemas: dict[str, Schema] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     file_format = "parquet"
     read_options = {}
     write_options = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str, schema: Schema | None = None):
+    def scratch(cls, spark: SparkSession, label: str, schema: Schema | None = None) -> Self:
         """A new table in the shared folder."""
         return cls(spark, new_folder(spark, label), schema)
 
@@ -76,8 +77,8 @@ class StoredTable:
         return self._write(df, "replace")
 
     def append(self, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df``, and return them as stored."""
-        return self._write(df, "append")
+        """Add rows that have the table's columns and types, and return them as stored."""
+        return self._write(self._fitted(df), "append")
 
     def append_once(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Add a stream's batch unless it is there already, and return the batch as stored."""
@@ -85,7 +86,7 @@ class StoredTable:
         for write in self._writes():
             if write["kind"] == kind and self._is_complete(write):
                 return self._read([self._folder(write)], df.schema)
-        return self._write(df, kind)
+        return self._write(self._fitted(df), kind)
 
     def files(self) -> DataFrame:
         """The ``path`` and ``size_bytes`` of the table's data files."""
@@ -122,6 +123,15 @@ class StoredTable:
                 break
         return folders
 
+    def _fitted(self, df: DataFrame) -> DataFrame:
+        """``df`` in the table's column order. Files of different schemas would make the table unreadable."""
+        if self.schema is None and not self.exists():
+            return df
+        columns = [(each.name, each.dataType.simpleString()) for each in as_struct(self.schema or self.read().schema)]
+        if sorted(df.dtypes) != sorted(columns):
+            raise ValueError(f"the rows do not fit {self.path}; they differ in {set(df.dtypes) ^ set(columns)}")
+        return df.select(as_columns(name for name, _ in columns))
+
     def _read(self, folders: list[str], schema: Schema | None = None) -> DataFrame:
         schema = schema or self.schema
         if not folders:
@@ -129,7 +139,7 @@ class StoredTable:
                 raise FileNotFoundError(f"table {self.path} does not exist")
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.options(**self.read_options, basePath=self.path)
-        return reader.load(folders, self.file_format, schema or self._schemas_written.get(folders[0])).drop("write")
+        return reader.load(folders, self.file_format, schema or self._known_schemas.get(folders[0])).drop("write")
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         if "write" in (name.lower() for name in df.columns):
@@ -138,7 +148,7 @@ class StoredTable:
         folder = f"{self.path}/write={int(earlier[0]['number']) + 1 if earlier else 0:06d}-{kind}"
         writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=self.max_rows_per_file or 0)
         writer.save(folder, self.file_format, partitionBy=list(self.partition_by) or None)
-        self._schemas_written[folder] = df.schema
+        self._known_schemas[folder] = df.schema
         return self._read([folder], df.schema)
 
 

@@ -43,7 +43,7 @@ SKILL_TERMS = [
     *[("SQL", "sql"), ("SQL", "t-sql"), ("Server", "t-sql"), ("R", "r"), ("Power BI", "power bi"), ("C++", "c++")],
     *[(".NET", ".net"), ("Café", "café"), ("Unused", "never mentioned")],
 ]
-WORDS = ["", "the", "The", "THE,", "a", "#Tag", "#tag", "#tag!", "#", "#É", "soccer", "#Soccer", "soccerish", "éa_1", "🎉"]
+WORDS = ["", *"the The THE, a #Tag #tag #tag! # #É soccer #Soccer soccerish éa_1 🎉".split()]
 SPACES = [" ", " ", " ", "  ", "\t", "\n", "\xa0", "\r\n"]
 BROKEN_JSON = [None, "", "null", "[]", '"text"', "{}", "<html>", '{"text": "soccer", ', "{'text': 'soccer'}"]
 MOMENTS = [

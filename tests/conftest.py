@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallyloom.session import build_session
-from tests.support import STRESS_SETTINGS, settings, tables_folder
+from tallyloom.sources.datasets import SCHEMAS
+from tests.awkward_tables import awkward_tables
+from tests.support import STRESS_SETTINGS, settings, tables_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,16 @@ def data_dir():
     return tables_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture(params=["sf0.01", "odd", "sf0.001", "sf0.1"])
 def any_tables(request):
     return tables_folder(request.param)

@@ -20,3 +20,13 @@ def test_on_odd_tables_with_the_plans_of_a_large_cluster(spark, name):
     folder = tables_folder("odd")
     with settings(spark, STRESS_SETTINGS):
         assert_matches_sql(QUERIES[name](spark, folder), equivalent_sql(QUERIES[name]), folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), equivalent_sql(QUERIES[name]), awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(QUERIES[name]), empty_dir)

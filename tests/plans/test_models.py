@@ -15,7 +15,7 @@ from tallyloom.plans.models import churn, features, meals, practice_data, segmen
 from tallyloom.sources.datasets import load
 from tallyloom.sources.literals import literal_table
 from tests import brute_force
-from tests.support import by_key, tables_folder, write_tables
+from tests.support import assert_rows, by_key, tables_folder, write_tables
 
 
 def test_purchase_regression_is_least_squares_on_the_training_rows(spark, any_tables):
@@ -32,6 +32,19 @@ def test_purchase_regression_is_least_squares_on_the_training_rows(spark, any_ta
     assert np.allclose(result.prediction, expected, rtol=1e-7)
 
 
+def test_the_spend_report_recovers_planted_coefficients(spark, tmp_path):
+    weights = dict(zip(spend.USAGE_FEATURES, [25, 38, 0, 61]))
+    accounts = [
+        {"account_id": i, **dict(zip(weights, usage)), "yearly_amount_spent": np.dot(usage, [*weights.values()]) - 9}
+        for i, usage in enumerate(np.random.default_rng(2).random((60, 4)).tolist())
+    ]
+    unusable = [accounts[0] | {"account_id": -1, "time_on_app": math.inf}, {"account_id": -2}]
+    folder = write_tables(tmp_path, agency_accounts=accounts + unusable)
+    report = by_key(spend.spend_model_report(spark, folder), "feature")
+    assert report.coefficient.to_dict() == pytest.approx(weights, abs=1e-6)
+    assert np.allclose(report[["intercept", "rmse", "r_squared"]], [-9, 0, 1], atol=1e-6)
+
+
 def test_categorical_classifier_reaches_the_least_log_loss(spark, any_tables):
     numbers, categories = ["age", "years_active", "num_sites"], ["industry", "plan_tier"]
     accounts = brute_force.labelled_accounts(any_tables, numbers, categories)
@@ -42,7 +55,8 @@ def test_categorical_classifier_reaches_the_least_log_loss(spark, any_tables):
 
     training = accounts[~result.held_out]
     design = pd.get_dummies(training[numbers + categories], drop_first=True)
-    best = brute_force.sigmoid(brute_force.with_intercept(design) @ brute_force.logistic_weights(design, training.churn))
+    weights = brute_force.logistic_weights(design, training.churn)
+    best = brute_force.sigmoid(brute_force.with_intercept(design) @ weights)
     loss = brute_force.log_loss(result.probability[~result.held_out], training.churn)
     assert loss <= brute_force.log_loss(best, training.churn) + 0.001
 
@@ -108,6 +122,12 @@ def test_accounts_are_assigned_to_their_nearest_centre(spark, any_tables):
     assert result.squared_distance.sum() <= 1.1 * brute_force.best_kmeans_cost(usage.to_numpy(), 3)
 
 
+def test_segment_profiles_are_in_the_original_units(spark, tmp_path):
+    accounts = [{"account_id": i, **dict.fromkeys(spend.USAGE_FEATURES, 100.0 * (i % 3) + i % 2)} for i in range(30)]
+    folder = write_tables(tmp_path, agency_accounts=[*accounts, {"account_id": -1, "time_on_app": math.nan}])
+    assert_rows(segments.usage_segment_profiles(spark, folder), [(n, 10, *[100 * n + 0.5] * 4) for n in range(3)])
+
+
 def test_identical_accounts_leave_clusters_empty(spark, tmp_path):
     accounts = [{"account_id": i, **dict.fromkeys(spend.USAGE_FEATURES, 0.1)} for i in range(7)]
     folder = write_tables(tmp_path, agency_accounts=accounts)
@@ -232,3 +252,30 @@ def test_synthetic_target_is_linear_with_independent_noise(spark, any_tables):
     assert np.allclose(draws.mean(), 0, atol=5 * error)
     assert np.allclose(draws.std(), 1, atol=4 * error)
     assert np.allclose(draws.corr(), np.eye(4), atol=5 * error)
+
+
+def test_the_synthetic_churn_table_is_imbalanced_and_learnable(spark, data_dir):
+    accounts = len(brute_force.read_table(data_dir, "agency_accounts"))
+    table = by_key(practice_data.synthetic_churn_table(spark, data_dir), "account_id")
+    assert table.churn.value_counts().to_dict() == {0: accounts - accounts // 2, 1: round(accounts // 2 * 0.2)}
+    assert table.age.between(22, 65).all() and (table.age % 1 == 0).all()
+    assert table.onboarded_at.dt.year.between(2015, 2026).all()
+    assert table.num_sites.corr(table.churn) > 0.5 > 5 * abs(table.account_manager.corr(table.churn))
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (churn.churn_categorical_classifier, ["account_id"]),
+        (churn.tree_model_comparison, ["account_id"]),
+        (spend.purchase_regression_with_category, ["account_id"]),
+        (segments.usage_segments_assign, ["account_id"]),
+        (spam.spam_filter, ["post_id"]),
+        (meals.meal_top_three, ["diner_id", "meal_id"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_models_give_finite_answers_on_awkward_tables(spark, awkward_dir, query, key):
+    result = query(spark, awkward_dir).drop("meal_name").toArrow().to_pandas()
+    assert len(result) and not result.duplicated(key).any()
+    assert result.notna().all(axis=None) and np.isfinite(result.select_dtypes("float")).all(axis=None)

@@ -94,6 +94,11 @@ def rows(df: DataFrame) -> list[tuple]:
     return list(zip(*[_plain(column.to_pylist()) for column in df.toArrow().columns]))
 
 
+def records_of(frame: pd.DataFrame) -> list[tuple]:
+    """A pandas table's rows as tuples of plain values, with ``None`` for all that is missing."""
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+
+
 def by_key(df: DataFrame, key: str) -> pd.DataFrame:
     """A table in pandas, indexed and sorted by a key that must be unique."""
     return df.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
