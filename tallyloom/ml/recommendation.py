@@ -1,171 +1,80 @@
-"""Matrix factorisation of explicit ratings, and exact top-n suggestions.
-
-Ratings are tables of ``user``, ``item`` and ``rating``, without nulls. Ids are 64-bit integers.
-"""
+"""Exact top-n suggestions from a factorisation of ratings."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.values import array_literal
+from tallyloom.ml.factorisation import Factorisation, Factoriser, dot
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup, not_matching
 from tallyloom.operators.ordering import top_k, top_k_per_group, with_position
 from tallyloom.operators.skew import spread_by
-from tallyloom.sources.literals import literal_table
-from tallyloom.workspace import concurrently, materialize, together
-
-# A block of the factorisation is one task. Every core gets one, as long as blocks stay within these sizes.
-MIN_RATINGS_PER_BLOCK = 100_000
-MAX_RATINGS_PER_BLOCK = 10_000_000
-MAX_RATINGS_PER_CODE = 250_000
+from tallyloom.workspace import materialize
 
 # Suggestions are scored in tiles of about this many users by at most this many items.
 USERS_PER_TILE = 2048
 ITEMS_PER_TILE = 4096
 
 
-def _dot(left: Column, right: Column, rank: int) -> Column:
-    return sum((left[index] * right[index] for index in range(1, rank)), left[0] * right[0])
-
-
-def _each_lane(lanes: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(lanes) - 1))
-
-
-class _Codes:
-    """Consecutive 32-bit codes for the ids of one ``side``: one code for every ``max_ratings`` of an id."""
-
-    def __init__(self, ratings: DataFrame, side: str, max_ratings: int):
-        sizes = summarize(ratings, [side], {"_lanes": F.ceil(F.count("*") / max_ratings)})
-        self._side = side
-        self._table = with_position(sizes.withColumn("_lane", _each_lane("_lanes")), [side, "_lane"], "_code")
-
-    def encode(self, ratings: DataFrame) -> DataFrame:
-        """Add ``<side>_code``. The task number separates ratings that are copies of each other."""
-        lane = F.pmod(F.xxhash64("user", "item", F.spark_partition_id()), "_lanes")
-        coded = lookup(ratings, self._table.where(F.col("_lane") == 0), [self._side], "inner")
-        return coded.select(*ratings.columns, (F.col("_code") + lane).cast("int").alias(f"{self._side}_code"))
-
-    def decode(self, factors: DataFrame, rank: int, name: str) -> DataFrame:
-        """Each id with the mean of its codes' vectors."""
-        mean = F.array(*[F.avg(F.col("features")[axis]) for axis in range(rank)])
-        return summarize(factors.join(self._table, F.col("id") == F.col("_code")), [self._side], {name: mean})
-
-
-@dataclass(frozen=True)
-class Factorisation:
-    """``users`` holds ``user`` and ``taste``, and ``items`` holds ``item`` and ``traits``, both of length ``rank``."""
-
-    users: DataFrame
-    items: DataFrame
-    rank: int
-    regularisation: float
-
-    @classmethod
-    def fit(
-        cls,
-        ratings: DataFrame,
-        rank: int = 10,
-        iterations: int = 5,
-        regularisation: float = 0.01,
-        seed: int = DEFAULT_SEED,
-        max_ratings_per_code: int = MAX_RATINGS_PER_CODE,
-    ) -> Factorisation:
-        """Run alternating least squares. It takes only 32-bit ids, so users and items get codes first.
-
-        All ratings of one code meet in one task. A user or item with more than ``max_ratings_per_code`` is therefore
-        dealt over several codes, and gets the mean of their vectors.
-        """
-        spark, size = ratings.sparkSession, ratings.count()
-        if size == 0:
-            nobody = literal_table(spark, [], "user bigint, taste array<double>")
-            return cls(nobody, nobody.toDF("item", "traits"), rank, regularisation)
-
-        users, items = concurrently(spark, lambda side: _Codes(ratings, side, max_ratings_per_code), ["user", "item"])
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_RATINGS_PER_BLOCK))
-        blocks = max(busy_cores, math.ceil(size / MAX_RATINGS_PER_BLOCK))
-        model = ALS(
-            userCol="user_code",
-            itemCol="item_code",
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularisation,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=seed,
-        ).fit(items.encode(users.encode(ratings)))
-        tastes, traits = together(
-            spark,
-            lambda: materialize(users.decode(model.userFactors, rank, "taste"), "tastes"),
-            lambda: materialize(items.decode(model.itemFactors, rank, "traits"), "traits"),
-        )
-        return cls(tastes, traits, rank, regularisation)
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the unclipped ``prediction`` for each ``user`` and ``item``; null if either was never rated."""
-        joined = lookup(lookup(pairs, self.users, ["user"]), self.items, ["item"])
-        return joined.withColumn("prediction", _dot(F.col("taste"), F.col("traits"), self.rank)).drop("taste", "traits")
-
-    def suggest(self, rated: DataFrame, n: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
-        """Every user's ``n`` best items that are not in ``rated``, as ``user``, ``item``, ``score`` and ``place``.
-
-        The result is exact, yet most pairs are never scored, because a score is at most the product of the two
-        vectors' lengths. Items are put on shelves by descending length. The first shelf gives each user a score to
-        beat, and a later shelf is visited only by the users for whom its longest item could beat it.
-        """
-        by_length = self.items.withColumn("length", F.sqrt(_dot(F.col("traits"), F.col("traits"), self.rank)))
-        shelved = with_position(by_length, [F.desc("length"), "item"], "shelf")
-        shelves = shelved.withColumn("shelf", F.floor(F.col("shelf") / items_per_tile).cast("int"))
-        # One number per shelf, and 32-bit item codes bound the shelves.
-        longest = [length for _, length in sorted(shelves.groupBy("shelf").max("length").collect())]
-
-        found = _best_on_shelves(self.users.withColumn("shelf", F.lit(0)), shelves, rated, n)
-        if len(longest) > 1:
-            found = materialize(found, "suggestions")
-            found = found.union(_best_on_shelves(self._further_visits(found, longest, n), shelves, rated, n))
-        return top_k_per_group(found, ["user"], [F.desc("score"), "item"], n)
-
-    def _further_visits(self, found: DataFrame, longest: list[float], n: int) -> DataFrame:
-        """Each user with the later shelves that could hold an item as good as their ``n``-th best so far."""
-        bars = found.groupBy("user").agg(F.when(F.count("*") == n, F.min("score")).alias("to_beat"))
-        # The margin keeps rounding from ruling out a tie.
-        reach = F.sqrt(_dot(F.col("taste"), F.col("taste"), self.rank)) * (1 + 1e-9)
-        users = lookup(self.users, bars, ["user"]).withColumn("needed", F.try_divide("to_beat", reach)).fillna(0.0)
-        promising = F.filter(array_literal(longest[1:], "double"), lambda length: length >= F.col("needed"))
-        visits = users.select("user", "taste", F.posexplode(promising).alias("later_shelf", "length"))
-        return visits.select("user", "taste", (F.col("later_shelf") + 1).alias("shelf"))
-
-    def suggest_for_newcomer(self, ratings: DataFrame, n: int) -> DataFrame:
-        """The ``n`` best unrated items for one person, given their ``item`` and ``rating`` rows, without refitting.
-
-        Their taste is solved against the fixed item traits, as one more half-step of the fit would do.
-        """
-        traits, axes = F.col("traits"), range(self.rank)
-        count, gram, target = (
-            lookup(ratings, self.items, ["item"], "inner")
-            .agg(
-                F.count("*"),
-                F.array(*[F.sum(traits[row] * traits[column]) for row in axes for column in axes]),
-                F.array(*[F.sum(traits[row] * F.col("rating")) for row in axes]),
-            )
-            .first()
-        )
-        if count == 0:
-            raise ValueError("none of the rated items is known to the model")
-        ridge = np.reshape(gram, (self.rank, self.rank)) + self.regularisation * count * np.eye(self.rank)
-        taste = array_literal(np.linalg.solve(ridge, target).tolist(), "double")
-        unrated = not_matching(self.items, ratings, ["item"])
-        scored = unrated.select("item", _dot(taste, traits, self.rank).alias("score"))
-        return top_k(scored, [F.desc("score"), "item"], n)
+def suggest(model: Factorisation, rated: DataFrame, n: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
+    """Every user's ``n`` best items that are not in ``rated``, as ``user``, ``item``, ``score`` and ``place``.
+
+    A score is at most the product of the two vectors' lengths, so many pairs need not be scored. Items are put on
+    shelves by descending length. The first shelf gives each user a score to beat, and a later shelf is visited only
+    by the users for whom its longest item could beat it.
+    """
+    by_length = model.items.withColumn("length", _length("traits", model.rank))
+    shelved = with_position(by_length, [F.desc("length"), "item"], "shelf")
+    shelves = shelved.withColumn("shelf", F.floor(F.col("shelf") / items_per_tile).cast("int"))
+    # One number for every few thousand items.
+    longest = [length for _, length in sorted(shelves.groupBy("shelf").max("length").collect())]
+
+    found = _best_on_shelves(model.users.withColumn("shelf", F.lit(0)), shelves, rated, n)
+    if len(longest) > 1:
+        found = materialize(found, "suggestions")
+        found = found.union(_best_on_shelves(_further_visits(model, found, longest, n), shelves, rated, n))
+    return top_k_per_group(found, ["user"], [F.desc("score"), "item"], n)
+
+
+def suggest_for_one(factoriser: Factoriser, model: Factorisation, ratings: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best unrated items for one person, known or new, given their ``item`` and ``rating`` rows.
+
+    Nothing is refitted: their taste is solved against the model's item traits.
+    """
+    person = factoriser.solve(ratings.withColumn("user", F.lit(0)), "user", model.items).first()
+    if person is None:
+        raise ValueError("none of the rated items is known to the model")
+    score = dot(array_literal(person.taste, "double"), F.col("traits"), model.rank)
+    scored = not_matching(model.items, ratings, ["item"]).select("item", score.alias("score"))
+    return top_k(scored, [F.desc("score"), "item"], n)
+
+
+def _length(vector: str, rank: int) -> Column:
+    return F.sqrt(dot(F.col(vector), F.col(vector), rank))
+
+
+def _further_visits(model: Factorisation, found: DataFrame, longest: list[float], n: int) -> DataFrame:
+    """Each user with the later shelves that could hold an item as good as their ``n``-th best so far."""
+    bars = found.groupBy("user").agg(F.when(F.count("*") == n, F.min("score")).alias("to_beat"))
+    # The margin keeps rounding from ruling out a tie.
+    reach = _length("taste", model.rank) * (1 + 1e-9)
+    users = lookup(model.users, bars, ["user"]).withColumn("needed", F.try_divide("to_beat", reach)).fillna(0.0)
+    promising = F.filter(array_literal(longest[1:], "double"), lambda length: length >= F.col("needed"))
+    visits = users.select("user", "taste", F.posexplode(promising).alias("later_shelf", "length"))
+    return visits.select("user", "taste", (F.col("later_shelf") + 1).alias("shelf"))
+
+
+def _lanes_of_shelf(visits: DataFrame) -> Column:
+    """The number of tiles that the visitors of a row's ``shelf`` fill."""
+    visitors = dict(visits.groupBy("shelf").count().collect())
+    lanes = [math.ceil(visitors.get(shelf, 0) / USERS_PER_TILE) for shelf in range(max(visitors, default=0) + 1)]
+    return F.get(array_literal(lanes, "bigint"), "shelf")
 
 
 def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n: int) -> DataFrame:
@@ -175,13 +84,15 @@ def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n:
     A user's rated items are listed per shelf, which bounds the lists too.
     """
     placed = lookup(rated.select("user", "item"), shelves.select("item", "shelf"), ["item"], "inner")
-    seen = placed.groupBy("user", "shelf").agg(F.collect_set("item").alias("seen"))
-    lanes = summarize(visits, ["shelf"], {"lanes": F.ceil(F.count("*") / USERS_PER_TILE)})
-    dealt = lookup(visits, lanes, ["shelf"], "inner").withColumn("lane", F.pmod(F.xxhash64("user"), "lanes"))
-    visited = spread_by(lookup(shelves, lanes, ["shelf"], "inner"), "item")
-    stock = visited.select("shelf", _each_lane("lanes"), "item", "traits")
+    seen = summarize(placed, ["user", "shelf"], {"seen": F.collect_set("item")})
+    lanes = _lanes_of_shelf(visits)
+    dealt = visits.withColumn("lane", F.pmod(F.xxhash64("user"), lanes))
+    visited = spread_by(shelves.where(lanes > 0), "item")
+    stock = visited.select("shelf", F.explode(F.sequence(F.lit(0), lanes - 1)), "item", "traits")
 
     def score_tile(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty:
+            return pd.DataFrame()
         items = items.sort_values("item")
         item_ids = items["item"].to_numpy()
         scores = np.stack(users["taste"]) @ np.stack(items["traits"].to_numpy()).T

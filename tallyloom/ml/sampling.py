@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, shuffled, uniform
+from tallyloom.functions.names import as_column
 from tallyloom.functions.values import holds
 from tallyloom.operators.ordering import with_position
 
@@ -28,9 +29,13 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 
 
 def downsample(df: DataFrame, key: str, in_class: Column, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``is_kept``: true for exactly ``ratio`` of the class's rows, to the nearest whole row, and all others."""
+    """Add ``is_kept``: true for exactly ``ratio`` of the class's rows, to the nearest whole row, and all others.
+
+    Only the class's keys are sorted, to find the last one that is drawn. The rows themselves are not shuffled.
+    """
     if not 0 <= ratio <= 1:
         raise ValueError("the ratio lies from 0 to 1")
-    drawn = with_position(df.where(in_class), shuffled(key, seed, "downsample"), "_draw", total="_class_size")
-    marked = drawn.withColumn("is_kept", F.col("_draw") < F.bround(F.col("_class_size") * ratio))
-    return marked.drop("_draw", "_class_size").union(df.where(~holds(in_class)).withColumn("is_kept", F.lit(True)))
+    order = shuffled(key, seed, "downsample")
+    drawn = with_position(df.where(in_class).select(as_column(key)), order, "_draw", total="_class_size")
+    last_kept = drawn.where(F.col("_draw") + 1 == F.bround(F.col("_class_size") * ratio)).select(F.struct(order))
+    return df.withColumn("is_kept", ~holds(in_class) | holds(F.struct(order) <= last_kept.scalar()))

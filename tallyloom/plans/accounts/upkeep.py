@@ -1,8 +1,8 @@
-"""Changing the stored account table."""
+"""Changing stored tables. To change a table in place, pass ``table.read()`` as the rows to start from."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,33 +20,29 @@ QUARTER_START = datetime(2026, 7, 1)
 
 
 def delete_and_update(
+    accounts: DataFrame,
     table: StoredTable,
     delete_where: Column,
     update_where: Column,
     assignments: Mapping[str, Column],
     stamp: datetime,
 ) -> DataFrame:
-    """Delete rows, update the remaining ones in the same write, and return the affected rows by ``change_kind``.
+    """Delete accounts, update the remaining ones and store them. Returns the affected rows by ``change_kind``.
 
     Updated rows get ``stamp`` as their ``modified_date`` and keep the old one as ``previous_modified``.
     """
     stamps = {"modified_date": instant(stamp), "previous_modified": F.col("modified_date")}
-    deletion = changes.delete(table.read(), delete_where)
+    deletion = changes.delete(accounts, delete_where)
     update = changes.update(deletion.table, update_where, {**assignments, **stamps})
     table.replace(update.table)
     return stack_tables({"deleted": deletion.affected, "updated": update.affected}, "change_kind")
 
 
-def update_stored_from(table: StoredTable, source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Overwrite the source's columns in the matching rows of a stored table, marking them ``was_updated``."""
-    return table.replace(changes.update_from(table.read(), source, on, flag="was_updated"))
-
-
-def assign_order_segments(orders: StoredTable, customers: DataFrame) -> DataFrame:
-    """Set the ``segment_name`` of the stored orders of every customer who is in credit to that customer's segment."""
+def assign_order_segments(orders: DataFrame, customers: DataFrame, table: StoredTable) -> DataFrame:
+    """Store the orders, setting ``segment_name`` and ``was_updated`` in those of customers who are in credit."""
     in_credit = customers.where(finite("c_acctbal") > 0)
     segments = in_credit.select(F.col("c_custkey").alias("o_custkey"), F.col("c_mktsegment").alias("segment_name"))
-    return update_stored_from(orders, segments, ["o_custkey"])
+    return table.replace(changes.update_from(orders, segments, ["o_custkey"], flag="was_updated"))
 
 
 def open_accounts(table: StoredTable, prospects: DataFrame) -> DataFrame:
@@ -57,16 +53,11 @@ def open_accounts(table: StoredTable, prospects: DataFrame) -> DataFrame:
     return table.append(changes.conform(numbered, accounts.schema))
 
 
-def _stored_accounts(spark: SparkSession, data_dir: str) -> StoredTable:
-    table = StoredTable.scratch(spark, "accounts")
-    table.create(load(spark, data_dir, "agency_accounts"))
-    return table
-
-
 def update_delete_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts affected by removing those that left and assigning a manager to large ones that have none."""
     affected = delete_and_update(
-        _stored_accounts(spark, data_dir),
+        load(spark, data_dir, "agency_accounts"),
+        StoredTable.scratch(spark, "accounts"),
         delete_where=F.col("churn") == 1,
         update_where=(F.col("account_manager") == 0) & (finite("num_sites") >= 10),
         assignments={"account_manager": F.lit(1)},
@@ -77,8 +68,8 @@ def update_delete_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_with_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after opening an account for every advertising employer that has none."""
-    table = _stored_accounts(spark, data_dir)
-    existing = table.read().withColumn("is_new", F.lit(False))
+    table = StoredTable.scratch(spark, "accounts")
+    existing = table.create(load(spark, data_dir, "agency_accounts")).withColumn("is_new", F.lit(False))
     employers = load(spark, data_dir, "job_details").select(F.col("employer_name").alias("company"))
     opened = open_accounts(table, employers).withColumn("is_new", F.lit(True))
     return existing.unionByName(opened).select("account_id", "company", "industry", "is_new")

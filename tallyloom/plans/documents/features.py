@@ -28,7 +28,9 @@ def load_document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(documents: DataFrame) -> DataFrame:
     """Each document's ``plain_tokens``, split at white space, and its ``word_tokens``, runs of word characters."""
     return documents.select(
-        "doc_id", tokens.plain_tokens("text").alias("plain_tokens"), tokens.pattern_tokens("text").alias("word_tokens")
+        "doc_id",
+        tokens.plain_tokens("text").alias("plain_tokens"),
+        tokens.pattern_tokens("text", r"\W+", gaps=True).alias("word_tokens"),
     )
 
 

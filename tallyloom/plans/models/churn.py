@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.values import all_of, holds, is_finite
@@ -18,6 +18,7 @@ from tallyloom.ml.evaluation import accuracies, roc_area
 from tallyloom.ml.sampling import HELD_OUT, held_out_rows, training_rows, with_holdout
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.missing import complete_rows
+from tallyloom.operators.ordering import with_position
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import read_csv, read_libsvm
 from tallyloom.sources.literals import literal_table
@@ -90,9 +91,7 @@ def score_new_accounts(spark: SparkSession, history_csv: str, new_accounts_csv:
     return ChurnScores(scored, unscorable, validation.held_out_auc)
 
 
-def compare_classifiers(
-    examples: DataFrame, key: str | Column, label: str, estimators: Mapping[str, Estimator]
-) -> Comparison:
+def compare_classifiers(examples: DataFrame, key: str, label: str, estimators: Mapping[str, Estimator]) -> Comparison:
     """Fit several classifiers to the same 70% of rows with a ``features`` vector, and judge them on the rest."""
     split = with_holdout(examples, key)
     predictions = classification.fit_classifiers(training_rows(split), label, estimators).predict(split)
@@ -105,12 +104,13 @@ def compare_classifiers(
 def evaluate_ensembles(spark: SparkSession, libsvm_path: str, feature_count: int) -> DataFrame:
     """Test a random forest and boosted trees on LIBSVM files. Returns what was loaded and predicted, per class.
 
-    The lines have no id, so they are split by their features. Equal examples then fall on the same side, which also
-    keeps copies of training rows out of the test.
+    The lines have no id, so they are numbered in the order of their content, which makes the split repeatable.
     """
-    examples = read_libsvm(spark, libsvm_path, feature_count).withColumn("values", vector_to_array(F.col(FEATURES)))
+    loaded = read_libsvm(spark, libsvm_path, feature_count)
+    lines = loaded.select(vector_to_array(F.col(FEATURES)).alias("values"), "label")
+    examples = with_position(lines, lines.columns, "line_no").withColumn(FEATURES, array_to_vector(F.col("values")))
     estimators = {"forest": classification.random_forest(20), "boosted": classification.boosted_trees(10)}
-    predictions = compare_classifiers(materialize(examples, "examples"), "values", "label", estimators).predictions
+    predictions = compare_classifiers(examples, "line_no", "label", estimators).predictions
     held_out = F.col(HELD_OUT)
     return summarize(
         predictions.withColumn("class_label", F.col("label").cast("int")),

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.ml.evaluation import regression_errors
-from tallyloom.ml.recommendation import Factorisation
+from tallyloom.ml.factorisation import Factoriser
+from tallyloom.ml.recommendation import suggest, suggest_for_one
 from tallyloom.ml.sampling import HELD_OUT, training_rows, with_holdout
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.groups import annotate_groups
@@ -38,11 +39,11 @@ def _usable(ratings: DataFrame) -> DataFrame:
     return complete_rows(ratings, ["rating"], ["meal_id"]).withColumnsRenamed(_TO_MODEL)
 
 
-def study_ratings(spark: SparkSession, csv_path: str) -> RatingStudy:
+def study_ratings(spark: SparkSession, csv_path: str, factoriser: Factoriser = Factoriser()) -> RatingStudy:
     """Factorise 80% of a CSV export of ratings, predict all, and rank each diner's held-out meals."""
     ratings = _usable(read_csv(spark, csv_path, RATINGS_EXPORT_SCHEMA))
     split = materialize(with_holdout(ratings, "rating_id", share=0.2), "ratings")
-    predicted = materialize(Factorisation.fit(training_rows(split)).predict(split), "predictions")
+    predicted = materialize(factoriser.fit(training_rows(split)).predict(split), "predictions")
 
     is_candidate = F.col(HELD_OUT) & F.col("prediction").isNotNull()
     candidates = predicted.where(is_candidate)
@@ -58,17 +59,18 @@ def study_ratings(spark: SparkSession, csv_path: str) -> RatingStudy:
 class MealRecommender:
     """Suggests meals by name, from a factorisation of all usable ratings."""
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, factoriser: Factoriser = Factoriser()):
         self._ratings = _usable(ratings)
-        self._model = Factorisation.fit(self._ratings)
+        self._factoriser = factoriser
+        self._model = factoriser.fit(self._ratings)
 
     def for_all_diners(self, count: int = 3) -> DataFrame:
         """Every diner's best meals among those that they have not rated."""
-        return self._named(self._model.suggest(self._ratings, count), "diner_id")
+        return self._named(suggest(self._model, self._ratings, count), "diner_id")
 
     def for_one_diner(self, own_ratings: DataFrame, count: int = 3) -> DataFrame:
         """The best unrated meals for one diner, known or new, from their rows of ``meal_id`` and ``rating``."""
-        return self._named(self._model.suggest_for_newcomer(_usable(own_ratings), count))
+        return self._named(suggest_for_one(self._factoriser, self._model, _usable(own_ratings), count))
 
     def _named(self, suggestions: DataFrame, *keys: str) -> DataFrame:
         names = summarize(self._ratings, ["item"], {"meal_name": F.min(F.trim("meal_name"))})

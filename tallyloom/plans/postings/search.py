@@ -24,9 +24,7 @@ from tallyloom.workspace import materialize
 log = logging.getLogger(__name__)
 
 BOARD_DATE_LAYOUT = "d/M/yyyy"
-RESPONSE_SCHEMA = """
-    results array<struct<jobId: bigint, jobTitle: string, locationName: string, date: string, jobDescription: string>>
-"""
+HIT_SCHEMA = "jobId bigint, jobTitle string, locationName string, date string, jobDescription string"
 
 # The ways in which an advert says that the work can be done from home.
 REMOTE_PATTERNS = (
@@ -55,7 +53,11 @@ def load_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_results(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``results``, which are null unless the request succeeded and the body is valid."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    return compute_once(pages, "results", parse_json_object(body, RESPONSE_SCHEMA)["results"]).drop("body")
+    at_once = parse_json_object(body, f"results array<struct<{HIT_SCHEMA}>>")["results"]
+    # One element that is no object spoils the whole list, which is then read element by element.
+    elements = parse_json_object(body, "results array<string>")["results"]
+    one_by_one = F.transform(elements, lambda element: F.from_json(element, HIT_SCHEMA))
+    return compute_once(pages, "results", F.coalesce(at_once, one_by_one)).drop("body")
 
 
 def search_hits(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,6 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(load(spark, data_dir, "daily_prices"))
 
 
-def read_price_files(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Cleaned prices from CSV files with a header."""
-    return clean_prices(read_csv(spark, csv_path, SCHEMAS["daily_prices"]))
+def read_price_files(spark: SparkSession, csv_path: str, multiline: bool = False) -> DataFrame:
+    """Cleaned prices from CSV files with a header. Set ``multiline`` if quoted fields may hold line breaks."""
+    return clean_prices(read_csv(spark, csv_path, SCHEMAS["daily_prices"], multiline=multiline))

@@ -32,10 +32,12 @@ class Description(NamedTuple):
     by_statistic: DataFrame
 
 
-def report_shares(spark: SparkSession, csv_path: str, low_close: int = 60, peak_high: int = 80) -> DataFrame:
+def report_shares(
+    spark: SparkSession, csv_path: str, low_close: int = 60, peak_high: int = 80, *, multiline: bool = False
+) -> DataFrame:
     """From price files to one row per share: peak day, mean close, volume range, threshold counts and correlation."""
     return summarize(
-        read_price_files(spark, csv_path),
+        read_price_files(spark, csv_path, multiline),
         ["ticker"],
         {
             "day_count": F.count("*"),

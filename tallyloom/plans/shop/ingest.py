@@ -15,7 +15,7 @@ from tallyloom.sources.datasets import SCHEMAS, load
 from tallyloom.sources.files import read_json_lines
 from tallyloom.sources.messages import MESSAGE_KEY
 from tallyloom.sources.tables import Footprint, StoredTable
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, together
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,12 @@ def _decode_once(envelopes: DataFrame) -> DataFrame:
 def decode_to_tables(envelopes: DataFrame, events: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Store the good messages as typed, nested events and all others in quarantine, and return the events."""
     decoded = _decode_once(envelopes)
-    quarantine.replace(messages.unreadable_messages(decoded))
-    return events.replace(messages.good_events(decoded))
+    stored_events, _ = together(
+        events.spark,
+        lambda: events.replace(messages.good_events(decoded)),
+        lambda: quarantine.replace(messages.unreadable_messages(decoded)),
+    )
+    return stored_events
 
 
 def merge_events(envelopes: DataFrame, history: StoredTable) -> MergeReport:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def _locate(spark: SparkSession, path: str):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
@@ -21,7 +19,10 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths leave the JVM as one text, because a call for each would be slow for a large folder.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in joined.splitlines())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

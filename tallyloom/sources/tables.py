@@ -13,6 +13,7 @@ time is assumed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
@@ -46,7 +47,7 @@ class StoredTable:
     path: str
     schema: Schema | None = None
     partition_by: tuple[str, ...] = ()
-    max_rows_per_file: int | None = None
+    _known_entries: dict[str, set[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
     _known_schemas: dict[str, Schema] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     file_format = "parquet"
@@ -66,11 +67,17 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._read(self._live_folders())
 
-    def create(self, df: DataFrame, *, replace: bool = False) -> DataFrame:
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows with one of these numbers in the first partition column. No other partition is listed."""
+        wanted = {f"{self.partition_by[0]}={number}" for number in numbers}
+        folders = self._live_folders()
+        return self._read([f"{folder}/{name}" for folder in folders for name in wanted & self._known_entries[folder]])
+
+    def create(self, df: DataFrame, *, replace: bool = False, max_rows_per_file: int | None = None) -> DataFrame:
         """Store ``df`` and return the stored rows. An existing table is an error unless ``replace`` is set."""
         if not replace and self.exists():
             raise FileExistsError(f"table {self.path} already exists")
-        return self.replace(df)
+        return self._write(df, "replace", max_rows_per_file)
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return the stored rows."""
@@ -113,7 +120,11 @@ class StoredTable:
         return f"{self.path}/{write.string}"
 
     def _is_complete(self, write: re.Match) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
+        """A complete write never changes, so its folder is listed only once."""
+        folder = self._folder(write)
+        if folder not in self._known_entries and "_SUCCESS" in (names := filesystem.entry_names(self.spark, folder)):
+            self._known_entries[folder] = set(names)
+        return folder in self._known_entries
 
     def _live_folders(self) -> list[str]:
         folders = []
@@ -141,12 +152,12 @@ class StoredTable:
         reader = self.spark.read.options(**self.read_options, basePath=self.path)
         return reader.load(folders, self.file_format, schema or self._known_schemas.get(folders[0])).drop("write")
 
-    def _write(self, df: DataFrame, kind: str) -> DataFrame:
+    def _write(self, df: DataFrame, kind: str, max_rows_per_file: int | None = None) -> DataFrame:
         if "write" in (name.lower() for name in df.columns):
             raise ValueError("a stored table cannot have a column named 'write'")
         earlier = self._writes()
         folder = f"{self.path}/write={int(earlier[0]['number']) + 1 if earlier else 0:06d}-{kind}"
-        writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=self.max_rows_per_file or 0)
+        writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=max_rows_per_file or 0)
         writer.save(folder, self.file_format, partitionBy=list(self.partition_by) or None)
         self._known_schemas[folder] = df.schema
         return self._read([folder], df.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyloom.operators.joins import not_matching
 from tallyloom.sources import messages
 from tallyloom.sources.tables import StoredTable
 from tallyloom.streaming import runner
-from tallyloom.workspace import materialize
+from tallyloom.workspace import materialize, together
 
 EVENT_IDENTITY = ["user_id", "event_timestamp", "event_name"]
 
@@ -28,21 +29,25 @@ class EventIngest:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def events(self) -> StoredTable:
         """The typed, nested event table."""
         schema = f"{messages.EVENT_SCHEMA}, {runner.DAY_FOLDER} int"
         return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.DAY_FOLDER,))
 
-    @property
+    @cached_property
     def quarantine(self) -> StoredTable:
-        """The unreadable messages, with their raw value and their problem."""
+        """Each batch's unreadable messages, with their raw value and their problem."""
         return StoredTable(self.spark, f"{self.folder}/quarantine", messages.QUARANTINE_SCHEMA)
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load a stream of message envelopes batch by batch."""
         return runner.start_batches(envelopes, self._add_batch, self.folder, interval)
 
+    def unreadable_messages(self) -> DataFrame:
+        """The quarantined messages so far, each once."""
+        return messages.without_redeliveries(self.quarantine.read())
+
     def hourly_counts(self) -> DataFrame:
         """The events and distinct visitors so far per UTC ``hour_start`` and ``event_name``."""
         hour = floor_time(F.timestamp_micros("event_timestamp"), SECONDS_IN["hour"])
@@ -58,7 +63,8 @@ class EventIngest:
         arrived = runner.with_day_folder(good, F.timestamp_micros("event_timestamp"))
         known = runner.read_same_days(self.events, arrived)
         unseen = not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
-        self.events.append_once(unseen, batch_id)
-
-        rejected = not_matching(messages.unreadable_messages(decoded), self.quarantine.read(), messages.MESSAGE_KEY)
-        self.quarantine.append_once(rejected, batch_id)
+        together(
+            self.spark,
+            lambda: self.events.append_once(unseen, batch_id),
+            lambda: self.quarantine.append_once(messages.unreadable_messages(decoded), batch_id),
+        )

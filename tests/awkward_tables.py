@@ -116,7 +116,7 @@ def awkward_tables(size: int = 150, seed: int = 0) -> dict[str, list[dict[str, A
         date=BOARD_DATES,
     )
     days = [date(2024, 4, 1) + timedelta(days=number) for number in range(40)] + [date(1991, 4, 12), date(2023, 12, 31)]
-    listings = draw.sample([(ticker, day) for ticker in ["", "A", "a", "🎉", "￮"] for day in days], size - 1)
+    listings = draw.sample([(ticker, day) for ticker in ["", "A", "a\n", "🎉", "￮"] for day in days], size - 1)
     listings.append(("ONE DAY", date(1990, 4, 12)))
     instants = [datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=moment) for moment in MOMENTS]
     order_dates = [None, datetime(1968, 12, 31), datetime(1969, 1, 1, 5), datetime(1999, 2, 3), datetime(2068, 12, 31)]
@@ -168,7 +168,7 @@ def awkward_tables(size: int = 150, seed: int = 0) -> dict[str, list[dict[str, A
             results_to_skip=[0, 0, 100, 2**31 - 1],
             results_to_take=[100],
             http_status=[200, 200, 200, 200, 201, 500],
-            body=json_of(results=or_else(list_of(hit), [{}, "none"])),
+            body=json_of(results=or_else(list_of(hit), [{}, "none", [5, {"jobId": 1}, ["x"]]])),
         ),
         "job_details": table(
             job_id=wide_id,

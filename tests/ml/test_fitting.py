@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from tallyloom.ml import classification, evaluation, recommendation
 from tallyloom.ml.clustering import fit_kmeans
 from tallyloom.ml.encoding import with_feature_vector
-from tallyloom.ml.recommendation import Factorisation
+from tallyloom.ml.factorisation import Factorisation, Factoriser
 from tallyloom.ml.regression import fit_linear
 from tallyloom.ml.synthetic import gaussian_classes, linear_target
 from tallyloom.sources.literals import literal_table
@@ -89,21 +89,35 @@ def test_suggestions_equal_those_from_scoring_every_pair(spark, monkeypatch, ite
         literal_table(spark, enumerate(tastes.tolist()), "user bigint, taste array<double>"),
         literal_table(spark, enumerate(traits.tolist()), "item bigint, traits array<double>"),
         rank=3,
-        regularisation=0.01,
     )
     expected = []
     for user, scores in enumerate((tastes @ traits.T).tolist()):
         ranked = sorted((-score, item) for item, score in enumerate(scores) if (user, item) not in rated)
         expected += [(user, item, -score, place) for place, (score, item) in enumerate(ranked[:3], start=1)]
-    assert_rows(model.suggest(literal_table(spark, rated, "user bigint, item bigint"), 3, items_per_tile), expected)
+    rated_pairs = literal_table(spark, rated, "user bigint, item bigint")
+    assert_rows(recommendation.suggest(model, rated_pairs, 3, items_per_tile), expected)
 
 
-def test_splitting_a_hot_item_barely_changes_the_fit(spark):
+@pytest.fixture(scope="module")
+def skewed_ratings(spark):
+    """Ratings of rank two, in which one item and one user each have about a third of the rows."""
     random = np.random.default_rng(0)
-    liking = random.uniform(0.5, 1.5, (400, 2)) @ random.uniform(0.5, 1.5, (2, 40))
-    pairs = [(user, item) for user in range(400) for item in [0, *random.choice(range(1, 40), 6, replace=False)]]
-    records = [(user + 2**40, int(item), liking[user, item]) for user, item in pairs]
-    ratings = literal_table(spark, records, "user bigint, item bigint, rating double")
-    model = Factorisation.fit(ratings, rank=2, iterations=10, max_ratings_per_code=100)
-    assert (model.users.count(), model.items.count()) == (400, 40)
-    assert evaluation.regression_errors(model.predict(ratings.where("item = 0")), "rating").r_squared > 0.95
+    liking = random.uniform(0.2, 1.5, (200, 2)) @ random.uniform(0.2, 1.5, (2, 30))
+    users, items = (random.integers(size, size=9000) * (random.random(9000) > 1 / 3) for size in liking.shape)
+    records = zip((users + 2**53).tolist(), items.tolist(), liking[users, items].tolist())
+    return literal_table(spark, records, "user bigint, item bigint, rating double")
+
+
+@pytest.mark.parametrize("max_ratings_per_block", [10**7, 1000], ids=["in blocks", "by sums"])
+def test_a_factorisation_recovers_planted_ratings(skewed_ratings, max_ratings_per_block):
+    model = Factoriser(rank=3, max_ratings_per_block=max_ratings_per_block).fit(skewed_ratings)
+    assert (model.users.count(), model.items.count()) == (200, 30)
+    assert evaluation.regression_errors(model.predict(skewed_ratings), "rating").r_squared > 0.95
+
+
+def test_summed_equations_give_the_vectors_of_spark_ml(skewed_ratings):
+    factoriser = Factoriser(rank=3)
+    model = factoriser.fit(skewed_ratings)
+    solved = factoriser.solve(skewed_ratings, "user", model.items)
+    ours, theirs = (np.stack(by_key(users, "user").taste.to_numpy()) for users in (solved, model.users))
+    assert np.allclose(ours, theirs, atol=1e-5)

@@ -166,7 +166,8 @@ def test_deletes_and_updates_reach_the_stored_table(spark, table):
     old, stamp = datetime(2020, 1, 1, tzinfo=UTC), datetime(2026, 7, 1)
     accounts = [{"account_id": n, "churn": churn, "modified_date": old} for n, churn in enumerate([1, 0, None])]
     table.create(table_of(spark, "agency_accounts", accounts))
-    upkeep.delete_and_update(table, F.col("churn") == 1, F.col("churn") >= 0, {"company": F.lit("New")}, stamp)
+    churn = F.col("churn")
+    upkeep.delete_and_update(table.read(), table, churn == 1, churn >= 0, {"company": F.lit("New")}, stamp)
     stored = table.read().select("account_id", "company", "modified_date", "previous_modified")
     assert_rows(stored, [(1, "New", stamp, old), (2, None, old, None)])
 
