@@ -19,6 +19,8 @@ from tallyloom.workspace import concurrently, materialize
 
 # Up to this many rows, every task keeps its best ones in memory and a single task merges them.
 MAX_MERGED_TOP_ROWS = 10_000
+# Partitions share a task where the merge would otherwise get more rows than this.
+MAX_ROWS_TO_MERGE = 10_000_000
 
 _RANGE = "_range"
 _ROW_BITS = 33
@@ -103,7 +105,8 @@ def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int, place: str = "plac
     """The first ``k`` rows by ``order``, with their ``place`` from 1."""
     keys = as_columns(order)
     if k <= MAX_MERGED_TOP_ROWS:
-        return df.orderBy(keys).limit(k).withColumn(place, F.row_number().over(Window.orderBy(keys)))
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, MAX_ROWS_TO_MERGE // max(k, 1))
+        return df.coalesce(tasks).orderBy(keys).limit(k).withColumn(place, F.row_number().over(Window.orderBy(keys)))
     first = with_position(df, keys, place).where(as_column(place) < k)
     return first.withColumn(place, (as_column(place) + 1).cast("int" if k < 2**31 else "bigint"))
 
