@@ -17,7 +17,7 @@ from tallyloom.operators.aggregates import row_counts, summarize
 from tallyloom.operators.columns import compute_once, rename_columns
 from tallyloom.operators.ordering import top_k
 from tallyloom.operators.tagging import Tagger
-from tallyloom.plans.postings.cleaning import clean_postings
+from tallyloom.plans.postings.cleaning import clean_postings, load_adverts
 from tallyloom.plans.postings.search import load_search_pages, search_hits
 from tallyloom.plans.postings.skills import skill_tagger, with_skills
 from tallyloom.sources.datasets import SCHEMAS, load
@@ -120,7 +120,7 @@ def replay_daily_loads(
 
 def postings_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert table after replaying all captured daily loads from an empty start."""
-    inputs = [load(spark, data_dir, name) for name in ("job_search_pages", "job_details", "skill_terms")]
+    inputs = load_search_pages(spark, data_dir), load_adverts(spark, data_dir), load(spark, data_dir, "skill_terms")
     table = StoredTable.scratch(spark, "postings", POSTINGS_SCHEMA)
     return replay_daily_loads(*inputs, table, f"{table.path}-backups").select(
         "job_id", "loaded_on", "job_title", "expiration_date", "days_remaining", "full_time", "skills_list"

@@ -15,7 +15,7 @@ from tallyloom.sources.datasets import SCHEMAS, load
 from tallyloom.sources.files import read_json_lines
 from tallyloom.sources.messages import MESSAGE_KEY
 from tallyloom.sources.tables import Footprint, StoredTable
-from tallyloom.workspace import materialize, together
+from tallyloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -40,19 +40,15 @@ def ingest_dump(dump_path: str, raw_table: StoredTable) -> Footprint:
     return written
 
 
-def _decode_once(envelopes: DataFrame) -> DataFrame:
-    return materialize(messages.decode_events(messages.without_redeliveries(envelopes)), "decoded")
+def _decode(envelopes: DataFrame) -> DataFrame:
+    return messages.decode_events(messages.without_redeliveries(envelopes))
 
 
 def decode_to_tables(envelopes: DataFrame, events: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Store the good messages as typed, nested events and all others in quarantine, and return the events."""
-    decoded = _decode_once(envelopes)
-    stored_events, _ = together(
-        events.spark,
-        lambda: events.replace(messages.good_events(decoded)),
-        lambda: quarantine.replace(messages.unreadable_messages(decoded)),
-    )
-    return stored_events
+    with cached(_decode(envelopes)) as decoded:
+        quarantine.replace(messages.unreadable_messages(decoded))
+        return events.replace(messages.good_events(decoded))
 
 
 def merge_events(envelopes: DataFrame, history: StoredTable) -> MergeReport:
@@ -61,15 +57,13 @@ def merge_events(envelopes: DataFrame, history: StoredTable) -> MergeReport:
     Stored rows are never rewritten, so a stop loses nothing and a rerun inserts nothing twice. Only the part of the
     history that lies within the new events' time span is read.
     """
-    decoded = _decode_once(envelopes)
     moment = F.col("event.event_timestamp")
-    good, unreadable, earliest, latest = decoded.agg(
-        F.count(moment), F.count("problem"), F.min(moment), F.max(moment)
-    ).first()
-
-    arrived = messages.first_arrivals(messages.good_events(decoded), MERGE_KEY)
-    same_span = history.read().where(F.col("event_timestamp").between(F.lit(earliest), F.lit(latest)))
-    inserted = history.append(not_matching(arrived, same_span, MERGE_KEY).withColumn("origin", F.lit("update"))).count()
+    with cached(_decode(envelopes)) as decoded:
+        overview = decoded.agg(F.count(moment), F.count("problem"), F.min(moment), F.max(moment))
+        good, unreadable, earliest, latest = overview.first()
+        same_span = history.read().where(F.col("event_timestamp").between(F.lit(earliest), F.lit(latest)))
+        unseen = not_matching(messages.first_arrivals(messages.good_events(decoded), MERGE_KEY), same_span, MERGE_KEY)
+        inserted = history.append(unseen.withColumn("origin", F.lit("update"))).count()
     report = MergeReport(inserted, good - inserted, unreadable)
     log.info("merged into %s: %s", history.path, report)
     return report
@@ -93,8 +87,7 @@ def event_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that carries no usable event, with its raw value and what is wrong with it."""
-    envelopes = messages.without_redeliveries(load(spark, data_dir, "event_messages"))
-    return messages.unreadable_messages(messages.decode_events(envelopes))
+    return messages.unreadable_messages(_decode(load(spark, data_dir, "event_messages")))
 
 
 def web_events_merge(spark: SparkSession, data_dir: str) -> DataFrame:

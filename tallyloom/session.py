@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Daily replays and streams repeat their plans, and generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

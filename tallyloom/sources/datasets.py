@@ -88,15 +88,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_dataset(spark, dataset_path(data_dir, name), name)
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Read a table for costly per-row work such as parsing text.
+def spread_if_small(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Prepare the rows read from ``path`` for costly per-row work such as parsing text.
 
     A table that is too small to give every core a row group is dealt out by ``key``. Larger ones are not shuffled.
     """
-    cores = spark.sparkContext.defaultParallelism
-    df = load(spark, data_dir, name)
-    small = filesystem.size_in_bytes(spark, dataset_path(data_dir, name)) < cores * ROW_GROUP_BYTES
-    return df.repartition(cores, key) if small and len(df.inputFiles()) < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    files, size_bytes = filesystem.usage(df.sparkSession, path)
+    return df.repartition(cores, key) if files < cores and size_bytes < cores * ROW_GROUP_BYTES else df
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """:func:`load` and :func:`spread_if_small`."""
+    return spread_if_small(load(spark, data_dir, name), dataset_path(data_dir, name), key)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

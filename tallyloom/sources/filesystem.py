@@ -25,7 +25,8 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in joined.splitlines())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their size in bytes."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()

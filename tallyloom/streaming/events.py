@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.dates import SECONDS_IN, floor_time
-from tallyloom.operators.joins import not_matching
+from tallyloom.operators.joins import matching, not_matching
 from tallyloom.sources import messages
 from tallyloom.sources.tables import StoredTable
 from tallyloom.streaming import runner
-from tallyloom.workspace import materialize, together
+from tallyloom.workspace import cached
 
 EVENT_IDENTITY = ["user_id", "event_timestamp", "event_name"]
 
@@ -58,13 +58,13 @@ class EventIngest:
         )
 
     def _add_batch(self, envelopes: DataFrame, batch_id: int) -> None:
-        decoded = materialize(messages.decode_events(messages.without_redeliveries(envelopes)), "decoded")
-        good = messages.good_events(decoded)
-        arrived = runner.with_day_folder(good, F.timestamp_micros("event_timestamp"))
-        known = runner.read_same_days(self.events, arrived)
-        unseen = not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
-        together(
-            self.spark,
-            lambda: self.events.append_once(unseen, batch_id),
-            lambda: self.quarantine.append_once(messages.unreadable_messages(decoded), batch_id),
-        )
+        with cached(messages.decode_events(messages.without_redeliveries(envelopes))) as decoded:
+            self.quarantine.append_once(messages.unreadable_messages(decoded), batch_id)
+            self.events.append_once(self._unseen(messages.good_events(decoded)), batch_id)
+
+    def _unseen(self, events: DataFrame) -> DataFrame:
+        arrived = runner.with_day_folder(events, F.timestamp_micros("event_timestamp"))
+        stored = runner.read_same_days(self.events, arrived)
+        # An anti join would shuffle whole days. Cutting them to the batch's keys lets Spark broadcast a small batch.
+        known = matching(stored, arrived, EVENT_IDENTITY, null_safe=True)
+        return not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)

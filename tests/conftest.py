@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tallyloom.plans import Query, equivalent_sql
 from tallyloom.session import build_session
 from tallyloom.sources.datasets import SCHEMAS
+from tallyloom.workspace import concurrently
 from tests.awkward_tables import awkward_tables
-from tests.support import STRESS_SETTINGS, settings, tables_folder, write_tables
+from tests.support import STRESS_SETTINGS, assert_matches_sql, has_odd_tables, settings, tables_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +36,10 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
-
-
 @pytest.fixture(params=["sf0.01", "odd", "sf0.001", "sf0.1"])
 def any_tables(request):
+    if request.param == "odd" and not has_odd_tables():
+        pytest.skip("there is no copy of the tables with odd rows")
     return tables_folder(request.param)
 
 
@@ -49,3 +48,20 @@ def either_scale(request, spark):
     """Run a test with the plans that a small table gets, and again with those of a large one."""
     with settings(spark, STRESS_SETTINGS if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def compare_with_sql(spark, data_dir, awkward_dir, tmp_path_factory):
+    """Compare a query with its SQL on typical, awkward and empty tables, and on odd ones planned as if large."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    sessions = {folder: spark.newSession() for folder in (data_dir, awkward_dir, empty_dir)}
+    if has_odd_tables():
+        stressed = sessions[tables_folder("odd")] = spark.newSession()
+        for name, value in STRESS_SETTINGS.items():
+            stressed.conf.set(name, value)
+
+    def compare(query: Query) -> None:
+        sql = equivalent_sql(query)
+        concurrently(spark, lambda folder: assert_matches_sql(query(sessions[folder], folder), sql, folder), sessions)
+
+    return compare

@@ -5,28 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tallyloom.plans import equivalent_sql, find_queries
-from tests.support import STRESS_SETTINGS, assert_matches_sql, settings, tables_folder
 
 QUERIES = {name: query for name, query in find_queries().items() if equivalent_sql(query)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_typical_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(QUERIES[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_with_the_plans_of_a_large_cluster(spark, name):
-    folder = tables_folder("odd")
-    with settings(spark, STRESS_SETTINGS):
-        assert_matches_sql(QUERIES[name](spark, folder), equivalent_sql(QUERIES[name]), folder)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), equivalent_sql(QUERIES[name]), awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(QUERIES[name]), empty_dir)
+def test_on_typical_odd_awkward_and_empty_tables(compare_with_sql, name):
+    compare_with_sql(QUERIES[name])

@@ -15,7 +15,6 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -34,10 +33,12 @@ STRESS_SETTINGS = {
 
 def tables_folder(name: str) -> str:
     """One of the folders of input tables below ``TEST_DATA_DIR``."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def has_odd_tables() -> bool:
+    """Whether the optional copy of the tables with odd rows is there."""
+    return Path(tables_folder("odd")).exists()
 
 
 def write_records(path: Path, name: str, records: Sequence[Mapping[str, Any]]) -> None:
@@ -146,7 +147,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a query's result with that of its SQL statement."""
     columns, expected = run_sql(sql, data_dir)
     assert df.columns == columns
-    assert_rows(df, expected)
+    try:
+        assert_rows(df, expected)
+    except AssertionError as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def executed_plan(df: DataFrame) -> str:
