@@ -36,12 +36,20 @@ visible AS MATERIALIZED (
         END), '') AS text
     FROM without_markup
 ),
+-- Every character outside words is put between two marks, so a marked term can match only between word boundaries.
+marked_texts AS MATERIALIZED (
+    SELECT job_id, regexp_replace(
+        regexp_replace(lower(text), '[\s\pZ]+', ' ', 'g'), '[^\pL\pN_]', chr(1) || '\0' || chr(2), 'g'
+    ) AS text
+    FROM visible
+),
+marked_terms AS MATERIALIZED (
+    SELECT skill, regexp_replace(lower(term), '[^\pL\pN_]', chr(1) || '\0' || chr(2), 'g') AS term FROM skill_terms
+),
 advert_skills AS (
     SELECT DISTINCT job_id, skill
-    FROM visible
-    JOIN skill_terms ON CASE WHEN contains(lower(text), lower(split_part(term, ' ', 1))) THEN regexp_matches(
-        lower(text), '(^|[^\pL\pN_])\Q' || replace(lower(term), ' ', '\E[\s\pZ]+\Q') || '\E($|[^\pL\pN_])'
-    ) END
+    FROM marked_texts
+    JOIN marked_terms ON contains(chr(2) || text || chr(1), chr(2) || term || chr(1))
 ),
 first_seen AS (
     SELECT job_id, min(run_date) AS loaded_on FROM hits GROUP BY job_id
