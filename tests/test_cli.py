@@ -14,6 +14,7 @@ from tallyloom.sources.datasets import load
 from tallyloom.sources.files import write_csv
 from tallyloom.sources.literals import as_struct
 from tallyloom.sources.tables import StoredTable
+from tallyloom.streaming.events import EventIngest
 from tallyloom.streaming.trends import HashtagChart, KeywordTracker, WordCounter
 from tests.support import assert_rows, tables_folder
 
@@ -101,3 +102,32 @@ def test_streams_follow_a_folder_of_plain_lines(spark, run, tmp_path):
     assert_rows(KeywordTracker(spark, f"{tmp_path}/track-keywords", []).matches().select("post_text"), [("#Tea time",)])
     assert WordCounter(spark, f"{tmp_path}/count-words").counts().count() == 3
     assert_rows(HashtagChart(spark, f"{tmp_path}/chart-hashtags").charts().select("hashtag"), [("#tea",)] * 2)
+
+
+def test_messages_are_ingested_from_a_dump_and_from_a_stream(spark, run, tmp_path, tables):
+    envelopes = load(spark, tables, "event_messages")
+    envelopes.write.json(str(tmp_path / "dump"))
+    envelopes.write.parquet(str(tmp_path / "arriving"))
+    distinct = envelopes.distinct().count()
+    assert run("ingest-dump --dump-json {work}/dump --table {work}/out").read().count() == distinct
+    run("ingest-events --source {work}/arriving --folder {work}/stream")
+    assert 0 < EventIngest(spark, f"{tmp_path}/stream").events.read().count() <= distinct
+
+
+def test_shares_are_reported_from_price_files(spark, run, tmp_path, tables):
+    prices = load(spark, tables, "daily_prices")
+    write_csv(prices, str(tmp_path / "prices"))
+    report = run("report-shares --prices-csv {work}/prices --table {work}/out").read()
+    assert_rows(report.select("ticker"), prices.select("ticker").distinct().collect())
+
+
+def test_every_diner_gets_the_wanted_number_of_suggestions(run):
+    suggestions = run("suggest-meals --ratings {data}/meal_ratings.parquet --count 2 --table {work}/out").read()
+    assert_rows(suggestions.groupBy("diner_id").count().select("count").distinct(), [(2,)])
+
+
+def test_a_commit_log_is_reported(run, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "007.json").write_text('{"add": {"path": "a", "size": 10}}')
+    report = run("report-commit-log --log-json {work}/log --table {work}/out").read()
+    assert_rows(report.select("version_no", "bytes_added", "live_files"), [(7, 10, 1)])
