@@ -6,9 +6,11 @@ Every command that writes can be run again after a failure.
 
 from __future__ import annotations
 
+import json
 import pkgutil
 from collections.abc import Callable
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +18,15 @@ from tallyloom.operators.trading_calendar import CALENDAR_SCHEMA, MONTH_RULES_SC
 from tallyloom.plans import find_queries
 from tallyloom.plans.accounts import raw_zone
 from tallyloom.plans.models import churn, meals
-from tallyloom.plans.postings import daily_load, skills
+from tallyloom.plans.postings import daily_load, publishing, skills
 from tallyloom.plans.prices import summaries
 from tallyloom.plans.shop import calendar, ingest, orders, visitors
 from tallyloom.sources import commit_log, maintenance
+from tallyloom.sources.database import Database
 from tallyloom.sources.datasets import read_dataset, stream_dataset
 from tallyloom.sources.feed import line_texts, post_texts
+from tallyloom.sources.files import load_messy_csv
+from tallyloom.sources.migration import migrate_column_names
 from tallyloom.sources.services import RateLimit
 from tallyloom.sources.tables import CsvExport, StoredTable
 from tallyloom.streaming.events import EventIngest
@@ -76,10 +81,25 @@ def inspect_table(spark: SparkSession, table: str) -> None:
 
 @_command
 def compact_table(spark: SparkSession, table: str, partition_by: str | None = None, target_mib: int = 256) -> None:
-    """Rewrite a stored table's many small files into few large ones. Name its partition columns to keep them."""
+    """Rewrite a stored table's many small files into few large ones. Name its partition columns, if any."""
     maintenance.compact(StoredTable(spark, table, partition_by=_names(partition_by)), target_mib * 2**20)
 
 
+@_command
+def rename_columns(spark: SparkSession, table: str, renames: str) -> None:
+    """Apply all renames of a list such as jobId=job_id,jobTitle=job_title to a stored table, or none of them."""
+    pairs = dict(entry.split("=") for entry in _names(renames))
+    migrate_column_names(StoredTable(spark, table), pairs).outcomes.show(len(pairs))
+
+
+@_command
+def load_csv(spark: SparkSession, source_csv: str, schema: str, table: str, quarantine: str) -> None:
+    """Load an untidy CSV export under a schema such as 'id bigint, name string', and set unreadable records aside."""
+    rows, unreadable = load_messy_csv(spark, source_csv, schema)
+    StoredTable(spark, quarantine).replace(unreadable)
+    StoredTable(spark, table).replace(rows)
+
+
 @_command
 def report_commit_log(spark: SparkSession, log_json: str, table: str | None = None) -> None:
     """Report the files, rows and bytes that each version in a folder of JSON commit logs added and removed."""
@@ -129,6 +149,16 @@ def refresh_skills(spark: SparkSession, details: str, skill_terms: str, table: s
     skills.refresh_skills(adverts, dictionary, StoredTable(spark, table), CsvExport(spark, export))
 
 
+@_command
+def publish_postings(
+    spark: SparkSession, details: str, url: str, database_table: str = "postings", properties_json: str | None = None
+) -> None:
+    """Replace a database table by the adverts, over JDBC. Keep the user and password in a local JSON file."""
+    properties = json.loads(Path(properties_json).read_text()) if properties_json else {}
+    database = Database(spark, url, properties)
+    publishing.sync_to_database(read_dataset(spark, details, "job_details"), database, database_table)
+
+
 @_command
 def ingest_dump(spark: SparkSession, dump_json: str, table: str) -> None:
     """Create or replace the raw message table from a broker's dump of JSON lines."""

@@ -24,7 +24,7 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def held_out_rows(split: DataFrame) -> DataFrame:
-    """The rows that a model is judged on."""
+    """The rows that a model is tested on."""
     return split.where(F.col(HELD_OUT))
 
 

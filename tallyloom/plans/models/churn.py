@@ -62,7 +62,7 @@ def labelled_history(accounts: DataFrame, numbers: Sequence[str], categories: Se
 
 
 def study_logistic(history: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> LogisticStudy:
-    """Fit a logistic regression of churn to 70% of the history, and judge its probabilities on the rest."""
+    """Fit a logistic regression of churn to 70% of the history, and test its probabilities on the rest."""
     split = with_holdout(history, "account_id")
     model = classification.fit_logistic(training_rows(split), numbers, "churn", categories)
     predictions = classification.with_probability(model, split, "probability")
@@ -92,7 +92,7 @@ def score_new_accounts(spark: SparkSession, history_csv: str, new_accounts_csv:
 
 
 def compare_classifiers(examples: DataFrame, key: str, label: str, estimators: Mapping[str, Estimator]) -> Comparison:
-    """Fit several classifiers to the same 70% of rows with a ``features`` vector, and judge them on the rest."""
+    """Fit several classifiers to the same 70% of rows with a ``features`` vector, and test them on the rest."""
     split = with_holdout(examples, key)
     predictions = classification.fit_classifiers(training_rows(split), label, estimators).predict(split)
     accuracy = accuracies(held_out_rows(predictions), label, list(estimators))

@@ -41,7 +41,7 @@ class RegressionStudy(NamedTuple):
 
 
 def study_regression(rows: DataFrame, key: str, features: Sequence[str], label: str) -> RegressionStudy:
-    """Fit least squares to 70% of the complete rows and judge it on the rest.
+    """Fit least squares to 70% of the complete rows and test it on the rest.
 
     The correlations are a sanity check: a fit that is too good usually has one feature that all but equals the label.
     """

@@ -106,10 +106,15 @@ class StoredTable:
         return Footprint(*sizes.select(rows, "files", "size_bytes").first())
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the latest replacement. They may be removed once no job reads them."""
-        live = self._live_folders()
-        folders = [self._folder(write) for write in self._writes()]
-        return folders[folders.index(live[-1]) + 1 :] if live else []
+        """The folders from before the latest replacement, which may be removed once no job reads them.
+
+        A stream's newest batch is never among them, because a restart may hand that batch over again.
+        """
+        live, writes = self._live_folders(), self._writes()
+        folders = [self._folder(write) for write in writes]
+        batches = [self._folder(write) for write in writes if write["kind"].startswith("batch")]
+        older = folders[folders.index(live[-1]) + 1 :] if live else []
+        return [folder for folder in older if folder not in batches[:1]]
 
     def _writes(self) -> list[re.Match]:
         """All writes that were begun, newest first."""
@@ -143,6 +148,12 @@ class StoredTable:
             raise ValueError(f"the rows do not fit {self.path}; they differ in {set(df.dtypes) ^ set(columns)}")
         return df.select(as_columns(name for name, _ in columns))
 
+    def _require_same_partitioning(self) -> None:
+        names = (name for folder in self._live_folders() for name in self._known_entries[folder])
+        column = next((name.partition("=")[0] for name in names if "=" in name), None)
+        if column and column not in self.partition_by[:1]:
+            raise ValueError(f"{self.path} is partitioned by {column}, so every write must be")
+
     def _read(self, folders: list[str], schema: Schema | None = None) -> DataFrame:
         schema = schema or self.schema
         if not folders:
@@ -155,6 +166,7 @@ class StoredTable:
     def _write(self, df: DataFrame, kind: str, max_rows_per_file: int | None = None) -> DataFrame:
         if "write" in (name.lower() for name in df.columns):
             raise ValueError("a stored table cannot have a column named 'write'")
+        self._require_same_partitioning()
         earlier = self._writes()
         folder = f"{self.path}/write={int(earlier[0]['number']) + 1 if earlier else 0:06d}-{kind}"
         writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=max_rows_per_file or 0)

@@ -1,4 +1,4 @@
-"""Small single-machine versions of the models, to judge the Spark ones by."""
+"""Small single-machine versions of the models, to compare the Spark ones with."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The model queries, judged by single-machine fits and by held-out accuracy."""
+"""The model queries, against single-machine fits and by held-out accuracy."""
 
 from __future__ import annotations
 

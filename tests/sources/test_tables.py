@@ -69,10 +69,20 @@ def test_a_batch_is_appended_once_even_after_a_compaction(spark, table):
     table.append_once(spark.range(1), batch_id=0)
     table.append_once(spark.range(1, 2), batch_id=1)
     maintenance.compact(table)
+    assert table.superseded_folders() == [f"{table.path}/write=000000-batch0"]
     assert_rows(table.append_once(spark.range(1, 2), batch_id=1), [(1,)])
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_partitioned_table_is_read_by_partition_and_stays_partitioned(spark, table):
+    partitioned = StoredTable(spark, table.path, "id bigint, day int", partition_by=("day",))
+    for record in [(1, -1), (2, 5), (3, -1)]:
+        partitioned.append(literal_table(spark, [record], partitioned.schema))
+    assert_rows(partitioned.read_partitions([-1, 9]), [(1, -1), (3, -1)])
+    with pytest.raises(ValueError, match="partitioned by day"):
+        maintenance.compact(table)
+
+
 @pytest.mark.parametrize("partition_by", [(), ("part",)])
 def test_compaction_keeps_rows_and_folders(spark, tmp_path, partition_by):
     numbers = spark.range(0, 4000, 1, 10).withColumn("part", (F.col("id") % 2).cast("int"))

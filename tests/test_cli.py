@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom import cli
 from tallyloom.plans import find_queries
 from tallyloom.plans.models import churn
+from tallyloom.sources.database import Database
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import write_csv
 from tallyloom.sources.literals import as_struct
@@ -131,3 +132,17 @@ def test_a_commit_log_is_reported(run, tmp_path):
     (tmp_path / "log" / "007.json").write_text('{"add": {"path": "a", "size": 10}}')
     report = run("report-commit-log --log-json {work}/log --table {work}/out").read()
     assert_rows(report.select("version_no", "bytes_added", "live_files"), [(7, 10, 1)])
+
+
+def test_an_untidy_export_is_loaded_and_its_columns_renamed(spark, run, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,Name\n 1,Ann,\nnone,Bo\n")
+    run("load-csv --source-csv {work}/a.csv --schema 'ID int, Name string' --table {work}/out --quarantine {work}/bad")
+    table = run("rename-columns --table {work}/out --renames ID=id,Name=name")
+    assert [row.asDict() for row in table.read().collect()] == [{"id": 1, "name": "Ann"}]
+    assert StoredTable(spark, f"{tmp_path}/bad").read().count() == 1
+
+
+def test_adverts_are_published_to_a_database(spark, run, tables):
+    database = Database.embedded(spark)
+    run("publish-postings --details {data}/job_details.parquet --url " + database.url)
+    assert database.row_count("postings") == load(spark, tables, "job_details").count()
