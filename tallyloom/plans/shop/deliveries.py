@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.groups import annotate_table
 from tallyloom.sources.files import read_csv
+from tallyloom.workspace import materialize
 
 EXPORT_SCHEMA = "order_id bigint, order_date string, delivery_date string"
 EXPORT_DATE_LAYOUT = "M/d/yy"
@@ -19,7 +20,8 @@ def report_lead_times(spark: SparkSession, csv_path: str, schema: str = EXPORT_S
     """
     layouts = dict.fromkeys(["order_date", "delivery_date"], EXPORT_DATE_LAYOUT)
     deliveries = read_csv(spark, csv_path, schema, columns=["order_id", *layouts], date_layouts=layouts)
-    timed = deliveries.withColumn("lead_days", F.datediff("delivery_date", "order_date"))
+    # The overall figures take a pass of their own, which should not parse the text again.
+    timed = materialize(deliveries, "deliveries").withColumn("lead_days", F.datediff("delivery_date", "order_date"))
     return annotate_table(
         timed.withColumn("twice_as_long_date", F.date_add("delivery_date", "lead_days")),
         {"shortest_days": F.min("lead_days"), "longest_days": F.max("lead_days"), "mean_days": F.avg("lead_days")},
