@@ -32,8 +32,8 @@ class EventIngest:
     @cached_property
     def events(self) -> StoredTable:
         """The typed, nested event table."""
-        schema = f"{messages.EVENT_SCHEMA}, {runner.DAY_FOLDER} int"
-        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.DAY_FOLDER,))
+        schema = f"{messages.EVENT_SCHEMA}, {runner.PERIOD_FOLDER} bigint"
+        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.PERIOD_FOLDER,))
 
     @cached_property
     def quarantine(self) -> StoredTable:
@@ -63,8 +63,8 @@ class EventIngest:
             self.events.append_once(self._unseen(messages.good_events(decoded)), batch_id)
 
     def _unseen(self, events: DataFrame) -> DataFrame:
-        arrived = runner.with_day_folder(events, F.timestamp_micros("event_timestamp"))
-        stored = runner.read_same_days(self.events, arrived)
+        arrived = runner.with_period_folder(events, F.timestamp_micros("event_timestamp"), SECONDS_IN["day"])
+        stored = runner.read_same_periods(self.events, arrived)
         # An anti join would shuffle whole days. Cutting them to the batch's keys lets Spark broadcast a small batch.
         known = matching(stored, arrived, EVENT_IDENTITY, null_safe=True)
         return not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
