@@ -8,11 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.functions.tokens import english_stop_words
 from tallyloom.plans.models import churn, features, meals, practice_data, segments, spam, spend
-from tallyloom.sources.datasets import load
+from tallyloom.sources.datasets import dataset_path, load
 from tallyloom.sources.literals import literal_table
 from tests import brute_force
 from tests.support import assert_rows, by_key, tables_folder, write_tables
@@ -279,3 +280,24 @@ def test_models_give_finite_answers_on_awkward_tables(spark, awkward_dir, query,
     result = query(spark, awkward_dir).drop("meal_name").toArrow().to_pandas()
     assert len(result) and not result.duplicated(key).any()
     assert result.notna().all(axis=None) and np.isfinite(result.select_dtypes("float")).all(axis=None)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "label", "other_label"),
+    [
+        (spend.purchase_regression_with_category, "agency_accounts", "total_purchase", 0.0),
+        (churn.churn_categorical_classifier, "agency_accounts", "churn", 1),
+        (churn.tree_model_comparison, "agency_accounts", "churn", 1),
+        (spam.spam_filter, "feed_posts", "verdict", "spam"),
+    ],
+    ids=["regression", "logistic", "trees", "spam"],
+)
+def test_held_out_labels_affect_no_prediction(spark, tmp_path, query, name, label, other_label):
+    records = pq.read_table(dataset_path(tables_folder("sf0.001"), name)).to_pylist()
+    key = next(iter(records[0]))
+    before = by_key(query(spark, write_tables(tmp_path / "before", **{name: records})), key)
+    held_out = set(before.index[before.held_out])
+    changed = [record | {label: other_label} if record[key] in held_out else record for record in records]
+    after = by_key(query(spark, write_tables(tmp_path / "after", **{name: changed})), key)
+    assert not before[label].equals(after[label])
+    pd.testing.assert_frame_equal(before.drop(columns=label), after.drop(columns=label))
