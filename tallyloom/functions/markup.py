@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,6 +20,14 @@ def strip_markup(text: ColumnLike, separator: str = "") -> Column:
     return F.regexp_replace(as_column(text), MARKUP, separator)
 
 
+def unescape(text: str) -> str:
+    """``html.unescape`` for any text. On its own it refuses a reference with thousands of digits."""
+    if "&" not in text:
+        return text
+    # Eight significant digits are already beyond the last code point, and decode to U+FFFD like any longer number.
+    return html.unescape(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def decode_entities(text: ColumnLike) -> Column:
     """Decode named and numeric entities once, so ``&amp;lt;`` becomes ``&lt;``.
 

@@ -1,7 +1,9 @@
-"""Folder metadata from whichever file system a path names."""
+"""Folder metadata and small files on whichever file system a path names."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,10 @@ def usage(spark: SparkSession, path: str) -> tuple[int, int]:
     system, location = _locate(spark, path)
     summary = system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. It is an error if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
