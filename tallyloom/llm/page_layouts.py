@@ -15,7 +15,7 @@ from tallyloom.llm.page_blocks import Page, read_page
 from tallyloom.llm.page_features import ROLE_WORDS
 
 # A character for private use marks the main text until the page has been cut into blocks.
-_MARK = ""
+_MARK = "\ue000"
 
 # The elements that HTML has for each part of a page.
 _SEMANTIC_TAGS = {
@@ -205,9 +205,9 @@ class _Composer(random.Random):
         return self.choice(_PHRASES[role]) if role in _PHRASES and self._chance(0.4) else self._words(low, high)
 
     def _prose(self) -> str:
-        """A whole paragraph, at times with a link in it."""
-        text = self._words(400, 400)
-        return f"{text} {self._link(1, 4)} {self._words(400, 400)}" if self._chance(0.15) else text
+        """A whole paragraph. At times it has what is typical of furniture too: a link, a date or a copyright sign."""
+        text = self._words(400, 400) + self._some(0.15, lambda: f" {self._link(1, 4)} {self._words(400, 400)}")
+        return text + self._some(0.01, lambda: " &copy;") + self._some(0.06, lambda: f" {self._date()}")
 
     def _words(self, low: int, high: int) -> str:
         count = self.randint(low, high)
