@@ -29,8 +29,8 @@ _ARCHIVE = "tallyloom-modules.zip"
 
 
 def text_column(name: str) -> Column:
-    """A column as text, so that one of nothing but untyped nulls is accepted too."""
-    return as_column(name).cast("string")
+    """A column of any type as text, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(as_column(name).cast("string"))
 
 
 def sizes_of(values: pa.Array) -> np.ndarray:

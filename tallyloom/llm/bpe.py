@@ -1,23 +1,15 @@
-"""Byte-pair encoding by a walk over a trie of words, and decoding.
+"""Byte-pair encoding and decoding.
 
-Dropping the last token from an encoding leaves the encoding of the remaining prefix. A prefix is therefore described
-by its last token alone: the one token that ends it and that the merges would leave apart from the last token of what
-precedes it. Each task puts its new distinct words into a trie and hands these states down depth first, so a prefix
-that many words share is encoded once and no merge is ever replayed.
-
-The ids equal those of the ``tokenizers`` library, whose normaliser and word splitter are used as the file defines them.
+Each task splits a portion of its texts into words, inserts the distinct ones into a trie and encodes them all in one
+depth-first walk (see ``trie``). The ids equal those of the ``tokenizers`` library, whose normaliser and word splitter
+are applied as the tokenizer file defines them.
 """
 
 from __future__ import annotations
 
-import functools
 import json
-import math
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +20,13 @@ from tallyloom.functions.names import as_column
 from tallyloom.llm.batches import text_column, with_computed
 from tallyloom.llm.ragged import Ragged, as_lists, offsets_of, row_sums
 from tallyloom.llm.tokenizer import ENCODING_PORTION_BYTES, PieceEncoder, read_tokenizer, worker_encoder
+from tallyloom.llm.trie import MergeTable, Trie
+from tallyloom.llm.words import as_strings
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-_REMEMBERED_PAIRS = 2**16
+# Below this code point lie Latin, Greek and Cyrillic, whose letters never combine with each other when normalised.
+_PLAIN_LETTERS_END = 0x530
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -71,7 +66,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         return [ids.to_lists(), codec.decode(ids)]
 
     schema = "token_ids array<int>, decoded string"
-    return with_computed(docs, [text_column(text)], compute, schema, ENCODING_PORTION_BYTES)
+    return with_computed(docs, [text_column(text)], compute, schema, ENCODING_PORTION_BYTES // 2)
 
 
 def _read_supported(tokenizer_file: str) -> str:
@@ -87,137 +82,47 @@ def _read_supported(tokenizer_file: str) -> str:
     return definition
 
 
-@dataclass(slots=True)
-class TrieNode:
-    """A prefix at which words end or part. Stretches without either are one edge, so a long word is one node."""
-
-    prefix: str = ""
-    is_word: bool = False
-    children: dict[str, TrieNode] = field(default_factory=dict)
-
-    def insert(self, word: str) -> None:
-        node = self
-        while len(node.prefix) < len(word):
-            symbol = word[len(node.prefix)]
-            child = node.children.get(symbol)
-            if child is None:
-                child = TrieNode(word)
-            elif not word.startswith(child.prefix):
-                shared = commonprefix([word, child.prefix])
-                child = TrieNode(shared, children={child.prefix[len(shared)]: child})
-            node.children[symbol] = child
-            node = child
-        node.is_word = True
-
-
-class MergeTable:
-    """The merges of a BPE model, as a test of which tokens can stand side by side.
+class TrieCodec(PieceEncoder):
+    """Encodes and decodes batches under a BPE tokenizer file.
 
-    Words are spelled with one character per starting symbol, the character whose code point is the symbol's id.
+    Words are *spelled* with one character per starting symbol: the character whose code point is the symbol's id.
     """
 
-    def __init__(self, model: dict):
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model = self.settings.pop("model")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        special = {token["content"]: token["id"] for token in self.settings["added_tokens"]}
+        self._special = {content: chr(id_) for content, id_ in special.items()}
+        self._at_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len)[::-1])) or '(?!)'})")
         self._unknown = chr(vocabulary[model["unk_token"]]) if model.get("unk_token") else ""
         self._inner = {token: chr(id_) for token, id_ in vocabulary.items() if len(token) == 1}
         self._final = {token[0]: chr(id_) for token, id_ in vocabulary.items() if token and token[1:] == suffix}
-        spellings = {ord(symbol): symbol for symbol in chain(self._inner.values(), self._final.values(), self._unknown)}
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = dict.fromkeys(spellings, (-1, -1, -1))
-
-        named = set(spellings)
-        for rank, merge in enumerate(model["merges"]):
-            parts = merge.split(" ") if isinstance(merge, str) else merge
-            left, right, merged = vocabulary[parts[0]], vocabulary[parts[1]], vocabulary["".join(parts)]
-            if left not in named or right not in named or merged in named:
-                raise ValueError(f"merge {parts} must join tokens of earlier merges into a new one")
-            named.add(merged)
-            # A merge never happens if an earlier one always takes a symbol from its seam.
-            if left in spellings and right in spellings and self._stay_apart(left, right):
-                spellings[merged] = spellings[left] + spellings[right]
-                self._ranks[left, right], self._origins[merged] = rank, (rank, left, right)
-
-        self._tokens = {spelled: token for token, spelled in spellings.items()}
-        self._sizes = {token: len(spelled) for token, spelled in spellings.items()}
-        self._longest_ending = {spelled[-2:]: len(spelled) for spelled in sorted(self._tokens, key=len)}
-        self._can_follow = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
-    def spell(self, word: str) -> str:
-        """The starting symbols of a word; its last character carries the end-of-word mark."""
-        inner = [self._inner.get(character, self._unknown) for character in word[:-1]]
-        return "".join(inner) + self._final.get(word[-1], self._unknown)
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of each of the spelled words."""
-        root = TrieNode()
-        for word in words:
-            root.insert(word)
-        encodings, last_tokens, pending = {}, [], [(root, 0)]
-        while pending:
-            node, inherited = pending.pop()
-            del last_tokens[inherited:]
-            for _ in range(inherited, len(node.prefix)):
-                last_tokens.append(self._next_state(node.prefix, last_tokens))
-            if node.is_word:
-                encodings[node.prefix] = self._read_back(last_tokens)
-            pending.extend((child, len(node.prefix)) for child in node.children.values())
-        return encodings
-
-    def _next_state(self, word: str, last_tokens: list[int]) -> int:
-        """The last token of the first prefix of ``word`` that ``last_tokens`` does not cover yet."""
-        end = len(last_tokens) + 1
-        longest = self._longest_ending.get(word[max(0, end - 2) : end], 1)
-        for start in range(max(0, end - longest), end - 1):
-            token = self._tokens.get(word[start:end])
-            if token is not None and (start == 0 or self._can_follow(last_tokens[start - 1], token)):
-                return token
-        return ord(word[end - 1])
-
-    def _read_back(self, last_tokens: list[int]) -> list[int]:
-        ids, end = [], len(last_tokens)
-        while end:
-            ids.append(last_tokens[end - 1])
-            end -= self._sizes[ids[-1]]
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether the symbols of two tokens are encoded as just these two.
-
-        Their merges are undone from the latest on. A merge across the seam wins if it comes before the merges that
-        would use up its parts; among equal merges the leftmost comes first.
-        """
-        left_used = right_used = math.inf
-        while True:
-            rank = self._ranks.get((left, right), math.inf)
-            if rank < left_used and rank <= right_used:
-                return False
-            if self._origins[left][0] > self._origins[right][0]:
-                left_used, _, left = self._origins[left]
-            elif self._origins[right][0] >= 0:
-                right_used, right, _ = self._origins[right]
-            else:
-                return True
-
 
-class TrieCodec(PieceEncoder):
-    """Encodes and decodes batches under a BPE tokenizer file."""
+        symbols = chain(self._inner.values(), self._final.values(), self._special.values(), self._unknown)
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = ((vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs)
+        self._merges = MergeTable(map(ord, symbols), merges)
+        self._learn_plain_words()
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        settings = json.loads(definition)
-        self._merges = MergeTable(settings["model"])
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        names = {id_: token for token, id_ in (settings["model"]["vocab"] | self._special).items()}
+        names = {id_: token for token, id_ in (vocabulary | special).items()}
         self._names = pa.array([names.get(id_) for id_ in range(max(names) + 2)], pa.string())
         self._is_token = self._names.is_valid().to_numpy(zero_copy_only=False)
 
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        split = [self._split(piece) for piece in pieces]
-        encodings = self._merges.encode_words({part for part in chain.from_iterable(split) if isinstance(part, str)})
-        encodings |= {id_: [id_] for id_ in self._special.values()}
-        return ([id_ for part in parts for id_ in encodings[part]] for parts in split)
+    def encode_pieces(self, pieces: pa.Array) -> Ragged:
+        words, per_piece = [], [0]
+        is_plain, inner, final = self._plain_word.fullmatch, self._plain_inner, self._plain_final
+        for piece in as_strings(pieces):
+            if is_plain(piece):
+                words.append(piece[:-1].translate(inner) + final[piece[-1]])
+            else:
+                words += self._spelled_words(piece)
+            per_piece.append(len(words))
+        distinct = sorted(set(words))
+        symbols = np.frombuffer("".join(distinct).encode("utf-32-le", "surrogatepass"), "<u4")
+        encoded = self._merges.encode(Trie.of(Ragged(symbols, offsets_of(list(map(len, distinct))))))
+        numbers = dict(zip(distinct, range(len(distinct))))
+        return encoded.take(np.fromiter(map(numbers.get, words), np.int64)).merged(np.array(per_piece))
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids."""
@@ -228,15 +133,31 @@ class TrieCodec(PieceEncoder):
             return pc.binary_join(tokens, " ")
         return pa.array([decoder.decode(row.tolist()) for row in tokens.to_numpy(zero_copy_only=False)], pa.string())
 
-    def _split(self, piece: str) -> list[str | int]:
-        """A piece as spelled words and the ids of special tokens."""
+    def _words(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        parts: list[str | int] = []
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in (splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]) if word]
+
+    def _spell(self, word: str, *, ends_word: bool = True) -> str:
+        tables = [self._inner] * (len(word) - 1) + [self._final if ends_word else self._inner]
+        return "".join([table.get(character, self._unknown) for table, character in zip(tables, word)])
+
+    def _spelled_words(self, piece: str) -> list[str]:
+        """The words of any piece. A special token is a word of one symbol."""
+        words = []
         for stretch in self._at_special.split(piece):
-            if stretch in self._special:
-                parts.append(self._special[stretch])
-                continue
-            normal = normalizer.normalize_str(stretch) if normalizer else stretch
-            words = [word for word, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
-            parts.extend(self._merges.spell(word) for word in words if word)
-        return parts
+            words += [self._special[stretch]] if stretch in self._special else map(self._spell, self._words(stretch))
+        return words
+
+    def _learn_plain_words(self) -> None:
+        """Nearly every piece is a gap and some letters. Ask once what each of these becomes, not for every piece."""
+        inner, self._plain_final, gaps = {}, {}, ""
+        if self.cuts_texts and not any(map(str.isalpha, self._special)):
+            for letter in filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END))):
+                if len(self._words(f"a{letter}a")) == 1:
+                    (word,) = self._words(letter)
+                    inner[letter], self._plain_final[letter] = self._spell(word, ends_word=False), self._spell(word)
+            gaps = "".join(gap for gap in " \n" if len(self._words(f"{gap}a")) == 1)
+            inner |= {gap: self._spell(self._words(f"{gap}a")[0][:-1], ends_word=False) for gap in gaps}
+        self._plain_inner = [inner.get(chr(point)) for point in range(_PLAIN_LETTERS_END)]
+        self._plain_word = re.compile(f"[{gaps}]?[{''.join(self._plain_final)}]+" if gaps else "(?!)")

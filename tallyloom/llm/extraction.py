@@ -27,6 +27,7 @@ from tallyloom.llm.page_features import HASHED_INPUTS, N_INPUTS, Outline, block_
 from tallyloom.llm.page_layouts import compose_page
 from tallyloom.llm.ragged import offsets_of, portions, ranges
 from tallyloom.llm.training import SampleBound, collect_sample, sample
+from tallyloom.llm.words import as_strings
 
 # What composed pages are made of if the sample has no text.
 _STAND_IN_PARAGRAPHS = [" ".join(["Some plain words stand in for a sentence."] * count) for count in range(1, 9)]
@@ -38,8 +39,8 @@ class LabellerSettings:
 
     embedding: int = 48
     units: int = 24
-    composed_pages: int = 1200
-    epochs: int = 6
+    composed_pages: int = 1600
+    epochs: int = 5
     blocks_per_batch: int = 800
     learning_rate: float = 0.02
     # Hashed words and names are often left out in training, so that the labeller does not learn one site by heart.
@@ -108,8 +109,7 @@ def main_texts(labeller: BiLstm, sources: pa.Array) -> list:
 
 
 def _outlines(sources: pa.Array) -> list[Outline]:
-    raw = sources.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return [Outline(read_page(source.decode(errors="replace"))) for source in raw]
+    return [Outline(read_page(source)) for source in as_strings(sources)]
 
 
 def _training_blocks(real: list[Outline], settings: LabellerSettings) -> Batch:

@@ -22,6 +22,7 @@ from tallyloom.llm.ftrl import Example, FtrlSettings, fit_ftrl, fit_temperature
 from tallyloom.llm.optimisers import softmax
 from tallyloom.llm.ragged import offsets_of, row_sums
 from tallyloom.llm.training import SampleBound, collect_sample, sample
+from tallyloom.llm.words import as_strings
 from tallyloom.workspace import together
 
 UNDETERMINED = "und"
@@ -54,8 +55,7 @@ class Ngrams:
     @classmethod
     def of(cls, texts: pa.Array) -> Ngrams:
         """Letters are put in lower case, and each run of other characters becomes one gap between words."""
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        padded = [f" {text.decode(errors='replace')} " for text in raw]
+        padded = [f" {text} " for text in as_strings(texts)]
         starts = offsets_of([len(text) for text in padded])
         folding, is_letter = _character_tables()
         points = folding.take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), mode="clip")
@@ -185,13 +185,13 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _with_excerpts(texts: pa.Array, classes: np.ndarray, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
-    whole, excerpts = texts.cast(pa.large_binary()), []
-    for text in whole:
+    excerpts = []
+    for text in texts:
         words = text.as_py().split()
         starts = random.integers(max(1, len(words)), size=EXCERPTS_PER_TEXT)
         sizes = random.integers(1, EXCERPT_WORDS + 1, size=EXCERPTS_PER_TEXT)
-        excerpts += [b" ".join(words[start : start + size]) for start, size in zip(starts, sizes)]
-    longer = pa.concat_arrays([whole, pa.array(excerpts, pa.large_binary())])
+        excerpts += [" ".join(words[start : start + size]) for start, size in zip(starts, sizes)]
+    longer = pa.concat_arrays([texts, pa.array(excerpts, texts.type)])
     return longer, np.concatenate([classes, np.repeat(classes, EXCERPTS_PER_TEXT)])
 
 

@@ -1,7 +1,7 @@
 """Encoding batches of texts under a ``tokenizers`` JSON file.
 
 Most of a corpus is the same words again. Texts are therefore cut into pieces at places that no token can span, each
-distinct piece is encoded once per worker, and the ids of a batch are gathered from those of its pieces.
+distinct piece of a batch is encoded once, and the ids of the texts are gathered from those of their pieces.
 """
 
 from __future__ import annotations
@@ -10,26 +10,27 @@ import functools
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyloom.llm.ragged import Ragged
-from tallyloom.llm.words import LINE_FEED, SPACE
+from tallyloom.llm.ragged import Ragged, offsets_of, row_sums
+from tallyloom.llm.words import LINE_FEED, SPACE, as_strings
 
-# Larger portions share more pieces, and encoding needs little working memory.
-ENCODING_PORTION_BYTES = 2 * 2**20
-CACHE_BYTES = 96 * 2**20
-_BYTES_PER_CACHE_ENTRY = 120
+# Larger portions share more pieces. Encoding takes about 15 bytes of working memory per byte of text.
+ENCODING_PORTION_BYTES = 8 * 2**20
 
+_PIECES_PER_CALL = 512
+_STOPS = b".,"
 # The bytes with which a white-space character can start in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-# Steps of a tokenizer file that treat a word alike wherever it stands, and steps that part words at white space.
+# Steps of a tokenizer file that treat a word alike wherever it stands, and steps that split a text into words.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -45,100 +46,122 @@ _SPACE_DROPPING_SPLITTER = {
 }
 
 
-def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer file. A relative name is looked for in ``folder``, by default ``$TOKENIZER_DIR``."""
-    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
+def read_tokenizer(file: str) -> str:
+    """The JSON of a tokenizer file. A relative path starts from ``$TOKENIZER_DIR`` if that is set."""
+    return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
 class PieceEncoder(ABC):
-    """Encodes texts through a bounded cache of their pieces. It adds no special tokens, truncation or padding."""
+    """Encodes texts by their distinct pieces. It adds no special tokens, truncation or padding.
+
+    Under a tokenizer that is not known to split at words, each whole text is one piece.
+    """
 
     def __init__(self, definition: str):
+        self.settings = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._opens_piece = _piece_openers(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self.cuts_texts = _splits_at_words(self.settings)
+        self._opens_word = np.ones(256, bool)
+        self._opens_word[_WHITE_SPACE_LEADS] = False
+        self._opens_word[[token["content"].encode()[0] for token in self.settings["added_tokens"]]] = False
 
     @abstractmethod
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        """The ids of pieces that are not in the cache."""
+    def encode_pieces(self, pieces: pa.Array) -> Ragged:
+        """The ids of each piece."""
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null has none."""
-        distinct, pieces = self._look_up(texts)
-        return distinct.take(pieces.values).merged(pieces.offsets)
+        distinct, pieces = self._cut(texts)
+        return self.encode_pieces(distinct).take(pieces.values).merged(pieces.offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        distinct, pieces = self._look_up(texts)
-        return np.diff(np.concatenate([[0], np.cumsum(distinct.lengths[pieces.values])])[pieces.offsets])
+        distinct, pieces = self._cut(texts)
+        return row_sums(self.encode_pieces(distinct).lengths[pieces.values], pieces.offsets)
 
-    def _look_up(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """The ids of each distinct piece, and each text as the numbers of its pieces."""
+    def before_words(self, data: np.ndarray) -> np.ndarray:
+        """Where a space or line feed stands directly before a word. It then starts a token, or is dropped."""
+        gaps = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == LINE_FEED))
+        return gaps[self._opens_word[data[gaps + 1]]]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
+        """The distinct pieces, and each text as the numbers of its pieces."""
         data = Ragged.of_bytes(texts)
-        gaps = np.flatnonzero((data.values[:-1] == SPACE) | (data.values[:-1] == LINE_FEED))
         is_cut = np.zeros(len(data.values) + 1, bool)
-        is_cut[gaps] = self._opens_piece[data.values[gaps + 1]]
         is_cut[data.offsets] = True
+        if self.cuts_texts:
+            stops = np.concatenate([np.flatnonzero(data.values == stop) for stop in _STOPS])
+            is_cut[stops[_IS_ASCII_LETTER[data.values[stops - 1]]]] = True
+            is_cut[self.before_words(data.values)] = True
         cuts = np.flatnonzero(is_cut)
         coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        packed = Ragged.of_bytes(self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        distinct = Ragged(packed.values.view(np.int32), packed.offsets // 4)
-        return distinct, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
-
-    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, pieces))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        encoded = self.encode_pieces([pieces[index].decode(errors="replace") for index in new])
-        for index, ids in zip(new, encoded, strict=True):
-            packed[index] = self._known[pieces[index]] = array("i", ids).tobytes()
-            self._known_bytes += _BYTES_PER_CACHE_ENTRY + len(pieces[index]) + len(packed[index])
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        return pa.array(packed, pa.large_binary())
+        return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
 
 
 class LibraryEncoder(PieceEncoder):
     """Leaves the encoding of pieces to the ``tokenizers`` library, so it takes any kind of tokenizer."""
 
-    def encode_pieces(self, pieces: list[str]) -> Iterable[Sequence[int]]:
-        return (self.tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._token_bytes = _token_bytes(self.settings) if self.cuts_texts else None
+
+    def encode_pieces(self, pieces: pa.Array) -> Ragged:
+        if self._token_bytes is None:
+            return self._encode_each(pieces)
+        # A call costs as much as a word. So pieces are strung together, and the tokens' lengths tell them apart again.
+        data = Ragged.of_bytes(pieces)
+        may_follow = np.isin(data.offsets, self.before_words(data.values), kind="table")
+        may_follow[::_PIECES_PER_CALL] = False
+        may_follow[:-1] &= data.lengths > 1
+        ids = self._encode_each(data.merged(np.flatnonzero(~may_follow)).to_binary()).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        rows = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in as_strings(texts)]
+        return Ragged(np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows))))
 
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(kind: type[PieceEncoder], definition: str) -> PieceEncoder:
-    """This process's encoder, whose cache serves one task after another."""
+    """This process's encoder, which is built once and serves one task after another."""
     return kind(definition)
 
 
-def _piece_openers(settings: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space or line feed that this byte follows.
+def _is_one_of(step: dict, *kinds: dict) -> bool:
+    return any(kind.items() <= step.items() for kind in kinds)
 
-    The last white space before a word starts a new token, or is dropped. Under a tokenizer that is not known to work
-    this way no byte qualifies, and texts are encoded whole.
-    """
-    added = settings.get("added_tokens") or []
-    stay_within_words = not any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added
-    )
-    openers = np.full(256, stay_within_words and _parts_words(settings))
-    openers[_WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return openers
 
+def _splits_at_words(settings: dict) -> bool:
+    """Whether no token can span the start of the last white space before a word, or a stop after a letter."""
 
-def _parts_words(settings: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
-        step = settings.get(stage)
+        step = settings[stage]
         return step.get(members, [step]) if step else []
 
-    def is_one_of(step: dict, *kinds: dict) -> bool:
-        return any(kind.items() <= step.items() for kind in kinds)
+    def reaches_over_a_cut(token: dict) -> bool:
+        has_cut = any(character.isspace() or character in _STOPS.decode() for character in token["content"])
+        return has_cut or token["lstrip"] or token["rstrip"]
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    if not splitters or not all(is_one_of(step, _BYTE_SPELLER) for step in splitters[1:]):
+    if not splitters or not all(_is_one_of(step, _BYTE_SPELLER) for step in splitters[1:]):
+        return False
+    if settings["model"].get("dropout") or any(map(reaches_over_a_cut, settings["added_tokens"])):
         return False
-    if is_one_of(splitters[0], _SPACE_DROPPING_SPLITTER):
-        return all(is_one_of(step, *_WORDWISE_NORMALIZERS) for step in normalizers)
-    return is_one_of(splitters[0], _SPACE_KEEPING_SPLITTER) and not normalizers
+    if _is_one_of(splitters[0], _SPACE_DROPPING_SPLITTER):
+        return all(_is_one_of(step, *_WORDWISE_NORMALIZERS) for step in normalizers)
+    return _is_one_of(splitters[0], _SPACE_KEEPING_SPLITTER) and not normalizers
+
+
+def _token_bytes(settings: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer spells out every byte and nothing else."""
+    model = settings["model"]
+    has_marks = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    if model["type"] != "BPE" or has_marks or not _is_one_of(settings["pre_tokenizer"], _SPACE_KEEPING_SPLITTER):
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    sizes = {id_: len(token) for token, id_ in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])

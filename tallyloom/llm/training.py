@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column
 from tallyloom.functions.values import array_literal
+from tallyloom.llm.batches import text_column
 from tallyloom.operators.joins import lookup, matching
 from tallyloom.operators.ordering import top_k
 from tallyloom.workspace import materialize
@@ -35,7 +36,7 @@ def labelled_sample(
 ) -> DataFrame:
     """A :func:`sample` of the documents that ``labels`` marks 1 or 0. Of contradicting labels, 0 holds."""
     marks = labels.select(as_column(key).alias("key"), as_column(label).try_cast("int").alias("label"))
-    texts = docs.select(as_column(key).alias("key"), as_column(text).cast("string").alias("text"))
+    texts = docs.select(as_column(key).alias("key"), text_column(text).alias("text"))
     return sample(texts, matching(marks.where(F.col("label").isin(0, 1)), texts, ["key"]), bound)
 
 

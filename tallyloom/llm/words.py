@@ -13,6 +13,11 @@ SPACE, LINE_FEED = b" \n"
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Strings or UTF-8 bytes as Python strings. Null counts as empty."""
+    return texts.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False).tolist()
+
+
 def terminated(texts: pa.Array) -> Ragged:
     """Each text's bytes and a line feed, so that every word and line has an end of its own. Null counts as empty."""
     plain = Ragged.of_bytes(texts)
