@@ -81,10 +81,16 @@ class PieceEncoder(ABC):
         distinct, pieces = self._cut(texts)
         return row_sums(self.encode_pieces(distinct).lengths[pieces.values], pieces.offsets)
 
-    def before_words(self, data: np.ndarray) -> np.ndarray:
-        """Where a space or line feed stands directly before a word. It then starts a token, or is dropped."""
-        gaps = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == LINE_FEED))
-        return gaps[self._opens_word[data[gaps + 1]]]
+    def before_words(self, texts: Ragged) -> np.ndarray:
+        """For each byte and the end, whether it is a space or line feed directly before a word of its own text.
+
+        Such a byte starts a token, or is dropped.
+        """
+        gaps = np.flatnonzero((texts.values[:-1] == SPACE) | (texts.values[:-1] == LINE_FEED))
+        found = np.zeros(len(texts.values) + 1, bool)
+        found[gaps] = self._opens_word[texts.values[gaps + 1]]
+        found[texts.offsets - 1] = False
+        return found
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
         """The distinct pieces, and each text as the numbers of its pieces."""
@@ -94,7 +100,7 @@ class PieceEncoder(ABC):
         if self.cuts_texts:
             stops = np.concatenate([np.flatnonzero(data.values == stop) for stop in _STOPS])
             is_cut[stops[_IS_ASCII_LETTER[data.values[stops - 1]]]] = True
-            is_cut[self.before_words(data.values)] = True
+            is_cut |= self.before_words(data)
         cuts = np.flatnonzero(is_cut)
         coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
         return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
@@ -112,9 +118,8 @@ class LibraryEncoder(PieceEncoder):
             return self._encode_each(pieces)
         # A call costs as much as a word. So pieces are strung together, and the tokens' lengths tell them apart again.
         data = Ragged.of_bytes(pieces)
-        may_follow = np.isin(data.offsets, self.before_words(data.values), kind="table")
+        may_follow = self.before_words(data)[data.offsets]
         may_follow[::_PIECES_PER_CALL] = False
-        may_follow[:-1] &= data.lengths > 1
         ids = self._encode_each(data.merged(np.flatnonzero(~may_follow)).to_binary()).values
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
 
