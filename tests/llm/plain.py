@@ -78,7 +78,11 @@ def contamination(texts: Iterable[str | None], items: Iterable[tuple], size: int
     return results
 
 
-def containment(template: str, text: str | None) -> float:
-    """The share of a template's distinct three-word shingles that a text has anywhere."""
-    wanted, present = (set(windows(re.findall(r"[^\W_]+", (each or "").lower()), 3)) for each in (template, text))
-    return len(wanted & present) / len(wanted)
+def containments(templates: Iterable[str], text: str | None) -> list[float]:
+    """For each template, the share of its distinct three-word shingles that a text has anywhere."""
+
+    def shingles(source: str) -> set[tuple]:
+        return set(windows(re.findall(r"[^\W_]+", source.lower()), 3))
+
+    present = shingles(text or "")
+    return [len(wanted & present) / len(wanted) for wanted in map(shingles, templates)]
