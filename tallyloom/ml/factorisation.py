@@ -5,30 +5,23 @@ Ratings are tables of ``user``, ``item`` and ``rating``, without nulls. Ids are
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, normal
-from tallyloom.functions.statistics import total
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import with_position
-from tallyloom.sources.literals import literal_table
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import materialize
 
 SIDES = ("user", "item")
 VECTOR_OF = {"user": "taste", "item": "traits"}
 
-# A block of Spark ML's factorisation is one task. Every core gets one, as long as blocks stay within these sizes.
-MIN_RATINGS_PER_BLOCK = 100_000
-MAX_RATINGS_PER_BLOCK = 10_000_000
-MAX_CODE = 2**31 - 1
+# Users start out almost alike, so the first round finds how well each item is liked and later ones who differs.
+STARTING_SPREAD = 0.1
 
 
 def dot(left: Column, right: Column, rank: int) -> Column:
@@ -52,35 +45,27 @@ class Factorisation:
 
 @dataclass(frozen=True)
 class Factoriser:
-    """The settings of a factorisation. ``regularisation`` is scaled by each user's or item's number of ratings."""
+    """The settings of a factorisation. ``regularisation`` is scaled by each user's or item's number of ratings.
+
+    Spark ML's ``ALS`` solves the same equations, but takes only 32-bit ids, holds all ratings of an id in one task and
+    draws its start per block. Here a starting vector depends only on its id and the seed, so every cluster and
+    partitioning gives the same fit, up to rounding.
+    """
 
     rank: int = 10
     iterations: int = 5
     regularisation: float = 0.01
     seed: int = DEFAULT_SEED
-    max_ratings_per_block: int = MAX_RATINGS_PER_BLOCK
 
     def fit(self, ratings: DataFrame) -> Factorisation:
-        """Factorise all the ratings.
-
-        Spark ML is the faster way, but it takes only 32-bit ids and holds all ratings of one id in one task. If
-        there are too many ids, or one of them outgrows a block, the same equations are summed across tasks instead.
-        """
-        spark = ratings.sparkSession
-
-        def number(side: str) -> DataFrame:
-            return with_position(summarize(ratings, [side], {"ratings": F.count("*")}), [side], "code")
-
-        codes = dict(zip(SIDES, concurrently(spark, number, SIDES)))
-        ids = codes["user"].union(codes["item"])
-        size, most, last_code = ids.agg(total("ratings") / 2, F.max("ratings"), F.max("code")).first()
-        if size == 0:
-            nobody = literal_table(spark, [], "user bigint, taste array<double>")
-            return Factorisation(nobody, nobody.toDF("item", "traits"), self.rank)
-        if most > self.max_ratings_per_block or last_code > MAX_CODE:
-            return self._fit_by_sums(ratings, codes["user"])
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_RATINGS_PER_BLOCK))
-        return self._fit_in_blocks(ratings, codes, max(busy_cores, math.ceil(size / self.max_ratings_per_block)))
+        """Factorise all the ratings. The vectors of every half round are written to the shared folder."""
+        quirks = [STARTING_SPREAD * normal("user", self.seed, f"taste{axis}") for axis in range(1, self.rank)]
+        start = ratings.select("user").distinct().withColumn("taste", F.array(F.lit(1.0), *quirks))
+        users = materialize(start, "tastes")
+        for _ in range(self.iterations):
+            items = materialize(self.solve(ratings, "item", users), "traits")
+            users = materialize(self.solve(ratings, "user", items), "tastes")
+        return Factorisation(users, items, self.rank)
 
     def solve(self, ratings: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
         """The best vector for each ``user`` or ``item``, given the ``fixed`` vectors of the other side.
@@ -88,49 +73,18 @@ class Factoriser:
         Every task sums its own part of the normal equations, so a hot id costs no more than another.
         """
         [other] = set(SIDES) - {side}
-        rank, regularisation = self.rank, self.regularisation
-        vector, (upper_rows, upper_columns) = F.col(VECTOR_OF[other]), np.triu_indices(rank)
-        cells = zip(upper_rows.tolist(), upper_columns.tolist())
-        products = F.array(*[F.avg(vector[row] * vector[column]) for row, column in cells])
-        targets = F.array(*[F.avg(vector[row] * F.col("rating")) for row in range(rank)])
-
-        def solution(products: pd.Series, targets: pd.Series) -> pd.Series:
-            matrices = np.empty((len(products), rank, rank))
-            matrices[:, upper_rows, upper_columns] = matrices[:, upper_columns, upper_rows] = np.stack(products)
-            vectors = np.linalg.solve(matrices + regularisation * np.eye(rank), np.stack(targets)[..., None])
-            return pd.Series(list(vectors[..., 0]))
-
-        solved = F.pandas_udf(solution, "array<double>")(products, targets)
+        rank, regularisation, vector = self.rank, self.regularisation, VECTOR_OF[other]
+        # The upper triangle of the equations, with their right side as one more column.
+        rows, columns = np.triu_indices(rank, m=rank + 1)
+        factors = [*(f"{vector}[{axis}]" for axis in range(rank)), "rating"]
+        means = ", ".join(f"sum({factors[row]} * {factors[column]}) / count(*)" for row, column in zip(rows, columns))
+
+        def solution(cells: pa.Array) -> pa.Array:
+            equations = np.zeros((len(cells), rank + 1, rank + 1))
+            triangles = cells.flatten().to_numpy().reshape(-1, len(rows))
+            equations[:, rows, columns] = equations[:, columns, rows] = triangles
+            vectors = np.linalg.solve(equations[:, :-1, :-1] + regularisation * np.eye(rank), equations[:, :-1, -1:])
+            return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * rank, vectors.ravel())
+
+        solved = F.arrow_udf(solution, "array<double>")(F.expr(f"array({means})"))
         return summarize(lookup(ratings, fixed, [other], "inner"), [side], {VECTOR_OF[side]: solved})
-
-    def _fit_by_sums(self, ratings: DataFrame, user_ids: DataFrame) -> Factorisation:
-        start = [normal("user", self.seed, f"taste{axis}") / math.sqrt(self.rank) for axis in range(self.rank)]
-        users = user_ids.select("user", F.array(*start).alias("taste"))
-        for _ in range(self.iterations):
-            items = materialize(self.solve(ratings, "item", users), "traits")
-            users = materialize(self.solve(ratings, "user", items), "tastes")
-        return Factorisation(users, items, self.rank)
-
-    def _fit_in_blocks(self, ratings: DataFrame, codes: dict[str, DataFrame], blocks: int) -> Factorisation:
-        coded = ratings.select(*SIDES, "rating")
-        for side in SIDES:
-            short_codes = codes[side].select(side, F.col("code").cast("int").alias(f"{side}_code"))
-            coded = lookup(coded, short_codes, [side], "inner")
-        model = ALS(
-            userCol="user_code",
-            itemCol="item_code",
-            rank=self.rank,
-            maxIter=self.iterations,
-            regParam=self.regularisation,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=self.seed,
-        ).fit(coded)
-        factors = {"user": model.userFactors, "item": model.itemFactors}
-
-        def decode(side: str) -> DataFrame:
-            vectors = factors[side].join(codes[side], F.col("id") == F.col("code"))
-            vector = F.col("features").cast("array<double>").alias(VECTOR_OF[side])
-            return materialize(vectors.select(side, vector), "factors")
-
-        return Factorisation(*concurrently(ratings.sparkSession, decode, SIDES), self.rank)

@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.values import array_literal
 from tallyloom.ml.factorisation import Factorisation, Factoriser, dot
+from tallyloom.ml.item_tree import ItemTree
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup, not_matching
-from tallyloom.operators.ordering import top_k, top_k_per_group, with_position
+from tallyloom.operators.ordering import top_k, top_k_per_group
 from tallyloom.operators.skew import spread_by
 from tallyloom.workspace import materialize
 
-# Suggestions are scored in tiles of about this many users by at most this many items.
+SHOWCASE_ITEMS = 2048
+ITEMS_PER_SHELF = 128
 USERS_PER_TILE = 2048
-ITEMS_PER_TILE = 4096
 
 
-def suggest(model: Factorisation, rated: DataFrame, n: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
+def suggest(
+    model: Factorisation,
+    rated: DataFrame,
+    n: int,
+    showcase_items: int = SHOWCASE_ITEMS,
+    shelf_size: int = ITEMS_PER_SHELF,
+) -> DataFrame:
     """Every user's ``n`` best items that are not in ``rated``, as ``user``, ``item``, ``score`` and ``place``.
 
-    A score is at most the product of the two vectors' lengths, so many pairs need not be scored. Items are put on
-    shelves by descending length. The first shelf gives each user a score to beat, and a later shelf is visited only
-    by the users for whom its longest item could beat it.
+    The items with the longest vectors form a showcase, which gives each user a score to beat. The others are shelved
+    by similarity in an :class:`ItemTree`, and a user visits only the shelves that could beat that score. The result
+    is that of scoring every pair, whatever the two sizes are.
     """
-    by_length = model.items.withColumn("length", _length("traits", model.rank))
-    shelved = with_position(by_length, [F.desc("length"), "item"], "shelf")
-    shelves = shelved.withColumn("shelf", F.floor(F.col("shelf") / items_per_tile).cast("int"))
-    # One number for every few thousand items.
-    longest = [length for _, length in sorted(shelves.groupBy("shelf").max("length").collect())]
-
-    found = _best_on_shelves(model.users.withColumn("shelf", F.lit(0)), shelves, rated, n)
-    if len(longest) > 1:
+    longest = top_k(model.items, [dot(F.col("traits"), F.col("traits"), model.rank).desc(), "item"], showcase_items)
+    showcase = materialize(longest.select("item", "traits", F.lit(0).alias("shelf")), "showcase")
+    everyone = materialize(model.users.withColumn("shelf", F.lit(0)), "visits")
+    found = _best_on_shelves(everyone, showcase, rated, n)
+    others = not_matching(model.items, showcase, ["item"])
+    if not others.isEmpty():
         found = materialize(found, "suggestions")
-        found = found.union(_best_on_shelves(_further_visits(model, found, longest, n), shelves, rated, n))
+        bars = summarize(found, ["user"], {"to_beat": F.when(F.count("*") == n, F.min("score"))})
+        tree = ItemTree.build(materialize(others, "items"), model.users, model.rank, shelf_size)
+        visits = materialize(tree.visits(spread_by(lookup(model.users, bars, ["user"]), "user")), "visits")
+        found = found.union(_best_on_shelves(visits, tree.shelves, rated, n))
     return top_k_per_group(found, ["user"], [F.desc("score"), "item"], n)
 
 
@@ -55,28 +61,6 @@ def suggest_for_one(factoriser: Factoriser, model: Factorisation, ratings: DataF
     return top_k(scored, [F.desc("score"), "item"], n)
 
 
-def _length(vector: str, rank: int) -> Column:
-    return F.sqrt(dot(F.col(vector), F.col(vector), rank))
-
-
-def _further_visits(model: Factorisation, found: DataFrame, longest: list[float], n: int) -> DataFrame:
-    """Each user with the later shelves that could hold an item as good as their ``n``-th best so far."""
-    bars = found.groupBy("user").agg(F.when(F.count("*") == n, F.min("score")).alias("to_beat"))
-    # The margin keeps rounding from ruling out a tie.
-    reach = _length("taste", model.rank) * (1 + 1e-9)
-    users = lookup(model.users, bars, ["user"]).withColumn("needed", F.try_divide("to_beat", reach)).fillna(0.0)
-    promising = F.filter(array_literal(longest[1:], "double"), lambda length: length >= F.col("needed"))
-    visits = users.select("user", "taste", F.posexplode(promising).alias("later_shelf", "length"))
-    return visits.select("user", "taste", (F.col("later_shelf") + 1).alias("shelf"))
-
-
-def _lanes_of_shelf(visits: DataFrame) -> Column:
-    """The number of tiles that the visitors of a row's ``shelf`` fill."""
-    visitors = dict(visits.groupBy("shelf").count().collect())
-    lanes = [math.ceil(visitors.get(shelf, 0) / USERS_PER_TILE) for shelf in range(max(visitors, default=0) + 1)]
-    return F.get(array_literal(lanes, "bigint"), "shelf")
-
-
 def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """The ``n`` best unrated items for each visit of a user to a shelf.
 
@@ -85,10 +69,10 @@ def _best_on_shelves(visits: DataFrame, shelves: DataFrame, rated: DataFrame, n:
     """
     placed = lookup(rated.select("user", "item"), shelves.select("item", "shelf"), ["item"], "inner")
     seen = summarize(placed, ["user", "shelf"], {"seen": F.collect_set("item")})
-    lanes = _lanes_of_shelf(visits)
-    dealt = visits.withColumn("lane", F.pmod(F.xxhash64("user"), lanes))
-    visited = spread_by(shelves.where(lanes > 0), "item")
-    stock = visited.select("shelf", F.explode(F.sequence(F.lit(0), lanes - 1)), "item", "traits")
+    lanes = materialize(summarize(visits, ["shelf"], {"lanes": F.ceil(F.count("*") / USERS_PER_TILE)}), "lanes")
+    dealt = lookup(visits, lanes, ["shelf"]).withColumn("lane", F.pmod(F.xxhash64("user"), "lanes"))
+    visited = spread_by(lookup(shelves, lanes, ["shelf"], "inner"), "item")
+    stock = visited.select("shelf", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "item", "traits")
 
     def score_tile(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty:

@@ -8,15 +8,18 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from tallyloom.ml import classification, evaluation, recommendation
 from tallyloom.ml.clustering import fit_kmeans
 from tallyloom.ml.encoding import with_feature_vector
 from tallyloom.ml.factorisation import Factorisation, Factoriser
+from tallyloom.ml.item_tree import ItemTree
 from tallyloom.ml.regression import fit_linear
 from tallyloom.ml.synthetic import gaussian_classes, linear_target
 from tallyloom.sources.literals import literal_table
-from tests.support import assert_rows, by_key
+from tests.support import STRESS_SETTINGS, assert_rows, by_key, rows, settings
 
 
 def test_least_squares_recovers_planted_weights(spark):
@@ -78,8 +81,8 @@ def test_the_class_report_agrees_with_spark_mls_evaluator(spark):
         assert np.allclose(report[column], MulticlassClassificationEvaluator(metricName=metric).evaluate(table))
 
 
-@pytest.mark.parametrize("items_per_tile", [4096, 7], ids=["one shelf", "many shelves"])
-def test_suggestions_equal_those_from_scoring_every_pair(spark, monkeypatch, items_per_tile):
+@pytest.mark.parametrize("sizes", [(2048, 128), (7, 3), (2, 64)], ids=["showcase", "deep tree", "one shelf"])
+def test_suggestions_equal_those_from_scoring_every_pair(spark, monkeypatch, sizes):
     monkeypatch.setattr(recommendation, "USERS_PER_TILE", 8)
     random = np.random.default_rng(0)
     tastes, traits = random.integers(-3, 4, (30, 3)).astype(float), random.integers(-2, 5, (40, 3)).astype(float)
@@ -95,7 +98,27 @@ def test_suggestions_equal_those_from_scoring_every_pair(spark, monkeypatch, ite
         ranked = sorted((-score, item) for item, score in enumerate(scores) if (user, item) not in rated)
         expected += [(user, item, -score, place) for place, (score, item) in enumerate(ranked[:3], start=1)]
     rated_pairs = literal_table(spark, rated, "user bigint, item bigint")
-    assert_rows(recommendation.suggest(model, rated_pairs, 3, items_per_tile), expected)
+    assert_rows(recommendation.suggest(model, rated_pairs, 3, *sizes), expected)
+
+
+def test_the_items_left_to_score_grow_far_more_slowly_than_the_catalogue(spark):
+    random, spread = np.random.default_rng(0), [1, 0.7, 0.5, 0.2, 0.1]
+    rotation = np.linalg.qr(random.normal(size=(5, 5)))[0]
+    tastes = random.normal(1, spread, (50, 5)) @ rotation
+
+    def scored_per_user(size: int) -> float:
+        traits = random.normal(1, spread, (size, 5)) @ rotation
+        traits /= np.linalg.norm(traits, axis=1, keepdims=True)
+        scores = tastes @ traits.T
+        seekers = zip(range(50), tastes.tolist(), np.sort(scores)[:, -3].tolist())
+        users = literal_table(spark, seekers, "user bigint, taste array<double>, to_beat double")
+        items = literal_table(spark, enumerate(traits.tolist()), "item bigint, traits array<double>")
+        tree = ItemTree.build(items, users, rank=5, shelf_size=16)
+        pairs = set(rows(tree.visits(users).join(tree.shelves, "shelf").select("user", "item")))
+        assert pairs >= {(user, item) for user, best in enumerate(np.argsort(scores)[:, -3:].tolist()) for item in best}
+        return len(pairs) / len(tastes)
+
+    assert scored_per_user(16_384) < 16 ** (2 / 3) * scored_per_user(1024)
 
 
 @pytest.fixture(scope="module")
@@ -108,16 +131,19 @@ def skewed_ratings(spark):
     return literal_table(spark, records, "user bigint, item bigint, rating double")
 
 
-@pytest.mark.parametrize("max_ratings_per_block", [10**7, 1000], ids=["in blocks", "by sums"])
-def test_a_factorisation_recovers_planted_ratings(skewed_ratings, max_ratings_per_block):
-    model = Factoriser(rank=3, max_ratings_per_block=max_ratings_per_block).fit(skewed_ratings)
+def test_a_factorisation_recovers_planted_ratings_and_suggests_the_same_under_any_partitioning(spark, skewed_ratings):
+    model = Factoriser(rank=3).fit(skewed_ratings.coalesce(1))
     assert (model.users.count(), model.items.count()) == (200, 30)
     assert evaluation.regression_errors(model.predict(skewed_ratings), "rating").r_squared > 0.95
+    expected = rows(recommendation.suggest(model, skewed_ratings, 3))
+    with settings(spark, STRESS_SETTINGS | {"spark.sql.shuffle.partitions": 5}):
+        refitted = Factoriser(rank=3).fit(skewed_ratings.repartition(7))
+        assert_rows(recommendation.suggest(refitted, skewed_ratings, 3), expected)
 
 
 def test_summed_equations_give_the_vectors_of_spark_ml(skewed_ratings):
-    factoriser = Factoriser(rank=3)
-    model = factoriser.fit(skewed_ratings)
-    solved = factoriser.solve(skewed_ratings, "user", model.items)
-    ours, theirs = (np.stack(by_key(users, "user").taste.to_numpy()) for users in (solved, model.users))
-    assert np.allclose(ours, theirs, atol=1e-5)
+    ratings = skewed_ratings.withColumn("user", F.col("user") - 2**53)
+    theirs = ALS(rank=3, maxIter=2, regParam=0.01, numUserBlocks=1, numItemBlocks=1).fit(ratings)
+    items = theirs.itemFactors.select("id", F.col("features").cast("array<double>")).toDF("item", "traits")
+    ours = by_key(Factoriser(rank=3).solve(ratings, "user", items), "user").taste
+    assert np.allclose(np.stack(ours), np.stack(by_key(theirs.userFactors, "id").features), atol=1e-5)
