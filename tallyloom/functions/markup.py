@@ -10,36 +10,93 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, as_column
+from tallyloom.functions.values import any_of, array_literal, using
 
 # Comments, script and style elements with their content, and tags. A "<" that opens none of these is text.
 MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!][^>]*+>)"
 
+# For comments, scripts and styles: all up to the last end of one, or else a start of one, less what makes it special.
+_UNCLOSED = [
+    r"(?s)\A(.*-->)|(<!)-++",
+    r"(?is)\A(.*</script\s*+>)|(<s)cript(?=[\s/>])",
+    r"(?is)\A(.*</style\s*+>)|(<s)tyle(?=[\s/>])",
+]
+
+# The entities that nearly all texts make do with, and the code points that a numeric reference gives unchanged.
+_COMMON_ENTITIES = """
+    amp lt gt quot apos nbsp pound euro copy reg trade deg middot bull hellip ndash mdash lsquo rsquo ldquo rdquo
+    eacute egrave agrave ccedil auml ouml uuml szlig
+""".split()
+_PLAIN_CODE_POINTS = [(0x09, 0x0A), (0x20, 0x7E), (0xA0, 0xD7FF), (0x10000, 0x1FFFD)]
+
+_POSSIBLE_REFERENCE = "&(?:#?[A-Za-z0-9]{2,}+;?|#[0-9]?;?|[A-Za-z]?<)"
+# Eight significant digits are already beyond the last code point, and decode to U+FFFD like any longer number.
+_LONG_NUMBER = "(&#)(?=[0-9]{9})0*([0-9]{1,8})[0-9]*"
+
 
 def strip_markup(text: ColumnLike, separator: str = "") -> Column:
-    """Put ``separator`` in the place of each piece of markup. A space keeps list items from running together."""
-    return F.regexp_replace(as_column(text), MARKUP, separator)
+    """Put ``separator`` in the place of each piece of markup. A space keeps list items from running together.
+
+    A comment, script or style that never ends counts as a plain tag. Markup without an end would make the search run
+    to the end of the text again and again, so it is defused first, and nothing after the last ``>`` is searched.
+    """
+    whole = as_column(text)
+    tail = F.substring_index(whole, ">", -1)
+    head = defused = F.left(whole, F.length(whole) - F.length(tail))
+    for pattern in _UNCLOSED:
+        defused = F.regexp_replace(defused, pattern, "$1$2")
+    searched = F.when(whole.rlike("(?i)<(?:!--|script|style)"), defused).otherwise(head)
+    return F.concat(F.regexp_replace(searched, MARKUP, separator), tail)
 
 
 def unescape(text: str) -> str:
     """``html.unescape`` for any text. On its own it refuses a reference with thousands of digits."""
-    if "&" not in text:
-        return text
-    # Eight significant digits are already beyond the last code point, and decode to U+FFFD like any longer number.
-    return html.unescape(re.sub(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+    return html.unescape(re.sub(_LONG_NUMBER, r"\1\2", text)) if "&" in text else text
+
+
+def has_rare_references(text: ColumnLike) -> Column:
+    """Whether a text may hold, with or without its markup, a character reference that the JVM is not taught here."""
+    candidates = F.regexp_extract_all(as_column(text), F.lit(_POSSIBLE_REFERENCE), 0)
+    return F.exists(candidates, lambda reference: _common_character(reference).isNull())
 
 
 def decode_entities(text: ColumnLike) -> Column:
-    """Decode named and numeric entities once, so ``&amp;lt;`` becomes ``&lt;``.
+    """Decode named and numeric references once, so ``&amp;lt;`` becomes ``&lt;``.
 
-    HTML names over 2,000 entities and Spark has no decoder for them, so this one step runs in Arrow batches.
+    HTML names over 2,000 entities and Spark has no decoder for them. The common and numeric ones are decoded in the
+    JVM, and only the texts that hold another are sent to Python.
     """
+    return _decoded(as_column(text), has_rare_references(text))
+
 
-    def decode(texts: pd.Series) -> pd.Series:
+def visible_text(text: ColumnLike, separator: str = "") -> Column:
+    """The text without its markup and with its references decoded; null stays null."""
+    return _decoded(strip_markup(text, separator), has_rare_references(text))
+
+
+def _decoded(text: Column, is_rare: Column) -> Column:
+    def decode_any(texts: pd.Series) -> pd.Series:
         return texts.map(html.unescape, na_action="ignore")
 
-    return F.pandas_udf(decode, "string")(as_column(text))
+    def decode_start(piece: Column) -> Column:
+        end = F.instr(piece, ";")
+        character = using(F.left(piece, end), _common_character)
+        return F.coalesce(F.concat(character, F.substr(piece, end + 1)), piece)
 
+    in_python = F.pandas_udf(decode_any, "string")(F.when(is_rare, F.regexp_replace(text, _LONG_NUMBER, "$1$2")))
+    return F.coalesce(in_python, F.array_join(F.transform(F.split(text, "(?=&[#A-Za-z0-9]{2,8};)"), decode_start), ""))
 
-def visible_text(text: ColumnLike, separator: str = "") -> Column:
-    """The text without its markup and with its entities decoded; null stays null."""
-    return decode_entities(strip_markup(text, separator))
+
+def _common_character(reference: Column) -> Column:
+    """What a whole reference such as ``&amp;`` or ``&#xE9;`` stands for; null for any other text."""
+    known = [f"&{name};" for name in _COMMON_ENTITIES]
+    named = F.map_from_arrays(array_literal(known, "string"), array_literal(map(html.unescape, known), "string"))
+    digits = F.btrim(reference, F.lit("&#xX;"))
+    decimal = F.when(reference.rlike(r"\A&#[0-9]{1,7};"), digits)
+    number = decimal.when(reference.rlike(r"\A&#[xX][0-9A-Fa-f]{1,6};"), F.conv(digits, 16, 10)).cast("int")
+
+    def character(point: Column) -> Column:
+        is_plain = any_of(point.between(low, high) for low, high in _PLAIN_CODE_POINTS)
+        return F.when(is_plain, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+
+    return F.coalesce(F.try_element_at(named, reference), using(number, character))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import html
+import random
+import re
+import time
+
 import pytest
 from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from tallyloom.functions import strings, tokens
-from tallyloom.functions.markup import visible_text
+from tallyloom.functions.markup import MARKUP, has_rare_references, visible_text
 from tallyloom.functions.names import require_distinct_names, snake_case
 from tallyloom.sources.literals import literal_table
 from tests.support import evaluate, rows
@@ -122,3 +127,28 @@ def test_visible_text_drops_markup_and_decodes_entities_once(spark):
 def test_long_texts_are_processed_to_their_end(spark):
     text = "<script>" + "x\n" * 100_000 + "</script>" + " " * 100_000 + "end"
     assert evaluate(spark, strings.strip(visible_text("x")), [text]) == ["end"]
+
+
+def test_any_mix_of_markup_and_references_is_read_as_the_plain_definition_says(spark):
+    pieces = """<!-- --> <!- <script> </script> <STYLE </style > < <b> - & ; # &amp; &lt &eac ute; &e &#65; &#0;
+        &#x1F389; &#150; &#xD800; &#13; &#9 &#x &notit; cript a é""".split() + [" "]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(6000)]
+    assert evaluate(spark, visible_text("x"), texts) == [html.unescape(re.sub(MARKUP, "", text)) for text in texts]
+
+
+def test_a_reference_of_any_length_is_decoded(spark):
+    assert evaluate(spark, visible_text("x"), [f"a&#{'9' * 5000};b&#{'0' * 5000}65;"]) == ["a�bA"]
+
+
+def test_only_rare_references_need_python(spark):
+    texts = ["R&D &amp; &pound;5 &#233; &#x1F389; & more", "&Alpha;", "&amp", "&#150;"]
+    assert evaluate(spark, has_rare_references("x"), texts) == [False, True, True, True]
+
+
+@pytest.mark.parametrize("piece", ["<a", "<!-- >", "<script>", "<style >", "&", "&#1"])
+def test_a_megabyte_of_unclosed_markup_takes_seconds_and_not_minutes(spark, piece):
+    evaluate(spark, visible_text("x"), ["warm up"])
+    started = time.perf_counter()
+    evaluate(spark, F.length(visible_text("x")), [piece * (2**20 // len(piece))])
+    assert time.perf_counter() - started < 10
