@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tallyloom.functions.names import ColumnLike, as_column
+from tallyloom.functions.names import ColumnLike, as_column, quoted
 from tallyloom.functions.strings import replace_text
 from tallyloom.functions.values import holds, using
 
 # Java tests a class of listed characters with one table lookup, which is several times faster than ranges.
 _BASE64 = rf"\A[{string.ascii_letters}{string.digits}+/]*+={{0,2}}\z"
-_STANDARD_JSON = {"allowSingleQuotes": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no payload can know, so none can pass off its own text as the wrapping around it.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -43,40 +47,58 @@ def repair_utf8(raw: ColumnLike) -> Column:
 
 
 def _listed(text: ColumnLike) -> Column:
-    """The text as the first of two list elements.
+    """The text as the first of two list elements, the second of which is sealed.
 
-    Spark's readers stop after one value and salvage parts of broken ones. A reader that reaches the second element
-    has walked all of the text, and found one value in it.
+    Spark's readers stop after one value and salvage parts of broken ones. A reader that reaches the seal as the second
+    element has walked all of the text, and found one value in it.
     """
-    return F.concat(F.lit("["), as_column(text), F.lit(",null]"))
+    return F.concat(F.lit("["), as_column(text), F.lit(f',{{"{_SEAL}":true}}]'))
 
 
 def _has_one_object(elements: Column) -> Column:
-    return (F.array_size(elements) == 2) & F.get(elements, 0).isNotNull() & F.get(elements, 1).isNull()
+    return (F.array_size(elements) == 2) & F.get(elements, 0).isNotNull() & F.get(elements, 1)[_SEAL]
 
 
 def is_json_object(text: ColumnLike) -> Column:
-    """Whether the text is one complete JSON object and nothing else."""
-    return holds(using(F.from_json(_listed(text), "array<struct<>>", _STANDARD_JSON), _has_one_object))
+    """Whether the text is one complete JSON object and nothing else. Bare ``NaN`` and ``Infinity`` are not JSON."""
+    return holds(using(F.from_json(_listed(text), f"array<struct<{_SEAL}: boolean>>", _STANDARD_JSON), _has_one_object))
 
 
 def parse_json_object(text: ColumnLike, schema: str) -> Column:
     """The declared fields of a JSON object, each null if absent or of another type; null for any other text.
 
-    A ``string`` field accepts any JSON value. Declare it as ``variant`` and use :func:`json_string` to insist.
-    Flawless text is parsed once. Other text is read again, to tell broken syntax from a field of another type.
+    A ``string`` field accepts any JSON value. Declare it as ``variant`` and use :func:`json_string` to insist. In a
+    field that lists structs, an element that is no object is null and spares the others. Flawless text is parsed once.
+    Other text is read again, to tell broken syntax from a value of another type.
     """
-    wrapper = f"elements array<struct<{schema}>>, flaw string"
-    wrapped = F.concat(F.lit('{"elements":'), _listed(text), F.lit("}"))
+    wrapper = f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, flaw string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":'), _listed(text), F.lit("}"))
 
     def fields(attempt: Column) -> Column:
-        is_flawless = attempt["flaw"].isNull() & _has_one_object(attempt["elements"])
-        salvaged = F.from_json(as_column(text), schema, _STANDARD_JSON)
-        return F.when(is_flawless, attempt["elements"][0]).when(is_json_object(text), salvaged)
+        is_flawless = attempt["flaw"].isNull() & _has_one_object(attempt[_SEAL])
+        flawless = F.when(is_flawless, attempt[_SEAL][0].dropFields(_SEAL))
+        return flawless.when(is_json_object(text), _salvaged(as_column(text), StructType.fromDDL(schema)))
 
     return using(F.from_json(wrapped, wrapper, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flaw"}), fields)
 
 
+def _salvaged(text: Column, struct: StructType) -> Column:
+    """Read a valid object in which something has the wrong type. One such element would spoil a whole list."""
+
+    def one_by_one(name: str, element: StructType) -> Column:
+        values = F.from_json(text, f"{quoted(name)} array<variant>", _STANDARD_JSON)[name]
+        texts = F.transform(values, lambda value: F.to_json(value))
+        return F.transform(texts, lambda each: F.when(each.startswith("{"), F.from_json(each, element)))
+
+    def with_lists(whole: Column) -> Column:
+        for field in struct:
+            if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+                whole = whole.withField(quoted(field.name), one_by_one(field.name, field.dataType.elementType))
+        return whole
+
+    return using(F.from_json(text, struct, _STANDARD_JSON), with_lists)
+
+
 def json_string(variant: Column) -> Column:
     """The text of a JSON value that is a string; null for numbers, lists and all else."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

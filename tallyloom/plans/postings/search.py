@@ -53,19 +53,16 @@ def load_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_results(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``results``, which are null unless the request succeeded and the body is valid."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    at_once = parse_json_object(body, f"results array<struct<{HIT_SCHEMA}>>")["results"]
-    # One element that is no object spoils the whole list, which is then read element by element.
-    elements = parse_json_object(body, "results array<string>")["results"]
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, HIT_SCHEMA))
-    return compute_once(pages, "results", F.coalesce(at_once, one_by_one)).drop("body")
+    results = parse_json_object(body, f"results array<struct<{HIT_SCHEMA}>>")["results"]
+    return compute_once(pages, "results", results).drop("body")
 
 
-def search_hits(pages: DataFrame) -> DataFrame:
+def search_hits(pages: DataFrame, page_key: str = "request_id") -> DataFrame:
     """One row per advert listed on a readable page, with its place there and whether it ``is_remote``."""
-    listed = _with_results(pages).select("request_id", F.posexplode("results").alias("page_position", "hit"))
+    listed = _with_results(pages).select(page_key, F.posexplode("results").alias("page_position", "hit"))
     texts = [F.col("hit.jobTitle"), F.col("hit.locationName"), F.col("hit.jobDescription")]
     return listed.where(F.col("hit.jobId").isNotNull()).select(
-        "request_id",
+        page_key,
         "page_position",
         F.col("hit.jobId").alias("job_id"),
         F.col("hit.jobTitle").alias("job_title"),

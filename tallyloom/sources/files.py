@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +15,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.dates import parse_date
 from tallyloom.functions.names import as_column, as_columns, quoted
-from tallyloom.functions.values import any_of
+from tallyloom.functions.values import any_of, first_match
+from tallyloom.sources import filesystem
 from tallyloom.sources.literals import Schema, as_struct
-from tallyloom.workspace import materialize
+from tallyloom.workspace import concurrently, materialize
 
 # CSV that survives a round trip: inner quotes are doubled, padding stays, an empty field is null and "" is empty text.
 _CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -23,6 +28,16 @@ CSV_MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n"}
 
 RAW_RECORD = "raw_record"
 
+_HEADER_BYTES = 2**16
+# The types that a column is tried as, in order, and what a field of each looks like. Dates are yyyy-MM-dd.
+_INTEGER = "[+-]?[0-9]+"
+_INFERRED_TYPES = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "double": r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
 
 class CheckedLoad(NamedTuple):
     """The rows that could be read, and the raw text of the records that could not."""
@@ -43,13 +58,54 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, each with a header. A record that does not fit the schema is an error.
 
-    Without a ``schema`` the types are inferred, at the cost of a pass over the data. ``date_layouts`` turns text
-    columns into dates. Set ``multiline`` only if quoted fields hold line breaks: such files cannot be split.
+    Without a ``schema`` the types come from :func:`infer_types`, at the cost of a pass. ``date_layouts`` turns text
+    columns into dates. Set ``multiline`` only if quoted fields hold line breaks: such files cannot be split. Lines may
+    end in LF or CRLF, and line breaks inside quotes stay as they are.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS, **(CSV_MULTILINE_OPTIONS if multiline else {}), sep=separator)
-    df = reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def read(source: str | list[str], **options: str) -> DataFrame:
+        return spark.read.options(**CSV_READ_OPTIONS, **options, sep=separator).csv(source, schema=schema)
+
+    if multiline:
+        parts = [read(files, multiLine="true", lineSep=end) for end, files in _by_line_end(spark, path).items()]
+        df = reduce(DataFrame.union, parts)
+    else:
+        df = read(path)
     dates = {name: parse_date(name, layout) for name, layout in (date_layouts or {}).items()}
-    return df.select([dates.get(name, as_column(name)).alias(name) for name in columns or df.columns])
+    chosen = df.select([dates.get(name, as_column(name)).alias(name) for name in columns or df.columns])
+    return infer_types(chosen) if schema is None else chosen
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Cast each text column to the first of int, bigint, double and date that fits all its non-empty values.
+
+    It takes one pass over all rows. A column without such values stays text, and empty text becomes null. Spark's own
+    inference also guesses decimals, booleans and times of day, so an export could change type from day to day.
+    """
+    texts = {name: F.nullif(as_column(name), F.lit("")) for name, kind in df.dtypes if kind == "string"}
+
+    def narrowest_type(text: Column) -> Column:
+        def fits(kind: str) -> Column:
+            return F.bool_and(F.when(text.isNotNull(), text.rlike(shapes[kind]) & text.try_cast(kind).isNotNull()))
+
+        shapes = {kind: rf"\A(?:{pattern})\z" for kind, pattern in _INFERRED_TYPES.items()}
+        return first_match(((fits(kind), kind) for kind in shapes), "string")
+
+    kinds = df.agg(F.array(*map(narrowest_type, texts.values()))).first()[0] if texts else []
+    return df.withColumns({name: text.cast(kind) for (name, text), kind in zip(texts.items(), kinds)})
+
+
+def _by_line_end(spark: SparkSession, path: str) -> dict[str, str | list[str]]:
+    """The files at a path, by how their header ends. Left to find that out itself, Spark alters quoted line breaks."""
+
+    def line_end(file: str) -> str:
+        header = filesystem.first_bytes(spark, file, _HEADER_BYTES).partition(b"\n")[0]
+        return "\r\n" if header.endswith(b"\r") else "\n"
+
+    files, groups = [unquote(uri) for uri in spark.read.text(path).inputFiles()], defaultdict(list)
+    for file, end in zip(files, concurrently(spark, line_end, files)):
+        groups[end].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    return groups if len(groups) > 1 else {next(iter(groups), "\n"): path}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: Schema, separator: str = "\t") -> DataFrame:

@@ -39,3 +39,11 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name says so."""
+    _, location = _locate(spark, path)
+    streams = _java_class(spark, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    with closing(streams.createInputStream(spark._jsparkSession.sessionState().newHadoopConf(), location)) as stream:
+        return bytes(stream.readNBytes(count))

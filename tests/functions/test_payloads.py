@@ -69,3 +69,21 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
         '{"n": 1, "text": "cut': (None, None, None),
     }
     assert evaluate(spark, fields, texts) == list(texts.values())
+
+
+def test_a_payload_cannot_close_the_wrapping_or_use_numbers_that_json_lacks(spark):
+    endings = ["},null]} junk", "},null] junk", '},{}],"x":[1', ',"n":NaN}', ',"n":+INF}', ',"n":-Infinity}']
+    texts = ['{"text":"soccer"' + ending for ending in endings] + ['1],"elements":[{"text":"soccer"}']
+    assert evaluate(spark, payloads.parse_json_object("x", "text string, n double"), texts) == [None] * len(texts)
+    assert not any(evaluate(spark, payloads.is_json_object("x"), texts))
+
+
+def test_an_element_that_is_no_object_spares_the_rest_of_its_list(spark):
+    lists = {
+        '[{"id":"a"},7,{"id":"b"}]': ["a", None, "b"],
+        '[{"id":"a","n":"x"},[{"id":"c"}],"{\\"id\\":\\"d\\"}",null]': ["a", None, None, None],
+        "[]": [],
+        "7": None,
+    }
+    ids = payloads.parse_json_object("x", "items array<struct<id: string, n: bigint>>")["items"]["id"]
+    assert evaluate(spark, ids, [f'{{"items":{text}}}' for text in lists]) == list(lists.values())

@@ -75,3 +75,21 @@ def test_a_listing_finds_data_files_at_any_depth(spark, tmp_path):
         (tmp_path / name).write_text(content)
     listed = files.list_files(spark, str(tmp_path)).collect()
     assert {path.rpartition("/")[2]: size for path, size in listed} == {"a.bin": 3, "b.bin": 5}
+
+
+@pytest.mark.parametrize("ends", [["\r\n"], ["\n"], ["\r\n", "\n"]], ids=["CRLF", "LF", "both"])
+def test_multiline_csv_takes_either_line_end_and_keeps_quoted_ones(spark, tmp_path, ends):
+    lines = ["id,note", '1,"a\r\nb"', '2,"c\rd\n"', "3, padded ", "4,", ""]
+    for number, end in enumerate(ends):
+        (tmp_path / f"export [{number}] 100%.csv").write_bytes(end.join(lines).encode())
+    loaded = files.read_csv(spark, str(tmp_path), "id int, note string", multiline=True)
+    assert_rows(loaded, [(1, "a\r\nb"), (2, "c\rd\n"), (3, " padded "), (4, None)] * len(ends))
+
+
+def test_an_inferred_type_fits_every_file(spark, tmp_path):
+    header = "small,wide,huge,real,day,no_day,flag,blank\n"
+    (tmp_path / "a.csv").write_text(header + "1,1,1,1,2024-02-29,2024-02-28,true,\n")
+    (tmp_path / "b.csv").write_text(header + '-2147483648,2147483648,9223372036854775808,2.0,,2023-02-29,false,""\n')
+    loaded = files.read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in loaded.dtypes] == ["int", "bigint", "double", "double", "date", *["string"] * 3]
+    assert_rows(loaded.select("wide", "day", "blank"), [(1, date(2024, 2, 29), None), (2**31, None, None)])
