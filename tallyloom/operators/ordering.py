@@ -117,11 +117,13 @@ def top_k_per_group(
     """Each group's first ``k`` rows by ``order``, with their ``place`` from 1.
 
     Spark cuts every group to ``k`` rows in each task before the shuffle, so a hot group costs no more than another.
-    It does so only for small ``k``; for more, filter on the position from ``groups.annotate_groups``.
+    It does so only for small ``k``. For more, groups are numbered in sorted ranges, across as many tasks as they need.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > limit:
-        raise ValueError(f"Spark cuts groups before the shuffle only for k up to {limit}")
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        group = {f"_group_{index}": key for index, key in enumerate(as_columns(keys))}
+        counted = with_running_totals(df.withColumns(group | {"_rows": F.lit(1)}), list(group), order, ["_rows"])
+        number = (F.col("_rows_before") + 1).cast("int" if k < 2**31 else "bigint")
+        return counted.where(F.col("_rows_before") < k).select(*as_columns(df.drop(place).columns), number.alias(place))
     number = F.row_number().over(Window.partitionBy(as_columns(keys)).orderBy(as_columns(order)))
     return df.withColumn(place, number).where(as_column(place) <= k)
 

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column, as_columns, require_distinct_names
-from tallyloom.functions.values import all_of, any_of
+from tallyloom.functions.statistics import total
+from tallyloom.functions.values import all_of, any_of, row_sum
 from tallyloom.operators.aggregates import STATISTICS, summarize
 
-MAX_DISCOVERED_COLUMNS = 1000
+PIVOT_WIDTH_SETTING = "spark.sql.pivotMaxValues"
 LEVEL_SEPARATOR = "__"
 
 Levels = Mapping[str, Sequence[Any] | None]
@@ -44,9 +45,10 @@ def melt(
 
 def _values_of(df: DataFrame, column: str) -> list[Any]:
     known = df.select(as_column(column)).where(as_column(column).isNotNull()).distinct()
-    values = [row[0] for row in known.orderBy(as_column(column)).limit(MAX_DISCOVERED_COLUMNS + 1).collect()]
-    if len(values) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_DISCOVERED_COLUMNS} values; list the wanted ones")
+    most = int(df.sparkSession.conf.get(PIVOT_WIDTH_SETTING))
+    values = [row[0] for row in known.orderBy(as_column(column)).limit(most + 1).collect()]
+    if len(values) > most:
+        raise ValueError(f"{column} has more values than {PIVOT_WIDTH_SETTING}; raise it or list the wanted ones")
     return values
 
 
@@ -98,6 +100,17 @@ def pivot_table(
     return table.select(*as_columns(keys), F.inline("_rows"))
 
 
+def with_totals(
+    df: DataFrame, cells: Sequence[str], *, also_summed: Sequence[str] = (), row_label: str = "row"
+) -> DataFrame:
+    """Add a row that sums each of the ``cells`` and ``also_summed``, and a ``row_total`` across the ``cells``.
+
+    ``row_kind`` tells the ``total`` row from the others. Nulls are skipped, and a sum of nothing is 0.
+    """
+    sums = summarize(df, [], {name: total(name) for name in (*also_summed, *cells)})
+    return stack_tables({row_label: df, "total": sums}, "row_kind").withColumn("row_total", row_sum(cells))
+
+
 def transpose(df: DataFrame, header: str, labels: Sequence[Any] | None = None, name: str = "variable") -> DataFrame:
     """Swap the axes of a summary: the values of ``header`` become columns, and the other columns become rows."""
     return pivot(melt(df, [header], name=name, value="_value"), [name], {header: labels}, "_value")

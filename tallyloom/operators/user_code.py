@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyloom.functions.names import ColumnLike, as_column, as_columns
-from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from tallyloom.sources.literals import Schema, as_struct
 
 
@@ -42,20 +41,13 @@ def per_row(code: Callable[[dict[str, Any]], Any], result_type: DataType | str,
 
 
 def per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    code: Callable[[pd.DataFrame], pd.DataFrame],
-    result_schema: Schema,
-    *,
-    check_sizes: bool = True,
+    df: DataFrame, keys: Sequence[str], code: Callable[[pd.DataFrame], pd.DataFrame], result_schema: Schema
 ) -> DataFrame:
     """Call ``code`` with each group as a pandas table, and stack the tables that it returns.
 
-    Arbitrary code cannot be split, so a hot group is refused before any work starts. Turn ``check_sizes`` off only
-    where the keys themselves bound a group. Integer columns arrive as nullable ``Int64``, so they stay exact.
+    Arbitrary code cannot be split, so choose keys under which every group fits into one task's memory. Integer
+    columns arrive as nullable ``Int64``, so they stay exact.
     """
-    if check_sizes and find_hot_keys(df, keys) != []:
-        raise ValueError(f"a group has more rows than {HOT_KEY_ROWS_SETTING} allows in one task")
     schema = as_struct(result_schema)
     arrow_schema = to_arrow_schema(schema)
 

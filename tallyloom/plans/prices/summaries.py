@@ -19,6 +19,7 @@ from tallyloom.operators.reshape import melt, transpose
 from tallyloom.operators.user_code import per_group
 from tallyloom.plans.prices.history import MEASURES, load_prices, read_price_files
 from tallyloom.sources.datasets import load
+from tallyloom.workspace import materialize
 
 # The classes of a close: up to 50, up to 100, and above.
 BAND_EDGES = (50, 100)
@@ -106,7 +107,8 @@ def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, interpolated five-number summary of every price column."""
     quantiles = {"min_value": 0, "q25": 0.25, "median_value": 0.5, "q75": 0.75, "max_value": 1}
-    return exact_column_quantiles(load_prices(spark, data_dir), MEASURES, quantiles)
+    measures = materialize(load_prices(spark, data_dir).select(MEASURES), "price-measures")
+    return exact_column_quantiles(measures, MEASURES, quantiles)
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +138,4 @@ def user_function_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     volumes = load_prices(spark, data_dir).select("ticker", "trade_date", "volume")
     schema = "ticker string, place int, trade_date date, volume bigint, volume_share double"
     # A share has one row per day, so the calendar bounds every group.
-    return per_group(volumes, ["ticker"], busiest_days, schema, check_sizes=False)
+    return per_group(volumes, ["ticker"], busiest_days, schema)

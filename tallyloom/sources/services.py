@@ -86,12 +86,7 @@ def fetch_records(keys: DataFrame, key: str, fetch: RecordFetcher, limit: RateLi
 
 
 def fetch_pages(
-    searches: DataFrame,
-    fetch: PageFetcher,
-    *,
-    page_size: int = 100,
-    max_pages: int | None = None,
-    limit: RateLimit = RateLimit(),
+    searches: DataFrame, fetch: PageFetcher, *, page_size: int = 100, limit: RateLimit = RateLimit()
 ) -> DataFrame:
     """Page through the search for each row's ``keywords``, up to and including its first failed or empty page.
 
@@ -107,7 +102,7 @@ def fetch_pages(
         return isinstance(results, list) and bool(results)
 
     def respond(search: dict, wait_for_turn: Callable[[], None]) -> Iterator[dict]:
-        for skip in islice(count(0, page_size), max_pages):
+        for skip in count(0, page_size):
             wait_for_turn()
             try:
                 status, body = fetch(search["keywords"], skip, page_size)

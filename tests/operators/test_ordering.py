@@ -54,8 +54,12 @@ def test_top_rows_are_the_same_by_merging_and_by_sorting(table, sales, monkeypat
 def test_top_rows_per_group(table, sales):
     expected = sales.sort_values(["day", "id"]).groupby("shop", dropna=False).head(2)
     assert_rows(ordering.top_k_per_group(table, ["shop"], ["day", "id"], 2).drop("place"), records_of(expected))
-    with pytest.raises(ValueError, match="only for k up to"):
-        ordering.top_k_per_group(table, ["shop"], ["id"], 10**6)
+
+
+def test_more_top_rows_than_spark_cuts_before_the_shuffle(spark, either_scale):
+    best = ordering.top_k_per_group(spark.range(4000), [F.col("id") < 100], [F.desc("id")], 1500)
+    groups = [(100, 100), (4000, 1500)]
+    assert_rows(best, [(end - place, place) for end, size in groups for place in range(1, size + 1)])
 
 
 def test_a_positional_join_pads_the_shorter_side(spark):

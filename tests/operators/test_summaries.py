@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import aggregates, nested, profiling, reshape
 from tallyloom.sources.literals import literal_table
-from tests.support import assert_rows, records_of, rows
+from tests.support import assert_rows, records_of, rows, settings
 
 
 def test_group_statistics_cover_all_numeric_columns_by_default(table, sales):
@@ -81,9 +81,11 @@ def test_a_pivot_accepts_copies_but_not_different_values(spark, second):
         pivoted(1.0, second)
 
 
-def test_a_pivot_does_not_discover_countless_columns(spark):
-    with pytest.raises(ValueError, match="list the wanted ones"):
-        reshape.pivot(spark.range(5000), [], {"id": None}, "id")
+def test_a_pivot_is_as_wide_as_spark_allows(spark):
+    with settings(spark, {reshape.PIVOT_WIDTH_SETTING: 20}):
+        assert len(reshape.pivot(spark.range(20), [], {"id": None}, "id").columns) == 20
+        with pytest.raises(ValueError, match="list the wanted ones"):
+            reshape.pivot(spark.range(21), [], {"id": None}, "id")
 
 
 def test_transposing_swaps_the_axes(spark):

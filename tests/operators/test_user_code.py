@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.operators.user_code import per_group, per_row, per_value
 from tallyloom.sources.literals import literal_table
@@ -33,6 +31,6 @@ def test_wide_integers_stay_exact_beside_nulls(spark):
     assert_rows(per_group(table, ["key"], lambda group: group, table.schema), [("a", WIDE), ("a", None)])
 
 
-def test_a_hot_group_is_refused(spark, table):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: 40}), pytest.raises(ValueError, match="more rows than"):
-        per_group(table, ["shop"], lambda group: group, table.schema)
+def test_the_hot_key_setting_does_not_change_the_result(spark, table):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 3}):
+        assert per_group(table, ["shop"], lambda group: group, table.schema).count() == table.count()

@@ -39,17 +39,18 @@ def test_requests_keep_the_rate_limit_and_are_not_repeated(spark):
 
 def test_paging_ends_at_the_first_failed_or_empty_page(spark):
     def fetch(keywords: str, skip: int, take: int) -> tuple[int, str | None]:
-        if skip < take or keywords == "endless":
+        if skip < (100 if keywords == "long" else take):
             return 200, json.dumps({"results": [{}] * take})
         if keywords == "offline":
             raise ConnectionError
-        return {"empty": (200, '{"results": []}'), "broken": (200, "<html>"), "busy": (429, None)}[keywords]
+        return {"empty": (200, '{"results": []}'), "broken": (200, "<html>")}.get(keywords, (429, None))
 
-    last_status = {"empty": 200, "broken": 200, "busy": 429, "offline": 0, "endless": 200}
-    searches = literal_table(spark, zip(last_status), "keywords string")
-    pages = fetch_pages(searches, fetch, page_size=2, max_pages=3, limit=UNLIMITED)
+    last_status = {"empty": 200, "broken": 200, "busy": 429, "offline": 0}
+    searches = literal_table(spark, zip([*last_status, "long"]), "keywords string")
+    pages = fetch_pages(searches, fetch, page_size=2, limit=UNLIMITED)
     expected = [(name, *page) for name, status in last_status.items() for page in [(0, 200), (2, status)]]
-    assert_rows(pages.select("keywords", "results_to_skip", "http_status"), [*expected, ("endless", 4, 200)])
+    expected += [("long", skip, 200 if skip < 100 else 429) for skip in range(0, 101, 2)]
+    assert_rows(pages.select("keywords", "results_to_skip", "http_status"), expected)
 
 
 def test_database_tables_are_replaced_appended_to_and_read_in_ranges(spark):
