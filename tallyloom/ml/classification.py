@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +19,17 @@ from tallyloom.workspace import cached, concurrently
 
 MAX_TREE_DEPTH = 5
 
-# A model holds one weight per category and is sent to every task, so the number of categories needs a bound.
-MAX_CATEGORIES = 100_000
-
 
 def fit_logistic(
     training: DataFrame, numbers: Sequence[str], label: str, categories: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit encoding and an unpenalised logistic regression as one model, which takes raw rows and can be saved."""
+    """Fit encoding and an unpenalised logistic regression as one model, which takes raw rows and can be saved.
+
+    Without training rows the model gives every row probability 0.5.
+    """
+    if training.isEmpty():
+        blank = {name: F.lit(0.0) for name in numbers} | {name: F.lit("none") for name in categories}
+        training = training.sparkSession.range(2).toDF(label).withColumns(blank)
     stages = _fit_indicators(training, categories) if categories else []
     inputs = [*numbers, *(f"_indicators_{index}" for index in range(len(categories)))]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES))
@@ -38,9 +41,6 @@ def fit_logistic(
 
 def _fit_indicators(training: DataFrame, categories: Sequence[str]) -> list[Transformer]:
     """Stages for one indicator per value. The most frequent value has none, and unseen values are treated like it."""
-    sizes = training.agg(*[F.approx_count_distinct(column) for column in as_columns(categories)]).first()
-    if max(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"a category column has more than {MAX_CATEGORIES} values")
     indexes, codes, indicators = (
         [f"_{stage}_{index}" for index in range(len(categories))] for stage in ("index", "code", "indicators")
     )
@@ -62,6 +62,12 @@ def with_probability(model: PipelineModel, df: DataFrame, name: str) -> DataFram
     return model.transform(df).select(*as_columns(df.columns), vector_to_array(F.col("_probabilities"))[1].alias(name))
 
 
+def logistic_weights(model: PipelineModel) -> tuple[float, list[float]]:
+    """The intercept and coefficients of a model from :func:`fit_logistic`, in the features' own units."""
+    regression = model.stages[-1]
+    return regression.intercept, regression.coefficients.toArray().tolist()
+
+
 def decision_tree(seed: int = DEFAULT_SEED) -> Estimator:
     """One decision tree."""
     return DecisionTreeClassifier(maxDepth=MAX_TREE_DEPTH, seed=seed)
@@ -98,9 +104,17 @@ class Classifiers:
 def fit_classifiers(
     training: DataFrame, label: str, estimators: Mapping[str, Estimator], class_count: int = 2
 ) -> Classifiers:
-    """Fit Spark ML classifiers side by side to one cached copy of the rows' ``features`` and labels."""
+    """Fit Spark ML classifiers side by side to one cached copy of the rows' ``features`` and labels.
+
+    Without training rows no model splits, and all predict class 0.
+    """
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     labelled = training.select(FEATURES, as_column(label).cast("double").alias("label", metadata=classes))
     with cached(labelled) as examples:
+        if examples.isEmpty():
+            described = training.schema[FEATURES].metadata
+            origin = array_to_vector(F.array_repeat(F.lit(0.0), described["ml_attr"]["num_attrs"]))
+            blank = [origin.alias(FEATURES, metadata=described), F.lit(0.0).alias("label", metadata=classes)]
+            examples = training.sparkSession.range(1).select(blank)
         models = concurrently(training.sparkSession, lambda estimator: estimator.fit(examples), estimators.values())
     return Classifiers(dict(zip(estimators, models)))

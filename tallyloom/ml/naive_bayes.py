@@ -6,17 +6,20 @@ in memory and must cap it. Here the weights are a table that is joined to the te
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column, as_columns
 from tallyloom.functions.statistics import total
-from tallyloom.ml.text import inverse_document_frequency, term_statistics
+from tallyloom.ml.text import inverse_document_frequency, term_counts, term_statistics
 from tallyloom.operators.joins import lookup
+from tallyloom.sources.literals import literal_table
+from tallyloom.sources.tables import StoredTable
 from tallyloom.workspace import materialize
 
 
@@ -46,11 +49,10 @@ class NaiveBayesModel:
         numbers: Sequence[str] = (),
         smoothing: float = 1.0,
     ) -> NaiveBayesModel:
-        """Learn from the rows that carry one of the ``labels``."""
+        """Learn from the rows that carry one of the ``labels``. Without any, the first label is always predicted."""
         examples = training.where(as_column(label).isin(list(labels)))
         per_class = sorted(examples.groupBy(as_column(label)).agg(F.count("*"), *map(total, numbers)).collect())
-        if not per_class:
-            raise ValueError("there are no labelled rows to learn from")
+        per_class = per_class or [(labels[0], 0, *[0] * len(numbers))]
         documents = sum(size for _, size, *_ in per_class)
         subsets = {f"class_{index}": as_column(label) == row[0] for index, row in enumerate(per_class)}
         idf = inverse_document_frequency(F.col("doc_frequency"), documents)
@@ -71,17 +73,31 @@ class NaiveBayesModel:
         ]
         return cls(classes, term_weights, smoothing)
 
+    @classmethod
+    def load(cls, table: StoredTable) -> NaiveBayesModel:
+        """The model that :meth:`save` last stored."""
+        stored = table.read()
+        settings = json.loads(stored.where(F.col("settings").isNotNull()).first().settings)
+        term_weights = stored.where(F.col("settings").isNull()).drop("settings")
+        return cls([_Class(**known) for known in settings["classes"]], term_weights, settings["smoothing"])
+
+    def save(self, table: StoredTable) -> None:
+        """Replace a table by the term weights and one row of ``settings``. One write means no model is half stored."""
+        settings = json.dumps({"classes": [asdict(known) for known in self.classes], "smoothing": self.smoothing})
+        header = literal_table(table.spark, [(settings,)], "settings string")
+        table.replace(self.term_weights.unionByName(header, allowMissingColumns=True))
+
     def predict(self, df: DataFrame, terms: str, name: str = "prediction") -> DataFrame:
         """Replace the ``terms`` column by the likeliest label. The other columns together must identify a row."""
-        others = as_columns(column for column in df.columns if column != terms)
-        weights = self.term_weights.select(F.col("term").alias("_term"), F.struct("*").alias("_weights"))
-        occurrences = lookup(df.select(*others, F.explode_outer(as_column(terms)).alias("_term")), weights, ["_term"])
+        others = [column for column in df.columns if column != terms]
+        weights = self.term_weights.select("term", F.struct("*").alias("_weights"))
+        counted = lookup(term_counts(df, terms, others, keep_empty=True), weights, ["term"])
         idf = F.col("_weights.idf")
         options = []
         for index, known in enumerate(self.classes):
             log_share = F.log(F.col(f"_weights.class_{index}") * idf + self.smoothing) - known.log_mass
-            score = known.log_prior + total(idf * log_share)
+            score = known.log_prior + total(F.col("term_count") * idf * log_share)
             for number, class_sum in known.number_sums.items():
                 score += as_column(number) * (math.log(class_sum + self.smoothing) - known.log_mass)
             options.append(F.struct((-score).alias("surprise"), F.lit(known.label).alias("label")))
-        return occurrences.groupBy(others).agg(F.array_min(F.array(*options))["label"].alias(name))
+        return counted.groupBy(as_columns(others)).agg(F.array_min(F.array(*options))["label"].alias(name))

@@ -27,7 +27,12 @@ class LinearModel:
 
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit complete rows with an intercept and no penalty, by summing the normal equations across tasks."""
+    """Fit complete rows with an intercept and no penalty, by summing the normal equations across tasks.
+
+    Without training rows all weights are 0.
+    """
+    if training.isEmpty():
+        return LinearModel(dict.fromkeys(features, 0.0), 0.0)
     examples = with_feature_vector(training, features).select(FEATURES, as_column(label).alias("label"))
     model = LinearRegression(solver="normal", regParam=0.0).fit(examples)
     return LinearModel(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)

@@ -47,8 +47,11 @@ def term_statistics(docs: DataFrame, terms: str, subsets: Mapping[str, Column] |
     return summarize(entries, ["term"], counts, drop_null_keys=True)
 
 
-def term_counts(docs: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
-    """One row per document and ``term`` with its ``term_count``. Terms are counted inside their row, unshuffled."""
+def term_counts(docs: DataFrame, terms: str, keep: Sequence[str], *, keep_empty: bool = False) -> DataFrame:
+    """One row per document and ``term`` with its ``term_count``. Terms are counted inside their row, unshuffled.
+
+    With ``keep_empty``, a document without terms gets a row of nulls.
+    """
     ordered, ends = F.col("_ordered"), F.col("_run_ends")
     run_ends = F.transform(ordered, lambda term, index: F.when(~term.eqNullSafe(F.get(ordered, index + 1)), index))
     runs = compute_once(
@@ -59,7 +62,8 @@ def term_counts(docs: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
         length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
         return F.struct(ordered[end].alias("term"), length.cast("bigint").alias("term_count"))
 
-    return runs.select(*as_columns(keep), F.inline(F.transform(ends, counted)))
+    spread = F.inline_outer if keep_empty else F.inline
+    return runs.select(*as_columns(keep), spread(F.transform(ends, counted)))
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +15,12 @@ from tallyloom.functions.values import all_of, holds, is_finite
 from tallyloom.ml import classification
 from tallyloom.ml.encoding import FEATURES, with_feature_vector
 from tallyloom.ml.evaluation import accuracies, roc_area
+from tallyloom.ml.regression import LinearModel
 from tallyloom.ml.sampling import HELD_OUT, held_out_rows, training_rows, with_holdout
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.missing import complete_rows
 from tallyloom.operators.ordering import with_position
+from tallyloom.operators.profiling import describe
 from tallyloom.sources.datasets import load
 from tallyloom.sources.files import read_csv, read_libsvm
 from tallyloom.sources.literals import literal_table
@@ -30,6 +32,8 @@ CHURN_FEATURES = ["age", "total_purchase", "account_manager", "years_active", "n
 _FEATURE_SCHEMA = "age double, total_purchase double, account_manager int, years_active double, num_sites double"
 HISTORY_EXPORT_SCHEMA = f"account_id bigint, {_FEATURE_SCHEMA}, churn int"
 NEW_ACCOUNTS_EXPORT_SCHEMA = f"account_id bigint, company string, {_FEATURE_SCHEMA}"
+# If all accounts have the same outcome the best intercept is infinite. This one gives the same answers and is a number.
+CERTAIN_LOG_ODDS = 40.0
 
 
 class ChurnScores(NamedTuple):
@@ -55,6 +59,14 @@ class Comparison(NamedTuple):
     accuracy: dict[str, float | None]
 
 
+class TrainingSummary(NamedTuple):
+    """How a fit does on its own rows: in one row of ``figures``, row by row, and as a description of both labels."""
+
+    figures: DataFrame
+    predictions: DataFrame
+    description: DataFrame
+
+
 def labelled_history(accounts: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> DataFrame:
     """The accounts that are known to have left or stayed and have all the features."""
     known = accounts.where(F.col("churn").isin(0, 1)).select("account_id", "churn", *numbers, *categories)
@@ -71,6 +83,35 @@ def study_logistic(history: DataFrame, numbers: Sequence[str], categories: Seque
     return LogisticStudy(predictions, model, auc)
 
 
+def summarize_training(history: DataFrame, numbers: Sequence[str]) -> TrainingSummary:
+    """Fit a logistic regression of churn to all the history, and measure it there. No history gives no figures."""
+    intercept, coefficients = classification.logistic_weights(classification.fit_logistic(history, numbers, "churn"))
+    intercept = min(max(intercept, -CERTAIN_LOG_ODDS), CERTAIN_LOG_ODDS) if math.isinf(intercept) else intercept
+    log_odds, left, predicted = F.col("log_odds"), F.col("churn") == 1, F.col("prediction") == 1
+    scored = (
+        history.withColumn("log_odds", LinearModel(dict(zip(numbers, coefficients)), intercept).prediction())
+        .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    )
+    loss = F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds))) - F.col("churn") * log_odds
+    figures = {
+        "rows_used": F.count("*"),
+        "positives": F.count_if(left),
+        "intercept": F.lit(intercept),
+        "coefficients": F.lit(coefficients),
+        "log_loss": F.avg(loss),
+        "true_positives": F.count_if(predicted & left),
+        "false_positives": F.count_if(predicted & ~left),
+        "true_negatives": F.count_if(~predicted & ~left),
+        "false_negatives": F.count_if(~predicted & left),
+        "accuracy": F.avg((predicted == left).cast("double")),
+        "auc": F.lit(roc_area(scored, "probability", "churn")).cast("double"),
+    }
+    predictions = scored.select("account_id", "churn", "probability", "prediction")
+    description = describe(predictions, ["churn", "prediction"])
+    return TrainingSummary(summarize(scored, [], figures).where("rows_used > 0"), predictions, description)
+
+
 def score_new_accounts(spark: SparkSession, history_csv: str, new_accounts_csv: str) -> ChurnScores:
     """Validate the churn model on a split of the history, refit it on all history and score the new accounts."""
     exported = read_csv(spark, history_csv, HISTORY_EXPORT_SCHEMA)
@@ -104,21 +145,21 @@ def compare_classifiers(examples: DataFrame, key: str, label: str, estimators: M
 def evaluate_ensembles(spark: SparkSession, libsvm_path: str, feature_count: int) -> DataFrame:
     """Test a random forest and boosted trees on LIBSVM files. Returns what was loaded and predicted, per class.
 
-    The lines have no id, so they are numbered in the order of their content, which makes the split repeatable.
+    The lines have no id, so they are numbered in the order of their hashes, which makes the split repeatable. The
+    vectors stay sparse.
     """
-    loaded = read_libsvm(spark, libsvm_path, feature_count)
-    lines = loaded.select(vector_to_array(F.col(FEATURES)).alias("values"), "label")
-    examples = with_position(lines, lines.columns, "line_no").withColumn(FEATURES, array_to_vector(F.col("values")))
+    lines = read_libsvm(spark, libsvm_path, feature_count)
+    examples = with_position(lines, [F.xxhash64("label", FEATURES)], "line_no")
     estimators = {"forest": classification.random_forest(20), "boosted": classification.boosted_trees(10)}
     predictions = compare_classifiers(examples, "line_no", "label", estimators).predictions
-    held_out = F.col(HELD_OUT)
+    held_out, values = F.col(HELD_OUT), F.unwrap_udt(F.col(FEATURES))["values"]
     return summarize(
         predictions.withColumn("class_label", F.col("label").cast("int")),
         ["class_label"],
         {
             "row_count": F.count("*"),
-            "entry_count": F.sum(F.array_size(F.array_remove("values", 0.0))),
-            "value_sum": F.sum(F.aggregate("values", F.lit(0.0), lambda running, value: running + value)),
+            "entry_count": F.sum(F.array_size(F.array_remove(values, 0.0))),
+            "value_sum": F.sum(F.aggregate(values, F.lit(0.0), lambda running, value: running + value)),
             "held_out_rows": F.count_if(held_out),
             **{f"{name}_correct": F.count_if(held_out & (F.col(name) == F.col("label"))) for name in estimators},
         },
@@ -134,6 +175,12 @@ def churn_categorical_classifier(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def churn_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic churn model's weights, with its loss, errors, accuracy and AUC on the accounts it learned from."""
+    history = labelled_history(load(spark, data_dir, "agency_accounts"), CHURN_FEATURES)
+    return summarize_training(history, CHURN_FEATURES).figures
+
+
 def tree_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn as predicted by a decision tree, a random forest and boosted trees that share one split."""
     history = labelled_history(load(spark, data_dir, "agency_accounts"), CHURN_FEATURES)

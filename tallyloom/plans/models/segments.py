@@ -18,33 +18,35 @@ from tallyloom.sources.datasets import load
 
 log = logging.getLogger(__name__)
 
+SCALED = [f"scaled_{name}" for name in USAGE_FEATURES]
+
 
 class Segmentation(NamedTuple):
-    """Every account with its segment, and the segments' centres and cost."""
+    """Every account with its usage and segment, and the segments' centres and cost."""
 
     accounts: DataFrame
     clustering: Clustering
 
 
 def _scaled_usage(accounts: DataFrame) -> DataFrame:
-    """Usage in units of each feature's deviation, so that no feature dominates the distances."""
+    """Add usage in units of each feature's deviation, so that no feature dominates the distances."""
     usage = complete_rows(accounts.select("account_id", *USAGE_FEATURES), USAGE_FEATURES)
     scalers = fit_scalers(usage, USAGE_FEATURES)
-    return usage.withColumns({name: scaler.by_deviation() for name, scaler in scalers.items()})
+    return usage.withColumns({scaled: scalers[name].by_deviation() for scaled, name in zip(SCALED, USAGE_FEATURES)})
 
 
 def choose_segment_count(accounts: DataFrame, ks: Sequence[int] = range(2, 9)) -> DataFrame:
     """Cluster usage for each ``k``, and mark the one whose clusters are most even in size."""
-    return compare_cluster_counts(accounts.sparkSession, fit_kmeans(_scaled_usage(accounts), USAGE_FEATURES, ks))
+    return compare_cluster_counts(accounts.sparkSession, fit_kmeans(_scaled_usage(accounts), SCALED, ks))
 
 
 def assign_segments(accounts: DataFrame, k: int = 3) -> Segmentation:
     """Put every account with complete usage into the nearest of ``k`` segments."""
     usage = _scaled_usage(accounts)
-    [clustering] = fit_kmeans(usage, USAGE_FEATURES, [k], starts=3)
+    [clustering] = fit_kmeans(usage, SCALED, [k], starts=3)
     log.info("segment centres %s at a cost of %s", clustering.centres, clustering.cost)
     assigned = usage.withColumn("nearest", clustering.nearest()).select(
-        "account_id", F.array(*USAGE_FEATURES).alias("scaled"), "nearest.segment", "nearest.squared_distance"
+        "account_id", *USAGE_FEATURES, F.array(*SCALED).alias("scaled"), "nearest.segment", "nearest.squared_distance"
     )
     return Segmentation(assigned, clustering)
 
@@ -56,11 +58,10 @@ def usage_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_segments_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's scaled usage and the nearest of three segments."""
-    return assign_segments(load(spark, data_dir, "agency_accounts")).accounts
+    return assign_segments(load(spark, data_dir, "agency_accounts")).accounts.drop(*USAGE_FEATURES)
 
 
 def usage_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of three usage segments and its mean usage, in the original minutes and years."""
-    accounts = load(spark, data_dir, "agency_accounts")
-    assigned = accounts.join(assign_segments(accounts).accounts, "account_id")
+    assigned = assign_segments(load(spark, data_dir, "agency_accounts")).accounts
     return group_statistics(assigned, ["segment"], ["mean"], USAGE_FEATURES)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.tokens import terms, without_stop_words
+from tallyloom.functions.values import holds
 from tallyloom.ml.evaluation import class_report
 from tallyloom.ml.naive_bayes import NaiveBayesModel
 from tallyloom.ml.sampling import HELD_OUT, held_out_rows, training_rows, with_holdout
@@ -16,6 +17,7 @@ from tallyloom.operators.ordering import with_position
 from tallyloom.sources.datasets import load_spread
 from tallyloom.sources.feed import post_texts
 from tallyloom.sources.files import read_delimited
+from tallyloom.sources.tables import StoredTable
 from tallyloom.workspace import materialize, together
 
 log = logging.getLogger(__name__)
@@ -33,20 +35,35 @@ class SpamStudy(NamedTuple):
     weighted_f1: float | None
 
 
+def text_features() -> list[Column]:
+    """What the filter sees of a ``post_text``: its ``text_length`` and its ``terms`` without stop words."""
+    content = without_stop_words(terms("post_text"), case_sensitive=True)
+    return [F.length("post_text").alias("text_length"), content.alias("terms")]
+
+
+def is_reviewed() -> Column:
+    """Whether a moderator has given a post one of the known verdicts."""
+    return holds(F.col("verdict").isin(*VERDICTS))
+
+
+def _fit(examples: DataFrame) -> NaiveBayesModel:
+    return NaiveBayesModel.fit(examples, "terms", "verdict", VERDICTS, numbers=["text_length"])
+
+
+def train_spam_filter(posts: DataFrame, model_table: StoredTable) -> None:
+    """Train naive Bayes on all reviewed posts, and store it with its vocabulary and weights."""
+    _fit(materialize(posts.where(is_reviewed()).select("verdict", *text_features()), "spam-examples")).save(model_table)
+
+
 def study_spam(posts: DataFrame) -> SpamStudy:
     """Train naive Bayes on 70% of the posts with a ``post_id``, ``post_text`` and ``verdict``, and test the rest.
 
     Term weights are learned from the training posts alone, so the held-out scores are honest.
     """
-    examples = with_holdout(posts.where(F.col("verdict").isin(*VERDICTS)), "post_id").select(
-        "post_id",
-        HELD_OUT,
-        "verdict",
-        F.length("post_text").alias("text_length"),
-        without_stop_words(terms("post_text"), case_sensitive=True).alias("terms"),
-    )
+    reviewed = with_holdout(posts.where(is_reviewed()), "post_id")
+    examples = reviewed.select("post_id", HELD_OUT, "verdict", *text_features())
     split = materialize(examples, "spam-examples")
-    model = NaiveBayesModel.fit(training_rows(split), "terms", "verdict", VERDICTS, numbers=["text_length"])
+    model = _fit(training_rows(split))
     predictions = materialize(model.predict(split, "terms"), "spam-predictions")
 
     report = class_report(held_out_rows(predictions), "verdict")
