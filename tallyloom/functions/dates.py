@@ -56,10 +56,14 @@ def start_of_day(day: ColumnLike) -> Column:
     return F.timestamp_seconds(F.unix_date(as_column(day)).cast("bigint") * SECONDS_PER_DAY)
 
 
+def period_number(timestamp: ColumnLike, seconds: int) -> Column:
+    """How many whole periods of ``seconds`` lie between the epoch and the instant. It cannot overflow."""
+    return F.floor(F.unix_seconds(as_column(timestamp)) / seconds)
+
+
 def floor_time(timestamp: ColumnLike, seconds: int) -> Column:
-    """The latest multiple of ``seconds`` since the epoch that is not after the instant."""
-    elapsed = F.unix_seconds(as_column(timestamp))
-    return F.timestamp_seconds(elapsed - F.pmod(elapsed, F.lit(seconds)))
+    """The latest multiple of ``seconds`` since the epoch that is not after the instant; null if out of range."""
+    return F.timestamp_micros(F.try_multiply(period_number(timestamp, seconds), F.lit(seconds * 10**6)))
 
 
 def shift(timestamp: ColumnLike, *, years: int = 0, months: int = 0, **duration: float) -> Column:

@@ -13,8 +13,10 @@ time is assumed.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +69,6 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned rows."""
         return self._read(self._live_folders())
 
-    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows with one of these numbers in the first partition column. No other partition is listed."""
-        wanted = {f"{self.partition_by[0]}={number}" for number in numbers}
-        folders = self._live_folders()
-        return self._read([f"{folder}/{name}" for folder in folders for name in wanted & self._known_entries[folder]])
-
     def create(self, df: DataFrame, *, replace: bool = False, max_rows_per_file: int | None = None) -> DataFrame:
         """Store ``df`` and return the stored rows. An existing table is an error unless ``replace`` is set."""
         if not replace and self.exists():
@@ -87,14 +83,6 @@ class StoredTable:
         """Add rows that have the table's columns and types, and return them as stored."""
         return self._write(self._fitted(df), "append")
 
-    def append_once(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's batch unless it is there already, and return the batch as stored."""
-        kind = f"batch{batch_id}"
-        for write in self._writes():
-            if write["kind"] == kind and self._is_complete(write):
-                return self._read([self._folder(write)], df.schema)
-        return self._write(self._fitted(df), kind)
-
     def files(self) -> DataFrame:
         """The ``path`` and ``size_bytes`` of the table's data files."""
         return list_files(self.spark, self._live_folders())
@@ -163,18 +151,65 @@ class StoredTable:
         reader = self.spark.read.options(**self.read_options, basePath=self.path)
         return reader.load(folders, self.file_format, schema or self._known_schemas.get(folders[0])).drop("write")
 
+    def _next_number(self) -> int:
+        earlier = self._writes()
+        return int(earlier[0]["number"]) + 1 if earlier else 0
+
     def _write(self, df: DataFrame, kind: str, max_rows_per_file: int | None = None) -> DataFrame:
+        self._require_same_partitioning()
+        return self._write_to(self._new_folder(self._next_number(), kind), df, max_rows_per_file)
+
+    def _new_folder(self, number: int, kind: str) -> str:
+        return f"{self.path}/write={number:06d}-{kind}"
+
+    def _write_to(self, folder: str, df: DataFrame, max_rows_per_file: int | None = None) -> DataFrame:
         if "write" in (name.lower() for name in df.columns):
             raise ValueError("a stored table cannot have a column named 'write'")
-        self._require_same_partitioning()
-        earlier = self._writes()
-        folder = f"{self.path}/write={int(earlier[0]['number']) + 1 if earlier else 0:06d}-{kind}"
         writer = df.write.options(**self.write_options, **_MARK_SUCCESS, maxRecordsPerFile=max_rows_per_file or 0)
         writer.save(folder, self.file_format, partitionBy=list(self.partition_by) or None)
         self._known_schemas[folder] = df.schema
         return self._read([folder], df.schema)
 
 
+class BatchWriter:
+    """Adds the batches of a stream to a table, each exactly once.
+
+    It lists the table when the stream starts and, being its only writer, keeps track from then on. What a batch costs
+    therefore does not depend on how many came before it.
+    """
+
+    def __init__(self, table: StoredTable):
+        table._require_same_partitioning()
+        self._table, self._numbers = table, count(table._next_number())
+        # A stream hands over again only the batch that it was working on.
+        batches = (write for write in table._writes() if write["kind"].startswith("batch"))
+        self._newest = next(map(table._folder, filter(table._is_complete, batches)), "")
+        self._partitions: dict[str, list[str]] = defaultdict(list)
+        for folder in table._live_folders() if table.partition_by else []:
+            self._note_partitions(folder, table._known_entries[folder])
+
+    def append_once(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch unless it is there already, and return it as stored."""
+        table, kind = self._table, f"batch{batch_id}"
+        if self._newest.endswith(f"-{kind}"):
+            return table._read([self._newest], df.schema)
+        folder = table._new_folder(next(self._numbers), kind)
+        stored, self._newest = table._write_to(folder, table._fitted(df)), folder
+        if table.partition_by:
+            self._note_partitions(folder, filesystem.entry_names(table.spark, folder))
+        return stored
+
+    def read_partitions(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows with one of these numbers in the first partition column. No other partition is listed."""
+        names = (f"{self._table.partition_by[0]}={number}" for number in numbers)
+        return self._table._read([f"{folder}/{name}" for name in names for folder in self._partitions.get(name, ())])
+
+    def _note_partitions(self, folder: str, names: Iterable[str]) -> None:
+        for name in names:
+            if "=" in name:
+                self._partitions[name].append(folder)
+
+
 class CsvExport(StoredTable):
     """A stored table of CSV files with headers, for exports that a rerun replaces."""
 

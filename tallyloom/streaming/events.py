@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.functions.dates import SECONDS_IN, floor_time
 from tallyloom.operators.joins import matching, not_matching
 from tallyloom.sources import messages
-from tallyloom.sources.tables import StoredTable
+from tallyloom.sources.tables import BatchWriter, StoredTable
 from tallyloom.streaming import runner
 from tallyloom.workspace import cached
 
@@ -23,7 +23,7 @@ EVENT_IDENTITY = ["user_id", "event_timestamp", "event_name"]
 class EventIngest:
     """Stores each event once, however often and however late it is sent, and quarantines unreadable messages.
 
-    A batch is checked against the stored events of its own days, so the job remembers no keys between batches.
+    A batch is checked against the stored events of its own hours, so the job remembers no keys between batches.
     """
 
     spark: SparkSession
@@ -32,8 +32,8 @@ class EventIngest:
     @cached_property
     def events(self) -> StoredTable:
         """The typed, nested event table."""
-        schema = f"{messages.EVENT_SCHEMA}, {runner.PERIOD_FOLDER} bigint"
-        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.PERIOD_FOLDER,))
+        schema = f"{messages.EVENT_SCHEMA}, {runner.HOUR_FOLDER} bigint"
+        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.HOUR_FOLDER,))
 
     @cached_property
     def quarantine(self) -> StoredTable:
@@ -42,7 +42,14 @@ class EventIngest:
 
     def start(self, envelopes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Load a stream of message envelopes batch by batch."""
-        return runner.start_batches(envelopes, self._add_batch, self.folder, interval)
+        events, quarantine = BatchWriter(self.events), BatchWriter(self.quarantine)
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            with cached(messages.decode_events(messages.without_redeliveries(batch))) as decoded:
+                quarantine.append_once(messages.unreadable_messages(decoded), batch_id)
+                events.append_once(_unseen(messages.good_events(decoded), events), batch_id)
+
+        return runner.start_batches(envelopes, add_batch, self.folder, interval)
 
     def unreadable_messages(self) -> DataFrame:
         """The quarantined messages so far, each once."""
@@ -57,14 +64,12 @@ class EventIngest:
             .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("visitors"))
         )
 
-    def _add_batch(self, envelopes: DataFrame, batch_id: int) -> None:
-        with cached(messages.decode_events(messages.without_redeliveries(envelopes))) as decoded:
-            self.quarantine.append_once(messages.unreadable_messages(decoded), batch_id)
-            self.events.append_once(self._unseen(messages.good_events(decoded)), batch_id)
-
-    def _unseen(self, events: DataFrame) -> DataFrame:
-        arrived = runner.with_period_folder(events, F.timestamp_micros("event_timestamp"), SECONDS_IN["day"])
-        stored = runner.read_same_periods(self.events, arrived)
-        # An anti join would shuffle whole days. Cutting them to the batch's keys lets Spark broadcast a small batch.
-        known = matching(stored, arrived, EVENT_IDENTITY, null_safe=True)
-        return not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
+
+def _unseen(events: DataFrame, writer: BatchWriter) -> DataFrame:
+    """The events that are not stored yet, each once, gathered by hour so that a batch adds few files to each."""
+    arrived = events.withColumn(runner.HOUR_FOLDER, runner.hour_slot(F.timestamp_micros("event_timestamp")))
+    stored = runner.read_same_hours(writer, arrived, "event_timestamp")
+    # An anti join would shuffle whole hours. Cutting them to the batch's keys lets Spark broadcast a small batch.
+    known = matching(stored, arrived, EVENT_IDENTITY, null_safe=True)
+    unseen = not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
+    return unseen.hint("rebalance", runner.HOUR_FOLDER)

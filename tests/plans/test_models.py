@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.functions.tokens import english_stop_words
+from tallyloom.plans.live.replays import stream_spam_scoring
 from tallyloom.plans.models import churn, features, meals, practice_data, segments, spam, spend
 from tallyloom.sources.datasets import dataset_path, load
 from tallyloom.sources.literals import literal_table
@@ -301,3 +302,40 @@ def test_held_out_labels_affect_no_prediction(spark, tmp_path, query, name, labe
     after = by_key(query(spark, write_tables(tmp_path / "after", **{name: changed})), key)
     assert not before[label].equals(after[label])
     pd.testing.assert_frame_equal(before.drop(columns=label), after.drop(columns=label))
+
+
+def test_the_training_summary_follows_from_the_maximum_likelihood_weights(spark, any_tables):
+    history = brute_force.labelled_accounts(any_tables, churn.CHURN_FEATURES)
+    values, left = brute_force.with_intercept(history[churn.CHURN_FEATURES]), history.churn.to_numpy() == 1
+    [summary] = churn.churn_training_summary(spark, any_tables).collect()
+    chances = brute_force.sigmoid(values @ [summary.intercept, *summary.coefficients])
+    best = brute_force.sigmoid(values @ brute_force.logistic_weights(values[:, 1:], left))
+    assert summary.log_loss == pytest.approx(brute_force.log_loss(best, left), abs=1e-6)
+    flagged = chances > 0.5
+    cells = [(flagged & left).sum(), (flagged & ~left).sum(), (~flagged & ~left).sum(), (~flagged & left).sum()]
+    auc = (np.sign(np.subtract.outer(chances[left], chances[~left])).mean() + 1) / 2
+    expected = [len(left), left.sum(), brute_force.log_loss(chances, left), *cells, (flagged == left).mean(), auc]
+    assert [*summary[:2], *summary[4:]] == pytest.approx(expected)
+
+
+def test_the_training_summary_of_one_class_is_finite_and_has_no_auc(spark):
+    history = literal_table(spark, [(n, 1, float(n)) for n in range(4)], "account_id int, churn int, x double")
+    summary = churn.summarize_training(history, ["x"])
+    assert_rows(summary.figures.drop("intercept"), [(4, 4, [0.0], 0.0, 4, 0, 0, 0, 1.0, None)])
+    assert_rows(summary.description, [(name, 4, 1.0, 0.0, 1.0, 1.0) for name in ("churn", "prediction")])
+
+
+@pytest.mark.parametrize("size", [0, 12], ids=["empty", "unlabelled"])
+def test_models_without_a_training_row(spark, tmp_path, size):
+    measures = dict.fromkeys([*churn.CHURN_FEATURES, *spend.USAGE_FEATURES], 1)
+    accounts = [{"account_id": n, "industry": "legal", "plan_tier": "plus", **measures} for n in range(size)]
+    posts = [{"post_id": n, "payload": '{"text": "the"}'} for n in range(size)]
+    ratings = [{"rating_id": n, "diner_id": n, "meal_id": 1} for n in range(size)]
+    folder = write_tables(tmp_path, agency_accounts=accounts, feed_posts=posts, meal_ratings=ratings)
+    without_rows = [churn.churn_categorical_classifier, churn.tree_model_comparison, churn.churn_training_summary]
+    for query in (*without_rows, spam.spam_filter, meals.meal_top_three):
+        assert query(spark, folder).isEmpty()
+    assert_rows(churn.churn_driver_ranking(spark, folder).select("importance", "rows_used"), [(0.0, 0)] * 4)
+    assert_rows(spend.spend_model_report(spark, folder).select("coefficient", "rmse"), [(0.0, None)] * 4)
+    assert_rows(stream_spam_scoring(spark, folder).select("text_length", "prediction"), [(3, "ham")] * size)
+    assert spend.purchase_regression_with_category(spark, folder).count() == size

@@ -15,7 +15,7 @@ from tallyloom.sources.commit_log import read_commit_log, version_history
 from tallyloom.sources.exports import Output, read_outputs, write_outputs
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.migration import migrate_column_names
-from tallyloom.sources.tables import StoredTable
+from tallyloom.sources.tables import BatchWriter, StoredTable
 from tests.support import assert_rows, rows
 
 
@@ -65,12 +65,13 @@ def test_a_write_that_stops_changes_nothing(spark, table):
 
 
 def test_a_batch_is_appended_once_even_after_a_compaction(spark, table):
-    table.append_once(spark.range(1), batch_id=0)
-    table.append_once(spark.range(1), batch_id=0)
-    table.append_once(spark.range(1, 2), batch_id=1)
+    writer = BatchWriter(table)
+    writer.append_once(spark.range(1), batch_id=0)
+    writer.append_once(spark.range(1), batch_id=0)
+    writer.append_once(spark.range(1, 2), batch_id=1)
     maintenance.compact(table)
     assert table.superseded_folders() == [f"{table.path}/write=000000-batch0"]
-    assert_rows(table.append_once(spark.range(1, 2), batch_id=1), [(1,)])
+    assert_rows(BatchWriter(table).append_once(spark.range(1, 2), batch_id=1), [(1,)])
     assert_rows(table.read(), [(0,), (1,)])
 
 
@@ -78,7 +79,7 @@ def test_a_partitioned_table_is_read_by_partition_and_stays_partitioned(spark, t
     partitioned = StoredTable(spark, table.path, "id bigint, day int", partition_by=("day",))
     for record in [(1, -1), (2, 5), (3, -1)]:
         partitioned.append(literal_table(spark, [record], partitioned.schema))
-    assert_rows(partitioned.read_partitions([-1, 9]), [(1, -1), (3, -1)])
+    assert_rows(BatchWriter(partitioned).read_partitions([-1, 9]), [(1, -1), (3, -1)])
     with pytest.raises(ValueError, match="partitioned by day"):
         maintenance.compact(table)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -64,6 +66,12 @@ def table_of(spark: SparkSession, name: str, records: Sequence[Mapping[str, Any]
     return literal_table(spark, [[record.get(column) for column in columns] for record in records], SCHEMAS[name])
 
 
+def message(offset: int, **event: Any) -> dict:
+    """A broker message that carries an event. Later offsets arrived earlier."""
+    value = base64.b64encode(json.dumps(event).encode()).decode()
+    return {"topic": "shop", "msg_partition": 0, "msg_offset": offset, "msg_timestamp": -offset, "msg_value": value}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a block."""
