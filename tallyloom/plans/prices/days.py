@@ -12,30 +12,31 @@ from tallyloom.functions.dates import is_anniversary, week_start
 from tallyloom.functions.values import array_literal, finite, holds, in_key_range
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.columns import insert_column, mask, select_span
+from tallyloom.operators.missing import non_finite_as_null
 from tallyloom.operators.reshape import melt, pivot
 from tallyloom.operators.rows import take_slices
 from tallyloom.operators.skew import fingerprint, spread_by
-from tallyloom.plans.prices.history import DAY_PRICES, PRICE_KEY, load_prices
+from tallyloom.plans.prices.history import DAY_PRICES, PRICE_KEY, clean_prices, load_prices
 from tallyloom.sources.datasets import load
 
 ANNIVERSARY = date(1991, 4, 12)
 SPRING = (date(2024, 3, 1), date(2024, 5, 31))
 
 
-def screen_days(prices: DataFrame, condition: str, support: int = 200, view: str = "prices") -> DataFrame:
-    """The days that meet a SQL ``condition``, with their moves. The condition may itself query the ``view``."""
-    prices.createOrReplaceTempView(view)
+def screen_days(delivered: DataFrame, condition: str, support: int = 200, view: str = "prices") -> DataFrame:
+    """The days that meet a SQL ``condition``, with their moves. The condition may query the cleaned prices as ``view``.
+
+    Repeated rows are exact copies, so they are removed after the filter and only the chosen days are shuffled.
+    """
+    clean_prices(delivered).createOrReplaceTempView(view)
     opening, closing = F.col("open_price"), F.col("close_price")
-    return (
-        prices.sparkSession.table(view)
-        .where(condition)
-        .select(
-            *PRICE_KEY,
-            closing,
-            F.try_divide("high_price", "volume").alias("hv_ratio"),
-            (closing - opening).alias("day_change"),
-            holds((closing < support) & (opening > support)).alias(f"fell_through_{support}"),
-        )
+    chosen = non_finite_as_null(delivered).alias(view).where(condition).dropDuplicates(PRICE_KEY)
+    return chosen.select(
+        *PRICE_KEY,
+        closing,
+        F.try_divide("high_price", "volume").alias("hv_ratio"),
+        (closing - opening).alias("day_change"),
+        holds((closing < support) & (opening > support)).alias(f"fell_through_{support}"),
     )
 
 
@@ -48,7 +49,7 @@ def on_anniversaries(prices: DataFrame, origin: date) -> DataFrame:
 
 def price_day_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that closed below 500, with the ratio of high price to volume and the day's move."""
-    return screen_days(load_prices(spark, data_dir), "close_price < 500")
+    return screen_days(load(spark, data_dir, "daily_prices"), "close_price < 500")
 
 
 def anniversary_prices(spark: SparkSession, data_dir: str) -> DataFrame:

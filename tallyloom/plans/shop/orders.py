@@ -32,8 +32,13 @@ TILL_COLUMNS = ["transaction_timestamp", "total_item_quantity", "purchase_revenu
 TIME_SLOT = timedelta(hours=6)
 
 
-def each_order_once(orders: DataFrame) -> DataFrame:
-    """Drop the copies that export batches deliver."""
+def each_order_once(orders: DataFrame, item_fields: Sequence[str] = ()) -> DataFrame:
+    """Drop the copies that export batches deliver.
+
+    Spark cannot prune inside a list across this step, so name the ``item_fields`` if only some are needed.
+    """
+    if item_fields:
+        orders = orders.withColumn("items", F.arrays_zip(*[F.col("items")[name].alias(name) for name in item_fields]))
     return orders.dropDuplicates(["order_id"])
 
 
@@ -61,14 +66,19 @@ def append_orders(export_path: str, table: StoredTable) -> int:
     return written
 
 
+def product_quantities(orders: DataFrame, users: DataFrame, product_ids: Sequence[str] = PRODUCT_IDS) -> DataFrame:
+    """Each order with its visitor and one quantity column per product."""
+    products = {item.lower(): item for item in product_ids}
+    header, fields = ["order_id", "email", *TILL_COLUMNS], ["item_id", "quantity"]
+    quantities = pivot_elements(each_order_once(orders, fields), header, "items", *fields, products)
+    return with_visitor(quantities, users).select("order_id", "user_id", *TILL_COLUMNS, *products)
+
+
 def build_transactions(
     orders: DataFrame, users: DataFrame, table: StoredTable, product_ids: Sequence[str] = PRODUCT_IDS
 ) -> DataFrame:
-    """Create or replace the transactions table: each order with its visitor and one quantity column per product."""
-    products = {item.lower(): item for item in product_ids}
-    header = ["order_id", "email", *TILL_COLUMNS]
-    quantities = pivot_elements(each_order_once(orders), header, "items", "item_id", "quantity", products)
-    return table.replace(with_visitor(quantities, users).select("order_id", "user_id", *TILL_COLUMNS, *products))
+    """Create or replace the transactions table of :func:`product_quantities`."""
+    return table.replace(product_quantities(orders, users, product_ids))
 
 
 def store_catalogue(csv_path: str, table: StoredTable) -> DataFrame:
@@ -78,18 +88,10 @@ def store_catalogue(csv_path: str, table: StoredTable) -> DataFrame:
 
 def enrich_order_lines(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """One row per order line with its product and visitor. No lookup drops or multiplies a line."""
-    lines = unnest(with_visitor(each_order_once(orders), users), "items", "line_no", ["order_id", "user_id"])
-    return lookup(lines, products, ["item_id"]).select(
-        "order_id",
-        "line_no",
-        "item_id",
-        "coupon",
-        "quantity",
-        "item_revenue_in_usd",
-        "product_name",
-        F.col("price").alias("list_price"),
-        "user_id",
-    )
+    fields = ["item_id", "coupon", "quantity", "item_revenue_in_usd"]
+    lines = unnest(with_visitor(each_order_once(orders, fields), users), "items", "line_no", ["order_id", "user_id"])
+    priced = lookup(lines, products, ["item_id"]).withColumnRenamed("price", "list_price")
+    return priced.select("order_id", "line_no", *fields, "product_name", "list_price", "user_id")
 
 
 def order_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

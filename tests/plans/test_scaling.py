@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.ml.sampling import with_holdout
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_position
 from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.plans import find_queries
-from tests.support import STRESS_SETTINGS, executed_plan, settings
+from tallyloom.plans.models import churn
+from tallyloom.plans.shop.orders import product_quantities
+from tallyloom.sources.datasets import load
+from tests.support import STRESS_SETTINGS, assert_rows, executed_plan, settings
 
 QUERIES = find_queries()
 ROWS = 60_000
@@ -61,6 +66,30 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
         assert "geo:struct<state:string>" in executed_plan(QUERIES["revenue_pivot_table"](spark, data_dir))
 
 
+def test_prices_are_screened_before_they_are_shuffled(spark, data_dir):
+    above, _, below = executed_plan(QUERIES["price_day_screen"](spark, data_dir)).partition("Exchange ")
+    assert "< 500" in below and "< 500" not in above
+
+
+def test_order_lines_are_pruned_before_copies_are_removed(spark, data_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        orders, users = load(spark, data_dir, "shop_orders"), load(spark, data_dir, "shop_users")
+        plan = executed_plan(product_quantities(orders, users))
+    assert "items:array<struct<item_id:string,quantity:bigint>>" in plan and "item_name" not in plan
+
+
+def test_wide_libsvm_vectors_are_split_without_becoming_dense(spark, tmp_path, monkeypatch):
+    (tmp_path / "wide.txt").write_text("".join(f"{n % 2} {n + 1}:1.5 100000:1\n" for n in range(300)))
+
+    def predict_zero(examples: DataFrame, key: str, label: str, estimators: dict) -> churn.Comparison:
+        assert all(isinstance(row.features, SparseVector) for row in examples.collect())
+        return churn.Comparison(with_holdout(examples, key).withColumns(dict.fromkeys(estimators, F.lit(0))), {})
+
+    monkeypatch.setattr(churn, "compare_classifiers", predict_zero)
+    report = churn.evaluate_ensembles(spark, str(tmp_path), 100_000)
+    assert_rows(report.select(report.columns[:4]), [(0, 150, 300, 375.0), (1, 150, 300, 375.0)])
+
+
 @pytest.mark.parametrize("name", ["top_postings_per_employer", "distinct_vacancies"])
 def test_groups_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(QUERIES[name](spark, data_dir)))
