@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import as_column
 from tallyloom.functions.strings import NON_WORD_RUN, WORD_CHARACTER
-from tallyloom.functions.values import array_literal
+from tallyloom.functions.values import array_literal, map_values
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.columns import compute_once
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, salted_join
 from tallyloom.workspace import materialize
 
 # Up to this many terms travel inside the query, which then needs no shuffle. More are joined by their anchors.
@@ -43,11 +43,14 @@ class Tagger:
 
     def _tag_by_join(self, lowered: DataFrame, key: str, name: str) -> DataFrame:
         words = lowered.select(as_column(key), F.explode(F.array_distinct(_words(F.col("_text")))).alias("anchor"))
-        anchored = words.join(self._terms.select("anchor", F.struct("*").alias("_entry")), "anchor")
-        found = anchored.join(lowered.select(as_column(key), "_text"), key).where(_occurs(F.col("_entry")))
-        labels = summarize(found, [key], {"_labels": F.sort_array(F.collect_set("_entry.label"))})
-        tagged = lookup(lowered, labels, [key])
-        return tagged.withColumn(name, F.coalesce("_labels", F.array())).drop("_text", "_labels")
+        anchored = salted_join(words, self._terms, ["anchor"])
+        candidates = summarize(anchored, [key], {"_entries": F.collect_list(F.struct(*self._terms.columns))})
+
+        def occurs(entry: Column) -> Column:
+            return (entry["term"] == entry["anchor"]) | F.regexp_like("_text", entry["pattern"])
+
+        tagged = lookup(lowered, candidates, [key]).withColumn(name, _labels(F.filter("_entries", occurs)))
+        return tagged.drop("_text", "_entries")
 
 
 def _words(text: Column) -> Column:
@@ -67,22 +70,30 @@ def _with_patterns(terms: DataFrame) -> DataFrame:
     return terms.select("label", "term", F.array_max(by_length)["word"].alias("anchor"), pattern.alias("pattern"))
 
 
-def _occurs(entry: Column) -> Column:
-    """Whether a dictionary entry matches ``_text``, given that the text has its anchor."""
-    return (entry["term"] == entry["anchor"]) | F.regexp_like("_text", entry["pattern"])
+def _labels(entries: Column) -> Column:
+    return F.coalesce(F.sort_array(F.array_distinct(entries["label"])), F.array())
 
 
 def _inline_labels(entries: Sequence[Row]) -> Column:
-    """The labels of ``_text``, from a dictionary that is held in the expression as a constant."""
+    """The labels of ``_text``, from a dictionary that is held in the expression as a constant.
+
+    Each pattern is a constant of its own, which Spark compiles once. A term that is just its anchor needs none.
+    """
+    patterns = sorted({entry.pattern for entry in entries if entry.term != entry.anchor})
     by_anchor = defaultdict(list)
     for entry in entries:
-        by_anchor[entry.anchor].append(entry.asDict())
+        pattern_no = None if entry.term == entry.anchor else patterns.index(entry.pattern)
+        by_anchor[entry.anchor].append({"label": entry.label, "pattern_no": pattern_no})
+
+    def occurs(entry: Column) -> Column:
+        matches = {number: F.col("_text").rlike(pattern) for number, pattern in enumerate(patterns)}
+        return map_values(entry["pattern_no"], {None: True} | matches)
+
     anchors = array_literal(by_anchor, "string")
-    entry_type = "struct<label: string, term: string, anchor: string, pattern: string>"
-    index = F.map_from_arrays(anchors, array_literal(by_anchor.values(), f"array<{entry_type}>"))
+    entry_lists = array_literal(by_anchor.values(), "array<struct<label: string, pattern_no: int>>")
+    index = F.map_from_arrays(anchors, entry_lists)
     candidates = F.flatten(F.transform(F.array_intersect(_words(F.col("_text")), anchors), lambda word: index[word]))
-    labels = F.sort_array(F.array_distinct(F.filter(candidates, _occurs)["label"]))
-    return F.coalesce(labels, F.array())
+    return _labels(F.filter(candidates, occurs))
 
 
 def tag_demand(tagged: DataFrame, tags: str, label: str) -> DataFrame:
