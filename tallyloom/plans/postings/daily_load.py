@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 from typing import NamedTuple
 
@@ -15,15 +15,18 @@ from tallyloom.functions.names import snake_case
 from tallyloom.functions.payloads import parse_json_object
 from tallyloom.operators.aggregates import row_counts, summarize
 from tallyloom.operators.columns import compute_once, rename_columns
-from tallyloom.operators.ordering import top_k
+from tallyloom.operators.joins import matching
+from tallyloom.operators.reshape import stack_tables
 from tallyloom.operators.tagging import Tagger
 from tallyloom.plans.postings.cleaning import clean_postings, load_adverts
 from tallyloom.plans.postings.search import load_search_pages, search_hits
 from tallyloom.plans.postings.skills import skill_tagger, with_skills
+from tallyloom.sources import filesystem
 from tallyloom.sources.datasets import SCHEMAS, load
+from tallyloom.sources.literals import literal_table
 from tallyloom.sources.services import RateLimit, RecordFetcher, fetch_records
 from tallyloom.sources.tables import CsvExport, StoredTable
-from tallyloom.workspace import materialize, together
+from tallyloom.workspace import concurrently, materialize, new_folder, together
 
 log = logging.getLogger(__name__)
 
@@ -70,59 +73,104 @@ def table_fetcher(details: DataFrame) -> DetailFetcher:
 
 
 def run_daily_load(
-    pages: DataFrame,
-    run_date: date,
-    fetch: DetailFetcher,
-    tagger: Tagger,
-    table: StoredTable,
-    backup_dir: str,
-    request_quota: int | None = None,
+    pages: DataFrame, run_date: date, fetch: DetailFetcher, tagger: Tagger, table: StoredTable, backup_dir: str
 ) -> LoadReport:
     """Fetch, tag, clean, append and back up the unseen adverts on the pages of ``run_date``.
 
     The append either happens whole or not at all, and the backup is taken from the table. So a run that stopped, or
-    that already succeeded, can simply be run again. Ids that fail, or exceed the ``request_quota`` of a metered
-    service, stay unseen and are tried again when next listed.
+    that already succeeded, can simply be run again. Ids that fail stay unseen and are tried again when next listed.
     """
-    run_time = datetime.combine(run_date, RUN_TIME_OF_DAY)
-    hits = search_hits(pages.where(F.col("run_date") == run_date)).select("job_id").distinct()
-    stored_ids = table.read().select("job_id") if table.exists() else hits.limit(0)
-    searched = materialize(hits.join(stored_ids.withColumn("is_known", F.lit(True)), "job_id", "left"), "searched")
-    unseen = searched.where(F.col("is_known").isNull()).select("job_id")
-    requested = unseen if request_quota is None else top_k(unseen, ["job_id"], request_quota).select("job_id")
-
-    postings = clean_postings(with_skills(fetch(requested), tagger).drop("skills"), run_time)
-    appended = table.append(postings.withColumn("loaded_on", F.lit(run_date)))
-    stored, failed_ids = table.read(), requested.join(appended, "job_id", "left_anti")
-
-    def export(name: str, rows: DataFrame) -> None:
-        CsvExport(table.spark, f"{backup_dir}/{name}_{run_time:%Y%m%d_%H%M%S}").replace(rows)
-
-    counts, *_ = together(
+    searched = _listed_adverts(pages.where(F.col("run_date") == run_date), table)
+    unseen = searched.where(F.col("loaded_on").isNull()).select("job_id")
+    appended = _append_postings(with_skills(fetch(unseen), tagger), run_date, table)
+    stored, failed_ids = table.read(), unseen.join(appended, "job_id", "left_anti")
+    counts, _ = together(
         table.spark,
         lambda: row_counts(searched, unseen, appended, stored),
-        lambda: export("new_postings", stored.where(F.col("loaded_on") == run_date)),
-        lambda: export("failed_ids", failed_ids),
+        lambda: _back_up(stored.where(F.col("loaded_on") == run_date), failed_ids, run_date, backup_dir),
     )
-    log.info("%s: %d searched, %d new, %d appended, %d in total", run_date, *counts)
-    return LoadReport(*counts, failed_ids)
+    return _report(run_date, counts, failed_ids)
 
 
 def replay_daily_loads(
     pages: DataFrame, details: DataFrame, skill_terms: DataFrame, table: StoredTable, backup_dir: str
-) -> DataFrame:
-    """Run the load for every day that has captured pages, oldest first, and return the table."""
-    fetch, tagger = table_fetcher(details), skill_tagger(skill_terms)
-    for run_date in sorted(row.run_date for row in pages.select("run_date").distinct().collect()):
-        run_daily_load(pages, run_date, fetch, tagger, table, backup_dir)
-    return table.read()
+) -> dict[date, LoadReport]:
+    """Do what :func:`run_daily_load` would for every day that has captured pages, oldest first, and report each day.
+
+    Captured details never change, so an advert is stored on the first day that lists it, or never. The pages are
+    therefore parsed and the details joined only once, into one folder per day, and a day reads just its own.
+    """
+    searched = _listed_adverts(pages, table)
+    unseen = searched.where(F.col("loaded_on").isNull()).drop("loaded_on")
+    first_listed = details.join(summarize(unseen, ["job_id"], {"run_date": F.min("run_date")}), "job_id")
+    fetched = _DailyFolders(with_skills(first_listed, skill_tagger(skill_terms)), "fetched")
+    failed = _DailyFolders(unseen.join(fetched.all_days(), "job_id", "left_anti"), "failed-ids")
+    # A backup holds all rows of its day, also those that an earlier, stopped replay stored.
+    before = table.read() if table.exists() else literal_table(table.spark, [], POSTINGS_SCHEMA)
+    resumed = _DailyFolders(matching(before.withColumn("run_date", F.col("loaded_on")), pages, ["run_date"]), "resumed")
+
+    parts = {"pages": pages, "searched": searched, "fetched": fetched.all_days(), "failed": failed.all_days()}
+    dated = stack_tables({name: part.select("run_date") for name, part in parts.items()}, "part")
+    # One row per day, so the calendar bounds this list.
+    days = sorted(summarize(dated, ["run_date"], {name: F.count_if(F.col("part") == name) for name in parts}).collect())
+
+    reports, new_rows, total = {}, {}, before.count()
+    for run_date, _, listed, appended, failures in days:
+        new_rows[run_date] = _append_postings(fetched.day(run_date), run_date, table).unionByName(resumed.day(run_date))
+        total += appended
+        reports[run_date] = _report(run_date, [listed, appended + failures, appended, total], failed.day(run_date))
+    concurrently(table.spark, lambda day: _back_up(new_rows[day], reports[day].failed_ids, day, backup_dir), reports)
+    return reports
+
+
+class _DailyFolders:
+    """Rows that are written to the shared folder once, with a subfolder for each ``run_date``."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._spark, self._path, self._schema = rows.sparkSession, new_folder(rows.sparkSession, label), rows.schema
+        self._day_schema = rows.drop("run_date").schema
+        rows.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(self._path)
+        self._folders = set(filesystem.entry_names(self._spark, self._path))
+
+    def all_days(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def day(self, run_date: date) -> DataFrame:
+        folder = f"run_date={run_date}"
+        if folder not in self._folders:
+            return literal_table(self._spark, [], self._day_schema)
+        return self._spark.read.schema(self._day_schema).parquet(f"{self._path}/{folder}")
+
+
+def _listed_adverts(pages: DataFrame, table: StoredTable) -> DataFrame:
+    """Each ``run_date`` and ``job_id`` on the pages, with the day it was ``loaded_on`` if the table has it."""
+    hits = search_hits(pages, "run_date").select("run_date", "job_id").distinct()
+    stored = table.read() if table.exists() else literal_table(table.spark, [], POSTINGS_SCHEMA)
+    return materialize(hits.join(stored.select("job_id", "loaded_on"), "job_id", "left"), "searched")
+
+
+def _append_postings(tagged: DataFrame, run_date: date, table: StoredTable) -> DataFrame:
+    postings = clean_postings(tagged.drop("skills"), datetime.combine(run_date, RUN_TIME_OF_DAY))
+    return table.append(postings.withColumn("loaded_on", F.lit(run_date)))
+
+
+def _back_up(new_postings: DataFrame, failed_ids: DataFrame, run_date: date, backup_dir: str) -> None:
+    run_time = datetime.combine(run_date, RUN_TIME_OF_DAY)
+    for name, rows in {"new_postings": new_postings, "failed_ids": failed_ids}.items():
+        CsvExport(rows.sparkSession, f"{backup_dir}/{name}_{run_time:%Y%m%d_%H%M%S}").replace(rows)
+
+
+def _report(run_date: date, counts: Sequence[int], failed_ids: DataFrame) -> LoadReport:
+    log.info("%s: %d searched, %d new, %d appended, %d in total", run_date, *counts)
+    return LoadReport(*counts, failed_ids)
 
 
 def postings_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert table after replaying all captured daily loads from an empty start."""
     inputs = load_search_pages(spark, data_dir), load_adverts(spark, data_dir), load(spark, data_dir, "skill_terms")
     table = StoredTable.scratch(spark, "postings", POSTINGS_SCHEMA)
-    return replay_daily_loads(*inputs, table, f"{table.path}-backups").select(
+    replay_daily_loads(*inputs, table, f"{table.path}-backups")
+    return table.read().select(
         "job_id", "loaded_on", "job_title", "expiration_date", "days_remaining", "full_time", "skills_list"
     )
 

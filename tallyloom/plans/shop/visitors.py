@@ -14,7 +14,6 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.rows import lookup_labels
 from tallyloom.sources.datasets import load
 from tallyloom.sources.tables import StoredTable
-from tallyloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +28,12 @@ class VisitorUpsert(NamedTuple):
 
 
 def upsert_visitors(updates: DataFrame, table: StoredTable) -> VisitorUpsert:
-    """Store the newest version of every visitor. Stale and repeated updates change nothing, so reruns are safe."""
-    stored, tie_breakers = table.read(), ["email", "user_first_touch_timestamp"]
-    merged = upsert(stored, updates.select(stored.columns), ["user_id"], "updated", tie_breakers)
-    visitors = materialize(merged, "visitors")
-    table.replace(visitors.drop("outcome"))
+    """Store the newest version of every visitor. Stale and repeated updates change nothing, so reruns are safe.
+
+    The table is written once, with the ``outcome`` of this upsert as a last column.
+    """
+    stored, tie_breakers = table.read().drop("outcome"), ["email", "user_first_touch_timestamp"]
+    visitors = table.replace(upsert(stored, updates.select(stored.columns), ["user_id"], "updated", tie_breakers))
     counts = {"inserted": 0, "updated": 0, "kept": 0} | dict(visitors.groupBy("outcome").count().collect())
     log.info("upserted into %s: %s", table.path, counts)
     return VisitorUpsert(visitors, counts)

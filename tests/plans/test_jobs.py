@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import json
 from datetime import UTC, date, datetime
 
@@ -18,7 +17,7 @@ from tallyloom.sources.database import Database
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.services import RateLimit
 from tallyloom.sources.tables import CsvExport, StoredTable
-from tests.support import assert_rows, rows, table_of, write_records
+from tests.support import assert_rows, message, rows, table_of, write_records
 
 MONDAY, TUESDAY = date(2026, 6, 29), date(2026, 6, 30)
 UNLIMITED = RateLimit(requests_per_second=10**6)
@@ -39,11 +38,6 @@ def page(run_date: date, *job_ids: int, title: str = "Analyst") -> dict:
     return {"request_id": 1, "run_date": run_date, "http_status": 200, "body": body}
 
 
-def message(offset: int, **event) -> dict:
-    value = base64.b64encode(json.dumps(event).encode()).decode()
-    return {"topic": "shop", "msg_partition": 0, "msg_offset": offset, "msg_timestamp": -offset, "msg_value": value}
-
-
 def test_the_daily_load_fetches_each_advert_once_and_retries_failures(spark, tmp_path, table, skill_terms):
     def get_details(job_id: int) -> str | None:
         with open(tmp_path / "requests", "a") as requests:
@@ -54,17 +48,54 @@ def test_the_daily_load_fetches_each_advert_once_and_retries_failures(spark, tmp
     pages = table_of(spark, "job_search_pages", [page(MONDAY, 1, 1, 2), page(TUESDAY, 1, 3, 4)])
     fetch, tagger = daily_load.service_fetcher(get_details, UNLIMITED), skills.skill_tagger(skill_terms)
 
-    def run(day: date, quota: int | None = None) -> tuple:
-        return daily_load.run_daily_load(pages, day, fetch, tagger, table, str(tmp_path), quota)[:4]
+    def run(day: date) -> tuple:
+        return daily_load.run_daily_load(pages, day, fetch, tagger, table, str(tmp_path))[:4]
 
-    assert [run(MONDAY), run(MONDAY), run(TUESDAY, quota=1)] == [(2, 2, 1, 1), (2, 1, 0, 1), (3, 2, 1, 2)]
-    assert sorted((tmp_path / "requests").read_text()) == list("1223")
+    assert [run(MONDAY), run(MONDAY), run(TUESDAY)] == [(2, 2, 1, 1), (2, 1, 0, 1), (3, 2, 2, 3)]
+    assert sorted((tmp_path / "requests").read_text()) == list("12234")
     stored = table.read().select("job_id", "loaded_on", "job_description", "skills_list", "days_remaining")
-    assert_rows(stored, [(1, MONDAY, "SQL & tea", "SQL", 2), (3, TUESDAY, "SQL & tea", "SQL", 1)])
+    assert_rows(stored, [(1, MONDAY, "SQL & tea", "SQL", 2), *[(n, TUESDAY, "SQL & tea", "SQL", 1) for n in (3, 4)]])
     assert_rows(CsvExport(spark, f"{tmp_path}/new_postings_20260629_120000").read().select("job_id"), [("1",)])
     assert_rows(CsvExport(spark, f"{tmp_path}/failed_ids_20260629_120000").read(), [("2",)])
 
 
+def test_a_replay_reports_and_backs_up_each_day_also_when_it_resumes(spark, tmp_path, table, skill_terms):
+    quiet = date(2026, 7, 1)
+    pages = table_of(spark, "job_search_pages", [page(MONDAY, 1, 1, 2), page(TUESDAY, 1, 2, 3, 4), page(quiet)])
+    details = table_of(spark, "job_details", [{"job_id": job_id} for job_id in (1, 3, 4, 5)])
+
+    def replay(days) -> dict:
+        reports = daily_load.replay_daily_loads(days, details, skill_terms, table, str(tmp_path))
+        return {day: report[:4] for day, report in reports.items()}
+
+    def backup(name: str, day: date) -> list:
+        return sorted(rows(CsvExport(spark, f"{tmp_path}/{name}_{day:%Y%m%d}_120000").read().select("job_id")))
+
+    assert replay(pages) == {MONDAY: (2, 2, 1, 1), TUESDAY: (4, 3, 2, 3), quiet: (0, 0, 0, 3)}
+    assert replay(pages.where(F.col("run_date") == TUESDAY)) == {TUESDAY: (4, 1, 0, 3)}
+    assert_rows(table.read().select("job_id", "loaded_on"), [(1, MONDAY), (3, TUESDAY), (4, TUESDAY)])
+    assert [backup("new_postings", day) for day in (MONDAY, TUESDAY)] == [[("1",)], [("3",), ("4",)]]
+    assert backup("failed_ids", MONDAY) == backup("failed_ids", TUESDAY) == [("2",)]
+
+
+def test_a_replay_reads_its_inputs_equally_often_for_any_number_of_days(spark, tmp_path, skill_terms):
+    def passes_over_inputs(days: int) -> float:
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        pages = table_of(spark, "job_search_pages", [page(date(2026, 1, day + 1), day) for day in range(days)])
+        details = table_of(spark, "job_details", [{"job_id": day} for day in range(days)])
+        inputs = (df.mapInArrow(counted, df.schema) for df in (pages, details))
+        daily_load.replay_daily_loads(*inputs, skill_terms, StoredTable.scratch(spark, "postings"), str(tmp_path))
+        return rows_read.value / days
+
+    assert passes_over_inputs(2) == passes_over_inputs(8)
+
+
 def test_live_searches_report_their_failed_pages(spark):
     def fetch(keywords: str, skip: int, take: int) -> tuple[int, str | None]:
         return (200, json.dumps({"results": [{"jobId": skip, "jobTitle": keywords}]})) if skip <= take else (503, None)
@@ -129,7 +160,7 @@ def test_upserting_the_same_feed_again_gives_the_same_table(spark, table):
     feed = versions(("a", 4), ("b", 6), ("c", 1), ("c", 2))
     assert visitors.upsert_visitors(feed, table).counts == {"inserted": 1, "updated": 1, "kept": 1}
     visitors.upsert_visitors(feed, table)
-    assert_rows(table.read(), rows(versions(("a", 5), ("b", 6), ("c", 2))))
+    assert_rows(table.read().drop("outcome"), rows(versions(("a", 5), ("b", 6), ("c", 2))))
 
 
 def test_a_null_address_is_one_buyer_across_both_periods(spark):
