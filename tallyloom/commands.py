@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.trading_calendar import CALENDAR_SCHEMA, MONTH_RULES_SCHEMA
 from tallyloom.plans import find_queries
-from tallyloom.plans.accounts import raw_zone
-from tallyloom.plans.models import churn, meals
+from tallyloom.plans.accounts import raw_zone, untyped_exports
+from tallyloom.plans.live.moderation import SpamLabeller
+from tallyloom.plans.models import churn, meals, spam
 from tallyloom.plans.postings import daily_load, publishing, skills
 from tallyloom.plans.prices import summaries
-from tallyloom.plans.shop import calendar, ingest, orders, visitors
+from tallyloom.plans.shop import calendar, customers, ingest, orders, visitors
 from tallyloom.sources import commit_log, maintenance
 from tallyloom.sources.database import Database
 from tallyloom.sources.datasets import read_dataset, stream_dataset
 from tallyloom.sources.feed import line_texts, post_texts
 from tallyloom.sources.files import load_messy_csv
+from tallyloom.sources.messages import as_envelopes
 from tallyloom.sources.migration import migrate_column_names
 from tallyloom.sources.services import RateLimit
 from tallyloom.sources.tables import CsvExport, StoredTable
@@ -100,6 +102,12 @@ def load_csv(spark: SparkSession, source_csv: str, schema: str, table: str, quar
     StoredTable(spark, table).replace(rows)
 
 
+@_command
+def infer_csv(spark: SparkSession, source_csv: str, table: str, multiline: bool = False) -> None:
+    """Load CSV exports that have headers but no schema, and show the types that their content gave the columns."""
+    _deliver(untyped_exports.load_untyped_csv(source_csv, StoredTable(spark, table), multiline=multiline), None)
+
+
 @_command
 def report_commit_log(spark: SparkSession, log_json: str, table: str | None = None) -> None:
     """Report the files, rows and bytes that each version in a folder of JSON commit logs added and removed."""
@@ -123,7 +131,6 @@ def load_postings(
     details: str | None = None,
     fetcher: str | None = None,
     requests_per_second: float = 10.0,
-    request_quota: int | None = None,
 ) -> None:
     """Append the unseen adverts of one day's search pages to the advert table, and back them up.
 
@@ -139,7 +146,7 @@ def load_postings(
     responses = read_dataset(spark, pages, "job_search_pages")
     tagger = skills.skill_tagger(read_dataset(spark, skill_terms, "skill_terms"))
     postings = StoredTable(spark, table, daily_load.POSTINGS_SCHEMA)
-    daily_load.run_daily_load(responses, run_date, fetch, tagger, postings, backups, request_quota)
+    daily_load.run_daily_load(responses, run_date, fetch, tagger, postings, backups)
 
 
 @_command
@@ -194,6 +201,12 @@ def upsert_visitors(spark: SparkSession, updates: str, table: str) -> None:
     visitors.upsert_visitors(read_dataset(spark, updates, "shop_users"), stored)
 
 
+@_command
+def refresh_customers(spark: SparkSession, events: str, messages: str, users: str, exports: str, folder: str) -> None:
+    """Rebuild the event, visitor and order tables from the shop's raw feeds, and publish the customer table."""
+    customers.refresh_customers(spark, customers.ShopFeeds(events, messages, users, exports), folder)
+
+
 @_command
 def add_trading_year(spark: SparkSession, label: str, start: date, end: date, table: str, rules: str) -> None:
     """Append a year, such as '2026 - 27', to the 4-5-4 trading calendar and its table of month rules."""
@@ -219,6 +232,12 @@ def suggest_meals(spark: SparkSession, ratings: str, count: int = 3, table: str
     _deliver(meals.MealRecommender(read_dataset(spark, ratings, "meal_ratings")).for_all_diners(count), table)
 
 
+@_command
+def train_spam_filter(spark: SparkSession, posts: str, model: str) -> None:
+    """Train the spam filter on all reviewed posts, and store it as a table."""
+    spam.train_spam_filter(post_texts(read_dataset(spark, posts, "feed_posts")), StoredTable(spark, model))
+
+
 def _follow_posts(spark: SparkSession, source: str, plain_lines: bool) -> DataFrame:
     if plain_lines:
         return line_texts(spark.readStream.text(source))
@@ -254,6 +273,23 @@ def chart_hashtags(
 
 
 @_command
-def ingest_events(spark: SparkSession, source: str, folder: str, interval: str | None = None) -> None:
-    """Store each event of the messages arriving in a folder once, and quarantine unreadable messages."""
-    run_until_done(EventIngest(spark, folder).start(stream_dataset(spark, source, "event_messages"), interval))
+def label_spam(spark: SparkSession, source: str, model: str, folder: str, interval: str | None = None) -> None:
+    """Label the unreviewed posts arriving in a folder with a stored spam filter."""
+    labeller = SpamLabeller(spark, folder, StoredTable(spark, model))
+    run_until_done(labeller.start(_follow_posts(spark, source, plain_lines=False), interval))
+
+
+@_command
+def ingest_events(
+    spark: SparkSession, source: str, folder: str, interval: str | None = None, brokers: str | None = None
+) -> None:
+    """Store each event of the messages arriving in a folder once, and quarantine unreadable messages.
+
+    With brokers, the source is a Kafka topic instead. That needs Spark's Kafka connector.
+    """
+    if brokers:
+        options = {"kafka.bootstrap.servers": brokers, "subscribe": source, "startingOffsets": "earliest"}
+        envelopes = as_envelopes(spark.readStream.format("kafka").options(**options).load())
+    else:
+        envelopes = stream_dataset(spark, source, "event_messages")
+    run_until_done(EventIngest(spark, folder).start(envelopes, interval))

@@ -39,9 +39,9 @@ def sample_columns(df: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFr
     return df.select(as_columns(random.Random(seed).sample(names, min(size, len(names)))))
 
 
-def sort_columns(df: DataFrame, *, descending: bool = False) -> DataFrame:
-    """The columns in the order of their names."""
-    return df.select(as_columns(sorted(df.columns, reverse=descending)))
+def sort_columns(df: DataFrame, *, descending: bool = False, first: Sequence[str] = ()) -> DataFrame:
+    """The columns in the order of their names, after those that are to come ``first``."""
+    return df.select(as_columns([*first, *sorted(df.drop(*first).columns, reverse=descending)]))
 
 
 def insert_column(df: DataFrame, position: int, name: str, value: Column) -> DataFrame:

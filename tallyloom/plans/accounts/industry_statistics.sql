@@ -3,7 +3,6 @@ WITH accounts AS (
     SELECT industry, plan_tier, CASE WHEN isfinite(total_purchase) THEN total_purchase END AS purchase,
         CASE WHEN isfinite(num_sites) THEN num_sites END AS sites
     FROM agency_accounts
-    WHERE industry IS NOT NULL AND plan_tier IS NOT NULL
 )
 SELECT industry, plan_tier, count(*) AS row_count,
     sum(purchase) AS sum_total_purchase, avg(purchase) AS mean_total_purchase,

@@ -8,10 +8,9 @@ from tallyloom.operators.aggregates import group_statistics
 from tallyloom.operators.missing import non_finite_as_null
 from tallyloom.operators.profiling import correlations, profile, table_catalog
 from tallyloom.operators.views import SqlModel
-from tallyloom.sources.datasets import load
+from tallyloom.sources.datasets import SCHEMAS, dataset_path, load
 
 PROFILED_TABLES = ("agency_accounts", "job_details", "daily_prices")
-SHOP_TABLES = ("web_events", "event_messages", "shop_users", "shop_orders", "shop_products")
 
 PLAN_MIX = SqlModel(
     "plan_mix",
@@ -30,8 +29,8 @@ PLAN_MIX = SqlModel(
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of columns and rows of the account, advert, price and shop tables."""
-    return table_catalog({name: load(spark, data_dir, name) for name in (*PROFILED_TABLES, *SHOP_TABLES)})
+    """The number of columns and rows of every input table, as it is stored."""
+    return table_catalog({name: spark.read.parquet(dataset_path(data_dir, name)) for name in SCHEMAS})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +44,10 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum, mean, deviation and range of purchases and sites, per industry and plan."""
+    """Sum, mean, deviation and range of purchases and sites, per industry and plan, unknown ones included."""
     keys = ["industry", "plan_tier"]
     accounts = non_finite_as_null(load(spark, data_dir, "agency_accounts").select(*keys, "total_purchase", "num_sites"))
-    return group_statistics(accounts, keys, ["sum", "mean", "stddev", "min", "max"], drop_null_keys=True)
+    return group_statistics(accounts, keys, ["sum", "mean", "stddev", "min", "max"])
 
 
 def industry_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:

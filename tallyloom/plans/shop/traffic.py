@@ -19,6 +19,7 @@ from tallyloom.sources.datasets import load
 BUYING_STEPS = {"basket_adds": "basket_add", "payments": "payment", "purchases": "purchase"}
 VISIT_ORDER = ["event_timestamp", "event_name"]
 MAIN_DEVICES = ["phone", "desktop", "tablet"]
+DEVICES = [*MAIN_DEVICES, "tv", "kiosk"]
 PROMPT_PURCHASE = "3 days 12 hours"
 
 
@@ -115,11 +116,13 @@ def revenue_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_purchases_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's purchase events with one column per handheld or desktop device, and their total."""
+    """Each day's purchase events with one column per device, one each for other and unknown ones, and their total."""
+    device, labels = F.col("device"), [*DEVICES, "other_device", "no_device"]
+    label = F.when(device.isNull(), "no_device").when(device.isin(DEVICES), device).otherwise("other_device")
     purchases = load(spark, data_dir, "web_events").where(F.col("event_name") == "purchase").distinct()
-    dated = purchases.withColumn("event_date", utc_date(F.timestamp_micros("event_timestamp")))
+    dated = purchases.withColumns({"event_date": utc_date(F.timestamp_micros("event_timestamp")), "device": label})
     counts = summarize(dated, ["event_date", "device"], {"purchases": F.count("*")})
-    return unstack(counts, {"device": MAIN_DEVICES}, "purchases").withColumn("day_total", row_sum(MAIN_DEVICES))
+    return unstack(counts, {"device": labels}, "purchases").withColumn("day_total", row_sum(labels))
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

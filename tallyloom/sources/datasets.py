@@ -55,7 +55,9 @@ SCHEMAS = {
     """,
     "meal_ratings": "rating_id bigint, diner_id bigint, meal_id bigint, rating double, meal_name string",
     "documents": "doc_id bigint, text string, lang string, source string",
-    "customer": "c_custkey bigint, c_name string, c_acctbal double, c_mktsegment string",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
+    "region": "r_regionkey int, r_name string",
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,
         o_orderpriority string

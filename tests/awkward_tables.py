@@ -229,7 +229,9 @@ def awkward_tables(size: int = 150, seed: int = 0) -> dict[str, list[dict[str, A
             meal_name=TEXTS,
         ),
         "documents": table(doc_id=wide_id, text=or_else(joined(WORDS, [*SPACES, "\v", "\f"]), TEXTS)),
-        "customer": table(c_custkey=wide_id, c_acctbal=NUMBERS, c_mktsegment=TEXTS),
+        "customer": table(c_custkey=wide_id, c_nationkey=[None, 0, 1, 2, 3, 9], c_acctbal=NUMBERS, c_mktsegment=TEXTS),
+        "nation": [{"n_nationkey": key, "n_regionkey": region} for key, region in enumerate([0, 1, None, 7])],
+        "region": [{"r_regionkey": key, "r_name": name} for key, name in enumerate(["ASIA", "MIDDLE EAST"])],
         "orders": table(o_orderkey=wide_id, o_custkey=COUNTS, o_totalprice=NUMBERS, o_orderdate=order_dates),
         "lineitem": table(l_orderkey=range(size // 2), l_shipdate=order_dates),
     }
