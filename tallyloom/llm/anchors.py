@@ -115,7 +115,8 @@ def _compare(max_distance: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[
 
     pending, size = [], 0
     for batch in meetings:
-        for links in _close_pairs(Ragged.of_lists(batch["visitors"]), Ragged.of_lists(batch["residents"]), max_distance):
+        visitors, residents = Ragged.of_lists(batch["visitors"]), Ragged.of_lists(batch["residents"])
+        for links in _close_pairs(visitors, residents, max_distance):
             pending.append(links)
             size += links.shape[1]
             if size >= _PENDING_LINKS:

@@ -82,5 +82,6 @@ def _cc_wordings(conditions: str, version: str) -> list[str]:
 def standard_templates() -> list[Template]:
     """Notices and headers of the widespread software and content licenses, and the reservation of all rights."""
     wordings = _WORDINGS | {name: _gnu_wordings(*parts) for name, parts in _GNU_LICENSES.items()}
-    wordings |= {f"CC-{kind}-{number}": _cc_wordings(kind, number) for kind in _CC_COMBINATIONS for number in _CC_VERSIONS}
+    for version in _CC_VERSIONS:
+        wordings |= {f"CC-{conditions}-{version}": _cc_wordings(conditions, version) for conditions in _CC_COMBINATIONS}
     return [Template(name, text) for name, texts in wordings.items() for text in texts]

@@ -119,7 +119,7 @@ def find_license_matches(
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, *, key: str = "doc_id", **options
 ) -> DataFrame:
-    """One row for each row of ``docs``: its ``key``, the best ``license`` with its ``containment``, and all ``matches``.
+    """For each row of ``docs``: its ``key``, the best ``license`` with its ``containment``, and all ``matches``.
 
     Matches are those of :func:`find_license_matches`, ranked by containment, then shared shingles, then name. Related
     licenses have almost the same wording, so a text may match several; the one that it really states comes first. A
@@ -157,7 +157,8 @@ def _windows(worded: DataFrame, step: int) -> DataFrame:
     """A row for each window of ``words``, with its ``start`` and shingle hashes. A short one repeats its last."""
     hashed = worded.withColumn("hashes", _shingles(F.col("words"), hashed=True))
     size = F.array_size("hashes")
-    starts = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - WINDOW_SHINGLES + step - 1, F.lit(0)), F.lit(step)))
+    last_start = F.greatest(size - WINDOW_SHINGLES + step - 1, F.lit(0))
+    starts = F.when(size > 0, F.sequence(F.lit(0), last_start, F.lit(step)))
     members = {name: F.col("hashes")[F.least(F.col("start") + place, size - 1)] for place, name in enumerate(_WINDOW)}
     return hashed.withColumn("start", F.explode(starts)).withColumns(members).drop("hashes")
 

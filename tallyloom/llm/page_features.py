@@ -39,7 +39,9 @@ ROLE_WORDS = {
 _TAGS = sorted(BLOCK_TAGS | {"a", "span", "small", "time"})
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(_TAGS)}
 _ROLE_BITS = {role: 1 << place for place, role in enumerate(ROLE_WORDS, len(_TAGS))}
-_WORD_ROLES = {word + s: _ROLE_BITS[role] for role in ROLE_WORDS for word in ROLE_WORDS[role].split() for s in ("", "s")}
+_WORD_ROLES = {
+    form: _ROLE_BITS[role] for role in ROLE_WORDS for word in ROLE_WORDS[role].split() for form in (word, word + "s")
+}
 _FURNITURE = sum(_ROLE_BITS.values()) - _ROLE_BITS["story"]
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

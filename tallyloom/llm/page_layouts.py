@@ -107,14 +107,16 @@ class _Composer(random.Random):
             lambda: self._plain(lines("li"), self.choice(["ul", "ol"])): 2,
             lambda: self._plain(self.choice(["{}", "<p>{}</p>"]).format(_MARK + self._prose()), "blockquote"): 2,
             lambda: self._plain(_MARK + self._words(3, 30), "pre"): 1,
-            lambda: self._plain(self._several(1, 3, lambda: f"<tr>{lines(self.choice(['td', 'th']))}</tr>"), "table"): 1,
+            lambda: self._plain(f"<tr>{lines(self.choice(['td', 'th']))}<tr>{lines('td')}", "table"): 1,
             lambda: f"<figure><img><figcaption>{_MARK}{self._words(3, 12)}</figcaption></figure>": 1,
         }
-        parts = [self.choices(list(kinds), list(kinds.values()))[0](), self._plain(_MARK + self._prose(), self._prose_tag)]
-        return "".join(parts if parts[0].startswith("<h") else parts[::-1])
+        extra = self.choices(list(kinds), list(kinds.values()))[0]()
+        paragraph = self._plain(_MARK + self._prose(), self._prose_tag)
+        return extra + paragraph if extra.startswith("<h") else paragraph + extra
 
     def _header(self) -> str:
-        name = self._plain(self._link(1, 3) if self._chance(0.5) else self._words(1, 3), self.choice(["h1", "div", "p"]))
+        site = self._link(1, 3) if self._chance(0.5) else self._words(1, 3)
+        name = self._plain(site, self.choice(["h1", "div", "p"]))
         return self._part("header", name + self._some(0.4, lambda: self._line("header"), self._menu, self._form))
 
     def _menu(self) -> str:
@@ -164,7 +166,8 @@ class _Composer(random.Random):
 
     def _footer(self) -> str:
         def rights() -> str:
-            return self.choice(["{}", "<p>{}</p>"]).format(f"&copy; {self._words(1, 3)} {self._phrase('footer', 2, 16)}")
+            text = f"&copy; {self._words(1, 3)} {self._phrase('footer', 2, 16)}"
+            return self.choice([text, f"<p>{text}</p>"])
 
         lines = self._some(0.5, lambda: self._links(1, 3), lambda: self._line("footer")) + self._some(0.8, rights)
         return self._part("footer", lines)

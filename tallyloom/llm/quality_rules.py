@@ -44,7 +44,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
         lines = count_lines(texts)
-        return [*(row_sums(lines.counts[name], lines.per_text) for name in STATISTICS.values()), np.diff(lines.per_text)]
+        sums = [row_sums(lines.counts[name], lines.per_text) for name in STATISTICS.values()]
+        return [*sums, np.diff(lines.per_text)]
 
     schema = ", ".join(f"{name} bigint" for name in [*STATISTICS, "n_lines"])
     return with_computed(docs, [text_column(text)], compute, schema)

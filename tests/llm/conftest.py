@@ -19,7 +19,8 @@ def documents(data_dir):
 @pytest.fixture(scope="session")
 def odd_rows():
     """Rows of (row_no, doc_id, text): the odd texts, then a repeated row, a repeated id and two null ids."""
-    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (5, "another text under a used id"), (None, "no id"), (None, None)]
+    repeats = [(4, ODD_TEXTS[4]), (5, "another text under a used id")]
+    rows = [*enumerate(ODD_TEXTS), *repeats, (None, "no id"), (None, None)]
     return [(number, *row) for number, row in enumerate(rows)]
 
 

@@ -34,7 +34,7 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
 def simhash(text: str | None, size: int = 4) -> int:
     found = words((text or "").translate(_LOWER_CASE))
     shingles = windows(found, min(size, len(found))) if found else []
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(" ".join(each).encode(), seed=42).intdigest() for each in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> bit & 1) > len(hashes))
 
 

@@ -64,7 +64,8 @@ def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     text = "Ünïcode 🎉: WHAT is   two-plus-two? Well... It is\nfour."
     docs = literal_table(spark, [(0, text)], "row_no int, body string")
     benchmark = literal_table(spark, [("sum", "What is two plus two", "it is four")], "name string, q string, a string")
-    ((*_, ids, spans),) = findings(find_contamination(docs, benchmark, text="body", item_id="name", item_texts=["q", "a"]))
+    found = find_contamination(docs, benchmark, text="body", item_id="name", item_texts=["q", "a"])
+    [(*_, ids, spans)] = findings(found)
     assert ids == ["sum"] and [text[start:end] for start, end in spans] == ["WHAT is   two-plus-two", "It is\nfour"]
 
 

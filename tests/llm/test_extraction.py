@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.llm import extraction, queries
 from tallyloom.llm.lstm import UNLABELLED, BiLstm

@@ -55,7 +55,7 @@ def test_edited_copies_are_found_exactly_as_far_as_the_containment_allows(spark)
 
 
 def test_each_standard_wording_names_its_own_license_first(spark):
-    docs = literal_table(spark, [(number, each.text) for number, each in enumerate(TEMPLATES)], "doc_id int, text string")
+    docs = literal_table(spark, enumerate(each.text for each in TEMPLATES), "doc_id int, text string")
     expected = [(number, each.license, 1.0) for number, each in enumerate(TEMPLATES)]
     assert_rows(licenses.scan_licenses(docs).drop("matches"), expected)
 

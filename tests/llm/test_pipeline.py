@@ -19,7 +19,7 @@ QUESTION = prose(7000, 30)
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     languages = {number: "yb" if number % 3 == 0 else "xa" for number in CLEAN}
-    docs = [(number, prose(number, 3000 if number == 100 else 90, language), language) for number, language in languages.items()]
+    docs = [(number, prose(number, 3000 if number == 100 else 90, lang), lang) for number, lang in languages.items()]
     docs += [(number, junk(number), "xa") for number in JUNK]
     docs += [
         (NO_LETTERS, "12 345, 6789. 10 11", "xa"),

@@ -126,6 +126,8 @@ def test_held_out_labels_change_no_result(spark, labelled, tmp_path_factory):
     honest = rows(labelled.select("doc_id", "quality"))
     inverted = rows(labelled.select("doc_id", F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))))
     texts = [row[:2] for row in EXAMPLES]
-    folders = [write_corpus(tmp_path_factory.mktemp("corpus"), documents=texts, labels=each) for each in (honest, inverted)]
+    folders = [
+        write_corpus(tmp_path_factory.mktemp("corpus"), documents=texts, labels=each) for each in (honest, inverted)
+    ]
     for query in (queries.line_quality_scores, queries.quality_rule_verdicts):
         assert_rows(query(spark, folders[0]), rows(query(spark, folders[1])))

@@ -52,7 +52,8 @@ def test_any_texts_get_the_ids_of_the_library(kind, file, texts):
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_every_early_code_point_is_encoded_alike_inside_a_word(file):
     texts = [f"x {chr(point)} a{chr(point)}\n{chr(point)}{chr(point)}b." for point in range(0x600)]
-    assert encoder(bpe.TrieCodec, file).encode(pa.array(texts)).to_lists().to_pylist() == expected_ids(library(file), texts)
+    encoded = encoder(bpe.TrieCodec, file).encode(pa.array(texts))
+    assert encoded.to_lists().to_pylist() == expected_ids(library(file), texts)
 
 
 @pytest.mark.parametrize("seed", range(12))
