@@ -24,8 +24,8 @@ WORD_BITS = 7
 # The parts of a page, and the words by which tag, class, id and role names commonly announce them.
 ROLE_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb crumb pagination pager toolbar topbar toc skip",
-    "header": "header masthead banner logo branding tagline",
-    "footer": "footer foot contentinfo copyright colophon legal imprint",
+    "header": "header hdr masthead banner logo branding tagline",
+    "footer": "footer foot ftr address contentinfo copyright colophon legal imprint",
     "sidebar": "aside sidebar side complementary widget rail",
     "teaser": "related recommended popular trending teaser more share sharing social",
     "notice": "notice cookie consent gdpr alert notification popup modal dialog disclaimer paywall",
@@ -45,6 +45,11 @@ _WORD_ROLES = {
 _FURNITURE = sum(_ROLE_BITS.values()) - _ROLE_BITS["story"]
 _NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that say what stands near an element or how it is filed, such as "has-comments", and not what it is.
+_REMARK = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_][\w-]+", re.IGNORECASE)
+# The role words that are unmistakable even at the start or end of a compound such as "mainmenu".
+_STEMS = "menu|nav|footer|sidebar|cookie|advert|comment(?!ary)|widget|banner|sponsor|related|content|article"
+_COMPOUND = re.compile(f"^(?:{_STEMS})|(?:{_STEMS})s?$")
 _SPELLING = spelling(WHITE_SPACE + string.punctuation.encode(), lower_case=True)
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -142,17 +147,25 @@ class Outline:
             parent.holds_title |= node.holds_title or element.tag == "main"
 
     def _trace_paths(self) -> None:
-        elements, nodes, total = self.page.elements, self._nodes, self._nodes[0].plain
+        elements, nodes = self.page.elements, self._nodes
         for number in range(1, len(elements)):
             element, node = elements[number], nodes[number]
             bits = _element_bits(element.tag, " ".join(_NAMING_ATTRIBUTE.findall(element.attributes)))
-            # A wrapper of the whole story is no furniture, whatever it is called: <body class="has-sidebar">.
-            if element.tag in ("html", "body", "main") or (node.holds_title and 2 * node.plain > total):
+            if self._wraps_story(element.tag, node):
                 bits &= ~_FURNITURE
             node.container = elements[element.parent].box
             node.depth = nodes[element.parent].depth + (element.box == number)
             node.path = nodes[element.parent].path | bits
 
+    def _wraps_story(self, tag: str, node: _Node) -> bool:
+        """Whether an element evidently holds the whole story. It is then no furniture, whatever it is called."""
+        if tag in ("html", "body", "main") or (tag == "article" and node.holds_title):
+            return True
+        page = self._nodes[0]
+        # Some site builders put the whole page, menus included, into one form.
+        is_page_form = tag == "form" and 2 * (node.chars - node.plain) > page.chars - page.plain
+        return (node.holds_title and 2 * node.plain > page.plain) or (is_page_form and 2 * node.chars > page.chars)
+
     def _relate_to_title(self) -> set[int]:
         """Give each element the depth of its lowest ancestor that holds the title, and return those ancestors."""
         elements, nodes, around = self.page.elements, self._nodes, {0}
@@ -179,8 +192,9 @@ def block_inputs(outlines: Sequence[Outline]) -> tuple[np.ndarray, np.ndarray]:
 @functools.lru_cache(maxsize=4096)
 def _element_bits(tag: str, names: str) -> int:
     bits = _TAG_BITS.get(tag, 0) | (0 if tag == "body" else _WORD_ROLES.get(tag, 0))
-    for word in map(str.lower, _NAME_WORD.findall(names)):
-        bits |= _WORD_ROLES.get(word) or 1 << (HASHED_INPUTS.start + zlib.crc32(word.encode()) % NAME_BUCKETS)
+    for name in map(str.lower, _NAME_WORD.findall(_REMARK.sub("", names))):
+        for word in [name] if name in _WORD_ROLES else _COMPOUND.findall(name) or [name]:
+            bits |= _WORD_ROLES.get(word) or 1 << (HASHED_INPUTS.start + zlib.crc32(word.encode()) % NAME_BUCKETS)
     return bits
 
 

@@ -58,6 +58,7 @@ class _Composer(random.Random):
         self._paragraphs = paragraphs
         self._semantic, self._telling = self.choice([(1, 1), (1, 0.6), (0, 1), (0.5, 0.8), (0, 0.4), (0, 0)])
         self._prose_tag = self.choice(["p", "p", "p", "p", "div"])
+        self._styling = self.choice([0, 0, 0, 0.15, 1])
 
     def page(self) -> str:
         after = self._some(0.4, self._teasers, self._comments, self._form, self._advert)
@@ -74,8 +75,8 @@ class _Composer(random.Random):
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
     def _story(self) -> str:
-        heading = self.choice(["h1"] * 8 + ["h2", ""])
-        title = heading and self._plain(_MARK + self._words(3, 12), heading)
+        heading = self.choice(["h1"] * 7 + ["h2", "", ""])
+        title = heading and self._plain(self._main(self._words(3, 12)), heading)
         head = title + self._some(0.25, self._byline)
         if self._chance(0.25):
             head = self._part("header", head)
@@ -99,7 +100,7 @@ class _Composer(random.Random):
 
     def _passage(self) -> str:
         def lines(tag: str) -> str:
-            return self._several(2, 4, lambda: f"<{tag}>{_MARK}{self._words(1, 14)}</{tag}>")
+            return self._several(2, 4, lambda: f"<{tag}>{self._main(self._words(1, 14))}</{tag}>")
 
         kinds: dict[Callable[[], str], int] = {
             lambda: "": 24,
@@ -107,13 +108,21 @@ class _Composer(random.Random):
             lambda: self._plain(lines("li"), self.choice(["ul", "ol"])): 2,
             lambda: self._plain(self.choice(["{}", "<p>{}</p>"]).format(_MARK + self._prose()), "blockquote"): 2,
             lambda: self._plain(_MARK + self._words(3, 30), "pre"): 1,
+            lambda: self._plain(lines(self.choice(["dt", "dd"])), "dl"): 1,
             lambda: self._plain(f"<tr>{lines(self.choice(['td', 'th']))}<tr>{lines('td')}", "table"): 1,
             lambda: f"<figure><img><figcaption>{_MARK}{self._words(3, 12)}</figcaption></figure>": 1,
         }
         extra = self.choices(list(kinds), list(kinds.values()))[0]()
-        paragraph = self._plain(_MARK + self._prose(), self._prose_tag)
+        paragraph = self._plain(self._main(self._prose()), self._prose_tag if self._chance(0.97) else "div")
         return extra + paragraph if extra.startswith("<h") else paragraph + extra
 
+    def _main(self, text: str) -> str:
+        """Mark main text. Some sites wrap it in inline elements, and a few words may be one link."""
+        if len(text) < 30 and "<" not in text and self._chance(0.05):
+            return f"<a href>{_MARK}{text}</a>"
+        tag = self.choice(["span", "span", "font", "em"])
+        return self._plain(_MARK + text, tag) if self._chance(self._styling) else _MARK + text
+
     def _header(self) -> str:
         site = self._link(1, 3) if self._chance(0.5) else self._words(1, 3)
         name = self._plain(site, self.choice(["h1", "div", "p"]))
@@ -167,10 +176,10 @@ class _Composer(random.Random):
     def _footer(self) -> str:
         def rights() -> str:
             text = f"&copy; {self._words(1, 3)} {self._phrase('footer', 2, 16)}"
-            return self.choice([text, f"<p>{text}</p>"])
+            return self._plain(text, self.choice(["p", "p", "span", "small", "address"])) if self._chance(0.6) else text
 
         lines = self._some(0.5, lambda: self._links(1, 3), lambda: self._line("footer")) + self._some(0.8, rights)
-        return self._part("footer", lines)
+        return self._part("footer", lines) if self._chance(0.96) else f"<hr><address>{self._words(3, 12)}</address>"
 
     def _part(self, role: str, content: str, tag: str | None = None) -> str:
         """Put content into an element that may tell its role by its tag, by its name, by both or not at all."""
