@@ -19,8 +19,10 @@ from tallyloom.functions.values import all_of
 
 Features = Mapping[str, np.ndarray]
 
-# Every third row is set aside for pruning. If a rule fails there, the other two ways to choose that third are tried.
+# Every third row is set aside for pruning.
 _PRUNING_STEP = 3
+# A rule is grown from each of this many first conditions, since the one that gains most need not end best.
+_OPENINGS = 5
 
 
 @dataclass(frozen=True)
@@ -96,29 +98,43 @@ def _meets(conditions: Sequence[Condition], features: Features) -> np.ndarray:
 
 
 def _next_conditions(features: Features, wanted: np.ndarray) -> tuple[Condition, ...]:
-    for third in range(_PRUNING_STEP):
-        aside = np.arange(len(wanted)) % _PRUNING_STEP == third
-        grown = _grow(_subset(features, ~aside), wanted[~aside])
-        pruned = _prune(grown, _subset(features, aside), wanted[aside])
-        if pruned and _pays(pruned, features, wanted):
-            return pruned
-    return ()
+    """The most reliable of the rules that pay, counting each condition as one more error; none if no rule pays."""
 
+    def reliability(conditions: tuple[Condition, ...]) -> float:
+        inside = _meets(conditions, features)
+        return wanted[inside].sum() / (inside.sum() + len(conditions))
 
-def _grow(features: Features, wanted: np.ndarray) -> tuple[Condition, ...]:
+    aside = np.arange(len(wanted)) % _PRUNING_STEP == 0
+    growing, pruning = ((_subset(features, rows), wanted[rows]) for rows in (~aside, aside))
+    grown = (_grow(opening, *growing) for opening in _gainful_conditions(*growing)[:_OPENINGS])
+    pruned = (_tightest(_prune(conditions, *pruning)) for conditions in grown)
+    return max((each for each in pruned if each and _pays(each, features, wanted)), key=reliability, default=())
+
+
+def _grow(opening: Condition, features: Features, wanted: np.ndarray) -> tuple[Condition, ...]:
     """Add the condition with the highest information gain until only wanted rows are left."""
-    conditions = []
-    while wanted.any() and not wanted.all():
-        cuts = [_best_cut(name, values, above, wanted) for name, values in features.items() for above in (True, False)]
-        gain, _, condition = max(cuts, key=lambda cut: cut[:2])
-        if gain <= 0:
-            break
-        conditions.append(condition)
-        inside = condition.holds(features)
+    conditions, choices = [], [opening]
+    while choices:
+        conditions.append(choices[0])
+        inside = choices[0].holds(features)
         features, wanted = _subset(features, inside), wanted[inside]
+        choices = _gainful_conditions(features, wanted)
     return tuple(conditions)
 
 
+def _gainful_conditions(features: Features, wanted: np.ndarray) -> list[Condition]:
+    """The best condition of each feature and direction that gains anything, the best first."""
+    if wanted.all() or not wanted.any():
+        return []
+    cuts = [_best_cut(name, values, above, wanted) for name, values in features.items() for above in (True, False)]
+    return [condition for gain, _, condition in sorted(cuts, key=lambda cut: cut[:2], reverse=True) if gain > 0]
+
+
+def _tightest(conditions: tuple[Condition, ...]) -> tuple[Condition, ...]:
+    """Drop the conditions that a later one on the same feature implies."""
+    return tuple({(condition.feature, condition.above): condition for condition in conditions}.values())
+
+
 def _best_cut(name: str, values: np.ndarray, above: bool, wanted: np.ndarray) -> tuple[float, float, Condition]:
     """A feature's best condition with its gain and, to choose between equal gains, the width of the gap it cuts."""
     order = np.argsort(-values if above else values, kind="stable")
