@@ -93,17 +93,18 @@ def run_daily_load(
 
 
 def replay_daily_loads(
-    pages: DataFrame, details: DataFrame, skill_terms: DataFrame, table: StoredTable, backup_dir: str
+    pages: DataFrame, fetch: DetailFetcher, tagger: Tagger, table: StoredTable, backup_dir: str
 ) -> dict[date, LoadReport]:
     """Do what :func:`run_daily_load` would for every day that has captured pages, oldest first, and report each day.
 
-    Captured details never change, so an advert is stored on the first day that lists it, or never. The pages are
-    therefore parsed and the details joined only once, into one folder per day, and a day reads just its own.
+    Each unseen advert is requested once, so it is stored on the first day that lists it or fails on all. The pages are
+    parsed and the details fetched only once, into one folder per day, and a day reads just its own.
     """
     searched = _listed_adverts(pages, table)
     unseen = searched.where(F.col("loaded_on").isNull()).drop("loaded_on")
-    first_listed = details.join(summarize(unseen, ["job_id"], {"run_date": F.min("run_date")}), "job_id")
-    fetched = _DailyFolders(with_skills(first_listed, skill_tagger(skill_terms)), "fetched")
+    first_listed = summarize(unseen, ["job_id"], {"run_date": F.min("run_date")})
+    details = with_skills(fetch(first_listed.select("job_id")), tagger)
+    fetched = _DailyFolders(details.join(first_listed, "job_id"), "fetched")
     failed = _DailyFolders(unseen.join(fetched.all_days(), "job_id", "left_anti"), "failed-ids")
     # A backup holds all rows of its day, also those that an earlier, stopped replay stored.
     before = table.read() if table.exists() else literal_table(table.spark, [], POSTINGS_SCHEMA)
@@ -167,9 +168,9 @@ def _report(run_date: date, counts: Sequence[int], failed_ids: DataFrame) -> Loa
 
 def postings_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert table after replaying all captured daily loads from an empty start."""
-    inputs = load_search_pages(spark, data_dir), load_adverts(spark, data_dir), load(spark, data_dir, "skill_terms")
+    fetch, tagger = table_fetcher(load_adverts(spark, data_dir)), skill_tagger(load(spark, data_dir, "skill_terms"))
     table = StoredTable.scratch(spark, "postings", POSTINGS_SCHEMA)
-    replay_daily_loads(*inputs, table, f"{table.path}-backups")
+    replay_daily_loads(load_search_pages(spark, data_dir), fetch, tagger, table, f"{table.path}-backups")
     return table.read().select(
         "job_id", "loaded_on", "job_title", "expiration_date", "days_remaining", "full_time", "skills_list"
     )

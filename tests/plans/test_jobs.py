@@ -63,9 +63,10 @@ def test_a_replay_reports_and_backs_up_each_day_also_when_it_resumes(spark, tmp_
     quiet = date(2026, 7, 1)
     pages = table_of(spark, "job_search_pages", [page(MONDAY, 1, 1, 2), page(TUESDAY, 1, 2, 3, 4), page(quiet)])
     details = table_of(spark, "job_details", [{"job_id": job_id} for job_id in (1, 3, 4, 5)])
+    fetch, tagger = daily_load.table_fetcher(details), skills.skill_tagger(skill_terms)
 
     def replay(days) -> dict:
-        reports = daily_load.replay_daily_loads(days, details, skill_terms, table, str(tmp_path))
+        reports = daily_load.replay_daily_loads(days, fetch, tagger, table, str(tmp_path))
         return {day: report[:4] for day, report in reports.items()}
 
     def backup(name: str, day: date) -> list:
@@ -89,8 +90,9 @@ def test_a_replay_reads_its_inputs_equally_often_for_any_number_of_days(spark, t
 
         pages = table_of(spark, "job_search_pages", [page(date(2026, 1, day + 1), day) for day in range(days)])
         details = table_of(spark, "job_details", [{"job_id": day} for day in range(days)])
-        inputs = (df.mapInArrow(counted, df.schema) for df in (pages, details))
-        daily_load.replay_daily_loads(*inputs, skill_terms, StoredTable.scratch(spark, "postings"), str(tmp_path))
+        pages, details = (df.mapInArrow(counted, df.schema) for df in (pages, details))
+        fetch, tagger = daily_load.table_fetcher(details), skills.skill_tagger(skill_terms)
+        daily_load.replay_daily_loads(pages, fetch, tagger, StoredTable.scratch(spark, "postings"), str(tmp_path))
         return rows_read.value / days
 
     assert passes_over_inputs(2) == passes_over_inputs(8)

@@ -146,3 +146,23 @@ def test_adverts_are_published_to_a_database(spark, run, tables):
     database = Database.embedded(spark)
     run("publish-postings --details {data}/job_details.parquet --url " + database.url)
     assert database.row_count("postings") == load(spark, tables, "job_details").count()
+
+
+def test_an_export_without_a_schema_is_typed(run, tmp_path):
+    (tmp_path / "a.csv").write_text("id,day\n1,2026-06-30\n")
+    table = run("infer-csv --source-csv {work}/a.csv --table {work}/out")
+    assert table.read().dtypes == [("id", "int"), ("day", "date")]
+
+
+def test_customers_are_refreshed_from_the_feeds(spark, run, tmp_path):
+    feeds = {"events": "web_events", "messages": "event_messages", "users": "shop_users", "exports": "shop_orders"}
+    options = " ".join(f"--{option} {{data}}/{name}.parquet" for option, name in feeds.items())
+    run("refresh-customers --folder {work}/shop " + options)
+    assert StoredTable(spark, f"{tmp_path}/shop/customers").read().where("lifetime_value > 0").count() > 0
+
+
+def test_a_stored_spam_filter_labels_a_feed(spark, run, tmp_path):
+    run("train-spam-filter --posts {data}/feed_posts.parquet --model {work}/model")
+    run("label-spam --source {data}/feed_posts* --model {work}/model --folder {work}/job")
+    labelled = StoredTable(spark, f"{tmp_path}/job/labelled").read()
+    assert_rows(labelled.select("prediction").distinct(), [("ham",), ("spam",)])
