@@ -39,9 +39,9 @@ def sizes_of(values: pa.Array) -> np.ndarray:
     return pc.fill_null(measure(values), 0).to_numpy()
 
 
-def in_portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about :data:`PORTION_BYTES`."""
-    return (texts[rows] for rows in portions(sizes_of(texts), PORTION_BYTES))
+def in_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``portion_bytes``."""
+    return (texts[rows] for rows in portions(sizes_of(texts), portion_bytes))
 
 
 def with_computed(

@@ -41,7 +41,7 @@ from tallyloom.functions.names import as_column
 from tallyloom.llm.batches import in_portions, ship_library, text_column
 from tallyloom.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from tallyloom.llm.ragged import Ragged, offsets_of, portions
-from tallyloom.llm.tokenizer import LibraryEncoder, read_tokenizer, worker_encoder
+from tallyloom.llm.tokenizer import ENCODING_PORTION_BYTES, LibraryEncoder, read_tokenizer, worker_encoder
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_running_totals
 
@@ -189,7 +189,7 @@ def _write_shard(
     with _create(path, file) as shard:
         for batch in chain([first], batches):
             lengths = []
-            for texts in in_portions(batch["text"]):
+            for texts in in_portions(batch["text"], ENCODING_PORTION_BYTES):
                 ids = encoder.encode(texts)
                 shard.write(np.insert(ids.values.astype(f"<u{id_bytes}"), ids.offsets[1:], end_id))
                 lengths.append(ids.lengths + 1)
