@@ -7,6 +7,8 @@ columns whatever these are called, and every stage turns an empty table into an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tallyloom.llm.line_quality import fit_line_quality, score_quality
 from tallyloom.llm.queries import MIN_QUALITY_SCORE, WORD_TOKENIZER, encoding_digests, load_table, load_training_labels
 from tallyloom.llm.simhash import drop_near_duplicates
 from tallyloom.llm.training import held_out
+from tallyloom.session import build_session
 from tallyloom.sources.datasets import dataset_path, spread_if_small
 from tallyloom.workspace import materialize
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,10 +12,11 @@ from tallyloom.llm import queries
 from tallyloom.llm.automaton import Automaton
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.ragged import Ragged, offsets_of
+from tallyloom.plans import equivalent_sql
 from tallyloom.sources.literals import literal_table
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, in_row_order
-from tests.support import assert_rows
+from tests.llm.samples import ODD_TEXTS, in_row_order, write_corpus
+from tests.support import assert_matches_sql, assert_rows
 
 # Benchmark items made up for the test: short, nested, repeated, empty, and from the end of the longest text.
 ITEMS = [
@@ -89,3 +90,9 @@ def test_the_query_counts_hits_and_digests_the_items(spark, data_dir, documents)
     ]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_contamination(spark, data_dir), expected)
+
+
+def test_the_query_equals_its_sql(spark, data_dir, tmp_path):
+    query = queries.benchmark_contamination
+    for folder in (data_dir, write_corpus(tmp_path, documents=list(enumerate(ODD_TEXTS[:-1])), benchmark=ITEMS)):
+        assert_matches_sql(query(spark, folder), equivalent_sql(query), folder)

@@ -43,8 +43,9 @@ def test_each_stage_drops_its_own_cases_and_leaves_the_rest_unchanged(spark, cor
         assert set(rows(kept)) == {row for row in everything if row[0] not in dropped}
 
 
-def test_the_whole_pipeline_encodes_each_clean_document_once(spark, corpus):
-    result = rows(corpus_pipeline.run(spark, corpus).select("doc_id", "n_tokens", F.size("token_ids")))
+def test_the_whole_pipeline_encodes_each_clean_document_once(spark, corpus, tmp_path):
+    corpus_pipeline.main([corpus, str(tmp_path / "out")])
+    result = rows(spark.read.parquet(str(tmp_path / "out")).select("doc_id", "n_tokens", F.size("token_ids")))
     assert sorted(doc_id for doc_id, *_ in result) == list(CLEAN)
     assert all(count == size > 90 for _, count, size in result)
 
