@@ -19,14 +19,12 @@ from pyspark.sql import DataFrame
 from tallyloom.functions.names import as_column
 from tallyloom.llm.batches import text_column, with_computed
 from tallyloom.llm.ragged import Ragged, as_lists, offsets_of, row_sums
-from tallyloom.llm.tokenizer import ENCODING_PORTION_BYTES, PieceEncoder, read_tokenizer, worker_encoder
+from tallyloom.llm.tokenizer import ENCODING_PORTION_BYTES, PLAIN_LETTERS, PieceEncoder, read_tokenizer, worker_encoder
 from tallyloom.llm.trie import MergeTable, Trie
 from tallyloom.llm.words import as_strings
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-# Below this code point lie Latin, Greek and Cyrillic, whose letters never combine with each other when normalised.
-_PLAIN_LETTERS_END = 0x530
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -153,11 +151,11 @@ class TrieCodec(PieceEncoder):
         """Nearly every piece is a gap and some letters. Ask once what each of these becomes, not for every piece."""
         inner, self._plain_final, gaps = {}, {}, ""
         if self.cuts_texts and not any(map(str.isalpha, self._special)):
-            for letter in filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END))):
+            for letter in PLAIN_LETTERS:
                 if len(self._words(f"a{letter}a")) == 1:
                     (word,) = self._words(letter)
                     inner[letter], self._plain_final[letter] = self._spell(word, ends_word=False), self._spell(word)
             gaps = "".join(gap for gap in " \n" if len(self._words(f"{gap}a")) == 1)
             inner |= {gap: self._spell(self._words(f"{gap}a")[0][:-1], ends_word=False) for gap in gaps}
-        self._plain_inner = [inner.get(chr(point)) for point in range(_PLAIN_LETTERS_END)]
+        self._plain_inner = [inner.get(chr(point)) for point in range(ord(PLAIN_LETTERS[-1]) + 1)]
         self._plain_word = re.compile(f"[{gaps}]?[{''.join(self._plain_final)}]+" if gaps else "(?!)")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
 from abc import ABC, abstractmethod
 from itertools import chain
 from pathlib import Path
@@ -19,16 +20,17 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm.ragged import Ragged, offsets_of, row_sums
-from tallyloom.llm.words import LINE_FEED, SPACE, as_strings
+from tallyloom.llm.words import LINE_FEED, SPACE, as_strings, translate
 
 # Larger portions share more pieces. Encoding takes about 15 bytes of working memory per byte of text.
 ENCODING_PORTION_BYTES = 8 * 2**20
 
+# The Latin, Greek and Cyrillic letters that stay letters when normalised. They never combine with each other.
+PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.lower().isalpha()]
+
 _PIECES_PER_CALL = 512
-_STOPS = b".,"
 # The bytes with which a white-space character can start in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Steps of a tokenizer file that treat a word alike wherever it stands, and steps that split a text into words.
 _WORDWISE_NORMALIZERS = [
@@ -65,7 +67,14 @@ class PieceEncoder(ABC):
         self.cuts_texts = _splits_at_words(self.settings)
         self._opens_word = np.ones(256, bool)
         self._opens_word[_WHITE_SPACE_LEADS] = False
-        self._opens_word[[token["content"].encode()[0] for token in self.settings["added_tokens"]]] = False
+        special = [token["content"].encode() for token in self.settings["added_tokens"]]
+        self._opens_word[[content[0] for content in special]] = False
+        marks = set(string.punctuation.encode()) - set(b"".join(special))
+        self._is_mark = bytes(byte in marks for byte in range(256))
+        # By the last two bytes of a text, whether it ends in a plain letter.
+        self._ends_in_letter = np.zeros((256, 256), bool)
+        for letter in PLAIN_LETTERS:
+            self._ends_in_letter[..., *letter.encode()] = True
 
     @abstractmethod
     def encode_pieces(self, pieces: pa.Array) -> Ragged:
@@ -98,8 +107,8 @@ class PieceEncoder(ABC):
         is_cut = np.zeros(len(data.values) + 1, bool)
         is_cut[data.offsets] = True
         if self.cuts_texts:
-            stops = np.concatenate([np.flatnonzero(data.values == stop) for stop in _STOPS])
-            is_cut[stops[_IS_ASCII_LETTER[data.values[stops - 1]]]] = True
+            marks = np.flatnonzero(translate(data.values, self._is_mark).view(bool)[2:]) + 2
+            is_cut[marks[self._ends_in_letter[data.values[marks - 2], data.values[marks - 1]]]] = True
             is_cut |= self.before_words(data)
         cuts = np.flatnonzero(is_cut)
         coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
@@ -139,15 +148,14 @@ def _is_one_of(step: dict, *kinds: dict) -> bool:
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether no token can span the start of the last white space before a word, or a stop after a letter."""
+    """Whether no token can span the start of the last white space before a word, or of a mark after a letter."""
 
     def steps(stage: str, members: str) -> list[dict]:
         step = settings[stage]
         return step.get(members, [step]) if step else []
 
     def reaches_over_a_cut(token: dict) -> bool:
-        has_cut = any(character.isspace() or character in _STOPS.decode() for character in token["content"])
-        return has_cut or token["lstrip"] or token["rstrip"]
+        return any(map(str.isspace, token["content"])) or token["lstrip"] or token["rstrip"]
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     if not splitters or not all(_is_one_of(step, _BYTE_SPELLER) for step in splitters[1:]):

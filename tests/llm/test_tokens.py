@@ -51,7 +51,7 @@ def test_any_texts_get_the_ids_of_the_library(kind, file, texts):
 
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_every_early_code_point_is_encoded_alike_inside_a_word(file):
-    texts = [f"x {chr(point)} a{chr(point)}\n{chr(point)}{chr(point)}b." for point in range(0x600)]
+    texts = ["x {0} a{0}\n{0}{0}b. a{0}!? a{0}'s".format(chr(point)) for point in range(0x600)]
     encoded = encoder(bpe.TrieCodec, file).encode(pa.array(texts))
     assert encoded.to_lists().to_pylist() == expected_ids(library(file), texts)
 
