@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from tallyloom.functions.names import as_column
 from tallyloom.llm.batches import text_column, with_computed
 from tallyloom.llm.ragged import Ragged, as_lists, offsets_of, row_sums
-from tallyloom.llm.tokenizer import ENCODING_PORTION_BYTES, PLAIN_LETTERS, PieceEncoder, read_tokenizer, worker_encoder
+from tallyloom.llm.tokenizer import PLAIN_LETTERS, PieceEncoder, read_tokenizer, worker_encoder
 from tallyloom.llm.trie import MergeTable, Trie
 from tallyloom.llm.words import as_strings
 
+# The text whose distinct words share one trie.
+TRIE_PORTION_BYTES = 8 * 2**20
+
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
@@ -38,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFram
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [worker_encoder(TrieCodec, definition).encode(texts).to_lists()]
 
-    return with_computed(docs, [text_column(text)], compute, "token_ids array<int>", ENCODING_PORTION_BYTES)
+    return with_computed(docs, [text_column(text)], compute, "token_ids array<int>", TRIE_PORTION_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -64,7 +67,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         return [ids.to_lists(), codec.decode(ids)]
 
     schema = "token_ids array<int>, decoded string"
-    return with_computed(docs, [text_column(text)], compute, schema, ENCODING_PORTION_BYTES // 2)
+    return with_computed(docs, [text_column(text)], compute, schema, TRIE_PORTION_BYTES)
 
 
 def _read_supported(tokenizer_file: str) -> str:

@@ -11,7 +11,6 @@ import json
 import os
 import string
 from abc import ABC, abstractmethod
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +18,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallyloom.llm.batches import in_portions
 from tallyloom.llm.ragged import Ragged, offsets_of, row_sums
 from tallyloom.llm.words import LINE_FEED, SPACE, as_strings, translate
 
-# Larger portions share more pieces. Encoding takes about 15 bytes of working memory per byte of text.
-ENCODING_PORTION_BYTES = 8 * 2**20
+# Larger portions share more pieces. Encoding takes about six bytes of working memory per byte of text.
+ENCODING_PORTION_BYTES = 32 * 2**20
 
 # The Latin, Greek and Cyrillic letters that stay letters when normalised. They never combine with each other.
 PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.lower().isalpha()]
@@ -82,13 +82,14 @@ class PieceEncoder(ABC):
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; null has none."""
-        distinct, pieces = self._cut(texts)
-        return self.encode_pieces(distinct).take(pieces.values).merged(pieces.offsets)
+        ids, portions = self._encode_distinct(texts)
+        return Ragged.stacked([ids.take(pieces.values).merged(pieces.offsets) for pieces in portions])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        distinct, pieces = self._cut(texts)
-        return row_sums(self.encode_pieces(distinct).lengths[pieces.values], pieces.offsets)
+        ids, portions = self._encode_distinct(texts)
+        lengths = ids.lengths
+        return np.concatenate([row_sums(lengths[pieces.values], pieces.offsets) for pieces in portions])
 
     def before_words(self, texts: Ragged) -> np.ndarray:
         """For each byte and the end, whether it is a space or line feed directly before a word of its own text.
@@ -101,8 +102,15 @@ class PieceEncoder(ABC):
         found[texts.offsets - 1] = False
         return found
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
-        """The distinct pieces, and each text as the numbers of its pieces."""
+    def _encode_distinct(self, texts: pa.Array) -> tuple[Ragged, list[Ragged]]:
+        """The ids of each distinct piece and, in small portions, each text as the numbers of its pieces."""
+        pieces, per_text = zip(*map(self._cut, in_portions(texts)))
+        coded = pa.concat_arrays(pieces).dictionary_encode()
+        numbers = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, pieces))))
+        return self.encode_pieces(coded.dictionary), list(map(Ragged, numbers, per_text))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of the texts, and the offsets of each text's."""
         data = Ragged.of_bytes(texts)
         is_cut = np.zeros(len(data.values) + 1, bool)
         is_cut[data.offsets] = True
@@ -111,8 +119,7 @@ class PieceEncoder(ABC):
             is_cut[marks[self._ends_in_letter[data.values[marks - 2], data.values[marks - 1]]]] = True
             is_cut |= self.before_words(data)
         cuts = np.flatnonzero(is_cut)
-        coded = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
+        return Ragged(data.values, cuts).to_binary(), np.searchsorted(cuts, data.offsets)
 
 
 class LibraryEncoder(PieceEncoder):
@@ -133,8 +140,9 @@ class LibraryEncoder(PieceEncoder):
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), data.offsets))
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        rows = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in as_strings(texts)]
-        return Ragged(np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows))))
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in as_strings(texts))
+        rows = [np.array(encoding.ids, np.int32) for [encoding] in encodings]
+        return Ragged(np.concatenate([np.empty(0, np.int32), *rows]), offsets_of(list(map(len, rows))))
 
 
 @functools.lru_cache(maxsize=1)
