@@ -7,8 +7,8 @@ Distances Using MapReduce", 2014). No link is missed.
 
 The code is the perfect Hamming code of 31 bits: 2**26 anchors with radius 1. It covers each half of a fingerprint on
 its own, and the halves share the threshold: within 4 bits, the low halves differ in at most 2 or the high halves in at
-most 1. That takes about 172 visits per fingerprint, and one pair in 390,000 meets by chance. A single code for all 64
-bits would need thousands of visits to part fingerprints as well.
+most 1. That takes about 172 visits per fingerprint, and one pair in 390,000 meets by chance. To part fingerprints as
+well, a single code for all 64 bits would need over 350 visits even if it were perfect, and no such code exists.
 """
 
 from __future__ import annotations

@@ -88,7 +88,8 @@ def write_token_store(
     shards.drop("tokens_total").hint("rebalance").write.parquet(f"{path}/shards")
 
     n_parts = max(1, store.table("shards").count(), math.ceil(documents.count() / MAX_KEYS_PER_INDEX_PART))
-    firsts = documents.dropna(subset="key").groupBy("key").agg(F.min(F.struct("shard", "offset", "n_tokens")).alias("at"))
+    first_place = F.min(F.struct("shard", "offset", "n_tokens")).alias("at")
+    firsts = documents.dropna(subset="key").groupBy("key").agg(first_place)
     entries = firsts.select("at.*", *_hashed(F.col("key"), n_parts))
 
     def write_part(part: pa.Table) -> pa.Table:
@@ -118,7 +119,7 @@ class TokenStore:
         return self._read(self.table("documents").drop("file"), packed)
 
     def fetch(self, keys: DataFrame, key: str = "doc_id", *, packed: bool = False) -> DataFrame:
-        """One row for each row of ``keys`` whose key the index holds. Fingerprints tell absent keys from stored ones."""
+        """One row for each row of ``keys`` whose key the index holds. Fingerprints expose the absent keys."""
         ship_library(self.spark)
         parts = self.table("index_parts")
         n_parts = parts.agg(F.max("n_parts")).first()[0] or 1

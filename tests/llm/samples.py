@@ -56,8 +56,8 @@ ODD_TEXTS = [
     "line\nline\n\n\n \n \nline\r\nLine\nline",
     "a b c d e f g h a b c d e f g h i j",
     "x " * 50,
-    "İstanbul ΟΔΟΣ it's é ́x ǅ 🎉🎉 中文 한글 ﬁ 1234 №5, end.",
-    "no break   em 　wide \x85next \x1c\x00 nul\vtab\f",
+    "İstanbul ΟΔΟΣ it's e\u0301 \u0301x ǅ 🎉🎉 中文 한글 ﬁ 1234 №5, end.",
+    "no\xa0break \u2003 em \u3000wide \x85next \x1c\x00 nul\vtab\f",
     "a<|endoftext|> b\n\n<|endoftext|>\n<|ENDOFTEXT|>  <|startoftext|>.",
     "#*$%&|<> 100% !!! ... 42",
     "a" * 30_001,

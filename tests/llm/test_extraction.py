@@ -56,7 +56,7 @@ def article_of(source: str) -> str:
     ("source", "blocks"),
     [
         ("<P>one <B>t</B>wo\n\t<i>three</i> </p><div> </div>four<br/>five", ["one two three", "four", "five"]),
-        ("&amp;lt; &#x41;&#66;&nbsp;&nbsp;c &bogus; &#" + "9" * 5000 + ";", ["&lt; AB c &bogus; �"]),
+        ("&amp;lt; &#x41;&#66;&nbsp;&nbsp;c &bogus; &#" + "9" * 5000 + ";", ["&lt; AB c &bogus; \ufffd"]),
         ('<title>t</title><script>var a="</p>"</SCRIPT ><style>p{}</style>a<!-- <p>b -->c<svg/>d', ["acd"]),
         ("""<a title="x > y" href='>'>1 < 2 > 0</a><?pi?></>""", ["1 < 2 > 0"]),
         ('<p hidden>a</p><p style="display: none">b</p><p class="not hidden here">c', ["c"]),

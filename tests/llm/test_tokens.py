@@ -23,7 +23,7 @@ from tallyloom.sources.literals import literal_table
 from tests.llm.samples import in_row_order
 from tests.support import assert_rows, executed_plan, rows
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", " ", "　", ".", ",", "'s", "'", "the", "É", "́", "İ", "Σ", "7"]
+FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\xa0", "\u3000", ".", ",", "'s", "'", "the", "É", "\u0301", "İ", "Σ", "7"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<"]) | st.text(max_size=4), max_size=12).map("".join)
 
 
