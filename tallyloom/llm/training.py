@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import as_column
 from tallyloom.functions.values import array_literal
 from tallyloom.llm.batches import text_column
-from tallyloom.operators.joins import lookup, matching
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import top_k
 from tallyloom.workspace import materialize
 
@@ -37,7 +37,8 @@ def labelled_sample(
     """A :func:`sample` of the documents that ``labels`` marks 1 or 0. Of contradicting labels, 0 holds."""
     marks = labels.select(as_column(key).alias("key"), as_column(label).try_cast("int").alias("label"))
     texts = docs.select(as_column(key).alias("key"), text_column(text).alias("text"))
-    return sample(texts, matching(marks.where(F.col("label").isin(0, 1)), texts, ["key"]), bound)
+    verdicts = marks.where(F.col("label").isin(0, 1)).groupBy("key").agg(F.min("label").alias("label"))
+    return sample(texts, lookup(texts.select("key"), verdicts, ["key"], "inner"), bound)
 
 
 def sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, *, favour_rare: bool = False) -> DataFrame:
@@ -47,12 +48,14 @@ def sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, *, favour_ra
     on its partitioning. A key counts once, with its least label and text; null keys do not count. With
     ``favour_rare``, a label's share of the sample follows the square root of its share of the rows.
     """
-    candidates = labels.dropna().groupBy("key").agg(F.min("label").alias("label"))
-    draw = F.shiftrightunsigned(F.xxhash64("key"), 11).cast("double")
-    if favour_rare:
-        candidates = lookup(candidates, materialize(labels.groupBy("label").count(), "label-sizes"), ["label"])
-        draw = draw * F.sqrt("count")
-    drawn = top_k(candidates.withColumn("draw", draw), ["draw", "key"], bound.rows).select("key", "label", "place")
+    known = labels.dropna().withColumn("stratum", F.col("label") if favour_rare else F.lit(0))
+    strata = materialize(known.groupBy("stratum").agg(F.approx_count_distinct("key").alias("keys")), "strata")
+    luck = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
+    # Only the luckiest keys of a stratum can be drawn. With a wide margin for chance, the others are not even shuffled.
+    lucky = lookup(known, strata, ["stratum"]).where(luck * F.col("keys") <= 2 * bound.rows + 100)
+    draw = F.min(luck * F.sqrt("keys")).alias("draw")
+    candidates = lucky.groupBy("key").agg(F.min("label").alias("label"), draw)
+    drawn = top_k(candidates, ["draw", "key"], bound.rows).select("key", "label", "place")
     chosen = texts.join(F.broadcast(materialize(drawn, "sample-keys")), "key")
     rows = materialize(chosen.groupBy("place", "label").agg(F.min("text").alias("text")), "sample")
 
