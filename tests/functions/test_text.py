@@ -138,7 +138,7 @@ def test_any_mix_of_markup_and_references_is_read_as_the_plain_definition_says(s
 
 
 def test_a_reference_of_any_length_is_decoded(spark):
-    assert evaluate(spark, visible_text("x"), [f"a&#{'9' * 5000};b&#{'0' * 5000}65;"]) == ["a�bA"]
+    assert evaluate(spark, visible_text("x"), [f"a&#{'9' * 5000};b&#{'0' * 5000}65;"]) == ["a\ufffdbA"]
 
 
 def test_only_rare_references_need_python(spark):
