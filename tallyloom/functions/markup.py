@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, as_column
-from tallyloom.functions.values import any_of, array_literal, using
+from tallyloom.functions.values import array_literal
 
 # Comments, script and style elements with their content, and tags. A "<" that opens none of these is text.
 MARKUP = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>]).*?</\1\s*>|[a-z/!][^>]*+>)"
@@ -22,14 +22,15 @@ _UNCLOSED = [
     r"(?is)\A(.*</style\s*+>)|(<s)tyle(?=[\s/>])",
 ]
 
-# The entities that nearly all texts make do with, and the code points that a numeric reference gives unchanged.
+# The entities that nearly all texts make do with.
 _COMMON_ENTITIES = """
     amp lt gt quot apos nbsp pound euro copy reg trade deg middot bull hellip ndash mdash lsquo rsquo ldquo rdquo
     eacute egrave agrave ccedil auml ouml uuml szlig
 """.split()
-_PLAIN_CODE_POINTS = [(0x09, 0x0A), (0x20, 0x7E), (0xA0, 0xD7FF), (0x10000, 0x1FFFD)]
-
-_POSSIBLE_REFERENCE = "&(?:#?[A-Za-z0-9]{2,}+;?|#[0-9]?;?|[A-Za-z]?<)"
+# Numbers that stand for their own code point: printable ASCII, most of the basic plane from U+00A0 on, and emoji.
+_DECIMAL = r"3[2-9]|[4-9]\d|1[016-9]\d|12[0-6]|[2-9]\d\d|[1-9]\d{3}|[1-4]\d{4}|12\d{4}"
+_HEXADECIMAL = r"(?i:[2-6a-f][\da-f]|7[\da-e]|[1-9a-f][\da-f]{2}|[1-9a-c][\da-f]{3}|1f[\da][\da-f]{2})"
+_COMMON_REFERENCE = f"(?:{'|'.join(_COMMON_ENTITIES)}|#0{{0,3}}(?:{_DECIMAL})|#[xX]0{{0,3}}{_HEXADECIMAL});"
 # Eight significant digits are already beyond the last code point, and decode to U+FFFD like any longer number.
 _LONG_NUMBER = "(&#)(?=[0-9]{9})0*([0-9]{1,8})[0-9]*"
 
@@ -56,8 +57,7 @@ def unescape(text: str) -> str:
 
 def has_rare_references(text: ColumnLike) -> Column:
     """Whether a text may hold, with or without its markup, a character reference that the JVM is not taught here."""
-    candidates = F.regexp_extract_all(as_column(text), F.lit(_POSSIBLE_REFERENCE), 0)
-    return F.exists(candidates, lambda reference: _common_character(reference).isNull())
+    return as_column(text).rlike(f"&(?!{_COMMON_REFERENCE})(?:[#<]|[A-Za-z][A-Za-z0-9<])")
 
 
 def decode_entities(text: ColumnLike) -> Column:
@@ -78,25 +78,17 @@ def _decoded(text: Column, is_rare: Column) -> Column:
     def decode_any(texts: pd.Series) -> pd.Series:
         return texts.map(html.unescape, na_action="ignore")
 
-    def decode_start(piece: Column) -> Column:
-        end = F.instr(piece, ";")
-        character = using(F.left(piece, end), _common_character)
-        return F.coalesce(F.concat(character, F.substr(piece, end + 1)), piece)
-
     in_python = F.pandas_udf(decode_any, "string")(F.when(is_rare, F.regexp_replace(text, _LONG_NUMBER, "$1$2")))
-    return F.coalesce(in_python, F.array_join(F.transform(F.split(text, "(?=&[#A-Za-z0-9]{2,8};)"), decode_start), ""))
-
-
-def _common_character(reference: Column) -> Column:
-    """What a whole reference such as ``&amp;`` or ``&#xE9;`` stands for; null for any other text."""
-    known = [f"&{name};" for name in _COMMON_ENTITIES]
-    named = F.map_from_arrays(array_literal(known, "string"), array_literal(map(html.unescape, known), "string"))
-    digits = F.btrim(reference, F.lit("&#xX;"))
-    decimal = F.when(reference.rlike(r"\A&#[0-9]{1,7};"), digits)
-    number = decimal.when(reference.rlike(r"\A&#[xX][0-9A-Fa-f]{1,6};"), F.conv(digits, 16, 10)).cast("int")
-
-    def character(point: Column) -> Column:
-        is_plain = any_of(point.between(low, high) for low, high in _PLAIN_CODE_POINTS)
-        return F.when(is_plain, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
-
-    return F.coalesce(F.try_element_at(named, reference), using(number, character))
+    # A reference in front makes every piece start with one. Its character is cut off again at the end.
+    pieces = F.split(F.concat(F.lit("amp;"), text), f"&(?={_COMMON_REFERENCE})")
+    return F.coalesce(in_python, F.substr(F.array_join(F.transform(pieces, _decode_start), ""), F.lit(2)))
+
+
+def _decode_start(piece: Column) -> Column:
+    """A text that starts with a common reference less its ampersand, such as ``#xE9;``, with the character instead."""
+    characters = (html.unescape(f"&{name};") for name in _COMMON_ENTITIES)
+    named = F.map_from_arrays(array_literal(_COMMON_ENTITIES, "string"), array_literal(characters, "string"))
+    name = F.substring_index(piece, ";", 1)
+    digits = F.when(name.rlike("[xX]"), F.substr(name, F.lit(3))).otherwise(F.conv(F.substr(name, F.lit(2)), 10, 16))
+    character = F.coalesce(F.try_element_at(named, name), F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32"))
+    return F.concat(character, F.substr(piece, F.instr(piece, ";") + 1))

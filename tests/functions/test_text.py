@@ -137,6 +137,12 @@ def test_any_mix_of_markup_and_references_is_read_as_the_plain_definition_says(s
     assert evaluate(spark, visible_text("x"), texts) == [html.unescape(re.sub(MARKUP, "", text)) for text in texts]
 
 
+def test_every_numeric_reference_gives_the_character_that_html_defines(spark):
+    points = [*range(0x400), *range(0x400, 0x20100, 13)]
+    references = [form.format(point) for point in points for form in ("&#{};", "&#x{:X};", "&#X0{:x};")]
+    assert evaluate(spark, visible_text("x"), references) == list(map(html.unescape, references))
+
+
 def test_a_reference_of_any_length_is_decoded(spark):
     assert evaluate(spark, visible_text("x"), [f"a&#{'9' * 5000};b&#{'0' * 5000}65;"]) == ["a\ufffdbA"]
 
