@@ -36,8 +36,7 @@ def suggest(
     """
     longest = top_k(model.items, [dot(F.col("traits"), F.col("traits"), model.rank).desc(), "item"], showcase_items)
     showcase = materialize(longest.select("item", "traits", F.lit(0).alias("shelf")), "showcase")
-    everyone = materialize(model.users.withColumn("shelf", F.lit(0)), "visits")
-    found = _best_on_shelves(everyone, showcase, rated, n)
+    found = _best_on_shelves(model.users.withColumn("shelf", F.lit(0)), showcase, rated, n)
     others = not_matching(model.items, showcase, ["item"])
     if not others.isEmpty():
         found = materialize(found, "suggestions")

@@ -17,13 +17,15 @@ from tallyloom.streaming import runner
 from tallyloom.workspace import cached
 
 EVENT_IDENTITY = ["user_id", "event_timestamp", "event_name"]
+# Events come up to a day late, and a batch adds a file to every folder that it touches.
+HOURS_PER_FOLDER = 6
 
 
 @dataclass(frozen=True)
 class EventIngest:
     """Stores each event once, however often and however late it is sent, and quarantines unreadable messages.
 
-    A batch is checked against the stored events of its own hours, so the job remembers no keys between batches.
+    A batch is checked against the stored events of its own time span, so the job remembers no keys between batches.
     """
 
     spark: SparkSession
@@ -32,8 +34,8 @@ class EventIngest:
     @cached_property
     def events(self) -> StoredTable:
         """The typed, nested event table."""
-        schema = f"{messages.EVENT_SCHEMA}, {runner.HOUR_FOLDER} bigint"
-        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.HOUR_FOLDER,))
+        schema = f"{messages.EVENT_SCHEMA}, {runner.PERIOD_FOLDER} bigint"
+        return StoredTable(self.spark, f"{self.folder}/events", schema, (runner.PERIOD_FOLDER,))
 
     @cached_property
     def quarantine(self) -> StoredTable:
@@ -66,10 +68,11 @@ class EventIngest:
 
 
 def _unseen(events: DataFrame, writer: BatchWriter) -> DataFrame:
-    """The events that are not stored yet, each once, gathered by hour so that a batch adds few files to each."""
-    arrived = events.withColumn(runner.HOUR_FOLDER, runner.hour_slot(F.timestamp_micros("event_timestamp")))
-    stored = runner.read_same_hours(writer, arrived, "event_timestamp")
-    # An anti join would shuffle whole hours. Cutting them to the batch's keys lets Spark broadcast a small batch.
+    """The events that are not stored yet, each once, gathered by period so that a batch adds few files to each."""
+    period = runner.period_slot(F.timestamp_micros("event_timestamp"), HOURS_PER_FOLDER)
+    arrived = events.withColumn(runner.PERIOD_FOLDER, period)
+    stored = runner.read_same_periods(writer, arrived, "event_timestamp")
+    # An anti join would shuffle whole periods. Cutting them to the batch's keys lets Spark broadcast a small batch.
     known = matching(stored, arrived, EVENT_IDENTITY, null_safe=True)
     unseen = not_matching(messages.first_arrivals(arrived, EVENT_IDENTITY), known, EVENT_IDENTITY, null_safe=True)
-    return unseen.hint("rebalance", runner.HOUR_FOLDER)
+    return unseen.hint("rebalance", runner.PERIOD_FOLDER)
