@@ -12,7 +12,7 @@ from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover, Tokenize
 from pyspark.sql import functions as F
 
 from tallyloom.functions import strings, tokens
-from tallyloom.functions.markup import MARKUP, has_rare_references, visible_text
+from tallyloom.functions.markup import MARKUP, decode_entities, has_rare_references, visible_text
 from tallyloom.functions.names import require_distinct_names, snake_case
 from tallyloom.sources.literals import literal_table
 from tests.support import evaluate, rows
@@ -140,7 +140,7 @@ def test_any_mix_of_markup_and_references_is_read_as_the_plain_definition_says(s
 def test_every_numeric_reference_gives_the_character_that_html_defines(spark):
     points = [*range(0x400), *range(0x400, 0x20100, 13)]
     references = [form.format(point) for point in points for form in ("&#{};", "&#x{:X};", "&#X0{:x};")]
-    assert evaluate(spark, visible_text("x"), references) == list(map(html.unescape, references))
+    assert evaluate(spark, decode_entities("x"), references) == list(map(html.unescape, references))
 
 
 def test_a_reference_of_any_length_is_decoded(spark):
