@@ -94,7 +94,7 @@ def test_the_field_learns_from_the_features_of_both_neighbours():
 
 def test_lines_get_their_own_labels_and_weigh_by_length(spark, labelled):
     good, bad = prose(900, 60).replace("\n", " "), junk(903).replace("\n", " ")
-    mixed = [(number, f"{prose(number, 9)}\n{text}\n{prose(-number, 9)}", label) for number, text, label in EXAMPLES]
+    mixed = [(n, f"{prose(n + 1000, 9)}\n{text}\n{prose(n + 2000, 9)}", label) for n, text, label in EXAMPLES]
     model = line_quality.fit_line_quality(literal_table(spark, mixed, labelled.schema), labelled)
     lines = [good, bad, "", prose(901, 30).replace("\n", " ")]
     scored = line_quality.score_quality(literal_table(spark, [("\n".join(lines),)], "text string"), model).first()
