@@ -67,7 +67,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         return [ids.to_lists(), codec.decode(ids)]
 
     schema = "token_ids array<int>, decoded string"
-    return with_computed(docs, [text_column(text)], compute, schema, TRIE_PORTION_BYTES)
+    # Decoding needs as much memory again, so the portions are halved.
+    return with_computed(docs, [text_column(text)], compute, schema, TRIE_PORTION_BYTES // 2)
 
 
 def _read_supported(tokenizer_file: str) -> str:
