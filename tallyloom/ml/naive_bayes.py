@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import as_column, as_columns
 from tallyloom.functions.statistics import total
 from tallyloom.ml.text import inverse_document_frequency, term_counts, term_statistics
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup_optional
 from tallyloom.sources.literals import literal_table
 from tallyloom.sources.tables import StoredTable
 from tallyloom.workspace import materialize
@@ -91,7 +91,7 @@ class NaiveBayesModel:
         """Replace the ``terms`` column by the likeliest label. The other columns together must identify a row."""
         others = [column for column in df.columns if column != terms]
         weights = self.term_weights.select("term", F.struct("*").alias("_weights"))
-        counted = lookup(term_counts(df, terms, others, keep_empty=True), weights, ["term"])
+        counted = lookup_optional(term_counts(df, terms, others, keep_empty=True), weights, ["term"])
         idf = F.col("_weights.idf")
         options = []
         for index, known in enumerate(self.classes):

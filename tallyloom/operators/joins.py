@@ -43,6 +43,18 @@ def lookup(
     return df.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_optional(df: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` by a key that many rows lack.
+
+    Null is then the hottest key of all, although it matches nothing. So such rows are shuffled by their source task.
+    Later filters do not move below this join: apply them to ``df`` first.
+    """
+    _require_keys(on)
+    lane = F.when(all_of(key.isNotNull() for key in as_columns(on)), -1).otherwise(F.spark_partition_id())
+    keyed = table.withColumn("_null_lane", lane).where(F.col("_null_lane") < 0)
+    return lookup(df.withColumn("_null_lane", lane), keyed, [*on, "_null_lane"]).drop("_null_lane")
+
+
 def matching(df: DataFrame, other: DataFrame, on: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``other``."""
     return lookup(df, other.select(as_columns(on)).distinct(), on, "left_semi", null_safe=null_safe)

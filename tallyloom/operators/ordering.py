@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, as_column, as_columns
 from tallyloom.functions.values import array_literal
-from tallyloom.operators.joins import lookup, merge
+from tallyloom.operators.joins import lookup, lookup_optional, merge
 from tallyloom.workspace import concurrently, materialize
 
 # Up to this many rows, every task keeps its best ones in memory and a single task merges them.
@@ -98,7 +98,7 @@ def with_average_ranks(df: DataFrame, value: str, ascending: str, descending: st
     ranks = with_running_totals(counts, [], [value], ["_ties"]).select(
         as_column(value), rank.alias(ascending), (F.col("_ties_total") + 1 - rank).alias(descending)
     )
-    return lookup(df, ranks, [value])
+    return lookup_optional(df, ranks, [value])
 
 
 def top_k(df: DataFrame, order: Sequence[ColumnLike], k: int, place: str = "place") -> DataFrame:

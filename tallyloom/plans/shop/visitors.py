@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.changes import upsert
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup_optional
 from tallyloom.operators.rows import lookup_labels
 from tallyloom.sources.datasets import load
 from tallyloom.sources.tables import StoredTable
@@ -41,7 +41,7 @@ def upsert_visitors(updates: DataFrame, table: StoredTable) -> VisitorUpsert:
 
 def with_visitor(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Add the ``user_id`` behind each order's ``email``. Visitors may share an address; the least id stands for it."""
-    return lookup(orders, summarize(users, ["email"], {"user_id": F.min("user_id")}), ["email"])
+    return lookup_optional(orders, summarize(users, ["email"], {"user_id": F.min("user_id")}), ["email"])
 
 
 def shop_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import joins
 from tallyloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyloom.sources.literals import literal_table
-from tests.support import assert_rows, records_of, settings
+from tests.support import STRESS_SETTINGS, assert_rows, records_of, settings
 
 
 @pytest.fixture
@@ -44,6 +44,21 @@ def test_lookups_neither_drop_nor_multiply_rows(table, sales, regions, null_safe
     assert_rows(joins.not_matching(table, repeated, ["shop"], null_safe=null_safe), records_of(sales[~is_known]))
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_an_optional_key_gives_the_rows_of_a_plain_lookup(table, sales, regions):
+    expected = sales.assign(region=[{"hot": "north"}.get(shop) for shop in sales.shop])
+    assert_rows(joins.lookup_optional(table, regions, ["shop"]), records_of(expected))
+
+
+def test_rows_without_a_key_are_shared_between_tasks(spark, regions):
+    visits = spark.range(0, 6400, numPartitions=64).select(F.when(F.col("id") % 100 == 0, "hot").alias("shop"))
+    with settings(spark, STRESS_SETTINGS):
+        placed = joins.lookup_optional(visits, regions, ["shop"]).groupBy(F.spark_partition_id())
+        _, sizes, matches = zip(*placed.agg(F.count("*"), F.count("region")).collect())
+    assert (sum(sizes), sum(matches)) == (6400, 64)
+    assert max(sizes) < 6400 / 3
+
+
 @pytest.mark.usefixtures("either_scale")
 def test_a_salted_join_makes_every_match_once(table, sales):
     known = sales[["shop", "day"]].dropna()
