@@ -5,6 +5,7 @@ Ratings are tables of ``user``, ``item`` and ``rating``, without nulls. Ids are
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, normal
-from tallyloom.operators.aggregates import summarize
 from tallyloom.operators.joins import lookup
-from tallyloom.workspace import materialize
+from tallyloom.operators.skew import find_hot_keys, fingerprint
+from tallyloom.workspace import concurrently, materialize
 
 SIDES = ("user", "item")
 VECTOR_OF = {"user": "taste", "item": "traits"}
@@ -59,32 +60,78 @@ class Factoriser:
 
     def fit(self, ratings: DataFrame) -> Factorisation:
         """Factorise all the ratings. The vectors of every half round are written to the shared folder."""
+        if self.iterations < 1:
+            raise ValueError("a factorisation needs at least one round")
+        hot_users, hot_items = concurrently(ratings.sparkSession, lambda side: _hot_ids(ratings, side), SIDES)
         quirks = [STARTING_SPREAD * normal("user", self.seed, f"taste{axis}") for axis in range(1, self.rank)]
-        start = ratings.select("user").distinct().withColumn("taste", F.array(F.lit(1.0), *quirks))
-        users = materialize(start, "tastes")
+        with_tastes = ratings.withColumn("taste", F.array(F.lit(1.0), *quirks))
         for _ in range(self.iterations):
-            items = materialize(self.solve(ratings, "item", users), "traits")
-            users = materialize(self.solve(ratings, "user", items), "tastes")
+            items = materialize(self._regress(with_tastes, "item", "taste", hot_items), "traits")
+            with_traits = lookup(ratings, items, ["item"], "inner")
+            users = materialize(self._regress(with_traits, "user", "traits", hot_users), "tastes")
+            with_tastes = lookup(ratings, users, ["user"], "inner")
         return Factorisation(users, items, self.rank)
 
     def solve(self, ratings: DataFrame, side: str, fixed: DataFrame) -> DataFrame:
-        """The best vector for each ``user`` or ``item``, given the ``fixed`` vectors of the other side.
-
-        Every task sums its own part of the normal equations, so a hot id costs no more than another.
-        """
+        """The best vector for each ``user`` or ``item``, given the ``fixed`` vectors of the other side."""
         [other] = set(SIDES) - {side}
-        rank, regularisation, vector = self.rank, self.regularisation, VECTOR_OF[other]
-        # The upper triangle of the equations, with their right side as one more column.
-        rows, columns = np.triu_indices(rank, m=rank + 1)
-        factors = [*(f"{vector}[{axis}]" for axis in range(rank)), "rating"]
-        means = ", ".join(f"sum({factors[row]} * {factors[column]}) / count(*)" for row, column in zip(rows, columns))
-
-        def solution(cells: pa.Array) -> pa.Array:
-            equations = np.zeros((len(cells), rank + 1, rank + 1))
-            triangles = cells.flatten().to_numpy().reshape(-1, len(rows))
-            equations[:, rows, columns] = equations[:, columns, rows] = triangles
-            vectors = np.linalg.solve(equations[:, :-1, :-1] + regularisation * np.eye(rank), equations[:, :-1, -1:])
-            return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * rank, vectors.ravel())
-
-        solved = F.arrow_udf(solution, "array<double>")(F.expr(f"array({means})"))
-        return summarize(lookup(ratings, fixed, [other], "inner"), [side], {VECTOR_OF[side]: solved})
+        joined = lookup(ratings, fixed, [other], "inner")
+        return self._regress(joined, side, VECTOR_OF[other], _hot_ids(ratings, side))
+
+    def _regress(self, ratings: DataFrame, side: str, vector: str, hot_ids: list[int] | None) -> DataFrame:
+        examples = ratings.select(F.col(side).cast("bigint"), vector, "rating").toDF("id", "inputs", "target")
+        return ridge_per_id(examples, self.rank, self.regularisation, hot_ids).toDF(side, VECTOR_OF[side])
+
+
+def _hot_ids(ratings: DataFrame, side: str) -> list[int] | None:
+    return find_hot_keys(ratings, [F.col(side).cast("bigint")])
+
+
+def ridge_per_id(examples: DataFrame, rank: int, penalty: float, hot_ids: list[int] | None) -> DataFrame:
+    """For each ``id``, the ``weights`` that best give its rows' ``target`` from their ``rank`` ``inputs``.
+
+    An id's rows stream through a task that sums their normal equations, so memory does not depend on their number.
+    The rows are shuffled rather than their products, which are several times larger. The ``hot_ids``, as
+    ``find_hot_keys`` lists them, are first summed in parts, one for each source task. The sums are the same.
+    """
+    # The upper triangle of the equations, with their right side as one more column.
+    rows, columns = np.triu_indices(rank, m=rank + 1)
+
+    def as_batch(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * values.shape[1], values.ravel())
+        return pa.record_batch([ids, lists], ["id", "values"])
+
+    def products(values: np.ndarray) -> np.ndarray:
+        """Each example's terms of the equations, and a 1 that counts it."""
+        return np.column_stack([values[:, rows] * values[:, columns], np.ones(len(values))])
+
+    def solutions(sums: np.ndarray) -> np.ndarray:
+        equations = np.zeros((len(sums), rank + 1, rank + 1))
+        equations[:, rows, columns] = equations[:, columns, rows] = sums[:, :-1] / sums[:, -1:]
+        return np.linalg.solve(equations[:, :-1, :-1] + penalty * np.eye(rank), equations[:, :-1, -1:])[..., 0]
+
+    def sum_by_id(dealt: DataFrame, before: Callable = np.asarray, after: Callable = np.asarray) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids = sums = None
+            for batch in filter(len, batches):
+                next_ids, starts = np.unique(batch["id"].to_numpy(), return_index=True)
+                values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+                next_sums = np.add.reduceat(before(values), starts)
+                if ids is not None:
+                    if ids[-1] == next_ids[0]:
+                        next_sums[0] += sums[-1]
+                        ids, sums = ids[:-1], sums[:-1]
+                    yield as_batch(ids, after(sums))
+                ids, sums = next_ids, next_sums
+            if ids is not None:
+                yield as_batch(ids, after(sums))
+
+        in_order = dealt.select("id", "values").sortWithinPartitions("id")
+        return in_order.mapInArrow(run, "id bigint, values array<double>")
+
+    terms = examples.select("id", F.concat("inputs", F.array(F.col("target").cast("double"))).alias("values"))
+    if hot_ids == []:
+        return sum_by_id(terms.repartition("id"), products, solutions).toDF("id", "weights")
+    is_hot = F.lit(True) if hot_ids is None else fingerprint(["id"]).isin(hot_ids)
+    dealt = terms.withColumn("lane", F.when(is_hot, F.spark_partition_id())).repartition("id", "lane")
+    return sum_by_id(sum_by_id(dealt, before=products).repartition("id"), after=solutions).toDF("id", "weights")

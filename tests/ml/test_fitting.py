@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tallyloom.ml import classification, evaluation, recommendation
 from tallyloom.ml.clustering import fit_kmeans
 from tallyloom.ml.encoding import with_feature_vector
-from tallyloom.ml.factorisation import Factorisation, Factoriser
+from tallyloom.ml.factorisation import Factorisation, Factoriser, ridge_per_id
 from tallyloom.ml.item_tree import ItemTree
 from tallyloom.ml.regression import fit_linear
 from tallyloom.ml.synthetic import gaussian_classes, linear_target
+from tallyloom.operators.skew import fingerprint
 from tallyloom.sources.literals import literal_table
 from tests.support import STRESS_SETTINGS, assert_rows, by_key, rows, settings
 
@@ -141,6 +142,21 @@ def test_a_factorisation_recovers_planted_ratings_and_suggests_the_same_under_an
         assert_rows(recommendation.suggest(refitted, skewed_ratings, 3), expected)
 
 
+@pytest.mark.parametrize("split", ["no id", "the hot id", "all ids"])
+def test_equations_are_summed_across_batches_and_tasks(spark, split):
+    random = np.random.default_rng(0)
+    ids, values = random.integers(-9, 9, 300) * (random.random(300) > 1 / 3), random.normal(size=(300, 3))
+    records = zip(ids.tolist(), values[:, :2].tolist(), values[:, 2].tolist())
+    examples = literal_table(spark, records, "id bigint, inputs array<double>, target double").repartition(5)
+    hot_ids = {"no id": [], "the hot id": list(spark.range(1).select(fingerprint(["id"])).first()), "all ids": None}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        fitted = rows(ridge_per_id(examples, 2, 0.1, hot_ids[split]))
+    assert sorted(id_ for id_, _ in fitted) == sorted(set(ids))
+    for id_, weights in fitted:
+        inputs, targets = values[ids == id_, :2], values[ids == id_, 2]
+        assert np.allclose((inputs.T @ inputs + 0.1 * len(inputs) * np.eye(2)) @ weights, inputs.T @ targets)
+
+
 def test_summed_equations_give_the_vectors_of_spark_ml(skewed_ratings):
     ratings = skewed_ratings.withColumn("user", F.col("user") - 2**53)
     theirs = ALS(rank=3, maxIter=2, regParam=0.01, numUserBlocks=1, numItemBlocks=1).fit(ratings)
