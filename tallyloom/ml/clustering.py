@@ -14,7 +14,7 @@ from tallyloom.functions.draws import DEFAULT_SEED
 from tallyloom.functions.names import as_columns
 from tallyloom.ml.encoding import with_feature_vector
 from tallyloom.sources.literals import literal_table
-from tallyloom.workspace import concurrently, materialize
+from tallyloom.workspace import cached, concurrently, materialize
 
 MAX_PASSES = 100
 
@@ -56,13 +56,13 @@ def fit_kmeans(
 ) -> list[Clustering]:
     """Cluster complete rows for each ``k``, until no centre moves further than ``tolerance``.
 
-    One start can get stuck, so each ``k`` keeps the cheapest of several. All fits run side by side on one written
-    copy of the features.
+    One start can get stuck, so each ``k`` keeps the cheapest of several. All fits run side by side on one cached
+    copy of the features, whose lost blocks are read again from the shared folder.
     """
     written = materialize(df.select(as_columns(features)), "points")
     if written.isEmpty():
         return [Clustering(features, k, [], [0] * k, 0.0) for k in ks]
-    points = with_feature_vector(written, features)
+    points = with_feature_vector(written, features).select("features")
 
     def fit(attempt: tuple[int, int]) -> Clustering:
         k, start = attempt
@@ -71,7 +71,8 @@ def fit_kmeans(
         sizes = sorted(model.summary.clusterSizes, reverse=True)
         return Clustering(features, k, centres, sizes, model.summary.trainingCost)
 
-    fitted = concurrently(df.sparkSession, fit, product(ks, range(starts)))
+    with cached(points):
+        fitted = concurrently(df.sparkSession, fit, product(ks, range(starts)))
     return [min((each for each in fitted if each.k == k), key=lambda each: each.cost) for k in ks]
 
 
