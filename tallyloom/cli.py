@@ -36,16 +36,28 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
+def add_commands(add_parser: Callable[..., argparse.ArgumentParser], commands: Sequence[Callable]) -> None:
+    """Make a subcommand of each function, whose parameters after the session become its options."""
+    for command in commands:
+        name, description = command.__name__.replace("_", "-"), inspect.getdoc(command)
+        subcommand = add_parser(name, help=_summary(command), description=description)
+        subcommand.set_defaults(command=command)
+        _add_options(subcommand, command)
+
+
+def run_command(command: Callable, **options) -> None:
+    """Run a subcommand in a session of its own name. Jobs report their counts and metrics to the log."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    command(build_session(f"tallyloom {command.__name__}"), **options)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Run Tallyloom's queries and jobs on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
-    for command in COMMANDS:
-        name, description = command.__name__.replace("_", "-"), inspect.getdoc(command)
-        subcommand = subcommands.add_parser(name, help=_summary(command), description=description)
-        subcommand.set_defaults(command=command)
-        _add_options(subcommand, command)
+    add_commands(subcommands.add_parser, COMMANDS)
     return parser
 
 
@@ -58,12 +70,9 @@ def print_queries() -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand. Jobs report their counts and metrics to the log."""
+    """Run one subcommand."""
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    if command is None:
+    if options["command"] is None:
         print_queries()
-        return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tallyloom").setLevel(logging.INFO)
-    command(build_session(f"tallyloom {command.__name__}"), **options)
+    else:
+        run_command(**options)
