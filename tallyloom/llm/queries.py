@@ -128,11 +128,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, fetch each by its key, and report its position, length and checksum.
 
-    Every row of a repeated id reports the first of them, and a row without an id is written but cannot be fetched.
+    Every row reports its own ids, also if its id is null or repeated.
     """
     docs = load_table(spark, data_dir, "documents")
     store = write_token_store(docs, new_folder(spark, "token-store"), BYTE_TOKENIZER, end_id=END_OF_DOCUMENT_ID)
-    fetched = store.fetch(store.table("documents"), "key", packed=True)
+    fetched = store.fetch_all(packed=True)
     return fetched.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -120,13 +120,29 @@ class TokenStore:
 
     def fetch(self, keys: DataFrame, key: str = "doc_id", *, packed: bool = False) -> DataFrame:
         """One row for each row of ``keys`` whose key the index holds. Fingerprints expose the absent keys."""
+        return self._read(self._look_up(keys, key), packed)
+
+    def fetch_all(self, *, packed: bool = False) -> DataFrame:
+        """The rows of :meth:`scan`, but with every key fetched through the index, which puts all of it to the test.
+
+        Only the rows that no key leads to are read by their places: those of null, and the later ones of a key.
+        """
+        documents = self.table("documents").drop("file")
+        if self.table("index_parts").agg(F.sum("n_keys")).first()[0] == documents.count():
+            return self.fetch(documents, "key", packed=packed)
+        place = F.struct("shard", "offset")
+        firsts = documents.groupBy("key").agg(F.min(place).alias("first"))
+        unindexed = lookup(documents, firsts, ["key"]).where(~place.eqNullSafe(F.col("first"))).drop("first")
+        return self._read(self._look_up(firsts, "key").unionByName(unindexed), packed)
+
+    def _look_up(self, keys: DataFrame, key: str) -> DataFrame:
         ship_library(self.spark)
         parts = self.table("index_parts")
         n_parts = parts.agg(F.max("n_parts")).first()[0] or 1
         asked = keys.select(as_column(key).alias("key"), *_hashed(as_column(key), n_parts)).dropna(subset="key")
         routed = lookup(asked, parts, ["part"], "inner").hint("rebalance", "part").sortWithinPartitions("part")
         schema = f"key {asked.schema['key'].dataType.simpleString()}, {_PLACE}"
-        return self._read(routed.mapInArrow(functools.partial(_locate, self.path), schema), packed)
+        return routed.mapInArrow(functools.partial(_locate, self.path), schema)
 
     def _read(self, places: DataFrame, packed: bool) -> DataFrame:
         ship_library(self.spark)

@@ -15,6 +15,7 @@ from tallyloom.llm.queries import BYTE_TOKENIZER
 from tallyloom.llm.token_store import TokenReader, write_token_store
 from tallyloom.llm.tokenizer import read_tokenizer
 from tallyloom.sources.literals import literal_table
+from tests.llm.samples import write_corpus
 from tests.support import STRESS_SETTINGS, assert_rows, rows, settings
 
 
@@ -44,6 +45,16 @@ def test_the_query_reads_back_every_document_in_id_order(spark, data_dir, docume
     assert_rows(queries.token_store_round_trip(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_the_query_reports_rows_with_null_and_repeated_ids_each_with_its_own_text(spark, encode, tmp_path):
+    docs = [(7, "first"), (7, "a longer second"), (7, "first"), (None, "no id"), (None, None), (3, ""), (9, "last")]
+    result = rows(queries.token_store_round_trip(spark, write_corpus(tmp_path, documents=docs)))
+    keys, starts, lengths, checksums = zip(*sorted(result, key=lambda row: row[1]))
+    assert keys == (None, None, 3, 7, 7, 7, 9) and list(starts) == list(accumulate(lengths[:-1], initial=0))
+    expected = [(key, len(encode(text)), zlib.crc32(np.array(encode(text), "<u4"))) for key, text in docs]
+    assert sorted(zip(keys, lengths, checksums), key=str) == sorted(expected, key=str)
+
+
 def test_odd_rows_are_all_written_as_one_raw_sequence(spark, odd_docs, odd_rows, encode, tmp_path):
     with settings(spark, STRESS_SETTINGS):
         store = write_token_store(odd_docs, str(tmp_path / "a store"), BYTE_TOKENIZER, end_id=0)
@@ -75,5 +86,5 @@ def test_a_reader_without_spark_finds_stored_keys_and_no_others(spark, encode, t
 
 def test_an_empty_table_gives_an_empty_store(odd_docs, tmp_path):
     store = write_token_store(odd_docs.limit(0), str(tmp_path / "store"), BYTE_TOKENIZER, end_id=0)
-    assert rows(store.scan()) == rows(store.fetch(odd_docs)) == []
+    assert rows(store.scan()) == rows(store.fetch(odd_docs)) == rows(store.fetch_all()) == []
     assert TokenReader(store.path).get(1) is None
