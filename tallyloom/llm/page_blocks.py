@@ -35,6 +35,8 @@ BLOCK_TAGS = frozenset(
     table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed head hr img input link meta source track wbr".split())
+# The elements of HTML that only mark up a stretch of text.
+_INLINE_TAGS = frozenset("a b big code em font i nobr s small span strike strong sub sup tt u".split())
 # Start tags that end an open element of these kinds, besides a paragraph, which every block ends.
 _ENDS = {
     "li": ("li",),
@@ -96,7 +98,9 @@ class _PageReader:
     def __init__(self) -> None:
         self.page = Page()
         self._stack = [0]
-        self._open: dict[str, int] = defaultdict(int)
+        self._open: dict[str, list[int]] = defaultdict(list)
+        # Inline elements that have ended, but stay on the stack until the blocks inside them end too.
+        self._ended: set[int] = set()
         self._leaves: list[str] = []
         self._link_chars = 0
         # The innermost element around all leaves so far, and the least height of the stack since the first of them.
@@ -131,18 +135,26 @@ class _PageReader:
         is_hidden = parent.is_hidden or (tag not in ("html", "body") and _hides(attributes))
         elements.append(Element(tag, attributes, stack[-1], len(elements) if is_block else parent.box, is_hidden))
         stack.append(len(elements) - 1)
-        self._open[tag] += 1
+        self._open[tag].append(stack[-1])
 
     def close(self, tag: str) -> None:
+        """End the innermost open element of a kind. The end of an inline element never ends a block."""
+        elements, stack = self.page.elements, self._stack
         if tag in BLOCK_TAGS:
             self.end_block()
-        closed = None if self._open[tag] else tag
-        while closed != tag:
-            closed = self.page.elements[self._stack.pop()].tag
-            self._open[closed] -= 1
-            if closed in BLOCK_TAGS:
+        if not self._open[tag]:
+            return
+        number = self._open[tag][-1]
+        if tag in _INLINE_TAGS and elements[stack[-1]].box > number:
+            self._ended.add(self._open[tag].pop())
+            return
+        while stack[-1] >= number or stack[-1] in self._ended:
+            closed = stack.pop()
+            if closed not in self._ended:
+                self._open[elements[closed].tag].pop()
+            if elements[closed].tag in BLOCK_TAGS:
                 self.end_block()
-        self._low_water = min(self._low_water, len(self._stack))
+        self._low_water = min(self._low_water, len(stack))
 
     def end_block(self) -> None:
         if self._leaves:

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyloom.llm import extraction, queries
 from tallyloom.llm.lstm import UNLABELLED, BiLstm
@@ -22,6 +24,7 @@ from tests.support import by_key, tables_folder
 
 PARAGRAPHS = [prose(seed, 25 + 9 * seed).replace("\n", " ") for seed in range(9)]
 TITLE = "Why the harbour wall was rebuilt"
+TAG_SOUP = [f"<{end}{tag}>" for tag in "a b span p div li td tr h1 br my-card".split() for end in ("", "/")]
 
 # Pages made up for the test, reader comments included. Fields 0 to 3 are the article, and the rest is furniture.
 LAYOUTS = {
@@ -141,3 +144,27 @@ def test_the_query_returns_every_page_with_its_length(spark, data_dir):
     result = by_key(queries.page_main_text(spark, data_dir), "page_id")
     assert result.url.equals(pages.url) and result.text.equals(pages.html.map(article_of))
     assert result.n_chars.equals(result.text.map(len))
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<a name=top><article><p>one <a href=x>two</a> three</p><p>four</p></article>five",
+        "<b><article><p>one two</b> three</p><p>four</p></article>five",
+        "<span><font><article><p>one </font>two</span></span> three<p>four</article>five",
+    ],
+)
+def test_the_end_of_an_inline_element_ends_no_block(source):
+    page = read_page(source)
+    assert [block.text for block in page.blocks] == ["one two three", "four", "five"]
+    boxes = [page.elements[page.elements[block.element].box] for block in page.blocks]
+    assert [page.elements[box.parent].tag for box in boxes[:2]] == ["article", "article"]
+    assert (page.blocks[1].link_chars, page.blocks[2].element) == (0, 0)
+
+
+@given(st.lists(st.sampled_from([*TAG_SOUP, "x", "y "]), max_size=60))
+def test_no_order_of_tags_loses_or_moves_text(pieces):
+    page = read_page("".join(pieces))
+    shown = "".join(block.text for block in page.blocks)
+    assert shown.replace(" ", "") == "".join(piece[0] for piece in pieces if piece[0] != "<")
+    assert len(Outline(page).measures()) == len(page.blocks)
