@@ -48,11 +48,14 @@ def sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, *, favour_ra
     on its partitioning. A key counts once, with its least label and text; null keys do not count. With
     ``favour_rare``, a label's share of the sample follows the square root of its share of the rows.
     """
-    known = labels.dropna().withColumn("stratum", F.col("label") if favour_rare else F.lit(0))
-    strata = materialize(known.groupBy("stratum").agg(F.approx_count_distinct("key").alias("keys")), "strata")
+    known, keys = labels.dropna(), F.approx_count_distinct("key").alias("keys")
+    if favour_rare:
+        in_strata = lookup(known, materialize(known.groupBy("label").agg(keys), "strata"), ["label"])
+    else:
+        in_strata = known.withColumn("keys", F.lit(known.agg(keys).first()[0]))
     luck = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
     # Only the luckiest keys of a stratum can be drawn. With a wide margin for chance, the others are not even shuffled.
-    lucky = lookup(known, strata, ["stratum"]).where(luck * F.col("keys") <= 2 * bound.rows + 100)
+    lucky = in_strata.where(luck * F.col("keys") <= 2 * bound.rows + 100)
     draw = F.min(luck * F.sqrt("keys")).alias("draw")
     candidates = lucky.groupBy("key").agg(F.min("label").alias("label"), draw)
     drawn = top_k(candidates, ["draw", "key"], bound.rows).select("key", "label", "place")
