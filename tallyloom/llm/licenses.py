@@ -117,21 +117,24 @@ def find_license_matches(
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, *, key: str = "doc_id", **options
+    docs: DataFrame, templates: Sequence[Template] | None = None, *, key: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
     """For each row of ``docs``: its ``key``, the best ``license`` with its ``containment``, and all ``matches``.
 
     Matches are those of :func:`find_license_matches`, ranked by containment, then shared shingles, then name. Related
     licenses have almost the same wording, so a text may match several; the one that it really states comes first. A
-    document without a match has a null license and an empty list, and an empty table gives no rows.
+    document without a match has a null license and an empty list, and an empty table gives no rows. Every row gets
+    the matches of its own text, also if its key is null or repeated.
     """
-    found = find_license_matches(docs, templates, key=key, **options)
+    identity = F.struct(as_column(key).alias("key"), F.xxhash64(as_column(text).cast("string")).alias("text_hash"))
+    rows = docs.select(identity.alias("identity"), as_column(text).alias("text"))
+    found = find_license_matches(rows, templates, key="identity", **options)
     match = F.struct("license", "containment", "n_shared").alias("match")
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("containment"), -F.col("n_shared"), match)))
-    listed = lookup(docs.select(as_column(key)), found.groupBy(as_column(key)).agg(ranked["match"].alias("all")), [key])
+    listed = lookup(rows.drop("text"), found.groupBy("identity").agg(ranked["match"].alias("all")), ["identity"])
     best = F.get("all", 0)
     return listed.select(
-        as_column(key),
+        F.col("identity.key").alias(key),
         best["license"].alias("license"),
         best["containment"].alias("containment"),
         F.coalesce("all", F.array()).alias("matches"),

@@ -61,13 +61,23 @@ def test_each_standard_wording_names_its_own_license_first(spark):
 
 
 def test_odd_rows_all_stay(odd_docs, odd_rows, either_scale):
-    own = [Template("end", " ".join(ODD_TEXTS[-1].split()[-12:])), Template("used", "under a used id")]
+    ending = " ".join(ODD_TEXTS[-1].split()[-12:])
+    own = [Template("end", ending), Template("used", "under a used id")]
+    stated = {ODD_TEXTS[-1]: "end", "another text under a used id": "used"}
     scanned = licenses.scan_licenses(odd_docs, own).select("doc_id", "license")
-    assert_rows(scanned, [(key, {5: "used", len(ODD_TEXTS) - 1: "end"}.get(key)) for _, key, _ in odd_rows])
+    assert_rows(scanned, [(key, stated.get(text)) for _, key, text in odd_rows])
     assert rows(licenses.scan_licenses(odd_docs.limit(0))) == []
     assert_rows(licenses.scan_licenses(odd_docs, []).select("matches"), [([],)] * len(odd_rows))
 
 
+def test_rows_with_null_and_repeated_keys_get_the_licenses_of_their_own_texts(spark, either_scale):
+    stated = {"under the MIT License": "MIT", "under the ISC License": "ISC", "no notice at all": None, None: None}
+    given = [(key, text) for key in (None, "a", "a") for text in stated]
+    docs = literal_table(spark, given, "identity string, key string")
+    scanned = licenses.scan_licenses(docs, key="identity", text="key")
+    assert_rows(scanned.select("identity", "license"), [(key, stated[text]) for key, text in given])
+
+
 def test_a_template_needs_one_shingle(odd_docs):
     with pytest.raises(ValueError, match="fewer than 3 words"):
         licenses.scan_licenses(odd_docs, [Template("MIT", "MIT License")])
