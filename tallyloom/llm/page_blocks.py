@@ -25,7 +25,7 @@ _TOKEN = re.compile(
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|\sstyle\s*=\s*["']?[^"'=]*display\s*:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|\sstyle\s*=\s*+["']?[^"'=]*display\s*:\s*none""", re.IGNORECASE)
 _QUOTED_UNLESS_STYLE = re.compile(r"""(\sstyle\s*=\s*(?:"[^"]*"|'[^']*'))|"[^"]*"|'[^']*'""", re.IGNORECASE)
 
 # The elements of HTML that start a new line, and those that have no content.
