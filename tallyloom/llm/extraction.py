@@ -23,7 +23,7 @@ from tallyloom.functions.names import as_column
 from tallyloom.llm.batches import text_column, with_computed
 from tallyloom.llm.lstm import Batch, BiLstm
 from tallyloom.llm.page_blocks import read_page
-from tallyloom.llm.page_features import HASHED_INPUTS, N_INPUTS, Outline, block_inputs
+from tallyloom.llm.page_features import HASHED_INPUTS, N_INPUTS, Outline, block_inputs, block_offsets, input_portions
 from tallyloom.llm.page_layouts import compose_page
 from tallyloom.llm.ragged import offsets_of, portions, ranges
 from tallyloom.llm.training import SampleBound, collect_sample, sample
@@ -102,8 +102,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, html: str = "html") ->
 def main_texts(labeller: BiLstm, sources: pa.Array) -> list:
     """For the HTML of each page: its main text, its number of blocks, and how many of them were kept."""
     outlines = _outlines(sources)
-    inputs, per_page = block_inputs(outlines)
-    verdicts = np.split(labeller.logits(inputs, per_page) > 0, per_page[1:-1])
+    embedded, per_page = np.concatenate(list(map(labeller.embed, input_portions(outlines)))), block_offsets(outlines)
+    verdicts = np.split(labeller.read(embedded, per_page) > 0, per_page[1:-1])
     kept = [[block.text for block in compress(outline.page.blocks, main)] for outline, main in zip(outlines, verdicts)]
     return [pa.array(map("\n".join, kept), pa.string()), np.diff(per_page), pa.array(map(len, kept), pa.int64())]
 

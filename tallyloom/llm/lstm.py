@@ -59,7 +59,24 @@ class BiLstm:
 
     def logits(self, inputs: np.ndarray, sequences: np.ndarray) -> np.ndarray:
         """The log odds of label 1 for each row of ``inputs``; ``sequences`` holds the offsets of each one's rows."""
-        return self._forward(inputs, sequences).logits
+        return self.read(self.embed(inputs), sequences)
+
+    def embed(self, inputs: np.ndarray) -> np.ndarray:
+        """The dense layer. It sees each row alone, so long sequences can pass it in parts."""
+        return np.maximum(inputs @ self.weights["embed"] + self.weights["embed_bias"], 0)
+
+    def read(self, embedded: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+        """The :meth:`logits` of embedded items. Unlike training, this holds the states of only one step at a time."""
+        weights, units = self.weights, self.weights["recurrent"].shape[1]
+        order, steps = _pack(sequences)
+        of_item, of_states = weights["read"][: -2 * units], weights["read"][-2 * units :].reshape(2, units, 1)
+        votes = np.empty((*order.shape, 1), embedded.dtype)
+        cells, hidden = np.zeros((2, 2, len(sequences) - 1, units), embedded.dtype)
+        for start, stop in steps:
+            gates = embedded[order[:, start:stop]] @ weights["input"] + weights["gate_bias"]
+            cells, hidden = self._advance(gates, cells[:, : stop - start], hidden[:, : stop - start])
+            votes[:, start:stop] = hidden @ of_states
+        return embedded @ of_item + np.bincount(order.ravel(), votes.ravel()) + weights["read_bias"]
 
     def train(self, batches: Sequence[Callable[[], Batch]], rate: float) -> None:
         """Take one step for each batch, which is made when it is due. The rate falls linearly towards 0."""
@@ -94,20 +111,25 @@ class BiLstm:
     def _forward(self, inputs: np.ndarray, sequences: np.ndarray) -> _Pass:
         weights, units = self.weights, self.weights["recurrent"].shape[1]
         order, steps = _pack(sequences)
-        embedded = np.maximum(inputs @ weights["embed"] + weights["embed_bias"], 0)
+        embedded = self.embed(inputs)
         gates = embedded[order] @ weights["input"] + weights["gate_bias"]
-        admit, keep, show, candidate = np.split(gates, 4, axis=2)
-        cells, hidden = np.zeros((2, *admit.shape), gates.dtype)
+        cells, hidden = np.zeros((2, *order.shape, units), gates.dtype)
         for now, before in _with_previous(steps):
-            gates[:, now] += hidden[:, before] @ weights["recurrent"]
-            gates[:, now, : 3 * units] = sigmoid(gates[:, now, : 3 * units])
-            candidate[:, now] = np.tanh(candidate[:, now])
-            cells[:, now] = keep[:, now] * cells[:, before] + admit[:, now] * candidate[:, now]
-            hidden[:, now] = show[:, now] * np.tanh(cells[:, now])
+            cells[:, now], hidden[:, now] = self._advance(gates[:, now], cells[:, before], hidden[:, before])
         summary = np.hstack([embedded, *(states[np.argsort(items)] for states, items in zip(hidden, order))])
         logits = summary @ weights["read"] + weights["read_bias"]
         return _Pass(order, steps, embedded, gates, cells, hidden, summary, logits)
 
+    def _advance(self, gates: np.ndarray, cells: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and states one step later. ``gates`` comes with the inputs' share and is activated in place."""
+        units = cells.shape[2]
+        admit, keep, show, candidate = (gates[..., start : start + units] for start in range(0, 4 * units, units))
+        gates += hidden @ self.weights["recurrent"]
+        gates[..., : 3 * units] = sigmoid(gates[..., : 3 * units])
+        np.tanh(candidate, out=candidate)
+        cells = keep * cells + admit * candidate
+        return cells, show * np.tanh(cells)
+
     def _backward(self, run: _Pass, d_hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of each gate before its activation, and the state that each step started from."""
         admit, keep, show, candidate = np.split(run.gates, 4, axis=2)

@@ -7,8 +7,9 @@ import math
 import re
 import string
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,9 @@ _N_MEASURES = 18
 HASHED_INPUTS = slice(_PATH_BITS - NAME_BUCKETS, _PATH_BITS + 2**WORD_BITS)
 N_INPUTS = HASHED_INPUTS.stop + _N_MEASURES
 
+# A block's inputs can take a hundred times the room of its markup, so they are made for this many at a time.
+BLOCKS_PER_PORTION = 4096
+
 
 @dataclass(slots=True)
 class _Node:
@@ -90,12 +94,12 @@ class Outline:
         """For each block, one bit for every tag, role and hashed name above it."""
         return [self._nodes[block.element].path for block in self.page.blocks]
 
-    def measures(self) -> list[tuple[float, ...]]:
+    def measures(self) -> Iterator[tuple[float, ...]]:
         """For each block, its size and links, the weight of its surroundings and its distance from the title."""
         nodes, blocks, total = self._nodes, self.page.blocks, max(self._nodes[0].plain, 1)
         has_title = self._title is not None
         title_depth = nodes[blocks[self._title].element].depth if has_title else 0
-        rows, previous = [], nodes[0]
+        previous = nodes[0]
         for place, block in enumerate(blocks):
             box = nodes[self.page.elements[block.element].box]
             parent = nodes[box.container]
@@ -107,9 +111,8 @@ class Outline:
             change = (math.tanh(box.depth - previous.depth), box.container == previous.container)
             steps = [has_title * math.tanh((depth - box.shared_with_title) / 3) for depth in (box.depth, title_depth)]
             title = (has_title, has_title and place >= self._title, place == self._title)
-            rows.append((*own, *signs, *weight, *links, *change, *steps, *title))
+            yield (*own, *signs, *weight, *links, *change, *steps, *title)
             previous = box
-        return rows
 
     def evident_labels(self) -> list[int]:
         """0 for the blocks that the markup calls furniture, 1 for running text directly in the title's article."""
@@ -180,13 +183,24 @@ class Outline:
 
 def block_inputs(outlines: Sequence[Outline]) -> tuple[np.ndarray, np.ndarray]:
     """The :data:`N_INPUTS` numbers of every block of the pages, and the offsets of each page's blocks."""
-    texts = [block.text for outline in outlines for block in outline.page.blocks]
+    return np.concatenate(list(input_portions(outlines))), block_offsets(outlines)
+
+
+def block_offsets(outlines: Sequence[Outline]) -> np.ndarray:
+    """Where each page's blocks start among those of all the pages."""
+    return offsets_of([len(outline.page.blocks) for outline in outlines])
+
+
+def input_portions(outlines: Sequence[Outline]) -> Iterator[np.ndarray]:
+    """The rows of :func:`block_inputs` in portions of bounded size, the first of which is empty."""
+    yield np.empty((0, N_INPUTS), np.float32)
+    rows = chain.from_iterable(zip(each.page.blocks, each.paths(), each.measures()) for each in outlines)
     width = math.ceil(_PATH_BITS / 8)
-    packed = b"".join(path.to_bytes(width, "little") for outline in outlines for path in outline.paths())
-    paths = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, width), 1, _PATH_BITS, "little")
-    measures = np.array([row for outline in outlines for row in outline.measures()], np.float32)
-    inputs = np.hstack([paths, _hashed_words(texts), measures.reshape(len(texts), _N_MEASURES)], dtype=np.float32)
-    return inputs, offsets_of([len(outline.page.blocks) for outline in outlines])
+    while portion := list(islice(rows, BLOCKS_PER_PORTION)):
+        blocks, paths, measures = zip(*portion)
+        packed = np.frombuffer(b"".join(path.to_bytes(width, "little") for path in paths), np.uint8)
+        bits = np.unpackbits(packed.reshape(-1, width), 1, _PATH_BITS, "little")
+        yield np.hstack([bits, _hashed_words([block.text for block in blocks]), measures], dtype=np.float32)
 
 
 @functools.lru_cache(maxsize=4096)

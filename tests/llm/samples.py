@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+import tracemalloc
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,3 +78,13 @@ def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
 def in_row_order(df: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a table, sorted by its ``row_no``."""
     return [row[1:] for row in sorted(rows(df.select("row_no", *columns)), key=lambda row: row[0])]
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for ``work`` at any time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -13,13 +13,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyloom.llm import extraction, queries
+from tallyloom.llm import extraction, page_features, queries
 from tallyloom.llm.lstm import UNLABELLED, BiLstm
 from tallyloom.llm.page_blocks import read_page
 from tallyloom.llm.page_features import Outline, block_inputs
 from tallyloom.llm.page_layouts import compose_page
 from tallyloom.sources.literals import literal_table
-from tests.llm.samples import in_row_order, prose
+from tests.llm.samples import in_row_order, peak_bytes, prose
 from tests.support import by_key, tables_folder
 
 PARAGRAPHS = [prose(seed, 25 + 9 * seed).replace("\n", " ") for seed in range(9)]
@@ -81,6 +81,26 @@ def test_broken_markup_is_read_in_linear_time(piece):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("start", ["style=", "style", 'style="display', "class=", "class", "hidden"])
+def test_long_gaps_in_a_tag_are_read_in_linear_time(start):
+    started = time.process_time()
+    Outline(read_page(f'<p {start}{" " * 200_000}x">text'))
+    assert time.process_time() - started < 2
+
+
+def test_inputs_do_not_depend_on_the_portion_size(monkeypatch):
+    outlines = [Outline(compose_page(PARAGRAPHS, seed)[0]) for seed in range(5)]
+    whole, _ = block_inputs(outlines)
+    monkeypatch.setattr(page_features, "BLOCKS_PER_PORTION", 7)
+    assert np.array_equal(block_inputs(outlines)[0], whole)
+
+
+def test_a_page_of_tiny_blocks_needs_little_memory_for_each():
+    blocks, network = 30_000, BiLstm.untrained(page_features.N_INPUTS, 48, 24, np.random.default_rng(0))
+    table = pa.array(["<table><tr>" + "<td>1" * blocks])
+    assert peak_bytes(lambda: extraction.main_texts(network, table)) < 1500 * blocks
+
+
 def test_gradients_equal_finite_differences():
     random, sequences = np.random.default_rng(0), np.array([0, 3, 3, 8, 9])
     inputs, labels = random.normal(size=(9, 4)), np.array([1, 0, 1, UNLABELLED, 0, 0, 1, 1, 0])
@@ -167,4 +187,4 @@ def test_no_order_of_tags_loses_or_moves_text(pieces):
     page = read_page("".join(pieces))
     shown = "".join(block.text for block in page.blocks)
     assert shown.replace(" ", "") == "".join(piece[0] for piece in pieces if piece[0] != "<")
-    assert len(Outline(page).measures()) == len(page.blocks)
+    assert len(list(Outline(page).measures())) == len(page.blocks)
