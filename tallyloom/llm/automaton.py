@@ -52,15 +52,19 @@ class Automaton:
             self._outputs[level] = np.where(own != ROOT, own, self._outputs[self._fallbacks[level]])
 
     def find(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence of a pattern, the position of its last symbol and its accepting state."""
+        """Every position at which a pattern ends, and the accepting state of the longest that does."""
         outputs = self._outputs[self._run(symbols)]
         ends = np.flatnonzero(outputs)
-        found = [(ends, outputs[ends])]
-        while len(found[-1][0]):
-            ends, states = found[-1]
+        return ends, outputs[ends]
+
+    def with_suffixes(self, places: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add to each accepting state those of the shorter patterns that its own ends in, under the same place."""
+        found = [(places, states)]
+        while len(places):
             shorter = self._outputs[self._fallbacks[states]]
-            found.append((ends[shorter != ROOT], shorter[shorter != ROOT]))
-        return np.concatenate([ends for ends, _ in found]), np.concatenate([states for _, states in found])
+            places, states = places[shorter != ROOT], shorter[shorter != ROOT]
+            found.append((places, states))
+        return np.concatenate([places for places, _ in found]), np.concatenate([states for _, states in found])
 
     def _run(self, symbols: np.ndarray) -> np.ndarray:
         """The state after each symbol.

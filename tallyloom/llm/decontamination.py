@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.automaton import OTHER, Automaton
 from tallyloom.llm.batches import text_column, with_computed
-from tallyloom.llm.ragged import Ragged, as_lists, covered, offsets_of, owners, ranges, row_sums
+from tallyloom.llm.ragged import Ragged, as_lists, covered, offsets_of, owners, portions, ranges, row_sums
 from tallyloom.llm.words import Words, spelling, split_words, terminated
 from tallyloom.workspace import materialize
 
@@ -26,6 +26,7 @@ WINDOW_WORDS = 10
 MAX_AUTOMATON_TEXT_BYTES = 8 * 2**20
 
 _SPELLING = spelling(bytes(byte for byte in range(0x80) if not chr(byte).isalnum()), lower_case=True)
+_PAIRS_PER_PORTION = 2**18
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
 
 
@@ -111,11 +112,18 @@ class BenchmarkIndex:
         return [np.diff(words.per_text), row_sums(is_hit, words.per_text), spans, self._items(rows, states, len(texts))]
 
     def _items(self, rows: np.ndarray, states: np.ndarray, size: int) -> pa.Array:
-        """The ids of the items whose windows were found in each of ``size`` rows."""
-        rows, states = _distinct_pairs(rows, states)
+        """The ids of the items whose windows were found in each of ``size`` rows.
+
+        Items with a common instruction are each named by all its windows, so repeats go portion by portion.
+        """
+        rows, states = _distinct_pairs(*self._automaton.with_suffixes(*_distinct_pairs(rows, states)))
         firsts = np.searchsorted(self._window_states, states)
         counts = np.searchsorted(self._window_states, states, "right") - firsts
-        rows, items = _distinct_pairs(np.repeat(rows, counts), self._window_items[ranges(firsts, counts)])
+        pairs = [np.empty((2, 0), np.int64)]
+        for some in portions(counts, _PAIRS_PER_PORTION):
+            named = self._window_items[ranges(firsts[some], counts[some])]
+            pairs.append(_distinct_pairs(np.repeat(rows[some], counts[some]), named))
+        rows, items = _distinct_pairs(*np.hstack(pairs))
         return as_lists(self._item_ids.take(items), np.searchsorted(rows, np.arange(size + 1)))
 
 

@@ -6,16 +6,17 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import queries
 from tallyloom.llm.automaton import Automaton
-from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.decontamination import BenchmarkIndex, find_contamination
 from tallyloom.llm.ragged import Ragged, offsets_of
 from tallyloom.plans import equivalent_sql
 from tallyloom.sources.literals import literal_table
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, in_row_order, write_corpus
+from tests.llm.samples import ODD_TEXTS, in_row_order, peak_bytes, prose, write_corpus
 from tests.support import assert_matches_sql, assert_rows
 
 # Benchmark items made up for the test: short, nested, repeated, empty, and from the end of the longest text.
@@ -51,7 +52,30 @@ def test_the_automaton_finds_every_occurrence(seed):
         for start in range(len(text))
         if text[start : start + len(pattern)] == pattern
     }
-    assert sorted(zip(*automaton.find(np.array(text, np.int32)))) == sorted(expected)
+    ends, longest = automaton.find(np.array(text, np.int32))
+    assert sorted(zip(*automaton.with_suffixes(ends, longest))) == sorted(expected)
+    assert ends.tolist() == sorted({end for end, _ in expected})
+
+
+def scanned_within(limit: int, items: list[str], texts: list[str]) -> list[list[str]]:
+    """The numbers of the items in each text, from a scan that must not need ``limit`` bytes."""
+    index = BenchmarkIndex(pa.array(map(str, range(len(items)))), pa.array(items), window=10)
+    no_spans = pa.array([[]] * len(texts), pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})))
+    columns = []
+    assert peak_bytes(lambda: columns.extend(index.scan(pa.array(texts), no_spans))) < limit
+    return columns[-1].to_pylist()
+
+
+def test_nested_items_do_not_multiply_the_memory_for_a_repetitive_text():
+    words = 300_000
+    found = scanned_within(150 * words, ["a " * size for size in range(1, 11)], ["a " * words])
+    assert found == [list(map(str, range(10)))]
+
+
+def test_an_instruction_that_all_items_share_is_not_listed_once_per_window():
+    instruction = prose(5, 110)
+    found = scanned_within(40 * 2**20, [f"{instruction} {number}" for number in range(500)], [instruction] * 100)
+    assert found == [list(map(str, range(500)))] * 100
 
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 200])
