@@ -9,19 +9,14 @@ from datetime import date
 import pytest
 
 from tallyloom.plans import find_queries
-from tests.support import assert_rows, message, write_tables
+from tests.support import assert_rows, message, named_rows, write_tables
 
 QUERIES = find_queries()
 WEEK = 7 * 86_400 * 10**6
 
-
-def records(columns: str, *values: tuple, **constants) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) | constants for row in values]
-
-
 HITS = [{"jobId": 1, "jobTitle": "Remote analyst"}, {"jobId": 2, "jobTitle": "Remotely odd"}, {"jobId": 9}]
 TABLES = {
-    "job_search_pages": records(
+    "job_search_pages": named_rows(
         "request_id results_to_skip http_status body",
         (1, 0, 200, json.dumps({"results": HITS})),
         (2, 3, 500, None),
@@ -29,14 +24,14 @@ TABLES = {
         search_id=1,
         run_date=date(2026, 6, 30),
     ),
-    "job_details": records(
+    "job_details": named_rows(
         "job_id job_title employer_name contract_type job_description yearly_minimum_salary yearly_maximum_salary",
         (1, "Analyst", "banana co", "Permanent", "<b>SQL</b>", 10.0, 30.0),
         (2, "Analyst", "New", "Contract", "sql, mysql", 40.0, 40.0),
         (3, "Cook", None, None, "nosql", None, 5.0),
     ),
-    "skill_terms": records("skill term", ("SQL", "sql"), ("R", "r")),
-    "web_events": records(
+    "skill_terms": named_rows("skill term", ("SQL", "sql"), ("R", "r")),
+    "web_events": named_rows(
         "event_timestamp event_name", (1, "search"), (2, "basket_add"), (3, "help"), (4, "purchase"), user_id="a"
     ),
     "event_messages": [
@@ -45,8 +40,8 @@ TABLES = {
         # The letters a and b around a byte that is deliberately no UTF-8.
         message(2) | {"msg_value": "Yf9i"},
     ],
-    "shop_users": records("user_id email", ("a", "a@x"), ("b", "a@x")),
-    "shop_orders": records(
+    "shop_users": named_rows("user_id email", ("a", "a@x"), ("b", "a@x")),
+    "shop_orders": named_rows(
         "order_id email transaction_timestamp",
         (1, "a@x", 0),
         (1, "a@x", 0),
@@ -54,7 +49,7 @@ TABLES = {
         (3, None, 3000 * WEEK),
         items=[{"item_id": "L_CAMP"}],
     ),
-    "daily_prices": records(
+    "daily_prices": named_rows(
         "trade_date close_price volume",
         (date(2024, 4, 11), 50.0, 1),
         (date(2024, 4, 12), 100.0, 6),
@@ -63,13 +58,13 @@ TABLES = {
         (date(2024, 4, 16), math.nan, None),
         ticker="T",
     ),
-    "agency_accounts": records(
+    "agency_accounts": named_rows(
         "account_id company contact_name industry age num_sites account_manager churn",
         (7, "banana co", "DOE,  ANN", "retail", 20.0, 12.0, 0, 0),
         (3, None, "ROE,  ANN B", "legal", 30.0, 8.0, 0, 1),
         (5, "x", None, "retail", 40.0, 4.0, 1, 0),
     ),
-    "documents": records("doc_id text", (1, "The cat  and the Hat"), (2, "cat cat"), (3, None)),
+    "documents": named_rows("doc_id text", (1, "The cat  and the Hat"), (2, "cat cat"), (3, None)),
 }
 
 # For each query: a condition on its rows, some of its columns, and what they must hold.
@@ -83,6 +78,8 @@ EXAMPLES = {
     "duplicate_postings": ("is_repeated", "job_id copies repeats_earlier", [(1, 2, False), (2, 2, True)]),
     "distinct_vacancies": ("true", "job_id", [(2,), (3,)]),
     "split_export": ("true", "job_id output_name", [(1, "permanent"), (2, "contract"), (3, "other")]),
+    "postings_database_sync": ("true", "job_id employer_name", [(1, "banana co"), (2, "New"), (3, None)]),
+    "positional_join": ("true", "row_position order_id user_id", [(0, 1, "a"), (1, 2, None), (2, 3, None)]),
     "web_events_merge": ("event_timestamp > 3", "event_timestamp origin", [(4, "history"), (5, "update")]),
     "repair_invalid_utf8": ("bytes_dropped > 0", "clean_text bytes_dropped", [("ab", 1)]),
     "events_between_labels": ("true", "step_no event_name", [(1, "basket_add"), (2, "help"), (3, "purchase")]),
@@ -103,6 +100,7 @@ EXAMPLES = {
     "exact_price_quartiles": ("column_name = 'close_price'", "q25 median_value q75", [(75.0, 100.0, 200.0)]),
     "user_function_groups": ("true", "place volume volume_share", [(1, 6, 0.6), (2, 3, 0.3)]),
     "missing_rows_drop": ("policy = 'all'", "account_id present_count", [(7, 3), (3, 3), (5, 2)]),
+    "contact_word_counts": ("true", "part word contacts", [("first_name", "Ann", 2)]),
     "user_function_rows": ("account_id = 7", "letter_a_count company_words", [(3, ["banana", "co"])]),
     "column_profile": ("column_name = 'close_price'", "row_count present_count distinct_count", [(5, 4, 3)]),
     "correlation_matrix": ("column_a = 'age' AND column_b = 'num_sites'", "pair_count correlation", [(3, -1.0)]),

@@ -43,6 +43,11 @@ def has_odd_tables() -> bool:
     return Path(tables_folder("odd")).exists()
 
 
+def named_rows(columns: str, *values: tuple, **constants: Any) -> list[dict]:
+    """Records from tuples of the space-separated ``columns``, each with the same further ``constants``."""
+    return [dict(zip(columns.split(), row, strict=True)) | constants for row in values]
+
+
 def write_records(path: Path, name: str, records: Sequence[Mapping[str, Any]]) -> None:
     """Write one Parquet file of an input table, from records that name only the columns that matter."""
     schema = to_arrow_schema(as_struct(SCHEMAS[name]))
