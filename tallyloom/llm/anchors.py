simhash_groups: visit anchors after the shuffle, not through it

Symptom: Near-duplicate grouping shuffled more than the corpus itself, and the shuffle grew as input^1.16.
Evidence: Each fingerprint went through the shuffle once per anchor, about 172 times: 40.3 million rows and 553 of 605 MB on 0.51 GB, nearly all bound for empty anchors.
Fix: Shuffle a fingerprint once for each of its five blocks and visit the covering code's anchors inside the task. Crowded cells are split into lanes, and their links are numbered without sorting them all. The groups are the same.
Effect: at 0.6 GB of input CPU 466 -> 402 s, shuffle 1.81 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1878 -> 1476 s, shuffle 10.78 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.27 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 358 -> 355 s, shuffle 1.08 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -5,99 +5,127 @@ lies within radius plus threshold of that one's home. So each fingerprint visits
 is compared there with the fingerprints at home (Afrati et al., "Anchor-Points Algorithms for Hamming and Edit
 Distances Using MapReduce", 2014). No link is missed.
 
-The code is the perfect Hamming code of 31 bits: 2**26 anchors with radius 1. It covers each half of a fingerprint on
-its own, and the halves share the threshold: within 4 bits, the low halves differ in at most 2 or the high halves in at
-most 1. That takes about 172 visits per fingerprint, and one pair in 390,000 meets by chance. To part fingerprints as
-well, a single code for all 64 bits would need over 350 visits even if it were perfect, and no such code exists.
+The code is the perfect Hamming code of 31 bits, with radius 1. To get words for it, a fingerprint is cut into a ring of
+blocks, one more than the bits that may differ. A close pair then has an equal block after which the next k blocks
+differ in at most k bits, for every k (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity
+Search", 2018). So the fingerprints that share a block form a *cell* with anchors of its own. Their words are the
+following blocks that fit into the code, and the threshold is the number of these.
+
+Only cells are shuffled, and the anchors are visited inside the task. Within 4 bits that takes 5 copies of a
+fingerprint, each of which visits 156 anchors, and one pair in 29 million meets by chance.
 """
 
 from __future__ import annotations
 
 import functools
-import json
 import operator
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import ship_library
+from tallyloom.llm.batches import ship_library, sizes_of
 from tallyloom.llm.components import spanning_links
-from tallyloom.llm.ragged import Ragged
+from tallyloom.llm.ragged import Ragged, offsets_of, owners, portions
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.skew import spread_by
 from tallyloom.workspace import materialize
 
+FINGERPRINT_BITS = 64
 CHECK_BITS = 5
 CODE_BITS = 2**CHECK_BITS - 1
 COVERING_RADIUS = 1
-# At 8 bits a fingerprint would visit over 7,000 anchors.
+# Beyond this, blocks are shorter than a byte and part the fingerprints into too few cells.
 MAX_DISTANCE = 7
-# An anchor that is home to more fingerprints is split into lanes of about this many.
+# A crowded cell is split into lanes of about this many fingerprints.
 LANE_SIZE = 1024
+# Lanes grow with the corpus, so that ordinary cells stay whole, but never beyond a megabyte.
+MAX_LANE_SIZE = 2**17
 
+_CELL = ["block", "bits"]
+_RESIDENTS_AT_ONCE = 2**12
+_VISITS_AT_ONCE = 2**20
 _PENDING_LINKS = 2**20
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, lane_size: int = LANE_SIZE) -> DataFrame:
     """Links (node, root) that connect the same distinct ``fingerprint`` values as all pairs within ``max_distance``.
 
-    A comparison sees one lane of an anchor and one bounded party of visitors, and only a spanning forest of what it
-    finds leaves the task. The work for a lane is thus in proportion to its visitors' bytes, which lets adaptive
-    execution split the lanes that have too many.
+    In a *meeting*, one lane of a cell visits the homes of another or its own. An ordinary cell is one lane and one
+    meeting, and the meetings of a crowded one are dealt to all tasks. Only a spanning forest of what a task finds
+    leaves it.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
     ship_library(fingerprints.sparkSession)
-    thresholds = [threshold for threshold in (max_distance // 2, (max_distance - 1) // 2) if threshold >= 0]
+    blocks = max_distance + 1
+    cells = fingerprints.select("fingerprint", F.posexplode(_cut_into(blocks)).alias(*_CELL))
 
-    halves = F.explode(F.array(*map(_half, range(len(thresholds))))).alias("word")
-    homes = fingerprints.select("fingerprint", halves).withColumn("anchor", _home(F.col("word")))
-    sizes = homes.groupBy("anchor").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
-    crowded = materialize(sizes.where("lanes > 1"), "crowded-anchors")
+    ordinary_cell = fingerprints.count() // 2 ** (FINGERPRINT_BITS // blocks)
+    lane_size = max(lane_size, min(2 * ordinary_cell, MAX_LANE_SIZE))
+    sizes = cells.groupBy(_CELL).agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
+    crowded = materialize(sizes.where("lanes > 1"), "crowded-cells")
     lanes = F.coalesce("lanes", F.lit(1))
-    dealt = lookup(homes, crowded, ["anchor"]).withColumn("lane", F.pmod(F.hash("fingerprint"), lanes))
-    residents = dealt.groupBy("anchor", "lane").agg(F.collect_list("fingerprint").alias("residents"))
+    dealt = lookup(cells, crowded, _CELL).withColumn("lane", F.pmod(F.hash("fingerprint"), lanes))
 
-    # Fingerprints with the same half visit the same anchors, so those of one lane travel as one row. The partition
-    # count is explicit because adaptive execution would size the tasks by these rows, before they are multiplied.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parties = dealt.repartition(tasks, "word", "lane").groupBy("word", "lane")
-    steps = F.explode(_steps_to_anchors(F.col("word"), thresholds)).alias("step")
-    sent = parties.agg(F.collect_list("fingerprint").alias("visitors")).select("visitors", "word", steps)
-    arrived = lookup(sent.select("visitors", F.expr("word ^ step AS anchor")), crowded, ["anchor"])
-    visits = arrived.select("visitors", "anchor", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    sides = {"visiting": F.greatest("lane", "other"), "hosting": F.least("lane", "other")}
+    sent = spread_by(paired.withColumns(sides).drop("lanes", "other"), *_CELL, *sides)
+    meetings = sent.groupBy(*_CELL, *sides).agg(
+        F.expr("collect_list(fingerprint) FILTER (WHERE lane = visiting) AS visitors"),
+        F.expr("collect_list(fingerprint) FILTER (WHERE lane = hosting) AS residents"),
+    )
+    compare = functools.partial(_compare, max_distance)
+    return meetings.select("block", "visitors", "residents").mapInArrow(compare, "node bigint, root bigint")
 
-    meetings = lookup(visits, residents.hint("shuffle_hash"), ["anchor", "lane"], "inner")
-    # Every pair meets at both its homes, so one order of it is enough.
-    useful = meetings.where(F.array_max("visitors") > F.array_min("residents")).select("visitors", "residents")
-    return useful.mapInArrow(functools.partial(_compare, max_distance), "node bigint, root bigint")
 
+def _block_start(block: int | np.ndarray, blocks: int) -> int | np.ndarray:
+    """The lowest bit of a block. Past the last block, the count goes on around the ring."""
+    return block * FINGERPRINT_BITS // blocks
 
-def _half(index: int) -> Column:
-    """31 bits of one half of the fingerprint, below a bit that tells the halves apart."""
-    bits = F.shiftrightunsigned("fingerprint", 32 * index).bitwiseAND(2**CODE_BITS - 1)
-    return bits.bitwiseOR(F.lit(index << CODE_BITS).cast("bigint"))
 
+def _cut_into(blocks: int) -> Column:
+    """The bits of each of the fingerprint's blocks."""
 
-def _syndrome(word: Column) -> Column:
+    def between(start: int, end: int) -> Column:
+        return F.shiftrightunsigned(F.shiftleft("fingerprint", FINGERPRINT_BITS - end), FINGERPRINT_BITS - end + start)
+
+    return F.array([between(*bounds) for bounds in pairwise(_block_start(i, blocks) for i in range(blocks + 1))])
+
+
+def _threshold(blocks: int) -> int:
+    """The number of blocks that fit into a word, and so of the bits in which a close pair's words may differ."""
+    return CODE_BITS * blocks // FINGERPRINT_BITS
+
+
+def _words(fingerprints: Ragged, shared_blocks: np.ndarray, blocks: int) -> np.ndarray:
+    """The blocks after the one that a meeting shares, below a number that tells the meetings apart."""
+    meetings, bits = owners(fingerprints.offsets), fingerprints.values.view(np.uint64)
+    first = shared_blocks.astype(np.uint64)[meetings] + 1
+    start, end = _block_start(first, blocks), _block_start(first + _threshold(blocks), blocks)
+    turned = (bits >> start) | (bits << (FINGERPRINT_BITS - start))
+    words = turned & ((1 << (end - start)) - 1)
+    return (meetings << CODE_BITS) | words.astype(np.int64)
+
+
+def _syndromes(words: np.ndarray) -> np.ndarray:
     """The exclusive or of the positions of the set bits, counted from 1. The anchors are the words where it is 0."""
     masks = [sum(1 << bit for bit in range(CODE_BITS) if (bit + 1) >> check & 1) for check in range(CHECK_BITS)]
-    return sum(F.bit_count(word.bitwiseAND(mask)).bitwiseAND(1) * 2**check for check, mask in enumerate(masks))
+    return sum((np.bitwise_count(words & mask) & 1) << check for check, mask in enumerate(masks))
 
 
-def _home(word: Column) -> Column:
-    """The one anchor within the covering radius."""
-    return word.bitwiseXOR(_steps_to_anchors(word, [0, 0])[0])
+def _anchors_within(words: np.ndarray, reach: int) -> np.ndarray:
+    """One row for each word, with the anchors that it can reach."""
+    return words[:, None] ^ _step_table(reach)[_syndromes(words)]
 
 
-def _steps_to_anchors(word: Column, thresholds: list[int]) -> Column:
-    """The bit patterns that lead from a word to each anchor within the covering radius plus its half's threshold."""
-    table = [steps_by_syndrome(COVERING_RADIUS + threshold) for threshold in thresholds]
-    constant = F.from_json(F.lit(json.dumps(table)), "array<array<array<bigint>>>")
-    return constant[F.shiftright(word, CODE_BITS).cast("int")][_syndrome(word)]
+@functools.cache
+def _step_table(reach: int) -> np.ndarray:
+    """:func:`steps_by_syndrome` as an array. Short rows are filled with -1, which leads to no word's home."""
+    return np.column_stack(list(zip_longest(*steps_by_syndrome(reach), fillvalue=-1)))
 
 
 def steps_by_syndrome(reach: int) -> list[list[int]]:
@@ -115,8 +143,7 @@ def _compare(max_distance: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[
 
     pending, size = [], 0
     for batch in meetings:
-        visitors, residents = Ragged.of_lists(batch["visitors"]), Ragged.of_lists(batch["residents"])
-        for links in _close_pairs(visitors, residents, max_distance):
+        for links in _close_pairs(batch, max_distance):
             pending.append(links)
             size += links.shape[1]
             if size >= _PENDING_LINKS:
@@ -126,13 +153,39 @@ def _compare(max_distance: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[
         yield forest(pending)
 
 
-def _close_pairs(visitors: Ragged, residents: Ragged, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare the visitors of all meetings with their first resident, then with their second, and so on."""
-    fullest_first = np.argsort(-residents.lengths)
-    visitors, sizes = visitors.take(fullest_first), residents.lengths[fullest_first]
-    first_residents = np.repeat(residents.offsets[fullest_first], visitors.lengths)
-    for place, count in enumerate(visitors.offsets[np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))]):
-        guests, hosts = visitors.values[:count], residents.values[place:][first_residents[:count]]
-        close = (np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance) & (guests > hosts)
-        if close.any():
-            yield np.stack([guests[close], hosts[close]])
+def _close_pairs(meetings: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Of the pairs that meet at an anchor, those within the distance."""
+    for rows in portions(sizes_of(meetings["residents"]), _RESIDENTS_AT_ONCE):
+        for guests, hosts in _pairs_at_anchors(meetings[rows], max_distance + 1):
+            close = (np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance) & (guests != hosts)
+            if close.any():
+                yield np.stack([guests[close], hosts[close]])
+
+
+def _pairs_at_anchors(meetings: pa.RecordBatch, blocks: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair each visitor with its meeting's residents at every anchor within reach, in portions of bounded size."""
+    shared_blocks = meetings["block"].to_numpy()
+    visitors, residents = Ragged.of_lists(meetings["visitors"]), Ragged.of_lists(meetings["residents"])
+    if not residents.values.size:
+        return
+    homes = _anchors_within(_words(residents, shared_blocks, blocks), COVERING_RADIUS).ravel()
+    inhabited, sizes = np.unique(homes, return_counts=True)
+    at_home = Ragged(residents.values[np.argsort(homes)], offsets_of(sizes))
+
+    words, reach = _words(visitors, shared_blocks, blocks), COVERING_RADIUS + _threshold(blocks)
+    party_size = _VISITS_AT_ONCE // _step_table(reach).shape[1]
+    for first in range(0, len(words), party_size):
+        party = slice(first, first + party_size)
+        visited = _anchors_within(words[party], reach)
+        places = np.searchsorted(inhabited, visited)
+        found = inhabited.take(places, mode="clip") == visited
+        yield from _with_residents(np.repeat(visitors.values[party], found.sum(axis=1)), places[found], at_home)
+
+
+def _with_residents(guests: np.ndarray, places: np.ndarray, at_home: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair all guests with the first resident of the anchor that each has reached, then with the second, and so on."""
+    sizes = at_home.offsets[places + 1] - at_home.offsets[places]
+    fullest_first = np.argsort(-sizes)
+    guests, sizes, first_residents = guests[fullest_first], sizes[fullest_first], at_home.offsets[places[fullest_first]]
+    for turn, count in enumerate(np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))):
+        yield guests[:count], at_home.values[turn:][first_residents[:count]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tallyloom.workspace import materialize
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
     """Reduce links, given as two rows of nodes, to one from each node to the least node that they connect it with."""
-    nodes, ends = np.unique(links, return_inverse=True)
+    ends, nodes = pd.factorize(links.ravel(), sort=True)  # Sorts only the distinct nodes, unlike np.unique.
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm import anchors, queries, simhash
 from tallyloom.llm.components import connected_components, spanning_links
 from tallyloom.sources.literals import literal_table
 from tests.llm import plain
 from tests.llm.samples import CLASHING_NAMES
-from tests.support import STRESS_SETTINGS, assert_rows, rows, settings
+from tests.support import STRESS_SETTINGS, assert_rows, plan_metric, rows, settings
 
 
 def signed(value: int) -> int:
@@ -51,6 +54,33 @@ def test_pairs_link_up_to_the_distance_wherever_their_bits_differ(spark, distanc
     assert_grouped_like_all_pairs(spark, values, distance)
 
 
+@pytest.mark.parametrize("distance", range(1, anchors.MAX_DISTANCE + 1))
+def test_pairs_link_however_their_differences_fall_into_blocks(spark, distance):
+    random, blocks, pairs = np.random.default_rng(distance), distance + 1, set()
+    block_bits = [range(block * 64 // blocks, (block + 1) * 64 // blocks) for block in range(blocks)]
+    for choice in combinations_with_replacement(block_bits, distance):
+        base = int(random.integers(0, 2**64, dtype=np.uint64))
+        bits = [bit for block, count in Counter(choice).items() for bit in random.choice(block, count, replace=False)]
+        pairs.add(tuple(sorted([signed(base), signed(flipped(base, bits))], reverse=True)))
+    table = literal_table(spark, [(value,) for pair in pairs for value in pair], "fingerprint bigint")
+    assert set(rows(anchors.link_fingerprints(table, distance))) == pairs
+
+
+@pytest.mark.parametrize(("distance", "lane_size"), [(4, anchors.LANE_SIZE), (7, 2)])
+def test_unrelated_fingerprints_are_shuffled_once_per_block_even_if_cells_outgrow_a_lane(spark, distance, lane_size):
+    count = 20_000
+    table = spark.range(count).select(F.xxhash64("id").alias("fingerprint"))
+    links = anchors.link_fingerprints(table, distance, lane_size)
+    assert plan_metric(links, "shuffleRecordsWritten") == (distance + 1) * count
+
+
+def test_null_fingerprints_and_null_or_repeated_keys_are_kept_apart(spark):
+    schema = "key bigint, fingerprint bigint"
+    prints = literal_table(spark, [(1, None), (None, 0), (7, 3), (7, 3), (7, -1), (5, -2), (None, 0xFFFF)], schema)
+    assert_rows(simhash.group_fingerprints(prints), [(None, None), (0, 7), (3, 7), (-1, 5), (-2, 5), (0xFFFF, None)])
+    assert rows(anchors.link_fingerprints(literal_table(spark, [(1, None)], schema), 4)) == []
+
+
 def test_a_long_chain_is_one_group(spark):
     random, values = np.random.default_rng(0), [2**63 + 5]
     while len(values) < 150:

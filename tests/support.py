@@ -171,3 +171,17 @@ def executed_plan(df: DataFrame) -> str:
     """Run a query and return its physical plan as adaptive execution left it."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def plan_metric(df: DataFrame, name: str) -> int:
+    """Run a query and add up one of Spark's SQL metrics, such as ``shuffleRecordsWritten``, over its final plan."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        metrics, children = node.metrics(), node.children()
+        own = metrics.apply(name).value() if metrics.contains(name) else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
