web_events_flatten: shuffle a visitor's events together

Symptom: Removing repeated events shuffled 3.4 times the size of the table.
Evidence: The one exchange hashed all ten columns, which scattered a visit's nearly equal rows so that they compressed badly: 97 MB for 29 MB of input. The aggregate before it held 59 MB per task to drop 1% of the rows.
Fix: Flatten first, shuffle by visitor and day, and keep the first of equal rows after one sort. Whole rows are still compared and nothing is broadcast. An extra scan of the two key columns finds hot keys, which are spread as before.
Effect: at 1 GB of input CPU 240 -> 217 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 686 -> 641 s, shuffle 6.26 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.44 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 839 -> 403 MB; with hot keys, at 1 GB of input CPU 198 -> 218 s, shuffle 1.03 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -4,15 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, as_column, as_columns
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.ordering import top_k_per_group
+from tallyloom.operators.skew import find_hot_keys, fingerprint
 
 # For each choice of what to keep, the flag of the rows that go.
 FLAG_TO_DROP = {"first": "repeats_earlier", "last": "repeats_later", "none": "is_repeated"}
+# Counting keys in buckets shuffles less than counting each. With this many, only a hot key makes its bucket hot.
+BUCKETS_PER_PARTITION = 64
+
+
+def distinct_within(df: DataFrame, keys: Sequence[ColumnLike], compare_first: Sequence[str] = ()) -> DataFrame:
+    """One of each set of rows that are equal in all columns. The ``keys``, computed from the row, only route it.
+
+    ``distinct`` scatters rows by a hash of all columns. Here the rows of a key stay together, so if they are much
+    alike the shuffle compresses far better. Hot keys are found first, from the key columns, and left to ``distinct``.
+    It saves time to name in ``compare_first`` the columns that tell most rows of a key apart.
+    """
+    buckets = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = [F.pmod(fingerprint(keys), buckets)]
+    hot = find_hot_keys(df, bucket)
+    if hot is None:
+        return df.distinct()
+    is_hot = fingerprint(bucket).isin(hot)
+    routed = df.where(~is_hot).repartition(*as_columns(keys))
+    # Equal rows share the rank of their first. One sort takes less memory here than the two hash tables of distinct.
+    order = [*compare_first, *(name for name in df.columns if name not in compare_first)]
+    by_value = Window.partitionBy(as_columns(keys)).orderBy(as_columns(order))
+    ranked = routed.withColumn("_is_first", F.rank().over(by_value) == F.row_number().over(by_value))
+    return ranked.where("_is_first").drop("_is_first").union(df.where(is_hot).distinct())
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

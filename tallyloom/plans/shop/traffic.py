@@ -9,6 +9,7 @@ from tallyloom.functions.dates import parse_duration, utc_date
 from tallyloom.functions.statistics import total
 from tallyloom.functions.values import finite, row_sum
 from tallyloom.operators.aggregates import estimate_distinct, summarize, value_counts
+from tallyloom.operators.duplicates import distinct_within
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.nested import flatten_structs
 from tallyloom.operators.ordering import sort_key
@@ -21,6 +22,9 @@ VISIT_ORDER = ["event_timestamp", "event_name"]
 MAIN_DEVICES = ["phone", "desktop", "tablet"]
 DEVICES = [*MAIN_DEVICES, "tv", "kiosk"]
 PROMPT_PURCHASE = "3 days 12 hours"
+VISIT_COLUMNS = ["user_id", "geo", "device", "traffic_source"]
+EVENT_TIMES = ["event_previous_timestamp", "event_timestamp", "user_first_touch_timestamp"]
+DAY_MICROS = 86_400 * 10**6
 
 
 def load_event_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +32,25 @@ def load_event_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "web_events").select("user_id", "event_timestamp", "event_name")
 
 
+def distinct_flat_events(events: DataFrame) -> DataFrame:
+    """The events without repeats, with their structs flattened.
+
+    The events of a visit differ in little but name and time, so they are shuffled together, by visitor and day.
+    """
+    # A null struct and a struct of nulls look alike when flat, but make different events.
+    absent = {f"_no_{name}": F.col(name).isNull() for name in ("geo", "ecommerce")}
+    # Side by side, the columns that stay the same during a visit compress as one run.
+    others = events.drop(*VISIT_COLUMNS, *EVENT_TIMES).columns
+    flat = flatten_structs(events.withColumns(absent).select(*VISIT_COLUMNS, *others, *absent, *EVENT_TIMES))
+    day = F.floor(F.col("event_timestamp") / DAY_MICROS)
+    distinct = distinct_within(flat, [day, "user_id"], compare_first=["event_timestamp"]).drop(*absent)
+    # Repeats may differ in the sign of a zero. Adding 0.0 drops it, whichever of them was kept.
+    return distinct.withColumn("purchase_revenue_in_usd", F.col("purchase_revenue_in_usd") + 0.0)
+
+
 def web_events_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events as plain typed columns."""
-    return flatten_structs(load(spark, data_dir, "web_events").distinct()).select(
+    return distinct_flat_events(load(spark, data_dir, "web_events")).select(
         "user_id",
         F.timestamp_micros("event_timestamp").alias("event_time"),
         "event_name",

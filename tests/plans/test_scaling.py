@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.ml.sampling import with_holdout
 from tallyloom.operators.aggregates import summarize
+from tallyloom.operators.duplicates import distinct_within
 from tallyloom.operators.groups import annotate_groups
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import with_position
@@ -19,7 +20,7 @@ from tallyloom.plans import find_queries
 from tallyloom.plans.models import churn
 from tallyloom.plans.shop.orders import product_quantities
 from tallyloom.sources.datasets import load
-from tests.support import STRESS_SETTINGS, assert_rows, executed_plan, settings
+from tests.support import STRESS_SETTINGS, assert_rows, executed_plan, plan_metric, settings
 
 QUERIES = find_queries()
 ROWS = 60_000
@@ -100,6 +101,12 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
         assert largest_task_share(annotate_groups(skewed, ["key"], {"size": F.count("*")}, order=["id"])) < 0.15
 
 
+def test_a_hot_key_is_made_distinct_by_many_tasks_and_its_copies_are_not_shuffled(spark, skewed):
+    with settings(spark, STRESS_SETTINGS | {HOT_KEY_ROWS_SETTING: 1000}):
+        assert largest_task_share(distinct_within(skewed, ["key"])) < 0.15
+        assert plan_metric(distinct_within(skewed.select("key"), ["key"]), "shuffleRecordsWritten") < 0.51 * ROWS
+
+
 def test_tied_rows_are_sorted_by_many_tasks(spark, skewed):
     with settings(spark, STRESS_SETTINGS):
         assert largest_task_share(with_position(skewed, ["key"], "position")) < 0.25
